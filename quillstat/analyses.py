@@ -11,9 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quillstat.plans import books, corpus, market, posts, reports
+from quillstat.session import new_work_dir
 from quillstat.sources import corpus as corpus_sources
 from quillstat.sources import market as market_sources
 from quillstat.sources import posts as post_sources
+from quillstat.streaming import books as streaming_books
+from quillstat.streaming import market as streaming_market
+from quillstat.streaming import merges
+from quillstat.streaming import posts as streaming_posts
+from quillstat.streaming import tables as streaming_tables
 from quillstat.sources.tables import (
     BOOK_LINES,
     COMPANY_LINES,
@@ -292,3 +298,94 @@ def multi_sector_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.company_master(_companies(spark, data_dir))
+
+
+# --------------------------------------------------------------- streaming
+#
+# The streaming analyses treat the data folder as a landing folder: the
+# stream picks up the table's files as they appear, runs until it has
+# processed everything available and returns the table it maintains. Each
+# run keeps its checkpoint and output in a fresh folder under the
+# session's shared checkpoint directory.
+
+def _stream_lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return streaming_tables.line_stream(spark, data_dir, table, file_glob=f"{table}.parquet")
+
+
+def stream_posts_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "stream_posts_per_hour")
+    streaming_tables.run_to_end(streaming_posts.start_posts_per_hour(
+        _stream_lines(spark, data_dir, POST_LINES), f"{work}/checkpoint", f"{work}/out"))
+    return streaming_posts.read_posts_per_hour(spark, f"{work}/out")
+
+
+def stream_mean_post_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "stream_mean_post_length")
+    streaming_tables.run_to_end(streaming_posts.start_mean_post_length(
+        _stream_lines(spark, data_dir, POST_LINES), f"{work}/checkpoint", f"{work}/out"))
+    return streaming_posts.read_mean_post_length(spark, f"{work}/out")
+
+
+def stream_hourly_post_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "stream_hourly_post_windows")
+    streaming_tables.run_to_end(streaming_posts.start_hourly_post_windows(
+        _stream_lines(spark, data_dir, POST_LINES), f"{work}/checkpoint", f"{work}/out"))
+    return streaming_posts.read_hourly_post_windows(spark, f"{work}/out")
+
+
+def stream_dedup_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "stream_dedup_posts")
+    streaming_tables.run_to_end(streaming_posts.start_dedup_posts(
+        _stream_lines(spark, data_dir, POST_LINES), f"{work}/checkpoint", f"{work}/out"))
+    return streaming_posts.read_dedup_posts(spark, f"{work}/out")
+
+
+def stream_quote_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "stream_quote_ingest")
+    streaming_tables.run_to_end(streaming_market.start_quote_ingest(
+        _stream_lines(spark, data_dir, QUOTE_LINES), f"{work}/checkpoint", f"{work}/quotes",
+        f"{work}/quarantine"))
+    return streaming_market.read_ingested_quotes(spark, f"{work}/quotes")
+
+
+def stream_book_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "stream_book_word_counts")
+    streaming_tables.run_to_end(streaming_books.start_book_word_counts(
+        _stream_lines(spark, data_dir, BOOK_LINES), f"{work}/checkpoint", f"{work}/out"))
+    return streaming_books.read_book_word_counts(spark, f"{work}/out")
+
+
+def stream_sector_year_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "stream_sector_year_volume")
+    streaming_tables.run_to_end(streaming_market.start_sector_year_volume(
+        _stream_lines(spark, data_dir, QUOTE_LINES), _companies(spark, data_dir),
+        f"{work}/checkpoint", f"{work}/totals"))
+    return streaming_market.read_sector_year_volume(spark, f"{work}/totals")
+
+
+def stream_top_sector_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "stream_top_sector_per_year")
+    streaming_tables.run_to_end(streaming_market.start_sector_year_volume(
+        _stream_lines(spark, data_dir, QUOTE_LINES), _companies(spark, data_dir),
+        f"{work}/checkpoint", f"{work}/totals", f"{work}/top"))
+    return streaming_market.read_top_sector_per_year(spark, f"{work}/top")
+
+
+# ------------------------------------------------------------------ merges
+
+def company_list_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "company_list_merge")
+    merges.merge_company_lists(_companies(spark, data_dir), root)
+    return merges.read_company_master(spark, root)
+
+
+def quote_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "quote_corrections_merge")
+    merges.merge_quote_corrections(_quotes(spark, data_dir), root)
+    return merges.read_quote_corrections(spark, root)
+
+
+def incremental_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "incremental_word_counts")
+    merges.merge_word_counts(_books(spark, data_dir), root)
+    return merges.read_word_counts(spark, root)

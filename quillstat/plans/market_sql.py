@@ -184,3 +184,34 @@ best AS (SELECT symbol, min(sector) AS sector, count(*)::BIGINT AS n_listings
 SELECT b.symbol, b.sector, min(c.name) AS name, b.n_listings
 FROM best b JOIN companies c ON c.symbol = b.symbol AND c.sector = b.sector
 GROUP BY b.symbol, b.sector, b.n_listings"""
+
+# Usable lines (nine fields, integer volume, finite price) applied in
+# (file_name, line_no) order: the last line of each key wins.
+QUOTE_CORRECTIONS_MERGE_SQL = r"""
+WITH s AS (SELECT line_id, file_name, line_no, string_split(line, ',') AS f FROM quote_lines
+           WHERE NOT contains(lower(line), 'symbol')),
+usable AS (SELECT line_id, file_name, line_no, f[2] AS symbol, f[3] AS trade_date,
+                  TRY_CAST(f[8] AS BIGINT) AS volume, TRY_CAST(f[9] AS DOUBLE) AS adj_close
+           FROM s
+           WHERE len(f) >= 9 AND regexp_full_match(f[8], '[+-]?[0-9]+')
+             AND TRY_CAST(f[8] AS BIGINT) IS NOT NULL AND isfinite(TRY_CAST(f[9] AS DOUBLE)))
+SELECT symbol, trade_date, volume, adj_close, line_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, trade_date
+                                 ORDER BY file_name DESC, line_no DESC) AS rn
+    FROM usable)
+WHERE rn = 1"""
+
+COMPANY_LIST_MERGE_SQL = r"""
+WITH s AS (SELECT line_id, file_name, line_no, string_split(line, chr(9)) AS f FROM company_lines
+           WHERE NOT contains(lower(line), 'symbol'))
+SELECT symbol, name, sector, line_id FROM (
+    SELECT line_id, f[1] AS symbol, f[2] AS name, f[4] AS sector,
+           row_number() OVER (PARTITION BY f[1] ORDER BY file_name DESC, line_no DESC) AS rn
+    FROM s WHERE len(f) >= 4)
+WHERE rn = 1"""
+
+STREAM_TOP_SECTOR_PER_YEAR_SQL = "WITH" + MARKET_CTE + """
+SELECT year, sector, total_volume
+FROM (SELECT *, row_number() OVER (PARTITION BY year ORDER BY total_volume DESC, sector) AS rn
+      FROM sector_year)
+WHERE rn = 1 ORDER BY year"""

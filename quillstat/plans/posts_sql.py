@@ -64,3 +64,11 @@ tags AS (SELECT unnest(regexp_extract_all(f[3], '#([\p{L}\p{N}_]+)', 1)) AS tag
          FROM posts WHERE len(f) >= 3)
 SELECT lower(replace(tag, chr(304), 'i' || chr(775))) AS hashtag, count(*)::BIGINT AS n FROM tags
 GROUP BY 1 ORDER BY n DESC, hashtag LIMIT 20"""
+
+# The first-arriving (lowest line_id) line of each post id.
+DEDUP_POSTS_SQL = "WITH" + POSTS_CTE + """
+SELECT post_id, line_id, epoch_ms, text FROM (
+    SELECT f[2] AS post_id, line_id, epoch_ms, f[3] AS text,
+           row_number() OVER (PARTITION BY f[2] ORDER BY line_id) AS rn
+    FROM posts WHERE len(f) >= 2 AND regexp_full_match(f[2], '[0-9]+'))
+WHERE rn = 1"""

@@ -8,6 +8,7 @@ callers that run outside a cluster (tests, local runs) set it first.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,17 +44,18 @@ def build_session(app_name: str = "quillstat", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Raises ``RuntimeError`` when none is configured: a job that silently
-    fell back to a machine-local folder would lose its state with the
-    executor that wrote it.
+    When none is configured and Spark runs in local mode (one machine, so
+    a local folder is shared by every task), a fresh folder is created and
+    set as the session's checkpoint directory. On a cluster a missing
+    setting raises ``RuntimeError``: a job that silently fell back to a
+    machine-local folder would lose its state with the executor that
+    wrote it.
     """
-    root = None
-    try:
-        root = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        root = None
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="quillstat-checkpoints-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no shared checkpoint folder: set spark.checkpoint.dir to a path "

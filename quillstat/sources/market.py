@@ -56,20 +56,21 @@ def require_rows(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def _quote_fields(quote_lines: DataFrame, keyword: str) -> DataFrame:
+def _quote_fields(quote_lines: DataFrame, keyword: str, keep: tuple[str, ...] = ()) -> DataFrame:
     return (drop_header_lines(quote_lines, keyword)
-            .select("line_id", split_fields("line", QUOTE_SEP).alias("_f")))
+            .select("line_id", *keep, split_fields("line", QUOTE_SEP).alias("_f")))
 
 
-def load_quotes(quote_lines: DataFrame, keyword: str = HEADER_KEYWORD) -> DataFrame:
-    """Typed quotes: ``line_id, symbol, trade_date, year, volume, adj_close``.
+def load_quotes(quote_lines: DataFrame, keyword: str = HEADER_KEYWORD,
+                keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed quotes: ``line_id, symbol, trade_date, year, volume, adj_close`` plus ``keep``.
 
     Drops header lines and lines under eight fields. Volume and price are
     NULL independently when they do not parse; nothing is deduplicated.
     """
-    return (keep_complete_rows(_quote_fields(quote_lines, keyword), "_f", QUOTE_MIN_FIELDS)
+    return (keep_complete_rows(_quote_fields(quote_lines, keyword, keep), "_f", QUOTE_MIN_FIELDS)
             .select(
-                "line_id",
+                "line_id", *keep,
                 field_at("_f", 1).alias("symbol"),
                 field_at("_f", 2).alias("trade_date"),
                 year_prefix(field_at("_f", 2)).alias("year"),
@@ -109,16 +110,17 @@ def quote_reject_reason(keyword: str = HEADER_KEYWORD) -> Column:
             .when(parse_finite_double(field_at(f, 8)).isNull(), F.lit("bad_price")))
 
 
-def load_companies(company_lines: DataFrame, keyword: str = HEADER_KEYWORD) -> DataFrame:
-    """Typed company listings: ``line_id, symbol, name, sector``.
+def load_companies(company_lines: DataFrame, keyword: str = HEADER_KEYWORD,
+                   keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed company listings: ``line_id, symbol, name, sector`` plus ``keep`` columns.
 
     Drops header lines and lines under four tab fields; values stay exactly
     as written ('n/a' is an ordinary sector) and repeats are kept.
     """
     fields = (drop_header_lines(company_lines, keyword)
-              .select("line_id", split_fields("line", COMPANY_SEP).alias("_f")))
+              .select("line_id", *keep, split_fields("line", COMPANY_SEP).alias("_f")))
     return (keep_complete_rows(fields, "_f", COMPANY_MIN_FIELDS)
-            .select("line_id",
+            .select("line_id", *keep,
                     field_at("_f", 0).alias("symbol"),
                     field_at("_f", 1).alias("name"),
                     field_at("_f", 3).alias("sector")))

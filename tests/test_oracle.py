@@ -65,6 +65,17 @@ CASES = {
     "companies_without_quotes": market_sql.COMPANIES_WITHOUT_QUOTES_SQL,
     "multi_sector_symbols": market_sql.MULTI_SECTOR_SYMBOLS_SQL,
     "company_master": market_sql.COMPANY_MASTER_SQL,
+    "stream_posts_per_hour": posts_sql.POSTS_PER_HOUR_SQL,
+    "stream_mean_post_length": posts_sql.MEAN_POST_LENGTH_SQL,
+    "stream_hourly_post_windows": posts_sql.HOURLY_POST_WINDOWS_SQL,
+    "stream_dedup_posts": posts_sql.DEDUP_POSTS_SQL,
+    "stream_quote_ingest": market_sql.LOAD_QUOTES_SQL,
+    "stream_book_word_counts": corpus_sql.LONG_WORD_COUNTS_SQL,
+    "stream_sector_year_volume": market_sql.SECTOR_YEAR_VOLUME_SQL,
+    "stream_top_sector_per_year": market_sql.STREAM_TOP_SECTOR_PER_YEAR_SQL,
+    "company_list_merge": market_sql.COMPANY_LIST_MERGE_SQL,
+    "quote_corrections_merge": market_sql.QUOTE_CORRECTIONS_MERGE_SQL,
+    "incremental_word_counts": corpus_sql.LONG_WORD_COUNTS_SQL,
 }
 
 FOLDERS = ["sf0.01", "odd"]
