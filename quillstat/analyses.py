@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quillstat.plans import books, corpus, market, posts, reports
+from quillstat.plans import books, corpus, learning, market, posts, reports, similarity
 from quillstat.session import new_work_dir
 from quillstat.sources import corpus as corpus_sources
 from quillstat.sources import market as market_sources
@@ -389,3 +389,29 @@ def incremental_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_dir(spark, "incremental_word_counts")
     merges.merge_word_counts(_books(spark, data_dir), root)
     return merges.read_word_counts(spark, root)
+
+
+# ----------------------------------------------------- similarity and models
+
+def coauthor_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similarity.coauthor_components(_books(spark, data_dir))
+
+
+def near_duplicate_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similarity.near_duplicate_books(_books(spark, data_dir))
+
+
+def book_language_detector(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.book_language_detector(_books(spark, data_dir))
+
+
+def sector_from_name_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.sector_from_name_classifier(_companies(spark, data_dir))
+
+
+def stock_return_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.stock_return_clusters(_quotes(spark, data_dir), _companies(spark, data_dir))
+
+
+def post_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.post_volume_forecast(_posts(spark, data_dir))
