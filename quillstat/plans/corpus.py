@@ -190,16 +190,17 @@ def author_name_groups(book_lines: DataFrame, marker: str = AUTHOR_MARKER) -> Da
     return keyed.select("author", "name_key", group_total.cast("bigint").alias("n"))
 
 
-def approx_distinct_words_per_source(book_lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct lower-cased words per source.
+def approx_distinct_words_per_source(book_lines: DataFrame, lg_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct lower-cased words per source.
 
-    With a relative standard deviation of 1% the sketch stays within 5% of
-    the exact count with overwhelming probability, and each task ships one
-    fixed-size sketch per source instead of its distinct words.
+    Each task keeps one sketch of 2^14 slots per source (relative standard
+    error about 0.8%, far inside the 5% allowed) and ships sketches instead
+    of its distinct words.
     """
     occ = _word_occurrences(read_corpus(book_lines)).select("source", F.lower("word").alias("word"))
     return (occ.groupBy("source")
-            .agg(F.approx_count_distinct("word", rsd).cast("double").alias("n_words_est")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).cast("double")
+                 .alias("n_words_est")))
 
 
 def approx_top_words(book_lines: DataFrame, k: int = 20,

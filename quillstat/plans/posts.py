@@ -112,10 +112,16 @@ def distinct_posts(post_lines: DataFrame) -> DataFrame:
                                      F.count_distinct("post_id").alias("n_posts"))
 
 
-def approx_distinct_posts(post_lines: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct post ids (0.5% relative standard deviation)."""
+def approx_distinct_posts(post_lines: DataFrame, lg_k: int = 16) -> DataFrame:
+    """HyperLogLog estimate of distinct post ids.
+
+    Each task folds its ids into one compact sketch of 2^16 slots (relative
+    standard error about 0.4%, so the 2% bound sits five errors away), and
+    only sketches are merged, never the ids themselves.
+    """
     return _post_ids(post_lines).agg(
-        F.approx_count_distinct("post_id", rsd).cast("double").alias("n_posts_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("post_id", lg_k)).cast("double")
+        .alias("n_posts_est"))
 
 
 def _post_texts(post_lines: DataFrame) -> DataFrame:
