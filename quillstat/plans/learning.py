@@ -19,6 +19,7 @@ from quillstat.plans.books import body_lines, body_starts
 from quillstat.plans.market import symbol_year_growth
 from quillstat.plans.posts import hourly_post_windows
 from quillstat.sources.corpus import read_corpus_with_paths
+from quillstat.session import checkpoint_root
 from quillstat.sources.market import load_companies
 
 LANGUAGE_PREFIX = "Language: "
@@ -52,8 +53,11 @@ def book_language_detector(book_lines: DataFrame, alpha: float = 1.0) -> DataFra
     Files whose header states a language train a multinomial naive Bayes
     model over body word counts; the header itself is never a feature.
     """
+    checkpoint_root(book_lines.sparkSession)
     body = body_lines(book_lines).withColumnRenamed("file_path", "doc")
-    terms = _term_counts(body, "line")
+    # Training statistics and scoring each read the term counts; they are
+    # materialized once instead of re-deriving them from the raw lines.
+    terms = _term_counts(body, "line").checkpoint()
     labels = stated_languages(book_lines).select(F.col("file_path").alias("doc"),
                                                  F.col("language").alias("label"))
     model = naive_bayes.train(terms, labels, alpha)
@@ -97,7 +101,8 @@ def stock_return_clusters(quote_lines: DataFrame, company_lines: DataFrame, k: i
     other year), 0 for years it was not quoted. Returns ``symbol, sector,
     cluster, n_years, mean_growth_pct``.
     """
-    growth = symbol_year_growth(quote_lines, company_lines)
+    checkpoint_root(quote_lines.sparkSession)
+    growth = symbol_year_growth(quote_lines, company_lines).checkpoint()
     years = sorted(r.year for r in growth.select("year").distinct().collect())
     profiles = (growth.groupBy("symbol", "sector")
                 .pivot("year", years).agg(F.first(_signed_log(F.col("growth_pct").cast("double"))))

@@ -12,16 +12,18 @@ double-counting a line.
   watermark, so late posts still count and state for older windows is
   dropped, and update mode, appending only the changed windows to a
   change log.
-* Deduplication keeps the first-arriving line of each post id: each
-  micro-batch picks its earliest line per id and appends only ids that no
-  earlier batch wrote.
+* Deduplication keeps the first-arriving line of each post id with a
+  keyed state store: one "seen" entry per id, so a trigger costs work in
+  proportion to its own lines.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from quillstat.functions.fields import (
     MAX_TIMESTAMP_MS,
@@ -32,12 +34,7 @@ from quillstat.functions.fields import (
     utc_hour,
 )
 from quillstat.sources.posts import complete_posts, post_fields, timed_posts
-from quillstat.streaming.tables import (
-    read_appended,
-    read_change_log,
-    read_or_empty,
-    write_batch_partition,
-)
+from quillstat.streaming.tables import read_change_log, read_or_empty, write_batch_partition
 
 LATE_POSTS = "4 days"
 
@@ -45,6 +42,7 @@ HOURLY_SCHEMA = "hour INT, n BIGINT"
 MEAN_SCHEMA = "mean_length DOUBLE"
 WINDOW_SCHEMA = "window_start TIMESTAMP_NTZ, n BIGINT"
 DEDUP_SCHEMA = "post_id STRING, line_id BIGINT, epoch_ms BIGINT, text STRING"
+DEDUP_STATE_OUT = "post_id STRING, line_id BIGINT, epoch_ms STRING, text STRING"
 
 
 def _start(df: DataFrame, mode: str, checkpoint: str, sink, name: str,
@@ -123,28 +121,46 @@ def post_keys(lines: DataFrame) -> DataFrame:
             .where(F.col("post_id").isNotNull() & is_digits("post_id")))
 
 
+def _first_arrival(key, groups, state):
+    """Emit the earliest line of a post id the first time the id is seen, never again."""
+    if state.exists:
+        return
+    first = None
+    for pdf in groups:
+        candidate = pdf.loc[pdf["line_id"].idxmin()]
+        if first is None or candidate["line_id"] < first["line_id"]:
+            first = candidate
+    state.update((int(first["line_id"]),))
+    yield pd.DataFrame({"post_id": [key[0]], "line_id": [int(first["line_id"])],
+                        "epoch_ms": [first["epoch_ms"]], "text": [first["text"]]})
+
+
 def start_dedup_posts(lines: DataFrame, checkpoint: str, output: str,
                       available_now: bool = True) -> StreamingQuery:
-    """Append the first-arriving line of each post id, once.
-
-    Within a batch the earliest line (lowest ``line_id``) of an id wins;
-    ids already written by earlier batches are dropped by an anti-join
-    against the output table. A replayed batch overwrites its own
-    partition and ignores its own earlier attempt, so no post is written
-    twice.
+    """Append the first-arriving line of each post id to ``output``, once.
+
+    The streaming state store keeps one small entry per post id seen, so
+    each trigger costs work in proportion to its own lines, not to the
+    history. Within a trigger the lowest ``line_id`` of an id wins; an id
+    already in the state is dropped whatever the delay of the copy. The
+    file sink commits each trigger's files atomically with the offsets, so
+    a restart never writes a post twice.
     """
-    spark = lines.sparkSession
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        firsts = (post_keys(batch).groupBy("post_id")
-                  .agg(F.min(F.struct("line_id", "epoch_ms", "text")).alias("_p"))
-                  .select("post_id", "_p.line_id", "_p.epoch_ms", "_p.text"))
-        earlier = (read_or_empty(spark, output, f"{DEDUP_SCHEMA}, batch_id BIGINT")
-                   .where(F.col("batch_id") < batch_id).select("post_id"))
-        fresh = firsts.join(earlier, "post_id", "left_anti")
-        write_batch_partition(fresh, output, batch_id)
-    return _start(lines, "append", checkpoint, sink, "dedup_posts", available_now)
+    # The time travels as text: pandas would turn a nullable BIGINT into a
+    # double and lose digits above 2^53.
+    kept = (post_keys(lines)
+            .withColumn("epoch_ms", F.col("epoch_ms").cast("string"))
+            .groupBy("post_id")
+            .applyInPandasWithState(_first_arrival, DEDUP_STATE_OUT, "first_line_id LONG",
+                                    "append", GroupStateTimeout.NoTimeout)
+            .withColumn("epoch_ms", F.col("epoch_ms").cast("bigint")))
+    writer = (kept.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint).option("path", output)
+              .queryName("dedup_posts"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime="1 minute")
+    return writer.start()
 
 
 def read_dedup_posts(spark: SparkSession, output: str) -> DataFrame:
-    return read_appended(spark, output, DEDUP_SCHEMA)
+    return read_or_empty(spark, output, DEDUP_SCHEMA)
