@@ -415,3 +415,15 @@ def stock_return_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.post_volume_forecast(_posts(spark, data_dir))
+
+
+def post_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return posts.post_arrival_delays(_posts(spark, data_dir))
+
+
+def books_per_author(spark: SparkSession, data_dir: str) -> DataFrame:
+    return corpus.books_per_author(_books(spark, data_dir))
+
+
+def symbol_year_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.symbol_year_volatility(_quotes(spark, data_dir))

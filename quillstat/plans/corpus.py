@@ -213,3 +213,18 @@ def approx_top_words(book_lines: DataFrame, k: int = 20,
     """
     counts = count_words(read_corpus(book_lines), min_length).withColumnRenamed("n", "n_est")
     return top_k(counts, "n_est", k, ["source", "word"])
+
+
+def books_per_author(book_lines: DataFrame, marker: str = AUTHOR_MARKER) -> DataFrame:
+    """Per non-empty author value: the book files naming it and its marker count.
+
+    ``top_authors`` counts markers, so a value repeated on many lines of one
+    file ranks high; ``n_books`` counts each file once. Ordered by
+    ``n_books`` descending, then ``author``.
+    """
+    lines = marker_lines(book_lines, marker).where(F.col("author") != "")
+    per_file = (lines.groupBy("author", "file_path")
+                .agg(F.sum("hits").alias("hits")))
+    return (per_file.groupBy("author")
+            .agg(F.count(F.lit(1)).alias("n_books"), F.sum("hits").cast("bigint").alias("n_markers"))
+            .orderBy(F.desc("n_books"), "author"))

@@ -113,3 +113,8 @@ SELECT line_id, source, author, hits FROM marked"""
 TOP_AUTHORS_SQL = "WITH" + AUTHOR_LINES_CTE + """
 SELECT author, sum(hits)::BIGINT AS n FROM marked GROUP BY author
 ORDER BY n DESC, author LIMIT 20"""
+
+BOOKS_PER_AUTHOR_SQL = "WITH" + AUTHOR_LINES_CTE + """
+SELECT author, count(DISTINCT file_path)::BIGINT AS n_books, sum(hits)::BIGINT AS n_markers
+FROM marked WHERE author <> '' GROUP BY author
+ORDER BY n_books DESC, author"""

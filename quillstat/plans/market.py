@@ -263,3 +263,20 @@ def companies_without_quotes(quote_lines: DataFrame, company_lines: DataFrame) -
               .agg(F.count(F.lit(1)).alias("n_listings")))
     quoted = _quoted_symbols(quote_lines).select("symbol")
     return listed.join(quoted, "symbol", "left_anti")
+
+
+def symbol_year_volatility(quote_lines: DataFrame) -> DataFrame:
+    """Spread of each symbol's daily returns within each year.
+
+    Returns ``symbol, year, n_returns, mean_return, volatility`` where
+    volatility is the sample standard deviation of the day-over-day
+    returns whose day falls in the year (NULL with fewer than two). The
+    daily returns come from ``daily_returns``; the statistics are a
+    two-phase aggregation per (symbol, year).
+    """
+    returns = (daily_returns(quote_lines).where(F.col("daily_return").isNotNull())
+               .withColumn("year", F.substring_index("trade_date", "-", 1)))
+    return (returns.groupBy("symbol", "year")
+            .agg(F.count(F.lit(1)).alias("n_returns"),
+                 F.avg("daily_return").alias("mean_return"),
+                 F.stddev_samp("daily_return").alias("volatility")))

@@ -215,3 +215,13 @@ SELECT year, sector, total_volume
 FROM (SELECT *, row_number() OVER (PARTITION BY year ORDER BY total_volume DESC, sector) AS rn
       FROM sector_year)
 WHERE rn = 1 ORDER BY year"""
+
+SYMBOL_YEAR_VOLATILITY_SQL = "WITH" + MARKET_CTE + """,
+daily AS (SELECT symbol, trade_date, max(price) AS adj_close FROM prices
+          GROUP BY symbol, trade_date),
+returns AS (SELECT symbol, trade_date,
+                   adj_close / nullif(lag(adj_close) OVER w, 0) - 1 AS r
+            FROM daily WINDOW w AS (PARTITION BY symbol ORDER BY trade_date))
+SELECT symbol, split_part(trade_date, '-', 1) AS year, count(*)::BIGINT AS n_returns,
+       avg(r) AS mean_return, stddev_samp(r) AS volatility
+FROM returns WHERE r IS NOT NULL GROUP BY 1, 2"""

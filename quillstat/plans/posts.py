@@ -166,3 +166,34 @@ def approx_post_length_quantiles(post_lines: DataFrame, accuracy: int = 10_000)
             .select(F.element_at(F.array(*[F.lit(q) for q in QUANTILES]), F.col("_i") + 1)
                     .alias("q"),
                     F.col("length").cast("int").alias("length")))
+
+
+# Delivery files are named by their arrival hour: stream-YYYY-MM-DDTHH.txt.
+ARRIVAL_PATTERN = r"stream-([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2})"
+
+
+def arrival_hour(file_name) -> F.Column:
+    """Hours since the epoch of the delivery file's arrival hour, NULL if unnamed."""
+    day = F.to_date(F.regexp_extract(file_name, ARRIVAL_PATTERN, 1), "yyyy-MM-dd")
+    hour = F.regexp_extract(file_name, ARRIVAL_PATTERN, 2).try_cast("int")
+    days = F.datediff(day, F.lit("1970-01-01").cast("date"))
+    return F.when(F.regexp_extract(file_name, ARRIVAL_PATTERN, 1) != "",
+                  days.cast("bigint") * 24 + hour)
+
+
+def post_arrival_delays(post_lines: DataFrame) -> DataFrame:
+    """How many whole hours after its own hour each timed post line was delivered.
+
+    delay_hours is the delivery file's arrival hour minus the hour of the
+    post's time; 0 means the line arrived within its hour. The
+    distribution shows how long a stream must wait for late posts.
+    Returns ``delay_hours, n``; lines in files without an arrival hour in
+    their name are left out.
+    """
+    epoch = F.substring_index("line", ";", 1)
+    timed = (post_lines.select(arrival_hour(F.col("file_name")).alias("arrived"),
+                               F.when(is_digits(epoch), epoch.try_cast("bigint")).alias("epoch_ms"))
+             .where(F.col("arrived").isNotNull() & F.col("epoch_ms").isNotNull()))
+    delay = F.col("arrived") - F.floor(F.col("epoch_ms") / F.lit(3_600_000))
+    return (timed.select(delay.cast("bigint").alias("delay_hours"))
+            .groupBy("delay_hours").agg(F.count(F.lit(1)).alias("n")))

@@ -72,3 +72,17 @@ SELECT post_id, line_id, epoch_ms, text FROM (
            row_number() OVER (PARTITION BY f[2] ORDER BY line_id) AS rn
     FROM posts WHERE len(f) >= 2 AND regexp_full_match(f[2], '[0-9]+'))
 WHERE rn = 1"""
+
+POST_ARRIVAL_DELAYS_SQL = "WITH" + POSTS_CTE + r""",
+arrived AS (
+    SELECT epoch_ms,
+           (CAST(regexp_extract(file_name, 'stream-([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2})', 1)
+                 AS DATE) - DATE '1970-01-01') * 24
+           + CAST(regexp_extract(file_name, 'stream-([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2})', 2)
+                  AS INT) AS arrival_hour
+    FROM posts
+    WHERE epoch_ms IS NOT NULL
+      AND regexp_matches(file_name, 'stream-[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}')
+)
+SELECT (arrival_hour - epoch_ms // 3600000)::BIGINT AS delay_hours, count(*)::BIGINT AS n
+FROM arrived GROUP BY 1"""

@@ -76,6 +76,9 @@ CASES = {
     "company_list_merge": market_sql.COMPANY_LIST_MERGE_SQL,
     "quote_corrections_merge": market_sql.QUOTE_CORRECTIONS_MERGE_SQL,
     "incremental_word_counts": corpus_sql.LONG_WORD_COUNTS_SQL,
+    "post_arrival_delays": posts_sql.POST_ARRIVAL_DELAYS_SQL,
+    "books_per_author": corpus_sql.BOOKS_PER_AUTHOR_SQL,
+    "symbol_year_volatility": market_sql.SYMBOL_YEAR_VOLATILITY_SQL,
 }
 
 FOLDERS = ["sf0.01", "odd"]
