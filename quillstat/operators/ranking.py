@@ -55,3 +55,14 @@ def sort_by_count(df: DataFrame, tiebreak: list[str], count_col: str = "n") -> D
 def sort_by_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     """Total ascending sort in code-point order (a range exchange, then a sort)."""
     return df.orderBy(*[F.col(k).asc() for k in keys])
+
+
+def sort_bounded(df: DataFrame, keys: list) -> DataFrame:
+    """Total sort of a result bounded by a calendar or category span.
+
+    For results whose size does not grow with the data (one row per year,
+    per hour of day, per sector and year), one partition sorted in place
+    avoids the sampling job and exchange of a range sort. Results that grow
+    with the data (one row per file or symbol) use ``sort_by_keys``.
+    """
+    return df.coalesce(1).sortWithinPartitions(*keys)

@@ -22,7 +22,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillstat.functions.fields import growth_pct
-from quillstat.operators.ranking import best_per_group, rank_within, top_k_per_group
+from quillstat.operators.ranking import (
+    best_per_group,
+    rank_within,
+    sort_bounded,
+    top_k_per_group,
+)
 from quillstat.sources.market import (
     company_reject_reason,
     load_companies,
@@ -132,7 +137,7 @@ def top_sector_per_year(quote_lines: DataFrame, company_lines: DataFrame) -> Dat
     """The sector with the largest listed volume of each year; ties by sector."""
     best = best_per_group(sector_year_volume(quote_lines, company_lines), ["year"],
                           "total_volume", ["sector"])
-    return best.select("sector", "year", "total_volume").orderBy("year")
+    return sort_bounded(best.select("sector", "year", "total_volume"), ["year"])
 
 
 def sector_rank_per_year(quote_lines: DataFrame, company_lines: DataFrame) -> DataFrame:
@@ -157,9 +162,8 @@ def top_symbols_by_volume_per_year(quote_lines: DataFrame, k: int = 5) -> DataFr
     """The ``k`` most traded symbols of each year, ranked; ties by symbol."""
     ranked = top_k_per_group(symbol_year_volume(quote_lines), ["year"], "total_volume", k,
                              ["symbol"], rank_col="rank")
-    return (ranked.select("year", F.col("rank").cast("int").alias("rank"), "symbol",
-                          "total_volume")
-            .orderBy("year", "rank"))
+    return sort_bounded(ranked.select("year", F.col("rank").cast("int").alias("rank"), "symbol",
+                                      "total_volume"), ["year", "rank"])
 
 
 # ------------------------------------------------------------------- prices
@@ -200,7 +204,7 @@ def top_growth_per_sector_year(quote_lines: DataFrame, company_lines: DataFrame)
     """The fastest-growing listed symbol of each (sector, year); ties by symbol."""
     best = best_per_group(symbol_year_growth(quote_lines, company_lines), ["sector", "year"],
                           "growth_pct", ["symbol"])
-    return best.select("sector", "year", "symbol", "growth_pct").orderBy("sector", "year")
+    return sort_bounded(best.select("sector", "year", "symbol", "growth_pct"), ["sector", "year"])
 
 
 def top3_growth_per_sector_year(quote_lines: DataFrame, company_lines: DataFrame,
@@ -208,9 +212,8 @@ def top3_growth_per_sector_year(quote_lines: DataFrame, company_lines: DataFrame
     """The ``k`` fastest-growing listed symbols of each (sector, year), ranked."""
     ranked = top_k_per_group(symbol_year_growth(quote_lines, company_lines), ["sector", "year"],
                              "growth_pct", k, ["symbol"], rank_col="rank")
-    return (ranked.select("sector", "year", F.col("rank").cast("int").alias("rank"), "symbol",
-                          "growth_pct")
-            .orderBy("sector", "year", "rank"))
+    return sort_bounded(ranked.select("sector", "year", F.col("rank").cast("int").alias("rank"),
+                                      "symbol", "growth_pct"), ["sector", "year", "rank"])
 
 
 def daily_prices(quote_lines: DataFrame) -> DataFrame:

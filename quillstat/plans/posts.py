@@ -25,7 +25,7 @@ from quillstat.functions.fields import (
 )
 from quillstat.functions.text import hashtags, words
 from quillstat.operators.aggregates import global_mean
-from quillstat.operators.ranking import sort_by_count, top_k
+from quillstat.operators.ranking import sort_bounded, top_k
 from quillstat.sources.posts import complete_posts, post_fields, timed_posts
 
 MIN_LENGTH = 6
@@ -35,7 +35,7 @@ def posts_per_hour(post_lines: DataFrame) -> DataFrame:
     """Posts per UTC hour of day, all days folded, busiest hour first."""
     counts = (timed_posts(post_lines).select(utc_hour("epoch_ms").alias("hour"))
               .groupBy("hour").agg(F.count(F.lit(1)).alias("n")))
-    return sort_by_count(counts, ["hour"])
+    return sort_bounded(counts, [F.desc("n"), "hour"])
 
 
 def mean_post_length(post_lines: DataFrame) -> DataFrame:
