@@ -6,8 +6,9 @@
 ``DATA_DIR`` holds the raw line tables (``book_lines.parquet``,
 ``post_lines.parquet``, ...). Each analysis has a default output format:
 the word, author and post reports are keyed text reports (JSON key, tab,
-JSON value), the market winners are comma-joined part files, and
-everything else is a Parquet table. Market reports first check that both
+JSON value), the market winners are comma-joined part files, rendered
+report lines are plain text, fetched pages become one text file set per
+source, and everything else is a Parquet table. Market reports first check that both
 raw inputs hold lines and that the output folder holds no input.
 """
 
@@ -47,6 +48,9 @@ DELIMITED = {
 
 MARKET_REPORTS = set(DELIMITED) | {"input_presence_check"}
 
+# Analyses whose rows are already report lines, written as plain text.
+TEXT = {"keyed_report_export", "delimited_report_export"}
+
 
 def available() -> list[str]:
     """Names of every analysis the command line can run."""
@@ -64,7 +68,9 @@ def run(spark: SparkSession, name: str, data_dir: str, out: str | None,
     if out:
         sinks.check_output_path(out, [data_dir, table_path(data_dir, QUOTE_LINES)])
     result = getattr(analyses, name)(spark, data_dir)
-    fmt = fmt or ("keyed" if name in KEYED else "delimited" if name in DELIMITED else "parquet")
+    fmt = fmt or ("keyed" if name in KEYED else "delimited" if name in DELIMITED
+                  else "text" if name in TEXT else "corpus" if name == "corpus_from_fetches"
+                  else "parquet")
     if fmt == "show" or not out:
         result.show(50, truncate=False)
     elif fmt == "keyed":
@@ -72,6 +78,10 @@ def run(spark: SparkSession, name: str, data_dir: str, out: str | None,
         sinks.write_keyed_report(result, keys, value, out)
     elif fmt == "delimited":
         sinks.write_delimited_report(result, DELIMITED.get(name, result.columns), out)
+    elif fmt == "text":
+        sinks.write_lines(result.select("line"), out)
+    elif fmt == "corpus":
+        sinks.write_corpus_files(result, out)
     elif fmt == "parquet":
         sinks.write_table(result, out)
     else:
@@ -83,7 +93,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("analysis", choices=available())
     parser.add_argument("--data", required=True, help="folder holding the raw line tables")
     parser.add_argument("--out", help="output folder; omitted prints the result")
-    parser.add_argument("--format", choices=["keyed", "delimited", "parquet", "show"])
+    parser.add_argument("--format",
+                        choices=["keyed", "delimited", "text", "corpus", "parquet", "show"])
     args = parser.parse_args(argv)
     spark = build_session(f"quillstat-{args.analysis}")
     run(spark, args.analysis, args.data, args.out, args.format)

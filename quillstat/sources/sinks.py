@@ -82,3 +82,18 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def write_corpus_files(corpus: DataFrame, folder: str) -> None:
+    """Write each source's lines as its own text file set under ``folder/source=NAME``.
+
+    Lines are written in ``line_no`` order. Dynamic partition overwrite
+    replaces only the sources present in ``corpus``, so a re-fetched book
+    replaces the older file of that name and leaves the others alone.
+    Each source's lines come from one fetched body, so grouping a source
+    into one task is bounded by the largest body.
+    """
+    (corpus.repartition("source").sortWithinPartitions("source", "line_no")
+     .select("source", "line")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("source").text(folder))

@@ -77,3 +77,23 @@ def test_cli_writes_keyed_report(spark):
     cli.run(spark, "posts_per_hour", data_dir, out)
     got = [tuple(json.loads(x) for x in line.split("\t")) for line in read_parts(out)]
     assert got == [tuple(r) for r in cli.analyses.posts_per_hour(spark, data_dir).collect()]
+
+
+def test_corpus_files_replace_only_refetched_sources(spark):
+    folder = os.path.join(tempfile.mkdtemp(prefix="quillstat-corpus-"), "corpus")
+    first = spark.createDataFrame([("a.txt", 1, "one"), ("a.txt", 2, "two"), ("b.txt", 1, "bee")],
+                                  "source STRING, line_no INT, line STRING")
+    sinks.write_corpus_files(first, folder)
+    again = spark.createDataFrame([("a.txt", 1, "new")], "source STRING, line_no INT, line STRING")
+    sinks.write_corpus_files(again, folder)
+    assert read_parts(os.path.join(folder, "source=a.txt")) == ["new"]
+    assert read_parts(os.path.join(folder, "source=b.txt")) == ["bee"]
+
+
+def test_cli_writes_fetched_corpus(spark):
+    data_dir = os.path.join(data_root(), "sf0.01")
+    out = os.path.join(tempfile.mkdtemp(prefix="quillstat-cli-"), "corpus")
+    cli.run(spark, "corpus_from_fetches", data_dir, out)
+    rows = cli.analyses.corpus_from_fetches(spark, data_dir).where("source = 'pg4745.txt'")
+    want = [r.line for r in rows.orderBy("line_no").collect()]
+    assert read_parts(os.path.join(out, "source=pg4745.txt")) == want and want
