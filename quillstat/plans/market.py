@@ -32,10 +32,10 @@ from quillstat.sources.market import (
     company_reject_reason,
     load_companies,
     load_quotes,
-    quote_prices,
+    price_rows,
     quote_reject_reason,
-    quote_volumes,
     require_rows,
+    volume_rows,
 )
 
 
@@ -114,8 +114,9 @@ def quotes_with_sector(quote_lines: DataFrame, company_lines: DataFrame) -> Data
 
 def symbol_year_volume(quote_lines: DataFrame) -> DataFrame:
     """Total volume and quote lines per (symbol, year), listed or not."""
-    return (quote_volumes(quote_lines).groupBy("symbol", "year")
-            .agg(F.sum("volume").alias("total_volume"), F.count(F.lit(1)).alias("n_quotes")))
+    return (volume_rows(quote_lines).groupBy("symbol", "year")
+            .agg(F.sum("volume").alias("total_volume"), F.count("volume").alias("n_quotes"))
+            .where("n_quotes > 0"))
 
 
 def sector_year_volume(quote_lines: DataFrame, company_lines: DataFrame) -> DataFrame:
@@ -174,12 +175,15 @@ def symbol_year_endpoints(quote_lines: DataFrame) -> DataFrame:
     One aggregate finds both ends: the smallest (date, -price) pair gives
     the first date at its highest price, and the largest (date, price)
     pair the last date at its highest price, so a date quoted several
-    times gives the same price at both ends.
+    times gives the same price at both ends. Lines without a usable price
+    contribute NULL, which the aggregates skip.
     """
-    prices = quote_prices(quote_lines)
-    ends = (prices.groupBy("symbol", "year")
-            .agg(F.min(F.struct("trade_date", (-F.col("price")).alias("neg"))).alias("_f"),
-                 F.max(F.struct("trade_date", "price")).alias("_l")))
+    usable = F.col("price").isNotNull()
+    first = F.when(usable, F.struct("trade_date", (-F.col("price")).alias("neg")))
+    last = F.when(usable, F.struct("trade_date", "price"))
+    ends = (price_rows(quote_lines).groupBy("symbol", "year")
+            .agg(F.min(first).alias("_f"), F.max(last).alias("_l"))
+            .where(F.col("_f").isNotNull()))
     return ends.select("symbol", "year",
                        F.col("_f.trade_date").alias("first_date"),
                        (-F.col("_f.neg")).alias("first_price"),
@@ -218,8 +222,9 @@ def top3_growth_per_sector_year(quote_lines: DataFrame, company_lines: DataFrame
 
 def daily_prices(quote_lines: DataFrame) -> DataFrame:
     """The highest usable price per (symbol, trade_date)."""
-    return (quote_prices(quote_lines).groupBy("symbol", "trade_date")
-            .agg(F.max("price").alias("adj_close")))
+    return (price_rows(quote_lines).groupBy("symbol", "trade_date")
+            .agg(F.max("price").alias("adj_close"))
+            .where(F.col("adj_close").isNotNull()))
 
 
 def daily_returns(quote_lines: DataFrame) -> DataFrame:
@@ -241,8 +246,8 @@ def daily_returns(quote_lines: DataFrame) -> DataFrame:
 
 def conflicting_quotes(quote_lines: DataFrame) -> DataFrame:
     """Symbol-days with two or more usable lines and at least two distinct prices."""
-    return (quote_prices(quote_lines).groupBy("symbol", "trade_date")
-            .agg(F.count(F.lit(1)).alias("n_lines"), F.min("price").alias("min_price"),
+    return (price_rows(quote_lines).groupBy("symbol", "trade_date")
+            .agg(F.count("price").alias("n_lines"), F.min("price").alias("min_price"),
                  F.max("price").alias("max_price"))
             .where((F.col("n_lines") >= 2) & (F.col("min_price") < F.col("max_price"))))
 

@@ -100,6 +100,48 @@ def quote_prices(quote_lines: DataFrame, keyword: str = HEADER_KEYWORD) -> DataF
             .withColumn("year", year_prefix("trade_date")))
 
 
+# Lines with at least eight fields whose field 7 is an optionally signed
+# integer, and lines with at least nine fields. Possessive quantifiers keep
+# the match linear.
+VOLUME_LINE_PATTERN = r"^(?:[^,]*+,){7}[+-]?[0-9]++(?:,|\z)"
+PRICE_LINE_PATTERN = r"^(?:[^,]*+,){8}"
+
+
+def volume_rows(quote_lines: DataFrame, keyword: str = HEADER_KEYWORD) -> DataFrame:
+    """Volume lines for aggregation: ``line_id, symbol, year, volume``.
+
+    Lines are selected by one anchored pattern on the raw text and split
+    once. ``volume`` is NULL only when the integer does not fit BIGINT;
+    aggregate it with ``count(volume)`` and ``sum(volume)``, which skip
+    NULLs, instead of filtering rows: a row filter on the parsed value
+    would be evaluated below the projection and parse every line again.
+    """
+    f = split_fields("line", QUOTE_SEP)
+    return (drop_header_lines(quote_lines, keyword)
+            .where(F.col("line").rlike(VOLUME_LINE_PATTERN))
+            .select("line_id",
+                    F.coalesce(field_at(f, 1), F.lit("")).alias("symbol"),
+                    year_prefix(field_at(f, 2)).alias("year"),
+                    field_at(f, 7).try_cast("bigint").alias("volume")))
+
+
+def price_rows(quote_lines: DataFrame, keyword: str = HEADER_KEYWORD) -> DataFrame:
+    """Lines with nine or more fields: ``line_id, symbol, trade_date, year, price``.
+
+    ``price`` is NULL when field 8 is not a finite decimal number. As with
+    :func:`volume_rows`, consumers aggregate with NULL-skipping functions
+    rather than filtering rows, so each line is parsed once.
+    """
+    f = split_fields("line", QUOTE_SEP)
+    return (drop_header_lines(quote_lines, keyword)
+            .where(F.col("line").rlike(PRICE_LINE_PATTERN))
+            .select("line_id",
+                    F.coalesce(field_at(f, 1), F.lit("")).alias("symbol"),
+                    F.coalesce(field_at(f, 2), F.lit("")).alias("trade_date"),
+                    year_prefix(field_at(f, 2)).alias("year"),
+                    parse_finite_double(field_at(f, 8)).alias("price")))
+
+
 def quote_reject_reason(keyword: str = HEADER_KEYWORD) -> Column:
     """The first failing check of a quote line, NULL when it passes them all."""
     f = split_fields("line", QUOTE_SEP)
