@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 # A word is a maximal run of Unicode letters, numbers and underscores.
 # Every other character, apostrophes included, separates words.
-WORD_PATTERN = r"[\p{L}\p{N}_]+"
+WORD_CHAR = r"[\p{L}\p{N}_]"
+WORD_PATTERN = WORD_CHAR + "+"
 
 # A hashtag is '#' followed by a maximal run of word characters.
 HASHTAG_PATTERN = r"#([\p{L}\p{N}_]+)"
@@ -52,6 +53,18 @@ def words(line: Column | str) -> Column:
     return F.regexp_extract_all(_col(line), F.lit(WORD_PATTERN), 0)
 
 
+def long_words(line: Column | str, min_length: int) -> Column:
+    """The words of at least ``min_length`` code points, case kept.
+
+    A leftmost-greedy match of ``min_length`` or more word characters
+    always starts at the beginning of a maximal run and consumes all of
+    it, so this yields exactly the long maximal runs and never builds the
+    short words at all.
+    """
+    pattern = WORD_CHAR + "{" + str(min_length) + ",}"
+    return F.regexp_extract_all(_col(line), F.lit(pattern), 0)
+
+
 def word_count(line: Column | str) -> Column:
     """Number of words in a line, without materializing them."""
     return F.regexp_count(_col(line), F.lit(WORD_PATTERN)).cast("bigint")

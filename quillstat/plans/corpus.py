@@ -25,13 +25,14 @@ from pyspark.sql import functions as F
 from quillstat.functions.text import (
     base_name,
     drop_first_token,
+    long_words,
     marker_hits,
     strip_one_cr,
     word_count,
     words,
 )
 from quillstat.operators.ranking import top_k, top_k_per_group
-from quillstat.sources.corpus import combine_corpora, posts_as_corpus, read_corpus
+from quillstat.sources.corpus import combine_corpora
 
 MIN_LENGTH = 6
 AUTHOR_MARKER = "Author:"
@@ -43,6 +44,16 @@ def tokenize(corpus: DataFrame) -> DataFrame:
             .select("line_id", (F.col("pos") + 1).cast("int").alias("position"), "source", "word"))
 
 
+def word_lines(book_lines: DataFrame) -> DataFrame:
+    """``line_id, source, line`` with the raw line, for word analyses.
+
+    A trailing CR and a byte-order mark are not word characters and sit at
+    the ends of a line, so removing them never changes its words; word
+    analyses therefore skip that cleaning.
+    """
+    return book_lines.select("line_id", base_name("file_path").alias("source"), "line")
+
+
 def _word_occurrences(corpus: DataFrame) -> DataFrame:
     return corpus.select("source", F.explode(words("line")).alias("word"))
 
@@ -53,17 +64,20 @@ def keep_long_words(tokens: DataFrame, min_length: int = MIN_LENGTH) -> DataFram
 
 
 def count_words(corpus: DataFrame, min_length: int = 0) -> DataFrame:
-    """Occurrences per (source, lower-cased word), optionally of long words only."""
-    occ = _word_occurrences(corpus)
-    if min_length > 0:
-        occ = keep_long_words(occ, min_length)
-    return (occ.select("source", F.lower("word").alias("word"))
+    """Occurrences per (source, lower-cased word), optionally of long words only.
+
+    Long words are matched directly by the pattern, so short words are
+    never exploded into rows.
+    """
+    found = long_words("line", min_length) if min_length > 1 else words("line")
+    return (corpus.select("source", F.explode(found).alias("word"))
+            .select("source", F.lower("word").alias("word"))
             .groupBy("source", "word").agg(F.count(F.lit(1)).alias("n")))
 
 
 def tokenize_corpus(book_lines: DataFrame) -> DataFrame:
     """Every corpus line split into word occurrences with their position in the line."""
-    return tokenize(read_corpus(book_lines))
+    return tokenize(word_lines(book_lines))
 
 
 def tokens_per_source(book_lines: DataFrame) -> DataFrame:
@@ -72,7 +86,7 @@ def tokens_per_source(book_lines: DataFrame) -> DataFrame:
     Words are counted per line with ``regexp_count``, so no row per word is
     ever built; sources without a word give no row.
     """
-    return (read_corpus(book_lines)
+    return (word_lines(book_lines)
             .groupBy("source").agg(F.sum(word_count("line")).alias("n_tokens"))
             .where("n_tokens > 0")
             .orderBy("source"))
@@ -80,12 +94,12 @@ def tokens_per_source(book_lines: DataFrame) -> DataFrame:
 
 def word_counts_per_source(book_lines: DataFrame) -> DataFrame:
     """Occurrences of every lower-cased word, any length, per source."""
-    return count_words(read_corpus(book_lines))
+    return count_words(word_lines(book_lines))
 
 
 def long_word_counts(book_lines: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     """Occurrences of every lower-cased long word per source, before any ranking."""
-    return count_words(read_corpus(book_lines), min_length)
+    return count_words(word_lines(book_lines), min_length)
 
 
 def top_words(book_lines: DataFrame, k: int = 20, min_length: int = MIN_LENGTH) -> DataFrame:
@@ -105,7 +119,7 @@ def top_words_per_source(book_lines: DataFrame, k: int = 3,
 def top_words_overall(book_lines: DataFrame, k: int = 20,
                       min_length: int = MIN_LENGTH) -> DataFrame:
     """The ``k`` most frequent lower-cased long words with all sources merged."""
-    occ = keep_long_words(_word_occurrences(read_corpus(book_lines)), min_length)
+    occ = word_lines(book_lines).select(F.explode(long_words("line", min_length)).alias("word"))
     counts = (occ.select(F.lower("word").alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
     return top_k(counts, "n", k, ["word"])
@@ -131,7 +145,8 @@ def top_words_books_and_posts(book_lines: DataFrame, post_lines: DataFrame, k: i
 
     Post lines are tokenized whole: timestamps, ids and HTML count as text.
     """
-    corpus = combine_corpora(read_corpus(book_lines), posts_as_corpus(post_lines))
+    posts = post_lines.select("line_id", base_name("file_name").alias("source"), "line")
+    corpus = combine_corpora(word_lines(book_lines), posts)
     return top_k(count_words(corpus, min_length), "n", k, ["source", "word"])
 
 
@@ -197,7 +212,7 @@ def approx_distinct_words_per_source(book_lines: DataFrame, lg_k: int = 14) -> D
     error about 0.8%, far inside the 5% allowed) and ships sketches instead
     of its distinct words.
     """
-    occ = _word_occurrences(read_corpus(book_lines)).select("source", F.lower("word").alias("word"))
+    occ = _word_occurrences(word_lines(book_lines)).select("source", F.lower("word").alias("word"))
     return (occ.groupBy("source")
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).cast("double")
                  .alias("n_words_est")))
@@ -211,7 +226,7 @@ def approx_top_words(book_lines: DataFrame, k: int = 20,
     already ships at most one row per distinct pair per task, and its
     counts are exact, so the error bound holds with zero error.
     """
-    counts = count_words(read_corpus(book_lines), min_length).withColumnRenamed("n", "n_est")
+    counts = count_words(word_lines(book_lines), min_length).withColumnRenamed("n", "n_est")
     return top_k(counts, "n_est", k, ["source", "word"])
 
 

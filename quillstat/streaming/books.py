@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from quillstat.plans.corpus import MIN_LENGTH, count_words
-from quillstat.sources.corpus import read_corpus
+from quillstat.plans.corpus import MIN_LENGTH, count_words, word_lines
 from quillstat.streaming.tables import read_change_log, write_batch_partition
 
 COUNTS_SCHEMA = "source STRING, word STRING, n BIGINT"
@@ -22,7 +21,7 @@ def start_book_word_counts(lines: DataFrame, checkpoint: str, output: str,
                            available_now: bool = True,
                            min_length: int = MIN_LENGTH) -> StreamingQuery:
     """Keep per-source long-word counts current in a change log at ``output``."""
-    counts = count_words(read_corpus(lines), min_length)
+    counts = count_words(word_lines(lines), min_length)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(batch, output, batch_id)

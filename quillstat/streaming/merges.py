@@ -17,8 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillstat.plans.corpus import MIN_LENGTH, count_words
-from quillstat.sources.corpus import read_corpus
+from quillstat.plans.corpus import MIN_LENGTH, count_words, word_lines
 from quillstat.sources.market import load_companies, load_quotes
 from quillstat.streaming.tables import commit_snapshot, read_snapshot
 
@@ -88,7 +87,7 @@ def merge_word_counts(book_lines: DataFrame, root: str, min_length: int = MIN_LE
     fresh = book_lines.join(done, "file_path", "left_anti")
     new_files = fresh.select("file_path").distinct()
     counts = read_snapshot(spark, root, COUNTS_SCHEMA)
-    added = count_words(read_corpus(fresh), min_length)
+    added = count_words(word_lines(fresh), min_length)
     merged = (counts.unionByName(added).groupBy("source", "word")
               .agg(F.sum("n").cast("bigint").alias("n")))
     return commit_snapshot(spark, root, {"data": merged, "files": done.unionByName(new_files)})
