@@ -58,7 +58,7 @@ def test_delimited_report_keeps_order_across_part_files(spark):
 def test_output_folder_holding_an_input_is_refused():
     with pytest.raises(ValueError):
         sinks.check_output_path("/data", ["/data/sf1/quote_lines.parquet"])
-    sinks.check_output_path("/reports/q7", ["/data/sf1"])
+    sinks.check_output_path("/reports/top_sector", ["/data/sf1"])
 
 
 def test_cli_writes_market_report(spark):

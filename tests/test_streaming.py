@@ -108,17 +108,17 @@ COMPANIES = {"c.tsv": ["Symbol\tName\tYear\tSector", "AAA\tA\t1\tTech", "BBB\tB\
 def test_quote_ingest_and_sector_volume_streams(spark):
     root = new_dirs()
     folder = os.path.join(root, "landing")
-    q1 = land(spark, root, "quote_lines", QUOTES, 0, "q1")
+    early = land(spark, root, "quote_lines", QUOTES, 0, "early")
     companies = line_table(spark, "company_lines", COMPANIES)
     stream = line_stream(spark, folder, "quote_lines", max_files_per_trigger=1)
     run_to_end(smarket.start_quote_ingest(stream, f"{root}/ck_i", f"{root}/q", f"{root}/bad"))
     run_to_end(smarket.start_sector_year_volume(stream, companies, f"{root}/ck_v", f"{root}/tot",
                                                 f"{root}/top"))
-    q2 = land(spark, root, "quote_lines", MORE_QUOTES, 10, "q2")
+    late = land(spark, root, "quote_lines", MORE_QUOTES, 10, "late")
     run_to_end(smarket.start_quote_ingest(stream, f"{root}/ck_i", f"{root}/q", f"{root}/bad"))
     run_to_end(smarket.start_sector_year_volume(stream, companies, f"{root}/ck_v", f"{root}/tot",
                                                 f"{root}/top"))
-    everything = q1.unionByName(q2)
+    everything = early.unionByName(late)
     same(smarket.read_ingested_quotes(spark, f"{root}/q"), load_quotes(everything))
     same(smarket.read_quarantine(spark, f"{root}/bad"), market.quote_line_rejects(everything))
     same(smarket.read_sector_year_volume(spark, f"{root}/tot"),
