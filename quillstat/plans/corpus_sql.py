@@ -118,3 +118,19 @@ BOOKS_PER_AUTHOR_SQL = "WITH" + AUTHOR_LINES_CTE + """
 SELECT author, count(DISTINCT file_path)::BIGINT AS n_books, sum(hits)::BIGINT AS n_markers
 FROM marked WHERE author <> '' GROUP BY author
 ORDER BY n_books DESC, author"""
+
+# Name keys: full Unicode lower-casing, white space runs (Unicode white
+# space and the ASCII separator controls) collapsed to one space, trimmed,
+# and one leading title dropped.
+AUTHOR_NAME_GROUPS_SQL = "WITH" + AUTHOR_LINES_CTE + r""",
+per_value AS (SELECT author, sum(hits)::BIGINT AS n FROM marked GROUP BY author),
+keyed AS (
+    SELECT author, n,
+           regexp_replace(
+               trim(regexp_replace(lower(replace(author, chr(304), 'i' || chr(775))),
+                                   '[\t\n\x0B\f\r\x1C-\x1F\x85\p{Z}]+', ' ', 'g')),
+               '^(dr|mr|mrs|prof) ', '') AS name_key
+    FROM per_value
+)
+SELECT author, name_key, sum(n) OVER (PARTITION BY name_key)::BIGINT AS n
+FROM keyed WHERE name_key <> ''"""
