@@ -60,8 +60,12 @@ def available() -> list[str]:
 
 
 def run(spark: SparkSession, name: str, data_dir: str, out: str | None,
-        fmt: str | None = None) -> None:
-    """Run analysis ``name`` over ``data_dir`` and write it to ``out`` in ``fmt``."""
+        fmt: str | None = None, replace: bool = True) -> None:
+    """Run analysis ``name`` over ``data_dir`` and write it to ``out`` in ``fmt``.
+
+    With ``replace`` an earlier output of a job in ``out`` is replaced; a
+    folder that is not a completed job output is never replaced.
+    """
     if name in MARKET_REPORTS:
         require_rows(read_table(spark, data_dir, QUOTE_LINES), "quotes")
         require_rows(read_table(spark, data_dir, COMPANY_LINES), "companies")
@@ -75,15 +79,15 @@ def run(spark: SparkSession, name: str, data_dir: str, out: str | None,
         result.show(50, truncate=False)
     elif fmt == "keyed":
         keys, value = KEYED[name]
-        sinks.write_keyed_report(result, keys, value, out)
+        sinks.write_keyed_report(result, keys, value, out, replace)
     elif fmt == "delimited":
-        sinks.write_delimited_report(result, DELIMITED.get(name, result.columns), out)
+        sinks.write_delimited_report(result, DELIMITED.get(name, result.columns), out, replace)
     elif fmt == "text":
-        sinks.write_lines(result.select("line"), out)
+        sinks.write_lines(result.select("line"), out, replace)
     elif fmt == "corpus":
         sinks.write_corpus_files(result, out)
     elif fmt == "parquet":
-        sinks.write_table(result, out)
+        sinks.write_table(result, out, replace)
     else:
         raise ValueError(f"unknown format {fmt!r}")
 
@@ -93,11 +97,13 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("analysis", choices=available())
     parser.add_argument("--data", required=True, help="folder holding the raw line tables")
     parser.add_argument("--out", help="output folder; omitted prints the result")
+    parser.add_argument("--keep", action="store_true",
+                        help="fail instead of replacing an earlier output in --out")
     parser.add_argument("--format",
                         choices=["keyed", "delimited", "text", "corpus", "parquet", "show"])
     args = parser.parse_args(argv)
     spark = build_session(f"quillstat-{args.analysis}")
-    run(spark, args.analysis, args.data, args.out, args.format)
+    run(spark, args.analysis, args.data, args.out, args.format, replace=not args.keep)
     return 0
 
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillstat.functions.fields import format_row
@@ -58,27 +59,57 @@ def check_output_path(output: str, inputs: list[str]) -> None:
             raise ValueError(f"output folder {output!r} holds input {path!r}")
 
 
-def write_lines(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a ``line`` column as text part files, replacing earlier output by default."""
-    lines.write.mode(mode).text(path)
+def check_replaceable(spark: SparkSession, path: str, partition_col: str | None = None) -> None:
+    """Allow replacing ``path`` only if it is absent or a completed Spark output.
+
+    A completed output folder holds the ``_SUCCESS`` marker Spark writes
+    last, or, for a table partitioned by ``partition_col``, that partition
+    layout; anything else (an input, a hand-made folder) is refused rather
+    than deleted.
+    """
+    try:
+        existing = spark.read.text(path)
+    except AnalysisException:
+        return
+    if partition_col and partition_col in existing.columns:
+        return
+    try:
+        spark.read.text(f"{path.rstrip('/')}/_SUCCESS")
+    except AnalysisException:
+        raise ValueError(f"refusing to replace {path!r}: it is not an earlier job output")
+
+
+def _writer(df: DataFrame, path: str, replace: bool):
+    if replace:
+        check_replaceable(df.sparkSession, path)
+    return df.write.mode("overwrite" if replace else "errorifexists")
+
+
+def write_lines(lines: DataFrame, path: str, replace: bool = False) -> None:
+    """Write a ``line`` column as text part files.
+
+    With ``replace`` an earlier output in ``path`` is replaced (see
+    :func:`check_replaceable`); without it an existing ``path`` is an error.
+    """
+    _writer(lines, path, replace).text(path)
 
 
 def write_keyed_report(df: DataFrame, keys: list[str], value: str, path: str,
-                       mode: str = "overwrite") -> None:
+                       replace: bool = False) -> None:
     """Write ``JSON key <tab> JSON value`` lines as a text report."""
-    write_lines(keyed_report_lines(df, keys, value), path, mode)
+    write_lines(keyed_report_lines(df, keys, value), path, replace)
 
 
-def write_delimited_report(df: DataFrame, cols: list[str], path: str, mode: str = "overwrite",
+def write_delimited_report(df: DataFrame, cols: list[str], path: str, replace: bool = False,
                            sep: str = ",") -> None:
     """Write comma-joined, unquoted, headerless part files in the row order of ``df``."""
-    write_lines(delimited_report_lines(df, cols, sep), path, mode)
+    write_lines(delimited_report_lines(df, cols, sep), path, replace)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite",
+def write_table(df: DataFrame, path: str, replace: bool = False,
                 partition_by: list[str] | None = None) -> None:
     """Write a typed table as Parquet with the DataFrame's fixed schema."""
-    writer = df.write.mode(mode)
+    writer = _writer(df, path, replace)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -93,6 +124,7 @@ def write_corpus_files(corpus: DataFrame, folder: str) -> None:
     Each source's lines come from one fetched body, so grouping a source
     into one task is bounded by the largest body.
     """
+    check_replaceable(corpus.sparkSession, folder, partition_col="source")
     (corpus.repartition("source").sortWithinPartitions("source", "line_no")
      .select("source", "line")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

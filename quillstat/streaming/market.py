@@ -7,8 +7,9 @@
 * Sector volumes join each arriving quote with the fixed company lists
   (reduced first to one row per listing with its multiplicity) and sum
   per (year, sector). That key space is bounded by years times sectors,
-  so complete mode is cheap; every batch rewrites the totals and the
-  top-sector-per-year result.
+  so complete mode is cheap; every batch writes the totals and the
+  top-sector-per-year result as its own batch partition, the latest being
+  current.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quillstat.operators.ranking import best_per_group
 from quillstat.plans.market import listings
 from quillstat.sources.market import load_quotes, quote_reject_reason, quote_volumes
-from quillstat.streaming.tables import read_appended, read_or_empty, write_batch_partition
+from quillstat.streaming.tables import read_appended, read_latest_batch, write_batch_partition
 
 QUOTES_SCHEMA = ("line_id BIGINT, symbol STRING, trade_date STRING, year STRING, "
                  "volume BIGINT, adj_close DOUBLE")
@@ -73,11 +74,11 @@ def start_sector_year_volume(lines: DataFrame, company_lines: DataFrame, checkpo
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            batch.write.mode("overwrite").parquet(totals_out)
+            write_batch_partition(batch, totals_out, batch_id)
             if top_out:
                 best = best_per_group(batch, ["year"], "total_volume", ["sector"])
-                best.select("year", "sector", "total_volume").write.mode("overwrite").parquet(
-                    top_out)
+                write_batch_partition(best.select("year", "sector", "total_volume"), top_out,
+                                      batch_id)
         finally:
             batch.unpersist()
     writer = (totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
@@ -86,8 +87,8 @@ def start_sector_year_volume(lines: DataFrame, company_lines: DataFrame, checkpo
 
 
 def read_sector_year_volume(spark: SparkSession, totals_out: str) -> DataFrame:
-    return read_or_empty(spark, totals_out, SECTOR_YEAR_SCHEMA)
+    return read_latest_batch(spark, totals_out, SECTOR_YEAR_SCHEMA)
 
 
 def read_top_sector_per_year(spark: SparkSession, top_out: str) -> DataFrame:
-    return read_or_empty(spark, top_out, TOP_SECTOR_SCHEMA).orderBy("year")
+    return read_latest_batch(spark, top_out, TOP_SECTOR_SCHEMA).orderBy("year")

@@ -6,8 +6,8 @@ stopped at any point restarts where it left off without losing or
 double-counting a line.
 
 * Hour-of-day counts and the mean have a fixed, tiny key space (24 hours,
-  one global row), so they run in complete mode and rewrite their small
-  result table on every batch.
+  one global row), so they run in complete mode and write their whole
+  small result as one batch partition per trigger.
 * Hourly event-time windows grow with time. They use a four-day
   watermark, so late posts still count and state for older windows is
   dropped, and update mode, appending only the changed windows to a
@@ -34,7 +34,12 @@ from quillstat.functions.fields import (
     utc_hour,
 )
 from quillstat.sources.posts import complete_posts, post_fields, timed_posts
-from quillstat.streaming.tables import read_change_log, read_or_empty, write_batch_partition
+from quillstat.streaming.tables import (
+    read_change_log,
+    read_latest_batch,
+    read_or_empty,
+    write_batch_partition,
+)
 
 LATE_POSTS = "4 days"
 
@@ -54,9 +59,9 @@ def _start(df: DataFrame, mode: str, checkpoint: str, sink, name: str,
     return writer.start()
 
 
-def _overwrite(path: str):
+def _append_batch(path: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        write_batch_partition(batch, path, batch_id)
     return sink
 
 
@@ -65,12 +70,12 @@ def start_posts_per_hour(lines: DataFrame, checkpoint: str, output: str,
     """Running posts per UTC hour of day; the result table is rewritten each batch."""
     counts = (timed_posts(lines).select(utc_hour("epoch_ms").alias("hour"))
               .groupBy("hour").agg(F.count(F.lit(1)).alias("n")))
-    return _start(counts, "complete", checkpoint, _overwrite(output), "posts_per_hour",
+    return _start(counts, "complete", checkpoint, _append_batch(output), "posts_per_hour",
                   available_now)
 
 
 def read_posts_per_hour(spark: SparkSession, output: str) -> DataFrame:
-    return read_or_empty(spark, output, HOURLY_SCHEMA).orderBy(F.desc("n"), "hour")
+    return read_latest_batch(spark, output, HOURLY_SCHEMA).orderBy(F.desc("n"), "hour")
 
 
 def start_mean_post_length(lines: DataFrame, checkpoint: str, output: str,
@@ -80,13 +85,14 @@ def start_mean_post_length(lines: DataFrame, checkpoint: str, output: str,
             .agg(F.sum("length").alias("total"), F.count(F.lit(1)).alias("m")))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        (batch.where("m > 0").select((F.col("total") / F.col("m")).alias("mean_length"))
-         .write.mode("overwrite").parquet(output))
+        write_batch_partition(
+            batch.where("m > 0").select((F.col("total") / F.col("m")).alias("mean_length")),
+            output, batch_id)
     return _start(sums, "complete", checkpoint, sink, "mean_post_length", available_now)
 
 
 def read_mean_post_length(spark: SparkSession, output: str) -> DataFrame:
-    return read_or_empty(spark, output, MEAN_SCHEMA)
+    return read_latest_batch(spark, output, MEAN_SCHEMA)
 
 
 def start_hourly_post_windows(lines: DataFrame, checkpoint: str, output: str,

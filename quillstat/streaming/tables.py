@@ -1,6 +1,6 @@
 """Stream sources and restart-safe table writes shared by the streaming jobs.
 
-Three table layouts are used, all plain Parquet in a shared folder:
+Four table layouts are used, all plain Parquet in a shared folder:
 
 * **batch-partitioned append**: each micro-batch writes its rows into its
   own ``batch_id=N`` partition with dynamic partition overwrite, so a
@@ -8,6 +8,8 @@ Three table layouts are used, all plain Parquet in a shared folder:
   of adding rows twice;
 * **change log**: an append table of updated aggregate rows; the current
   value of a key is its row from the highest batch;
+* **latest batch**: complete-mode jobs write their whole bounded result
+  as one batch partition per trigger; the highest batch is current;
 * **snapshots**: full versions under ``data/version=N`` plus a small
   ``commits`` table; a version becomes visible only once its commit row
   is written, so a crash mid-write leaves the previous version current.
@@ -77,6 +79,18 @@ def read_change_log(spark: SparkSession, path: str, keys: list[str], values: lis
             .select(*keys, *[F.col("_l." + v).alias(v) for v in values]))
 
 
+def read_latest_batch(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows of the highest batch of a batch-partitioned table.
+
+    Complete-mode jobs write their whole (small, bounded) result as one
+    batch partition per trigger, so the latest batch is the current result
+    and no earlier output is ever deleted.
+    """
+    log = read_or_empty(spark, path, f"{schema}, {BATCH_COL} BIGINT")
+    latest = log.agg(F.max(BATCH_COL).alias("b")).first().b
+    return log.where(F.col(BATCH_COL) == F.lit(latest)).drop(BATCH_COL)
+
+
 # ------------------------------------------------------------------ snapshots
 
 COMMITS_SCHEMA = "version BIGINT"

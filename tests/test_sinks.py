@@ -50,11 +50,30 @@ def test_delimited_report_keeps_order_across_part_files(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="quillstat-report-"), "growth")
     best = market.top_growth_per_sector_year(quotes, companies)
     sinks.write_delimited_report(best, ["sector", "year", "symbol", "growth_pct"], out)
-    sinks.write_delimited_report(best, ["sector", "year", "symbol", "growth_pct"], out)
+    sinks.write_delimited_report(best, ["sector", "year", "symbol", "growth_pct"], out,
+                                 replace=True)
     assert read_parts(out) == ["Energy,2002,DDD,0", "Tech,2001,AAA,20", "Tech,2002,BBB,0",
                                "n/a,2001,CCC,-5"]
 
 
+def test_only_earlier_job_outputs_are_replaced(spark):
+    root = tempfile.mkdtemp(prefix="quillstat-report-")
+    handmade = os.path.join(root, "notes")
+    os.makedirs(handmade)
+    with open(os.path.join(handmade, "keep.txt"), "w") as fh:
+        fh.write("not a job output")
+    lines = spark.createDataFrame([("x",)], "line STRING")
+    with pytest.raises(ValueError):
+        sinks.write_lines(lines, handmade, replace=True)
+    assert os.path.exists(os.path.join(handmade, "keep.txt"))
+    out = os.path.join(root, "report")
+    sinks.write_lines(lines, out)
+    with pytest.raises(Exception):
+        sinks.write_lines(lines, out)
+    sinks.write_lines(spark.createDataFrame([("y",)], "line STRING"), out, replace=True)
+    assert read_parts(out) == ["y"]
+
+
 def test_output_folder_holding_an_input_is_refused():
     with pytest.raises(ValueError):
         sinks.check_output_path("/data", ["/data/sf1/quote_lines.parquet"])
