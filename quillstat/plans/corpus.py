@@ -19,7 +19,7 @@ window with a group limit applied before its shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillstat.functions.text import (
@@ -201,8 +201,9 @@ def author_name_groups(book_lines: DataFrame, marker: str = AUTHOR_MARKER) -> Da
     """Author values grouped by name key, each with its group's summed marker count."""
     per_value = author_counts(book_lines, marker).withColumn("name_key", name_key(F.col("author")))
     keyed = per_value.where(F.length("name_key") > 0)
-    group_total = F.sum("n").over(Window.partitionBy("name_key"))
-    return keyed.select("author", "name_key", group_total.cast("bigint").alias("n"))
+    totals = keyed.groupBy("name_key").agg(F.sum("n").cast("bigint").alias("group_n"))
+    return (keyed.join(totals, "name_key", "inner")
+            .select("author", "name_key", F.col("group_n").alias("n")))
 
 
 def approx_distinct_words_per_source(book_lines: DataFrame, lg_k: int = 14) -> DataFrame:

@@ -116,3 +116,13 @@ def test_cli_writes_fetched_corpus(spark):
     rows = cli.analyses.corpus_from_fetches(spark, data_dir).where("source = 'pg4745.txt'")
     want = [r.line for r in rows.orderBy("line_no").collect()]
     assert read_parts(os.path.join(out, "source=pg4745.txt")) == want and want
+
+
+def test_cli_main_parses_arguments(spark):
+    data_dir = os.path.join(data_root(), "sf0.01")
+    out = os.path.join(tempfile.mkdtemp(prefix="quillstat-cli-"), "master")
+    assert cli.main(["company_master", "--data", data_dir, "--out", out]) == 0
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    assert got == sorted(tuple(r) for r in cli.analyses.company_master(spark, data_dir).collect())
+    with pytest.raises(Exception):
+        cli.main(["company_master", "--data", data_dir, "--out", out, "--keep"])
