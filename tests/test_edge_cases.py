@@ -10,6 +10,7 @@ from tests.lines import line_table
 
 BOM = "\ufeff"
 
+# All books, posts, quotes and company lists below are made up for the tests.
 BOOKS = {
     # Written as a CRLF file with a byte-order mark.
     "in/a.txt": [BOM + "Harbour harbour HARBOUR lights\r", "Author: Ada Quill\r",
@@ -89,6 +90,7 @@ def test_author_name_groups(spark):
                    ("Bo", "bo", 1), ("Dr Ada Quill", "ada quill", 3)]
 
 
+# Made-up post dump: a header, hour boundaries, a cut text, a negative time.
 POSTS = {
     "p/stream-1.txt": ["epoch_ms;id;text;client", "0;1;hello;web", "3599999;2;a😀;web",
                        "3600000;3;x &amp; y;web", "90000000;4;cut", "short;web", "-5;5;neg;web",
@@ -125,6 +127,7 @@ def test_digits_with_trailing_cr_are_not_a_time(spark):
     assert rows(posts.posts_per_hour(lines)) == []
 
 
+# Made-up price file: a sum above 2^31, a repeated date, bad volumes and prices.
 QUOTES = {
     "NASDAQ/q.csv": [
         "exchange,stock_symbol,date,open,high,low,close,volume,adj_close",

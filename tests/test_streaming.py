@@ -37,6 +37,7 @@ def new_dirs():
     return root
 
 
+# Made-up first delivery: a header, two posts and a short line.
 FIRST_POSTS = {"posts/stream-1.txt": [
     "timestamp;id;text;source", "1470183620498;760000000000000001;hello #Go;<a>web</a>",
     "1470187741667;760000000000000002;second post;<a>app</a>", "short;line"]}
@@ -97,6 +98,7 @@ def test_book_and_quote_streams(spark):
          corpus.long_word_counts(b1.unionByName(b2)))
 
 
+# Made-up price files and company list.
 QUOTES = {"NASDAQ/q.csv": ["exchange,stock_symbol,date,open,high,low,close,volume,adj_close",
                            "X,AAA,2001-01-02,0,0,0,0,100,10", "X,BBB,2001-01-03,0,0,0,0,7,nan",
                            "X,AAA,2002-01-02,0,0,0,0,1.5,11", "X,AAA"]}
