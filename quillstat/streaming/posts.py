@@ -127,20 +127,6 @@ def post_keys(lines: DataFrame) -> DataFrame:
             .where(F.col("post_id").isNotNull() & is_digits("post_id")))
 
 
-def _first_arrival(key, groups, state):
-    """Emit the earliest line of a post id the first time the id is seen, never again."""
-    if state.exists:
-        return
-    first = None
-    for pdf in groups:
-        candidate = pdf.loc[pdf["line_id"].idxmin()]
-        if first is None or candidate["line_id"] < first["line_id"]:
-            first = candidate
-    state.update((int(first["line_id"]),))
-    yield pd.DataFrame({"post_id": [key[0]], "line_id": [int(first["line_id"])],
-                        "epoch_ms": [first["epoch_ms"]], "text": [first["text"]]})
-
-
 def start_dedup_posts(lines: DataFrame, checkpoint: str, output: str,
                       available_now: bool = True) -> StreamingQuery:
     """Append the first-arriving line of each post id to ``output``, once.
@@ -152,12 +138,26 @@ def start_dedup_posts(lines: DataFrame, checkpoint: str, output: str,
     file sink commits each trigger's files atomically with the offsets, so
     a restart never writes a post twice.
     """
+    def first_arrival(key, groups, state):
+        # Defined here so it is shipped to the Python workers by value and
+        # needs no import of this package there.
+        if state.exists:
+            return
+        first = None
+        for pdf in groups:
+            candidate = pdf.loc[pdf["line_id"].idxmin()]
+            if first is None or candidate["line_id"] < first["line_id"]:
+                first = candidate
+        state.update((int(first["line_id"]),))
+        yield pd.DataFrame({"post_id": [key[0]], "line_id": [int(first["line_id"])],
+                            "epoch_ms": [first["epoch_ms"]], "text": [first["text"]]})
+
     # The time travels as text: pandas would turn a nullable BIGINT into a
     # double and lose digits above 2^53.
     kept = (post_keys(lines)
             .withColumn("epoch_ms", F.col("epoch_ms").cast("string"))
             .groupBy("post_id")
-            .applyInPandasWithState(_first_arrival, DEDUP_STATE_OUT, "first_line_id LONG",
+            .applyInPandasWithState(first_arrival, DEDUP_STATE_OUT, "first_line_id LONG",
                                     "append", GroupStateTimeout.NoTimeout)
             .withColumn("epoch_ms", F.col("epoch_ms").cast("bigint")))
     writer = (kept.writeStream.format("parquet").outputMode("append")
