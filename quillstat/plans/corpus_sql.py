@@ -134,3 +134,10 @@ keyed AS (
 )
 SELECT author, name_key, sum(n) OVER (PARTITION BY name_key)::BIGINT AS n
 FROM keyed WHERE name_key <> ''"""
+
+KEYED_REPORT_EXPORT_SQL = "WITH" + CORPUS_CTE + """,
+top AS (SELECT source, lower(replace(word, chr(304), 'i' || chr(775))) AS word, count(*)::BIGINT AS n
+        FROM tokens WHERE length(word) >= 6 GROUP BY 1, 2
+        ORDER BY n DESC, source, word LIMIT 20)
+SELECT '[' || to_json(source) || ', ' || to_json(word) || ']' || chr(9) || n::VARCHAR AS line
+FROM top ORDER BY n DESC, source, word"""

@@ -79,6 +79,7 @@ CASES = {
     "post_arrival_delays": posts_sql.POST_ARRIVAL_DELAYS_SQL,
     "books_per_author": corpus_sql.BOOKS_PER_AUTHOR_SQL,
     "author_name_groups": corpus_sql.AUTHOR_NAME_GROUPS_SQL,
+    "keyed_report_export": corpus_sql.KEYED_REPORT_EXPORT_SQL,
     "symbol_year_volatility": market_sql.SYMBOL_YEAR_VOLATILITY_SQL,
 }
 
