@@ -13,17 +13,15 @@ double-counting a line.
   dropped, and update mode, appending only the changed windows to a
   change log.
 * Deduplication keeps the first-arriving line of each post id with a
-  keyed state store: one "seen" entry per id, so a trigger costs work in
-  proportion to its own lines.
+  keyed streaming aggregate: one state entry per id, so a trigger costs
+  work in proportion to its own lines.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from quillstat.functions.fields import (
     MAX_TIMESTAMP_MS,
@@ -35,9 +33,9 @@ from quillstat.functions.fields import (
 )
 from quillstat.sources.posts import complete_posts, post_fields, timed_posts
 from quillstat.streaming.tables import (
+    read_appended,
     read_change_log,
     read_latest_batch,
-    read_or_empty,
     write_batch_partition,
 )
 
@@ -47,7 +45,6 @@ HOURLY_SCHEMA = "hour INT, n BIGINT"
 MEAN_SCHEMA = "mean_length DOUBLE"
 WINDOW_SCHEMA = "window_start TIMESTAMP_NTZ, n BIGINT"
 DEDUP_SCHEMA = "post_id STRING, line_id BIGINT, epoch_ms BIGINT, text STRING"
-DEDUP_STATE_OUT = "post_id STRING, line_id BIGINT, epoch_ms STRING, text STRING"
 
 
 def _start(df: DataFrame, mode: str, checkpoint: str, sink, name: str,
@@ -131,42 +128,27 @@ def start_dedup_posts(lines: DataFrame, checkpoint: str, output: str,
                       available_now: bool = True) -> StreamingQuery:
     """Append the first-arriving line of each post id to ``output``, once.
 
-    The streaming state store keeps one small entry per post id seen, so
-    each trigger costs work in proportion to its own lines, not to the
-    history. Within a trigger the lowest ``line_id`` of an id wins; an id
-    already in the state is dropped whatever the delay of the copy. The
-    file sink commits each trigger's files atomically with the offsets, so
-    a restart never writes a post twice.
+    A streaming aggregate keeps, per post id, its lowest-``line_id`` line
+    and the first and last micro-batch timestamps in which the id was seen
+    (state lives in the JVM state store, one entry per id, so a trigger
+    costs work in proportion to its own lines). In update mode a trigger
+    emits every id it touched; an id is new exactly when its first and
+    last timestamps are both this trigger's, and only those rows are
+    appended. A replayed trigger reuses its recorded timestamp and state
+    version, so it rewrites the same batch partition and never writes a
+    post twice.
     """
-    def first_arrival(key, groups, state):
-        # Defined here so it is shipped to the Python workers by value and
-        # needs no import of this package there.
-        if state.exists:
-            return
-        first = None
-        for pdf in groups:
-            candidate = pdf.loc[pdf["line_id"].idxmin()]
-            if first is None or candidate["line_id"] < first["line_id"]:
-                first = candidate
-        state.update((int(first["line_id"]),))
-        yield pd.DataFrame({"post_id": [key[0]], "line_id": [int(first["line_id"])],
-                            "epoch_ms": [first["epoch_ms"]], "text": [first["text"]]})
-
-    # The time travels as text: pandas would turn a nullable BIGINT into a
-    # double and lose digits above 2^53.
-    kept = (post_keys(lines)
-            .withColumn("epoch_ms", F.col("epoch_ms").cast("string"))
+    seen = (post_keys(lines).withColumn("seen", F.current_timestamp())
             .groupBy("post_id")
-            .applyInPandasWithState(first_arrival, DEDUP_STATE_OUT, "first_line_id LONG",
-                                    "append", GroupStateTimeout.NoTimeout)
-            .withColumn("epoch_ms", F.col("epoch_ms").cast("bigint")))
-    writer = (kept.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", output)
-              .queryName("dedup_posts"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="1 minute")
-    return writer.start()
+            .agg(F.min(F.struct("line_id", "epoch_ms", "text")).alias("first"),
+                 F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen")))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        fresh = (batch.where(F.col("first_seen") == F.col("last_seen"))
+                 .select("post_id", "first.line_id", "first.epoch_ms", "first.text"))
+        write_batch_partition(fresh, output, batch_id)
+    return _start(seen, "update", checkpoint, sink, "dedup_posts", available_now)
 
 
 def read_dedup_posts(spark: SparkSession, output: str) -> DataFrame:
-    return read_or_empty(spark, output, DEDUP_SCHEMA)
+    return read_appended(spark, output, DEDUP_SCHEMA)
