@@ -137,3 +137,27 @@ def test_volume_is_aggregated_before_the_join(spark):
     join_at = max(plan.find("BroadcastHashJoin"), plan.find("SortMergeJoin"))
     assert join_at > 0
     assert "partial_sum" in plan[join_at:]
+
+
+@pytest.mark.parametrize("name", sorted(ORDER_FREE))
+def test_results_ignore_session_time_zone(spark, tables, name):
+    utc = rows(ORDER_FREE[name](tables))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+    try:
+        assert rows(ORDER_FREE[name](tables)) == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+@pytest.mark.parametrize("name", ["hourly_post_windows", "posts_per_day", "post_volume_forecast",
+                                  "stream_hourly_post_windows", "post_arrival_delays"])
+def test_time_results_ignore_session_time_zone(spark, name):
+    d = os.path.join(data_root(), FOLDER)
+    utc = sorted(rows(analyses.__dict__[name](spark, d)))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+    try:
+        assert sorted(rows(analyses.__dict__[name](spark, d))) == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
