@@ -116,3 +116,26 @@ def test_clusters_cover_every_listed_symbol(spark):
     got = analyses.stock_return_clusters(spark, data_dir).collect()
     growth = analyses.symbol_year_growth(spark, data_dir).select("symbol").distinct().count()
     assert len(got) == growth and all(0 <= r.cluster < 4 for r in got)
+
+
+def test_clusters_separate_opposite_movers(spark):
+    # Made-up price files: group U rises in odd years and falls in even
+    # years, group D does the opposite, each symbol with its own amplitude.
+    quotes, companies = [], []
+    for group, sign in (("U", 1), ("D", -1)):
+        for i in range(4):
+            symbol = f"{group}{i}"
+            companies.append(f"{symbol}\t{symbol} Corp\t2000\tTech")
+            for year in range(2001, 2009):
+                up = (year % 2 == 1) == (sign == 1)
+                end = 100 * (1.5 + 0.1 * i) if up else 100 * (0.5 - 0.05 * i)
+                quotes.append(f"X,{symbol},{year}-01-02,0,0,0,0,10,100")
+                quotes.append(f"X,{symbol},{year}-12-28,0,0,0,0,10,{end:.2f}")
+    got = learning.stock_return_clusters(line_table(spark, "quote_lines", {"q.csv": quotes}),
+                                         line_table(spark, "company_lines", {"c.tsv": companies}),
+                                         k=2).collect()
+    clusters = {r.symbol: r.cluster for r in got}
+    assert len(clusters) == 8
+    assert len({clusters[f"U{i}"] for i in range(4)}) == 1
+    assert len({clusters[f"D{i}"] for i in range(4)}) == 1
+    assert clusters["U0"] != clusters["D0"]
