@@ -3,7 +3,13 @@
     spark-submit --py-files quillstat.zip -m quillstat.cli ANALYSIS \\
         --data DATA_DIR --out OUTPUT [--format keyed|delimited|parquet|show]
 
-``DATA_DIR`` holds the raw line tables (``book_lines.parquet``,
+    python -m quillstat stream_posts_per_hour --data LANDING --out OUT \\
+        --checkpoint CKPT (--once | --follow)
+
+Streaming analyses run on a landing folder of arriving line files with
+``--once`` (process what has arrived, then stop; rerun with the same
+checkpoint to continue) or ``--follow`` (keep running, one trigger a
+minute). ``DATA_DIR`` holds the raw line tables (``book_lines.parquet``,
 ``post_lines.parquet``, ...). Each analysis has a default output format:
 the word, author and post reports are keyed text reports (JSON key, tab,
 JSON value), the market winners are comma-joined part files, rendered
@@ -23,7 +29,15 @@ from quillstat import analyses
 from quillstat.session import build_session
 from quillstat.sources import sinks
 from quillstat.sources.market import require_rows
-from quillstat.sources.tables import COMPANY_LINES, QUOTE_LINES, read_table, table_path
+from quillstat.sources.tables import (
+    BOOK_LINES,
+    COMPANY_LINES,
+    POST_LINES,
+    QUOTE_LINES,
+    read_table,
+    table_path,
+)
+from quillstat.streaming.tables import line_stream, run_to_end
 
 # Analyses written as keyed reports: key columns and the value column.
 KEYED = {
@@ -52,6 +66,29 @@ MARKET_REPORTS = set(DELIMITED) | {"input_presence_check"}
 TEXT = {"keyed_report_export", "delimited_report_export"}
 
 
+def _stream_jobs():
+    from quillstat.streaming import books, market, posts
+    return {
+        "stream_posts_per_hour": (POST_LINES, posts.start_posts_per_hour),
+        "stream_mean_post_length": (POST_LINES, posts.start_mean_post_length),
+        "stream_hourly_post_windows": (POST_LINES, posts.start_hourly_post_windows),
+        "stream_dedup_posts": (POST_LINES, posts.start_dedup_posts),
+        "stream_book_word_counts": (BOOK_LINES, books.start_book_word_counts),
+        "stream_quote_ingest": (QUOTE_LINES, lambda lines, ck, out, available_now:
+                                market.start_quote_ingest(lines, ck, f"{out}/quotes",
+                                                          f"{out}/quarantine", available_now)),
+    }
+
+
+def run_stream(spark: SparkSession, name: str, landing: str, out: str, checkpoint: str,
+               once: bool, file_glob: str = "*.parquet") -> None:
+    """Run a streaming analysis over a landing folder until it is caught up or stopped."""
+    table, start = _stream_jobs()[name]
+    lines = line_stream(spark, landing, table, file_glob=file_glob)
+    query = start(lines, checkpoint, out, available_now=once)
+    run_to_end(query)
+
+
 def available() -> list[str]:
     """Names of every analysis the command line can run."""
     return sorted(name for name in dir(analyses)
@@ -97,12 +134,25 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("analysis", choices=available())
     parser.add_argument("--data", required=True, help="folder holding the raw line tables")
     parser.add_argument("--out", help="output folder; omitted prints the result")
+    parser.add_argument("--checkpoint", help="checkpoint folder of a streaming analysis")
+    mode = parser.add_mutually_exclusive_group()
+    mode.add_argument("--once", action="store_true",
+                      help="stream: process the files that have arrived, then stop")
+    mode.add_argument("--follow", action="store_true",
+                      help="stream: keep processing files as they arrive")
+    parser.add_argument("--glob", default="*.parquet", help="stream: landing file pattern")
     parser.add_argument("--keep", action="store_true",
                         help="fail instead of replacing an earlier output in --out")
     parser.add_argument("--format",
                         choices=["keyed", "delimited", "text", "corpus", "parquet", "show"])
     args = parser.parse_args(argv)
     spark = build_session(f"quillstat-{args.analysis}")
+    if args.once or args.follow:
+        if args.analysis not in _stream_jobs() or not (args.out and args.checkpoint):
+            parser.error("--once/--follow need a stream_* analysis, --out and --checkpoint")
+        run_stream(spark, args.analysis, args.data, args.out, args.checkpoint, args.once,
+                   args.glob)
+        return 0
     run(spark, args.analysis, args.data, args.out, args.format, replace=not args.keep)
     return 0
 

@@ -10,6 +10,7 @@ import tempfile
 import pytest
 
 from quillstat import cli
+from quillstat.streaming import posts as stream_posts
 from quillstat.plans import corpus, market
 from quillstat.sources import sinks
 from tests.conftest import data_root
@@ -126,3 +127,28 @@ def test_cli_main_parses_arguments(spark):
     assert got == sorted(tuple(r) for r in cli.analyses.company_master(spark, data_dir).collect())
     with pytest.raises(Exception):
         cli.main(["company_master", "--data", data_dir, "--out", out, "--keep"])
+
+
+def _land(spark, landing, name, rows):
+    """Write one delivery of post lines as a single Parquet file in the landing folder."""
+    staging = os.path.join(os.path.dirname(landing), "staging", name)
+    (spark.createDataFrame(rows, "line_id BIGINT, file_name STRING, line_no INT, line STRING")
+     .coalesce(1).write.parquet(staging))
+    part = [f for f in os.listdir(staging) if f.endswith(".parquet")][0]
+    os.rename(os.path.join(staging, part), os.path.join(landing, f"{name}.parquet"))
+
+
+def test_cli_stream_once_resumes_from_its_checkpoint(spark):
+    root = tempfile.mkdtemp(prefix="quillstat-cli-stream-")
+    landing, out, ck = (os.path.join(root, x) for x in ("landing", "out", "ck"))
+    os.makedirs(landing)
+    args = ["stream_posts_per_hour", "--data", landing, "--out", out, "--checkpoint", ck, "--once"]
+    # Made-up post deliveries, one file each.
+    _land(spark, landing, "d1", [(0, "p/a.txt", 1, "3600000;1;x;c"), (1, "p/a.txt", 2, "0;2;y;c")])
+    assert cli.main(args) == 0
+    assert sorted(map(tuple, stream_posts.read_posts_per_hour(spark, out).collect())) == \
+        [(0, 1), (1, 1)]
+    _land(spark, landing, "d2", [(2, "p/b.txt", 1, "3600001;3;z;c")])
+    assert cli.main(args) == 0
+    assert sorted(map(tuple, stream_posts.read_posts_per_hour(spark, out).collect())) == \
+        [(0, 1), (1, 2)]
