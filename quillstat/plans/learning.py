@@ -13,12 +13,11 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillstat.functions.text import words
+from quillstat.functions.text import clean_line, words
 from quillstat.operators import naive_bayes
-from quillstat.plans.books import body_lines, body_starts
+from quillstat.plans.books import body_lines, body_starts, marker_lines
 from quillstat.plans.market import symbol_year_growth
 from quillstat.plans.posts import hourly_post_windows
-from quillstat.sources.corpus import read_corpus_with_paths
 from quillstat.session import checkpoint_root
 from quillstat.sources.market import load_companies
 
@@ -35,8 +34,9 @@ def _term_counts(docs: DataFrame, text: str) -> DataFrame:
 
 def stated_languages(book_lines: DataFrame) -> DataFrame:
     """``file_path, language``: trimmed value of the first header line 'Language: ...'."""
-    lines = read_corpus_with_paths(book_lines)
-    starts = body_starts(lines)
+    lines = (book_lines.where(F.col("line").contains(LANGUAGE_PREFIX))
+             .select("file_path", "line_no", clean_line("line", "line_no").alias("line")))
+    starts = body_starts(marker_lines(book_lines))
     stated = (lines.where(F.col("line").startswith(LANGUAGE_PREFIX))
               .select("file_path", "line_no",
                       F.trim(F.col("line").substr(F.lit(len(LANGUAGE_PREFIX) + 1),
@@ -61,7 +61,7 @@ def book_language_detector(book_lines: DataFrame, alpha: float = 1.0) -> DataFra
     labels = stated_languages(book_lines).select(F.col("file_path").alias("doc"),
                                                  F.col("language").alias("label"))
     model = naive_bayes.train(terms, labels, alpha)
-    files = body_starts(read_corpus_with_paths(book_lines)).select(F.col("file_path").alias("doc"))
+    files = body_starts(marker_lines(book_lines)).select(F.col("file_path").alias("doc"))
     return (naive_bayes.predict(model, terms, files)
             .select(F.col("doc").alias("file_path"), F.col("label").alias("language")))
 

@@ -9,7 +9,6 @@ from quillstat.functions.text import words
 from quillstat.operators.components import component_sizes, connected_components, star_edges
 from quillstat.operators.minhash import signatures, similar_pairs
 from quillstat.plans.corpus import AUTHOR_MARKER, marker_lines
-from quillstat.sources.corpus import read_corpus_with_paths
 
 SHINGLE_WORDS = 5
 NEAR_DUPLICATE_THRESHOLD = 0.5
@@ -34,11 +33,11 @@ def coauthor_components(book_lines: DataFrame, marker: str = AUTHOR_MARKER) -> D
 def shingles(book_lines: DataFrame, n: int = SHINGLE_WORDS) -> DataFrame:
     """``doc, shingle``: hashes of every run of ``n`` lower-cased words within a line.
 
-    Lines are cleaned first (trailing CR, byte-order mark), so copies that
-    differ only in line endings or encoding marks share every shingle; a
-    line shorter than ``n`` words is one shingle.
+    A trailing CR or byte-order mark is not a word character, so copies
+    that differ only in line endings or encoding marks share every
+    shingle; a line shorter than ``n`` words is one shingle.
     """
-    lines = read_corpus_with_paths(book_lines).select(
+    lines = book_lines.select(
         F.col("file_path").alias("doc"), F.transform(words("line"), F.lower).alias("w"))
     count = F.greatest(F.size("w") - n + 1, F.lit(1))
     starts = F.sequence(F.lit(0), count - 1)
