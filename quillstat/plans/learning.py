@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quillstat.functions.text import clean_line, words
 from quillstat.operators import naive_bayes
+from quillstat.operators.ranking import sort_bounded
 from quillstat.plans.books import body_lines, body_starts, marker_lines
 from quillstat.plans.market import symbol_year_growth
 from quillstat.plans.posts import hourly_post_windows
@@ -146,9 +147,9 @@ def post_volume_forecast(post_lines: DataFrame, days: int = 7) -> DataFrame:
     recent = (hourly.where(F.col("day") > F.date_sub(F.lit(last), days))
               .groupBy("hour").agg(F.sum("n").alias("_total")))
     next_day = F.lit(last).cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY")
-    return (hours.join(recent, "hour", "left")
-            .select(F.timestamp_add("HOUR", F.col("hour"), next_day).alias("window_start"),
-                    "hour",
-                    (F.coalesce("_total", F.lit(0)) / F.lit(days)).alias("forecast_n"),
-                    F.lit(days).alias("days_used"))
-            .orderBy("hour"))
+    forecast = (hours.join(recent, "hour", "left")
+                .select(F.timestamp_add("HOUR", F.col("hour"), next_day).alias("window_start"),
+                        "hour",
+                        (F.coalesce("_total", F.lit(0)) / F.lit(days)).alias("forecast_n"),
+                        F.lit(days).alias("days_used")))
+    return sort_bounded(forecast, ["hour"])

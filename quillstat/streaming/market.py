@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quillstat.operators.ranking import best_per_group
+from quillstat.operators.ranking import best_per_group, sort_bounded
 from quillstat.plans.market import listings
 from quillstat.sources.market import load_quotes, quote_reject_reason, quote_volumes
 from quillstat.streaming.tables import read_appended, read_latest_batch, write_batch_partition
@@ -91,4 +91,4 @@ def read_sector_year_volume(spark: SparkSession, totals_out: str) -> DataFrame:
 
 
 def read_top_sector_per_year(spark: SparkSession, top_out: str) -> DataFrame:
-    return read_latest_batch(spark, top_out, TOP_SECTOR_SCHEMA).orderBy("year")
+    return sort_bounded(read_latest_batch(spark, top_out, TOP_SECTOR_SCHEMA), ["year"])

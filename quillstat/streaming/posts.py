@@ -31,6 +31,7 @@ from quillstat.functions.fields import (
     parse_unsigned_bigint,
     utc_hour,
 )
+from quillstat.operators.ranking import sort_bounded
 from quillstat.sources.posts import complete_posts, post_fields, timed_posts
 from quillstat.streaming.tables import (
     read_appended,
@@ -72,7 +73,7 @@ def start_posts_per_hour(lines: DataFrame, checkpoint: str, output: str,
 
 
 def read_posts_per_hour(spark: SparkSession, output: str) -> DataFrame:
-    return read_latest_batch(spark, output, HOURLY_SCHEMA).orderBy(F.desc("n"), "hour")
+    return sort_bounded(read_latest_batch(spark, output, HOURLY_SCHEMA), [F.desc("n"), "hour"])
 
 
 def start_mean_post_length(lines: DataFrame, checkpoint: str, output: str,
