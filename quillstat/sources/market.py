@@ -9,6 +9,8 @@ Inc" goes too); the keyword is a parameter.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,6 +58,12 @@ def require_rows(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+def min_fields_pattern(sep: str, n: int) -> str:
+    """Anchored pattern for a line with at least ``n`` ``sep``-separated fields."""
+    escaped = r"\t" if sep == "\t" else re.escape(sep)
+    return "^(?:[^" + escaped + "]*+" + escaped + "){" + str(n - 1) + "}"
+
+
 def _quote_fields(quote_lines: DataFrame, keyword: str, keep: tuple[str, ...] = ()) -> DataFrame:
     return (drop_header_lines(quote_lines, keyword)
             .select("line_id", *keep, split_fields("line", QUOTE_SEP).alias("_f")))
@@ -67,8 +75,12 @@ def load_quotes(quote_lines: DataFrame, keyword: str = HEADER_KEYWORD,
 
     Drops header lines and lines under eight fields. Volume and price are
     NULL independently when they do not parse; nothing is deduplicated.
+    The field count is checked by a pattern on the raw line, so each line
+    is split once, in the projection.
     """
-    return (keep_complete_rows(_quote_fields(quote_lines, keyword, keep), "_f", QUOTE_MIN_FIELDS)
+    complete = quote_lines.where(F.col("line").rlike(min_fields_pattern(QUOTE_SEP,
+                                                                       QUOTE_MIN_FIELDS)))
+    return (_quote_fields(complete, keyword, keep)
             .select(
                 "line_id", *keep,
                 field_at("_f", 1).alias("symbol"),
@@ -159,9 +171,11 @@ def load_companies(company_lines: DataFrame, keyword: str = HEADER_KEYWORD,
     Drops header lines and lines under four tab fields; values stay exactly
     as written ('n/a' is an ordinary sector) and repeats are kept.
     """
-    fields = (drop_header_lines(company_lines, keyword)
+    complete = company_lines.where(F.col("line").rlike(min_fields_pattern(COMPANY_SEP,
+                                                                         COMPANY_MIN_FIELDS)))
+    fields = (drop_header_lines(complete, keyword)
               .select("line_id", *keep, split_fields("line", COMPANY_SEP).alias("_f")))
-    return (keep_complete_rows(fields, "_f", COMPANY_MIN_FIELDS)
+    return (fields
             .select("line_id", *keep,
                     field_at("_f", 0).alias("symbol"),
                     field_at("_f", 1).alias("name"),
