@@ -1,15 +1,20 @@
-"""Incremental merges (upserts) into snapshot tables.
-
-Each merge reads the committed snapshot, combines it with a batch of newly
-arrived lines and commits the result as the next version. The "later line
-wins" order is a property of the lines themselves (file name, then line
-number), so a merge is a union followed by a per-key maximum: the order
-in which batches arrive does not matter, and merging the same files again
-changes nothing.
-
-Word counts are additive instead, so that merge records which files it
-has counted in the same commit as the counts; a file already recorded is
-skipped, and a crash before the commit leaves both unchanged.
+"""Incremental merges (upserts) as versioned deltas.
+
+Each merge writes only what its batch adds, as the next committed version,
+so its cost follows the batch, not the stored table. A reader combines the
+latest compacted base with the deltas after it:
+
+* company lists and restated prices keep the line that comes last in
+  (file name, line number) order, so the reader takes a per-key maximum
+  over the versions; the order in which batches arrive does not matter
+  and merging the same files again changes nothing;
+* word counts are additive, so the reader sums them; the files a delta
+  counted are recorded in the same commit, and a file already recorded is
+  skipped, so a file is never counted twice, and a crash before the commit
+  leaves both unchanged.
+
+``compact_*`` writes the current table as a new base, after which readers
+skip every older version.
 """
 
 from __future__ import annotations
@@ -18,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillstat.plans.corpus import MIN_LENGTH, count_words, word_lines
-from quillstat.sources.market import load_companies, load_quotes
-from quillstat.streaming.tables import commit_snapshot, read_snapshot
+from quillstat.sources.market import PRICE_LINE_PATTERN, load_companies, load_quotes
+from quillstat.streaming.tables import BASE, commit_version, read_versions
 
 MASTER_SCHEMA = ("symbol STRING, name STRING, sector STRING, line_id BIGINT, "
                  "file_name STRING, line_no INT")
@@ -37,42 +42,56 @@ def _last_per_key(df: DataFrame, keys: list[str], values: list[str]) -> DataFram
                                                                           "line_no"]]))
 
 
+COMPANY_VALUES = ["name", "sector", "line_id"]
+PRICE_VALUES = ["volume", "adj_close", "line_id"]
+
+
 def merge_company_lists(company_lines: DataFrame, root: str) -> int:
     """Upsert company list lines into the master table at ``root``; returns the version."""
-    spark = company_lines.sparkSession
-    values = ["name", "sector", "line_id"]
     incoming = load_companies(company_lines, keep=("file_name", "line_no"))
-    current = read_snapshot(spark, root, MASTER_SCHEMA)
-    both = current.unionByName(incoming.select(*current.columns))
-    merged = _last_per_key(both, ["symbol"], values)
-    return commit_snapshot(spark, root, {"data": merged})
+    delta = _last_per_key(incoming, ["symbol"], COMPANY_VALUES)
+    return commit_version(company_lines.sparkSession, root, {"data": delta})
+
+
+def _company_table(spark: SparkSession, root: str) -> DataFrame:
+    return _last_per_key(read_versions(spark, root, MASTER_SCHEMA), ["symbol"], COMPANY_VALUES)
 
 
 def read_company_master(spark: SparkSession, root: str) -> DataFrame:
-    return read_snapshot(spark, root, MASTER_SCHEMA).select("symbol", "name", "sector", "line_id")
+    return _company_table(spark, root).select("symbol", "name", "sector", "line_id")
+
+
+def compact_company_master(spark: SparkSession, root: str) -> int:
+    """Write the current master table as a new base version."""
+    return commit_version(spark, root, {"data": _company_table(spark, root).checkpoint()}, BASE)
 
 
 def usable_prices(quote_lines: DataFrame) -> DataFrame:
     """Quote lines with nine or more fields, an integer volume and a finite price."""
-    fields_ok = F.size(F.split("line", ",", -1)) >= 9
-    return (load_quotes(quote_lines.where(fields_ok), keep=("file_name", "line_no"))
+    return (load_quotes(quote_lines.where(F.col("line").rlike(PRICE_LINE_PATTERN)),
+                        keep=("file_name", "line_no"))
             .where(F.col("volume").isNotNull() & F.col("adj_close").isNotNull()))
 
 
 def merge_quote_corrections(quote_lines: DataFrame, root: str) -> int:
     """Upsert daily prices by (symbol, trade_date); restated lines replace earlier ones."""
-    spark = quote_lines.sparkSession
-    values = ["volume", "adj_close", "line_id"]
-    incoming = usable_prices(quote_lines)
-    current = read_snapshot(spark, root, PRICES_SCHEMA)
-    both = current.unionByName(incoming.select(*current.columns))
-    merged = _last_per_key(both, ["symbol", "trade_date"], values)
-    return commit_snapshot(spark, root, {"data": merged})
+    delta = _last_per_key(usable_prices(quote_lines), ["symbol", "trade_date"], PRICE_VALUES)
+    return commit_version(quote_lines.sparkSession, root, {"data": delta})
+
+
+def _price_table(spark: SparkSession, root: str) -> DataFrame:
+    return _last_per_key(read_versions(spark, root, PRICES_SCHEMA), ["symbol", "trade_date"],
+                         PRICE_VALUES)
 
 
 def read_quote_corrections(spark: SparkSession, root: str) -> DataFrame:
-    return (read_snapshot(spark, root, PRICES_SCHEMA)
-            .select("symbol", "trade_date", "volume", "adj_close", "line_id"))
+    return _price_table(spark, root).select("symbol", "trade_date", "volume", "adj_close",
+                                            "line_id")
+
+
+def compact_quote_corrections(spark: SparkSession, root: str) -> int:
+    """Write the current price table as a new base version."""
+    return commit_version(spark, root, {"data": _price_table(spark, root).checkpoint()}, BASE)
 
 
 def merge_word_counts(book_lines: DataFrame, root: str, min_length: int = MIN_LENGTH) -> int:
@@ -83,15 +102,20 @@ def merge_word_counts(book_lines: DataFrame, root: str, min_length: int = MIN_LE
     file twice never counts it twice.
     """
     spark = book_lines.sparkSession
-    done = read_snapshot(spark, root, FILES_SCHEMA, part="files")
+    done = read_versions(spark, root, FILES_SCHEMA, part="files")
     fresh = book_lines.join(done, "file_path", "left_anti")
     new_files = fresh.select("file_path").distinct()
-    counts = read_snapshot(spark, root, COUNTS_SCHEMA)
     added = count_words(word_lines(fresh), min_length)
-    merged = (counts.unionByName(added).groupBy("source", "word")
-              .agg(F.sum("n").cast("bigint").alias("n")))
-    return commit_snapshot(spark, root, {"data": merged, "files": done.unionByName(new_files)})
+    return commit_version(spark, root, {"data": added, "files": new_files})
 
 
 def read_word_counts(spark: SparkSession, root: str) -> DataFrame:
-    return read_snapshot(spark, root, COUNTS_SCHEMA)
+    return (read_versions(spark, root, COUNTS_SCHEMA).groupBy("source", "word")
+            .agg(F.sum("n").cast("bigint").alias("n")))
+
+
+def compact_word_counts(spark: SparkSession, root: str) -> int:
+    """Write the summed counts and every counted file as a new base version."""
+    counts = read_word_counts(spark, root).checkpoint()
+    files = read_versions(spark, root, FILES_SCHEMA, part="files").distinct().checkpoint()
+    return commit_version(spark, root, {"data": counts, "files": files}, BASE)

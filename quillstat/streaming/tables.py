@@ -10,9 +10,10 @@ Four table layouts are used, all plain Parquet in a shared folder:
   value of a key is its row from the highest batch;
 * **latest batch**: complete-mode jobs write their whole bounded result
   as one batch partition per trigger; the highest batch is current;
-* **snapshots**: full versions under ``data/version=N`` plus a small
-  ``commits`` table; a version becomes visible only once its commit row
-  is written, so a crash mid-write leaves the previous version current.
+* **versions**: merge deltas and compacted bases under ``data/version=N``
+  plus a small ``commits`` table; a version becomes visible only once its
+  commit row is written, so a crash mid-write changes nothing, and a
+  reader combines the latest base with the deltas after it.
 """
 
 from __future__ import annotations
@@ -91,36 +92,57 @@ def read_latest_batch(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return log.where(F.col(BATCH_COL) == F.lit(latest)).drop(BATCH_COL)
 
 
-# ------------------------------------------------------------------ snapshots
+# ------------------------------------------------------------------ versions
 
-COMMITS_SCHEMA = "version BIGINT"
+COMMITS_SCHEMA = "version BIGINT, kind STRING"
+BASE = "base"
+DELTA = "delta"
+
+
+def _commits(spark: SparkSession, root: str) -> DataFrame:
+    return read_or_empty(spark, f"{root}/commits", COMMITS_SCHEMA)
+
+
+def committed_range(spark: SparkSession, root: str) -> tuple[int | None, int | None]:
+    """``(base, latest)``: the newest compacted version and the newest committed one."""
+    row = _commits(spark, root).agg(
+        F.max(F.when(F.col("kind") == BASE, F.col("version"))).alias("base"),
+        F.max("version").alias("latest")).first()
+    if row is None or row.latest is None:
+        return None, None
+    return (None if row.base is None else int(row.base)), int(row.latest)
 
 
 def latest_version(spark: SparkSession, root: str) -> int | None:
-    """Highest committed snapshot version under ``root``, None before the first commit."""
-    commits = read_or_empty(spark, f"{root}/commits", COMMITS_SCHEMA)
-    row = commits.agg(F.max("version").alias("v")).first()
-    return None if row is None or row.v is None else int(row.v)
+    """Highest committed version under ``root``, None before the first commit."""
+    return committed_range(spark, root)[1]
+
 
+def read_versions(spark: SparkSession, root: str, schema: str, part: str = "data") -> DataFrame:
+    """Rows of ``part`` from the latest base version through the latest committed one.
 
-def read_snapshot(spark: SparkSession, root: str, schema: str,
-                  part: str = "data") -> DataFrame:
-    """The committed version of a snapshot table part (``data`` or another part)."""
-    version = latest_version(spark, root)
-    if version is None:
+    Versions written by an attempt that never committed are not read, and
+    partition pruning on ``version`` skips everything older than the base.
+    """
+    base, latest = committed_range(spark, root)
+    if latest is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root}/{part}/version={version}")
+    versions = read_or_empty(spark, f"{root}/{part}", f"{schema}, version BIGINT")
+    return versions.where(F.col("version").between(base or 1, latest)).drop("version")
 
 
-def commit_snapshot(spark: SparkSession, root: str, parts: dict[str, DataFrame]) -> int:
+def commit_version(spark: SparkSession, root: str, parts: dict[str, DataFrame],
+                   kind: str = DELTA) -> int:
     """Write each part as the next version, then record the commit; returns the version.
 
-    Parts are written first; a failure before the commit row leaves the
-    previous version current, and a retry overwrites the unfinished files.
+    A ``delta`` holds only what one merge adds; a ``base`` holds the whole
+    table and lets readers skip every older version. Parts are written
+    first; a failure before the commit row leaves the version invisible,
+    and a retry rewrites the same version's files.
     """
     version = (latest_version(spark, root) or 0) + 1
     for part, df in parts.items():
         df.write.mode("overwrite").parquet(f"{root}/{part}/version={version}")
-    (spark.createDataFrame([(version,)], COMMITS_SCHEMA)
+    (spark.createDataFrame([(version, kind)], COMMITS_SCHEMA)
      .write.mode("append").parquet(f"{root}/commits"))
     return version

@@ -166,3 +166,39 @@ def test_incremental_word_counts_count_each_file_once(spark):
     merges.merge_word_counts(lines, root)
     merges.merge_word_counts(lines, root)
     same(merges.read_word_counts(spark, root), corpus.long_word_counts(lines))
+
+
+def test_compaction_keeps_merged_tables(spark):
+    root_words = tempfile.mkdtemp(prefix="quillstat-merge-")
+    files = {"a/x.txt": ["harbour lights"], "b/x.txt": ["Harbour"], "c/y.txt": ["lights lights"]}
+    lines = line_table(spark, "book_lines", files)
+    merges.merge_word_counts(lines.where("file_path = 'a/x.txt'"), root_words)
+    merges.compact_word_counts(spark, root_words)
+    merges.merge_word_counts(lines, root_words)
+    merges.merge_word_counts(lines, root_words)
+    same(merges.read_word_counts(spark, root_words), corpus.long_word_counts(lines))
+
+    root_companies = tempfile.mkdtemp(prefix="quillstat-merge-")
+    first = line_table(spark, "company_lines", {"lists/a.tsv": ["AAA\tAlpha\t1\tTech"]})
+    later = line_table(spark, "company_lines", {"lists/b.tsv": ["AAA\tAlpha Two\t1\tEnergy",
+                                                                "BBB\tBeta\t1\tRetail"]},
+                       first_id=10)
+    merges.merge_company_lists(later, root_companies)
+    merges.compact_company_master(spark, root_companies)
+    merges.merge_company_lists(first, root_companies)
+    got = sorted(tuple(r) for r in merges.read_company_master(spark, root_companies).collect())
+    assert got == [("AAA", "Alpha Two", "Energy", 10), ("BBB", "Beta", "Retail", 11)]
+
+
+def test_uncommitted_version_is_invisible(spark):
+    root = tempfile.mkdtemp(prefix="quillstat-merge-")
+    lines = line_table(spark, "book_lines", {"a/x.txt": ["harbour lights"]})
+    merges.merge_word_counts(lines, root)
+    # A crashed attempt: parts of the next version written, no commit row.
+    spark.createDataFrame([("x.txt", "harbour", 99)], "source STRING, word STRING, n BIGINT") \
+        .write.parquet(os.path.join(root, "data", "version=2"))
+    same(merges.read_word_counts(spark, root), corpus.long_word_counts(lines))
+    merges.merge_word_counts(line_table(spark, "book_lines", {"b/z.txt": ["shining"]},
+                                        first_id=5), root)
+    got = sorted(tuple(r) for r in merges.read_word_counts(spark, root).collect())
+    assert got == [("x.txt", "harbour", 1), ("x.txt", "lights", 1), ("z.txt", "shining", 1)]
