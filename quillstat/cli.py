@@ -6,7 +6,9 @@
     python -m quillstat stream_posts_per_hour --data LANDING --out OUT \\
         --checkpoint CKPT (--once | --follow)
 
-Streaming analyses run on a landing folder of arriving line files with
+Merges run with ``--into TABLE_DIR`` to merge the data folder's lines into
+a lasting table (``--compact`` rewrites it as a new base). Streaming
+analyses run on a landing folder of arriving line files with
 ``--once`` (process what has arrived, then stop; rerun with the same
 checkpoint to continue) or ``--follow`` (keep running, one trigger a
 minute). ``DATA_DIR`` holds the raw line tables (``book_lines.parquet``,
@@ -89,6 +91,29 @@ def run_stream(spark: SparkSession, name: str, landing: str, out: str, checkpoin
     run_to_end(query)
 
 
+def _merge_jobs():
+    from quillstat.streaming import merges
+    return {
+        "company_list_merge": (COMPANY_LINES, merges.merge_company_lists,
+                               merges.compact_company_master, merges.read_company_master),
+        "quote_corrections_merge": (QUOTE_LINES, merges.merge_quote_corrections,
+                                    merges.compact_quote_corrections,
+                                    merges.read_quote_corrections),
+        "incremental_word_counts": (BOOK_LINES, merges.merge_word_counts,
+                                    merges.compact_word_counts, merges.read_word_counts),
+    }
+
+
+def run_merge(spark: SparkSession, name: str, data_dir: str, root: str,
+              compact: bool = False) -> int:
+    """Merge the lines of ``data_dir`` into the table at ``root``; returns the version."""
+    table, merge, compact_table, _ = _merge_jobs()[name]
+    version = merge(read_table(spark, data_dir, table), root)
+    if compact:
+        version = compact_table(spark, root)
+    return version
+
+
 def available() -> list[str]:
     """Names of every analysis the command line can run."""
     return sorted(name for name in dir(analyses)
@@ -141,6 +166,9 @@ def main(argv: list[str] | None = None) -> int:
     mode.add_argument("--follow", action="store_true",
                       help="stream: keep processing files as they arrive")
     parser.add_argument("--glob", default="*.parquet", help="stream: landing file pattern")
+    parser.add_argument("--into", help="merge: table folder the data's lines are merged into")
+    parser.add_argument("--compact", action="store_true",
+                        help="merge: write the merged table as a new base afterwards")
     parser.add_argument("--keep", action="store_true",
                         help="fail instead of replacing an earlier output in --out")
     parser.add_argument("--format",
@@ -153,6 +181,11 @@ def main(argv: list[str] | None = None) -> int:
         run_stream(spark, args.analysis, args.data, args.out, args.checkpoint, args.once,
                    args.glob)
         return 0
+    if args.into:
+        if args.analysis not in _merge_jobs():
+            parser.error("--into needs one of " + ", ".join(sorted(_merge_jobs())))
+        run_merge(spark, args.analysis, args.data, args.into, args.compact)
+        return 0
     run(spark, args.analysis, args.data, args.out, args.format, replace=not args.keep)
     return 0
 

@@ -10,6 +10,7 @@ import tempfile
 import pytest
 
 from quillstat import cli
+from quillstat.streaming import merges
 from quillstat.streaming import posts as stream_posts
 from quillstat.plans import corpus, market
 from quillstat.sources import sinks
@@ -152,3 +153,13 @@ def test_cli_stream_once_resumes_from_its_checkpoint(spark):
     assert cli.main(args) == 0
     assert sorted(map(tuple, stream_posts.read_posts_per_hour(spark, out).collect())) == \
         [(0, 1), (1, 2)]
+
+
+def test_cli_merges_into_a_lasting_table(spark):
+    data_dir = os.path.join(data_root(), "sf0.01")
+    root = os.path.join(tempfile.mkdtemp(prefix="quillstat-cli-merge-"), "master")
+    args = ["company_list_merge", "--data", data_dir, "--into", root]
+    assert cli.main(args) == 0
+    assert cli.main(args + ["--compact"]) == 0
+    got = sorted(map(tuple, merges.read_company_master(spark, root).collect()))
+    assert got == sorted(map(tuple, cli.analyses.company_list_merge(spark, data_dir).collect()))
