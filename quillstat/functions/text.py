@@ -6,6 +6,8 @@ whole-stage code generation on the executors.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -91,3 +93,36 @@ def drop_first_token(line: Column | str) -> Column:
     line = _col(line)
     pos = F.instr(line, " ")
     return F.when(pos > 0, line.substr(pos + 1, F.length(line))).otherwise(F.lit(""))
+
+
+def _accent_table() -> tuple[str, str]:
+    """Precomposed accented letters and their base letters, by Unicode decomposition.
+
+    Covers the Latin-1 to Latin Extended-B, Greek and Greek Extended
+    blocks: every letter whose canonical decomposition starts with a
+    different letter maps to that letter.
+    """
+    blocks = [range(0x00C0, 0x0250), range(0x0370, 0x0400), range(0x1F00, 0x2000)]
+    src, dst = [], []
+    for block in blocks:
+        for cp in block:
+            ch = chr(cp)
+            base = unicodedata.normalize("NFD", ch)[0]
+            if (base != ch and unicodedata.category(ch).startswith("L")
+                    and unicodedata.category(base).startswith("L")):
+                src.append(ch)
+                dst.append(base)
+    return "".join(src), "".join(dst)
+
+
+ACCENTED, ACCENT_BASES = _accent_table()
+
+
+def fold_accents(line: Column | str) -> Column:
+    """Text with combining marks removed and precomposed accented letters replaced.
+
+    Composed (NFC) and decomposed (NFD) spellings of a word, and its
+    accent-stripped spelling, all fold to the same text.
+    """
+    stripped = F.regexp_replace(_col(line), r"\p{M}+", "")
+    return F.translate(stripped, ACCENTED, ACCENT_BASES)

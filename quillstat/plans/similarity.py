@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillstat.functions.text import words
+from quillstat.functions.text import fold_accents, words
 from quillstat.operators.components import component_sizes, connected_components, star_edges
 from quillstat.operators.minhash import signatures, similar_pairs
 from quillstat.plans.corpus import AUTHOR_MARKER, marker_lines
@@ -33,12 +33,14 @@ def coauthor_components(book_lines: DataFrame, marker: str = AUTHOR_MARKER) -> D
 def shingles(book_lines: DataFrame, n: int = SHINGLE_WORDS) -> DataFrame:
     """``doc, shingle``: hashes of every run of ``n`` lower-cased words within a line.
 
-    A trailing CR or byte-order mark is not a word character, so copies
-    that differ only in line endings or encoding marks share every
-    shingle; a line shorter than ``n`` words is one shingle.
+    A trailing CR or byte-order mark is not a word character, and accents
+    are folded first, so copies that differ only in line endings,
+    encoding marks or the composed/decomposed spelling of accented letters
+    share every shingle; a line shorter than ``n`` words is one shingle.
     """
     lines = book_lines.select(
-        F.col("file_path").alias("doc"), F.transform(words("line"), F.lower).alias("w"))
+        F.col("file_path").alias("doc"),
+        F.transform(words(fold_accents("line")), F.lower).alias("w"))
     count = F.greatest(F.size("w") - n + 1, F.lit(1))
     starts = F.sequence(F.lit(0), count - 1)
     grams = F.transform(starts, lambda i: F.xxhash64(F.array_join(F.slice("w", i + 1, n), " ")))

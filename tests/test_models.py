@@ -139,3 +139,26 @@ def test_clusters_separate_opposite_movers(spark):
     assert len({clusters[f"U{i}"] for i in range(4)}) == 1
     assert len({clusters[f"D{i}"] for i in range(4)}) == 1
     assert clusters["U0"] != clusters["D0"]
+
+
+def test_near_duplicates_see_through_accent_encodings(spark):
+    import unicodedata
+    body = [f"línea {i} de la historia del puerto con palabras ñandú{i} canción{i % 3}"
+            for i in range(40)]
+    # Made-up copies: the same text in decomposed (NFD) form with CRLF endings.
+    nfd = [unicodedata.normalize("NFD", line) + "\r" for line in body]
+    other = [f"texto distinto número {i} sobre montañas m{i}" for i in range(40)]
+    lines = line_table(spark, "book_lines", {"in/a.txt": body, "nfd/a.txt": nfd,
+                                             "in/b.txt": other})
+    got = {r.file_path: r.group_path for r in similarity.near_duplicate_books(lines).collect()}
+    assert got == {"in/a.txt": "in/a.txt", "nfd/a.txt": "in/a.txt"}
+
+
+def test_accent_folding(spark):
+    import unicodedata
+    from quillstat.functions.text import fold_accents
+    words = ["canción", "Ὀδυσσεύς", "Straße", "naïve"]
+    df = spark.createDataFrame([(w, unicodedata.normalize("NFD", w)) for w in words],
+                               "nfc STRING, nfd STRING")
+    got = df.select(fold_accents("nfc").alias("a"), fold_accents("nfd").alias("b")).collect()
+    assert [r.a for r in got] == [r.b for r in got] == ["cancion", "Οδυσσευς", "Straße", "naive"]
