@@ -100,3 +100,24 @@ def corpus_from_fetches(page_fetches: DataFrame) -> DataFrame:
         strip_bom(strip_one_cr("col"), F.col("pos") + 1).alias("line"),
     )
 
+
+
+def read_text_line_table(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Raw text files as a ``book_lines``-shaped table: ``line_id, file_path, line_no, line``.
+
+    Each file is read whole (one row per file, so a task holds one file at
+    a time, bounded by the largest book) and split at '\\n'; a final '\\n'
+    ends the last line, and carriage returns and a byte-order mark stay in
+    the lines, exactly as the line tables deliver them. ``line_id`` is a
+    64-bit hash of (file path, line number): stable across runs and
+    partitionings, and unique unless two of those pairs collide.
+    """
+    files = (spark.read.text(paths, wholetext=True)
+             .select(F.col("_metadata.file_path").alias("file_path"), F.col("value"))
+             .where(F.length("value") > 0))
+    lines = files.select(
+        "file_path",
+        F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n", -1)).alias("pos", "line"))
+    return lines.select(
+        F.xxhash64("file_path", "pos").alias("line_id"), "file_path",
+        (F.col("pos") + 1).cast("int").alias("line_no"), "line")

@@ -34,3 +34,30 @@ def test_text_corpus_feeds_word_counts(spark):
     lines = read_text_corpus(spark, root)
     got = sorted(tuple(r) for r in corpus.count_words(lines, 6).collect())
     assert got == [("b.txt", "harbour", 1), ("b.txt", "lights", 2)]
+
+
+def test_text_files_as_line_table_feed_book_analyses(spark):
+    from quillstat.plans import books
+    from quillstat.sources.corpus import read_text_line_table
+    from tests.lines import line_table
+    root = tempfile.mkdtemp(prefix="quillstat-text-")
+    # Made-up book files: one CRLF with a byte-order mark, one LF, one empty.
+    a = ["\ufeffTitle: Harbour", "Author: Ada", "*** START OF IT", "harbour lights", "*** END OF IT"]
+    b = ["no header here", "", "words words"]
+    write(root, "a.txt", ("\r\n".join(a) + "\r\n").encode())
+    write(root, "b.txt", ("\n".join(b)).encode())
+    write(root, "c.txt", b"")
+    table = read_text_line_table(spark, root)
+    got = sorted((os.path.basename(r.file_path), r.line_no, r.line) for r in table.collect())
+    want = sorted([("a.txt", i + 1, line + "\r") for i, line in enumerate(a)]
+                  + [("b.txt", i + 1, line) for i, line in enumerate(b)])
+    assert got == want
+    assert table.select("line_id").distinct().count() == table.count()
+    made = line_table(spark, "book_lines", {os.path.join(root, "a.txt"): [x + "\r" for x in a],
+                                            os.path.join(root, "b.txt"): b})
+    def meta(df):
+        return sorted((os.path.basename(r.file_path),) + tuple(r)[1:]
+                      for r in books.book_metadata(df).collect())
+    assert meta(table) == meta(made)
+    assert sorted(map(tuple, corpus.tokens_per_source(table).collect())) == \
+        sorted(map(tuple, corpus.tokens_per_source(made).collect()))
