@@ -427,3 +427,7 @@ def books_per_author(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def symbol_year_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.symbol_year_volatility(_quotes(spark, data_dir))
+
+
+def top_word_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return corpus.top_word_pairs(_books(spark, data_dir))

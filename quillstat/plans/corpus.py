@@ -244,3 +244,26 @@ def books_per_author(book_lines: DataFrame, marker: str = AUTHOR_MARKER) -> Data
     return (per_file.groupBy("author")
             .agg(F.count(F.lit(1)).alias("n_books"), F.sum("hits").cast("bigint").alias("n_markers"))
             .orderBy(F.desc("n_books"), "author"))
+
+
+def word_pair_counts(book_lines: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
+    """Occurrences of adjacent word pairs per source, both words long, lower-cased.
+
+    Pairs are consecutive words of one line (any word between two long
+    words breaks the pair), so a line of n words yields at most n - 1
+    pairs and no line ever emits all pairs of its words. Lengths are
+    measured before lower-casing, as for single words.
+    """
+    w = words("line")
+    n_pairs = F.greatest(F.size(w) - 1, F.lit(0))
+    pairs = F.arrays_zip(F.slice(w, 1, n_pairs).alias("first"),
+                         F.slice(w, 2, n_pairs).alias("second"))
+    occ = word_lines(book_lines).select("source", F.explode(pairs).alias("p"))
+    return (occ.where((F.length("p.first") >= min_length) & (F.length("p.second") >= min_length))
+            .select("source", F.lower("p.first").alias("first"), F.lower("p.second").alias("second"))
+            .groupBy("source", "first", "second").agg(F.count(F.lit(1)).alias("n")))
+
+
+def top_word_pairs(book_lines: DataFrame, k: int = 20, min_length: int = MIN_LENGTH) -> DataFrame:
+    """The ``k`` most frequent adjacent long-word pairs per source; ties by source and words."""
+    return top_k(word_pair_counts(book_lines, min_length), "n", k, ["source", "first", "second"])

@@ -141,3 +141,11 @@ top AS (SELECT source, lower(replace(word, chr(304), 'i' || chr(775))) AS word,
         ORDER BY n DESC, source, word LIMIT 20)
 SELECT '[' || to_json(source) || ', ' || to_json(word) || ']' || chr(9) || n::VARCHAR AS line
 FROM top ORDER BY n DESC, source, word"""
+
+TOP_WORD_PAIRS_SQL = "WITH" + CORPUS_CTE + r""",
+arrays AS (SELECT source, regexp_extract_all(line, '[\p{L}\p{N}_]+') AS ws FROM corpus),
+pairs AS (SELECT source, ws[i] AS a, ws[i + 1] AS b FROM arrays, range(1, len(ws)) AS r(i))
+SELECT source, lower(replace(a, chr(304), 'i' || chr(775))) AS first,
+       lower(replace(b, chr(304), 'i' || chr(775))) AS second, count(*)::BIGINT AS n
+FROM pairs WHERE length(a) >= 6 AND length(b) >= 6
+GROUP BY 1, 2, 3 ORDER BY n DESC, source, first, second LIMIT 20"""

@@ -206,3 +206,10 @@ def test_require_rows_raises_on_empty(spark):
         require_rows(empty, "quotes")
     with pytest.raises(ValueError, match="quotes"):
         market.input_presence_check(empty, line_table(spark, "company_lines", COMPANIES))
+
+
+def test_word_pairs_are_adjacent_long_words(spark):
+    lines = line_table(spark, "book_lines", {"t.txt": [
+        "Harbour lights shining", "harbour LIGHTS", "harbour of lights", "single"]})
+    got = sorted(rows(corpus.word_pair_counts(lines)))
+    assert got == [("t.txt", "harbour", "lights", 2), ("t.txt", "lights", "shining", 1)]

@@ -80,6 +80,7 @@ CASES = {
     "books_per_author": corpus_sql.BOOKS_PER_AUTHOR_SQL,
     "author_name_groups": corpus_sql.AUTHOR_NAME_GROUPS_SQL,
     "keyed_report_export": corpus_sql.KEYED_REPORT_EXPORT_SQL,
+    "top_word_pairs": corpus_sql.TOP_WORD_PAIRS_SQL,
     "symbol_year_volatility": market_sql.SYMBOL_YEAR_VOLATILITY_SQL,
 }
 
