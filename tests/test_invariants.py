@@ -169,3 +169,18 @@ def test_global_top_k_keeps_only_k_rows_per_task(spark, name):
     plan = physical_plan(analyses.__dict__[name](spark, os.path.join(data_root(), FOLDER)))
     assert "TakeOrderedAndProject" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+BATCH_ANALYSES = sorted(
+    name for name in dir(analyses)
+    if not name.startswith("_") and callable(getattr(analyses, name))
+    and getattr(analyses, name).__module__ == analyses.__name__
+    and not name.startswith("stream_") and "merge" not in name
+    and name != "incremental_word_counts")
+
+
+@pytest.mark.parametrize("name", BATCH_ANALYSES)
+def test_no_plan_pairs_every_row_with_every_row(spark, name):
+    plan = physical_plan(analyses.__dict__[name](spark, os.path.join(data_root(), FOLDER)))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    assert "EvalPython" not in plan
