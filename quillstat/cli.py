@@ -6,7 +6,8 @@
     python -m quillstat stream_posts_per_hour --data LANDING --out OUT \\
         --checkpoint CKPT (--once | --follow)
 
-Merges run with ``--into TABLE_DIR`` to merge the data folder's lines into
+Book analyses also run on raw text files with ``--text`` (``--data`` then
+names a file, folder or glob). Merges run with ``--into TABLE_DIR`` to merge the data folder's lines into
 a lasting table (``--compact`` rewrites it as a new base). Streaming
 analyses run on a landing folder of arriving line files with
 ``--once`` (process what has arrived, then stop; rerun with the same
@@ -39,6 +40,7 @@ from quillstat.sources.tables import (
     read_table,
     table_path,
 )
+from quillstat.sources.corpus import read_corpus, read_text_line_table
 from quillstat.streaming.tables import line_stream, run_to_end
 
 # Analyses written as keyed reports: key columns and the value column.
@@ -114,6 +116,36 @@ def run_merge(spark: SparkSession, name: str, data_dir: str, root: str,
     return version
 
 
+def _book_analyses():
+    from quillstat.plans import books, corpus, learning, reports, similarity
+    return {
+        "read_corpus": read_corpus,
+        "tokenize_corpus": corpus.tokenize_corpus,
+        "tokens_per_source": corpus.tokens_per_source,
+        "word_counts_per_source": corpus.word_counts_per_source,
+        "long_word_counts": corpus.long_word_counts,
+        "top_words": corpus.top_words,
+        "top_words_per_source": corpus.top_words_per_source,
+        "top_words_overall": corpus.top_words_overall,
+        "top_word_pairs": corpus.top_word_pairs,
+        "vocabulary_per_source": corpus.vocabulary_per_source,
+        "word_source_frequency": corpus.word_source_frequency,
+        "author_marker_lines": corpus.author_marker_lines,
+        "top_authors": corpus.top_authors,
+        "books_per_author": corpus.books_per_author,
+        "author_name_groups": corpus.author_name_groups,
+        "approx_distinct_words_per_source": corpus.approx_distinct_words_per_source,
+        "approx_top_words": corpus.approx_top_words,
+        "keyed_report_export": reports.keyed_report_export,
+        "book_metadata": books.book_metadata,
+        "book_body_word_counts": books.book_body_word_counts,
+        "duplicate_books": books.duplicate_books,
+        "near_duplicate_books": similarity.near_duplicate_books,
+        "coauthor_components": similarity.coauthor_components,
+        "book_language_detector": learning.book_language_detector,
+    }
+
+
 def available() -> list[str]:
     """Names of every analysis the command line can run."""
     return sorted(name for name in dir(analyses)
@@ -122,18 +154,23 @@ def available() -> list[str]:
 
 
 def run(spark: SparkSession, name: str, data_dir: str, out: str | None,
-        fmt: str | None = None, replace: bool = True) -> None:
+        fmt: str | None = None, replace: bool = True, text: bool = False) -> None:
     """Run analysis ``name`` over ``data_dir`` and write it to ``out`` in ``fmt``.
 
     With ``replace`` an earlier output of a job in ``out`` is replaced; a
-    folder that is not a completed job output is never replaced.
+    folder that is not a completed job output is never replaced. With
+    ``text`` a book analysis reads raw text files (a file, folder or glob)
+    instead of a line table.
     """
     if name in MARKET_REPORTS:
         require_rows(read_table(spark, data_dir, QUOTE_LINES), "quotes")
         require_rows(read_table(spark, data_dir, COMPANY_LINES), "companies")
     if out:
         sinks.check_output_path(out, [data_dir, table_path(data_dir, QUOTE_LINES)])
-    result = getattr(analyses, name)(spark, data_dir)
+    if text:
+        result = _book_analyses()[name](read_text_line_table(spark, data_dir))
+    else:
+        result = getattr(analyses, name)(spark, data_dir)
     fmt = fmt or ("keyed" if name in KEYED else "delimited" if name in DELIMITED
                   else "text" if name in TEXT else "corpus" if name == "corpus_from_fetches"
                   else "parquet")
@@ -158,6 +195,8 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="quillstat", description=__doc__.splitlines()[0])
     parser.add_argument("analysis", choices=available())
     parser.add_argument("--data", required=True, help="folder holding the raw line tables")
+    parser.add_argument("--text", action="store_true",
+                        help="book analyses: --data names raw text files (file, folder or glob)")
     parser.add_argument("--out", help="output folder; omitted prints the result")
     parser.add_argument("--checkpoint", help="checkpoint folder of a streaming analysis")
     mode = parser.add_mutually_exclusive_group()
@@ -186,7 +225,10 @@ def main(argv: list[str] | None = None) -> int:
             parser.error("--into needs one of " + ", ".join(sorted(_merge_jobs())))
         run_merge(spark, args.analysis, args.data, args.into, args.compact)
         return 0
-    run(spark, args.analysis, args.data, args.out, args.format, replace=not args.keep)
+    if args.text and args.analysis not in _book_analyses():
+        parser.error("--text works with the book analyses: " + ", ".join(sorted(_book_analyses())))
+    run(spark, args.analysis, args.data, args.out, args.format, replace=not args.keep,
+        text=args.text)
     return 0
 
 

@@ -163,3 +163,20 @@ def test_cli_merges_into_a_lasting_table(spark):
     assert cli.main(args + ["--compact"]) == 0
     got = sorted(map(tuple, merges.read_company_master(spark, root).collect()))
     assert got == sorted(map(tuple, cli.analyses.company_list_merge(spark, data_dir).collect()))
+
+
+def test_cli_reads_raw_text_books(spark):
+    root = tempfile.mkdtemp(prefix="quillstat-cli-text-")
+    books_dir = os.path.join(root, "input")
+    os.makedirs(books_dir)
+    # Made-up book files.
+    with open(os.path.join(books_dir, "pg1.txt"), "wb") as fh:
+        fh.write("Author: Ada\r\nharbour lights lights\r\n".encode())
+    with open(os.path.join(books_dir, "pg2.txt"), "wb") as fh:
+        fh.write(b"Author: Ada\nAuthor: Bo\n")
+    out = os.path.join(root, "authors")
+    assert cli.main(["top_authors", "--text", "--data", books_dir, "--out", out]) == 0
+    assert read_parts(out) == ['"Ada"\t2', '"Bo"\t1']
+    out2 = os.path.join(root, "tokens")
+    assert cli.main(["tokens_per_source", "--text", "--data", books_dir, "--out", out2]) == 0
+    assert read_parts(out2) == ['"pg1.txt"\t5', '"pg2.txt"\t4']
