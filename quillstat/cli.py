@@ -6,8 +6,8 @@
     python -m quillstat stream_posts_per_hour --data LANDING --out OUT \\
         --checkpoint CKPT (--once | --follow)
 
-Book analyses also run on raw text files with ``--text`` (``--data`` then
-names a file, folder or glob). Merges run with ``--into TABLE_DIR`` to merge the data folder's lines into
+Book and post analyses also run on raw text files with ``--text``
+(``--data`` then names a file, folder or glob). Merges run with ``--into TABLE_DIR`` to merge the data folder's lines into
 a lasting table (``--compact`` rewrites it as a new base). Streaming
 analyses run on a landing folder of arriving line files with
 ``--once`` (process what has arrived, then stop; rerun with the same
@@ -40,7 +40,7 @@ from quillstat.sources.tables import (
     read_table,
     table_path,
 )
-from quillstat.sources.corpus import read_corpus, read_text_line_table
+from quillstat.sources.corpus import read_corpus, read_text_line_table, read_text_post_lines
 from quillstat.streaming.tables import line_stream, run_to_end
 
 # Analyses written as keyed reports: key columns and the value column.
@@ -146,6 +146,19 @@ def _book_analyses():
     }
 
 
+def _post_analyses():
+    from quillstat.plans import learning, posts
+    from quillstat.sources.posts import load_posts
+    names = ["posts_per_hour", "mean_post_length", "post_line_rejects", "posts_per_day",
+             "hourly_post_windows", "post_length_histogram", "posts_by_client",
+             "duplicate_posts", "distinct_posts", "approx_distinct_posts", "top_post_words",
+             "top_hashtags", "approx_post_length_quantiles", "post_arrival_delays"]
+    table = {name: getattr(posts, name) for name in names}
+    table["load_posts"] = load_posts
+    table["post_volume_forecast"] = learning.post_volume_forecast
+    return table
+
+
 def available() -> list[str]:
     """Names of every analysis the command line can run."""
     return sorted(name for name in dir(analyses)
@@ -167,7 +180,9 @@ def run(spark: SparkSession, name: str, data_dir: str, out: str | None,
         require_rows(read_table(spark, data_dir, COMPANY_LINES), "companies")
     if out:
         sinks.check_output_path(out, [data_dir, table_path(data_dir, QUOTE_LINES)])
-    if text:
+    if text and name in _post_analyses():
+        result = _post_analyses()[name](read_text_post_lines(spark, data_dir))
+    elif text:
         result = _book_analyses()[name](read_text_line_table(spark, data_dir))
     else:
         result = getattr(analyses, name)(spark, data_dir)
@@ -196,7 +211,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("analysis", choices=available())
     parser.add_argument("--data", required=True, help="folder holding the raw line tables")
     parser.add_argument("--text", action="store_true",
-                        help="book analyses: --data names raw text files (file, folder or glob)")
+                        help="book and post analyses: --data names raw text files")
     parser.add_argument("--out", help="output folder; omitted prints the result")
     parser.add_argument("--checkpoint", help="checkpoint folder of a streaming analysis")
     mode = parser.add_mutually_exclusive_group()
@@ -225,8 +240,8 @@ def main(argv: list[str] | None = None) -> int:
             parser.error("--into needs one of " + ", ".join(sorted(_merge_jobs())))
         run_merge(spark, args.analysis, args.data, args.into, args.compact)
         return 0
-    if args.text and args.analysis not in _book_analyses():
-        parser.error("--text works with the book analyses: " + ", ".join(sorted(_book_analyses())))
+    if args.text and args.analysis not in {**_book_analyses(), **_post_analyses()}:
+        parser.error("--text works with the book and post analyses")
     run(spark, args.analysis, args.data, args.out, args.format, replace=not args.keep,
         text=args.text)
     return 0

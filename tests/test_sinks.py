@@ -180,3 +180,18 @@ def test_cli_reads_raw_text_books(spark):
     out2 = os.path.join(root, "tokens")
     assert cli.main(["tokens_per_source", "--text", "--data", books_dir, "--out", out2]) == 0
     assert read_parts(out2) == ['"pg1.txt"\t5', '"pg2.txt"\t4']
+
+
+def test_cli_reads_raw_post_dump(spark):
+    root = tempfile.mkdtemp(prefix="quillstat-cli-text-")
+    dump = os.path.join(root, "posts.test")
+    # Made-up post dump, as delivered.
+    with open(dump, "w", encoding="utf-8") as fh:
+        fh.write("timestamp;id;text;source\n0;1;hello;web\n3599999;2;a😀;web\n"
+                 "3600000;3;x &amp; y;web\n90000000;4;cut\nshort;web\n-5;5;neg;web\n86399999;6;;\n")
+    hours = os.path.join(root, "hours")
+    assert cli.main(["posts_per_hour", "--text", "--data", dump, "--out", hours]) == 0
+    assert read_parts(hours) == ["0\t2", "1\t2", "23\t1"]
+    mean = os.path.join(root, "mean")
+    assert cli.main(["mean_post_length", "--text", "--data", dump, "--out", mean]) == 0
+    assert read_parts(mean) == ["null\t3.3333333333333335"]
