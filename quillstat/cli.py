@@ -6,8 +6,9 @@
     python -m quillstat stream_posts_per_hour --data LANDING --out OUT \\
         --checkpoint CKPT (--once | --follow)
 
-Book and post analyses also run on raw text files with ``--text``
-(``--data`` then names a file, folder or glob). Merges run with ``--into TABLE_DIR`` to merge the data folder's lines into
+Book, post and market analyses also run on raw text files with ``--text``
+(``--data`` then names a file, folder or glob; market analyses take the
+price files there and the company lists in ``--companies``). Merges run with ``--into TABLE_DIR`` to merge the data folder's lines into
 a lasting table (``--compact`` rewrites it as a new base). Streaming
 analyses run on a landing folder of arriving line files with
 ``--once`` (process what has arrived, then stop; rerun with the same
@@ -40,7 +41,7 @@ from quillstat.sources.tables import (
     read_table,
     table_path,
 )
-from quillstat.sources.corpus import read_corpus, read_text_line_table, read_text_post_lines
+from quillstat.sources.corpus import read_corpus, read_text_line_table, read_text_rows
 from quillstat.streaming.tables import line_stream, run_to_end
 
 # Analyses written as keyed reports: key columns and the value column.
@@ -159,6 +160,39 @@ def _post_analyses():
     return table
 
 
+def _market_analyses():
+    from quillstat.plans import market
+    from quillstat.sources.market import load_companies, load_quotes
+    both = ["quotes_with_sector", "sector_year_volume", "top_sector_per_year",
+            "sector_rank_per_year", "sector_volume_share", "symbol_year_growth",
+            "top_growth_per_sector_year", "top3_growth_per_sector_year", "unlisted_symbols",
+            "companies_without_quotes"]
+    quotes_only = ["symbol_year_volume", "top_symbols_by_volume_per_year",
+                   "symbol_year_endpoints", "daily_returns", "conflicting_quotes",
+                   "symbol_year_volatility", "quote_line_rejects"]
+    companies_only = ["company_master", "multi_sector_symbols", "company_line_rejects"]
+    table = {name: ("both", getattr(market, name)) for name in both}
+    table.update({name: ("quotes", getattr(market, name)) for name in quotes_only})
+    table.update({name: ("companies", getattr(market, name)) for name in companies_only})
+    table["load_quotes"] = ("quotes", load_quotes)
+    table["load_companies"] = ("companies", lambda c: load_companies(c).drop("name"))
+    return table
+
+
+def _market_from_text(spark: SparkSession, name: str, quotes: str | None,
+                      companies: str | None):
+    kind, fn = _market_analyses()[name]
+    if kind in ("both", "quotes") and not quotes:
+        raise ValueError(f"{name} needs price files in --data")
+    if kind in ("both", "companies") and not companies:
+        raise ValueError(f"{name} needs company lists in --companies")
+    q = read_text_rows(spark, quotes) if quotes else None
+    c = read_text_rows(spark, companies) if companies else None
+    if kind == "both":
+        return fn(q, c)
+    return fn(q) if kind == "quotes" else fn(c)
+
+
 def available() -> list[str]:
     """Names of every analysis the command line can run."""
     return sorted(name for name in dir(analyses)
@@ -167,7 +201,8 @@ def available() -> list[str]:
 
 
 def run(spark: SparkSession, name: str, data_dir: str, out: str | None,
-        fmt: str | None = None, replace: bool = True, text: bool = False) -> None:
+        fmt: str | None = None, replace: bool = True, text: bool = False,
+        companies: str | None = None) -> None:
     """Run analysis ``name`` over ``data_dir`` and write it to ``out`` in ``fmt``.
 
     With ``replace`` an earlier output of a job in ``out`` is replaced; a
@@ -175,13 +210,18 @@ def run(spark: SparkSession, name: str, data_dir: str, out: str | None,
     ``text`` a book analysis reads raw text files (a file, folder or glob)
     instead of a line table.
     """
-    if name in MARKET_REPORTS:
+    if name in MARKET_REPORTS and not text:
         require_rows(read_table(spark, data_dir, QUOTE_LINES), "quotes")
         require_rows(read_table(spark, data_dir, COMPANY_LINES), "companies")
+    elif name in MARKET_REPORTS:
+        require_rows(read_text_rows(spark, data_dir), "quotes")
+        require_rows(read_text_rows(spark, companies), "companies")
     if out:
         sinks.check_output_path(out, [data_dir, table_path(data_dir, QUOTE_LINES)])
-    if text and name in _post_analyses():
-        result = _post_analyses()[name](read_text_post_lines(spark, data_dir))
+    if text and name in _market_analyses():
+        result = _market_from_text(spark, name, data_dir, companies)
+    elif text and name in _post_analyses():
+        result = _post_analyses()[name](read_text_rows(spark, data_dir))
     elif text:
         result = _book_analyses()[name](read_text_line_table(spark, data_dir))
     else:
@@ -210,8 +250,9 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="quillstat", description=__doc__.splitlines()[0])
     parser.add_argument("analysis", choices=available())
     parser.add_argument("--data", required=True, help="folder holding the raw line tables")
+    parser.add_argument("--companies", help="market analyses with --text: company list files")
     parser.add_argument("--text", action="store_true",
-                        help="book and post analyses: --data names raw text files")
+                        help="--data names raw text files (file, folder or glob)")
     parser.add_argument("--out", help="output folder; omitted prints the result")
     parser.add_argument("--checkpoint", help="checkpoint folder of a streaming analysis")
     mode = parser.add_mutually_exclusive_group()
@@ -240,10 +281,11 @@ def main(argv: list[str] | None = None) -> int:
             parser.error("--into needs one of " + ", ".join(sorted(_merge_jobs())))
         run_merge(spark, args.analysis, args.data, args.into, args.compact)
         return 0
-    if args.text and args.analysis not in {**_book_analyses(), **_post_analyses()}:
-        parser.error("--text works with the book and post analyses")
+    if args.text and args.analysis not in {**_book_analyses(), **_post_analyses(),
+                                           **_market_analyses()}:
+        parser.error("--text works with the book, post and market analyses")
     run(spark, args.analysis, args.data, args.out, args.format, replace=not args.keep,
-        text=args.text)
+        text=args.text, companies=args.companies)
     return 0
 
 

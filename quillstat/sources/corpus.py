@@ -123,16 +123,18 @@ def read_text_line_table(spark: SparkSession, paths: str | list[str]) -> DataFra
         (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
-def read_text_post_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Raw post dump files as a ``post_lines``-shaped table: ``line_id, file_name, line_no, line``.
-
-    Dumps can be far larger than a book, so they are read in line mode and
-    split across tasks like any text file. ``line_id`` increases with the
-    position in the input (files in listing order, lines in file order);
-    ``line_no`` is NULL, as line mode does not number lines.
+def read_text_rows(spark: SparkSession, paths: str | list[str],
+                   path_col: str = "file_name") -> DataFrame:
+    """Raw delimited text files (post dumps, price files, company lists) as a line table.
+
+    Returns ``line_id, <path_col>, line_no, line``. These files can be far
+    larger than a book, so they are read in line mode and split across
+    tasks like any text file. ``line_id`` increases with the position in
+    the input (files in listing order, lines in file order); ``line_no``
+    is NULL, as line mode does not number lines.
     """
     return (spark.read.text(paths)
             .select(F.monotonically_increasing_id().alias("line_id"),
-                    F.col("_metadata.file_path").alias("file_name"),
+                    F.col("_metadata.file_path").alias(path_col),
                     F.lit(None).cast("int").alias("line_no"),
                     F.col("value").alias("line")))

@@ -195,3 +195,23 @@ def test_cli_reads_raw_post_dump(spark):
     mean = os.path.join(root, "mean")
     assert cli.main(["mean_post_length", "--text", "--data", dump, "--out", mean]) == 0
     assert read_parts(mean) == ["null\t3.3333333333333335"]
+
+
+def test_cli_reads_raw_market_files(spark):
+    from tests.test_edge_cases import COMPANIES, QUOTES
+    root = tempfile.mkdtemp(prefix="quillstat-cli-text-")
+    quotes = os.path.join(root, "NASDAQ_daily_prices_A.csv")
+    companies = os.path.join(root, "companylist.tsv")
+    with open(quotes, "w") as fh:
+        fh.write("\n".join(QUOTES["NASDAQ/q.csv"]) + "\n")
+    with open(companies, "w") as fh:
+        fh.write("\n".join(COMPANIES["companies/list.tsv"]) + "\n")
+    out = os.path.join(root, "top_sector")
+    assert cli.main(["top_sector_per_year", "--text", "--data", quotes, "--companies", companies,
+                     "--out", out]) == 0
+    assert read_parts(out) == ["Tech,2001,4000000200", "Energy,2002,120", "Tech,2003,70"]
+    out2 = os.path.join(root, "growth")
+    assert cli.main(["top_growth_per_sector_year", "--text", "--data", quotes,
+                     "--companies", companies, "--out", out2]) == 0
+    assert read_parts(out2) == ["Energy,2002,DDD,0", "Tech,2001,AAA,20", "Tech,2002,BBB,0",
+                                "n/a,2001,CCC,-5"]
