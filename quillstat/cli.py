@@ -1,25 +1,30 @@
 """Command line for running one analysis and writing its result.
 
-    spark-submit --py-files quillstat.zip -m quillstat.cli ANALYSIS \\
-        --data DATA_DIR --out OUTPUT [--format keyed|delimited|parquet|show]
-
-    python -m quillstat stream_posts_per_hour --data LANDING --out OUT \\
-        --checkpoint CKPT (--once | --follow)
-
-Book, post and market analyses also run on raw text files with ``--text``
-(``--data`` then names a file, folder or glob; market analyses take the
-price files there and the company lists in ``--companies``). Merges run with ``--into TABLE_DIR`` to merge the data folder's lines into
-a lasting table (``--compact`` rewrites it as a new base). Streaming
-analyses run on a landing folder of arriving line files with
+    python -m quillstat ANALYSIS --data DATA_DIR [--out OUTPUT] [--format ...]
+    python -m quillstat ANALYSIS --text --data FILES [--companies FILES] [--out OUTPUT]
+    python -m quillstat STREAM_ANALYSIS --data LANDING --out OUTPUT --checkpoint CKPT \\
+        (--once | --follow)
+    python -m quillstat MERGE_ANALYSIS --data DATA_DIR --into TABLE_DIR [--compact]
+
+``DATA_DIR`` holds the raw line tables (``book_lines.parquet``,
+``post_lines.parquet``, ...). With ``--text`` the book, post and market
+analyses read raw text files instead (a file, folder or glob; market
+analyses take price files in ``--data`` and company lists in
+``--companies``).
+
+Each analysis has a default output format: word, author and post reports
+are keyed text reports (JSON key, tab, JSON value), market winners are
+comma-joined part files, rendered report lines are plain text, fetched
+pages become one text file set per source, and everything else is a
+Parquet table. Without ``--out`` the result is printed. Market reports
+first check that both raw inputs hold lines, and no output folder that
+holds an input, or that is not an earlier job output, is replaced.
+
+Streaming analyses run over a landing folder of arriving line files,
 ``--once`` (process what has arrived, then stop; rerun with the same
 checkpoint to continue) or ``--follow`` (keep running, one trigger a
-minute). ``DATA_DIR`` holds the raw line tables (``book_lines.parquet``,
-``post_lines.parquet``, ...). Each analysis has a default output format:
-the word, author and post reports are keyed text reports (JSON key, tab,
-JSON value), the market winners are comma-joined part files, rendered
-report lines are plain text, fetched pages become one text file set per
-source, and everything else is a Parquet table. Market reports first check that both
-raw inputs hold lines and that the output folder holds no input.
+minute). Merges add the data folder's lines to a lasting table;
+``--compact`` then rewrites it as a new base.
 """
 
 from __future__ import annotations
