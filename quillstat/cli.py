@@ -253,7 +253,8 @@ def run(spark: SparkSession, name: str, data_dir: str, out: str | None,
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="quillstat", description=__doc__.splitlines()[0])
-    parser.add_argument("analysis", choices=available())
+    parser.add_argument("analysis", choices=available(), metavar="ANALYSIS",
+                        help="one of: " + ", ".join(available()))
     parser.add_argument("--data", required=True, help="folder holding the raw line tables")
     parser.add_argument("--companies", help="market analyses with --text: company list files")
     parser.add_argument("--text", action="store_true",
