@@ -215,3 +215,17 @@ def test_cli_reads_raw_market_files(spark):
                      "--companies", companies, "--out", out2]) == 0
     assert read_parts(out2) == ["Energy,2002,DDD,0", "Tech,2001,AAA,20", "Tech,2002,BBB,0",
                                 "n/a,2001,CCC,-5"]
+
+
+def test_module_runs_as_a_program(tmp_path):
+    import subprocess
+    import sys
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(cli.__file__)))
+    out = tmp_path / "hours"
+    env = {**os.environ, "PYTHONPATH": repo}
+    done = subprocess.run(
+        [sys.executable, "-m", "quillstat", "posts_per_hour",
+         "--data", os.path.join(data_root(), "sf0.001"), "--out", str(out)],
+        cwd=str(tmp_path), env=env, capture_output=True, text=True, timeout=600)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert len(read_parts(str(out))) == 24
