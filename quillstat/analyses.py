@@ -431,3 +431,7 @@ def symbol_year_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_word_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.top_word_pairs(_books(spark, data_dir))
+
+
+def sector_growth_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.sector_growth_summary(_quotes(spark, data_dir), _companies(spark, data_dir))

@@ -288,3 +288,19 @@ def symbol_year_volatility(quote_lines: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_returns"),
                  F.avg("daily_return").alias("mean_return"),
                  F.stddev_samp("daily_return").alias("volatility")))
+
+
+def sector_growth_summary(quote_lines: DataFrame, company_lines: DataFrame) -> DataFrame:
+    """How the listed symbols of each sector grew within each year.
+
+    Returns ``sector, year, n_symbols, mean_growth_pct, median_growth_pct,
+    n_rising``, from the same per-symbol growth as the winners, so a
+    sector's winner can be compared with its typical member. The median
+    interpolates between the two middle values of an even count.
+    """
+    growth = symbol_year_growth(quote_lines, company_lines)
+    return (growth.groupBy("sector", "year")
+            .agg(F.count(F.lit(1)).alias("n_symbols"),
+                 F.avg("growth_pct").alias("mean_growth_pct"),
+                 F.median("growth_pct").cast("double").alias("median_growth_pct"),
+                 F.count_if(F.col("growth_pct") > 0).alias("n_rising")))

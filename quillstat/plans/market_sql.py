@@ -225,3 +225,9 @@ returns AS (SELECT symbol, trade_date,
 SELECT symbol, split_part(trade_date, '-', 1) AS year, count(*)::BIGINT AS n_returns,
        avg(r) AS mean_return, stddev_samp(r) AS volatility
 FROM returns WHERE r IS NOT NULL GROUP BY 1, 2"""
+
+SECTOR_GROWTH_SUMMARY_SQL = "WITH" + MARKET_CTE + """
+SELECT sector, year, count(*)::BIGINT AS n_symbols, avg(growth_pct)::DOUBLE AS mean_growth_pct,
+       median(growth_pct)::DOUBLE AS median_growth_pct,
+       count(*) FILTER (WHERE growth_pct > 0)::BIGINT AS n_rising
+FROM growth GROUP BY sector, year"""
