@@ -435,3 +435,7 @@ def top_word_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sector_growth_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.sector_growth_summary(_quotes(spark, data_dir), _companies(spark, data_dir))
+
+
+def client_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return posts.client_hour_profile(_posts(spark, data_dir))

@@ -158,7 +158,8 @@ def _post_analyses():
     names = ["posts_per_hour", "mean_post_length", "post_line_rejects", "posts_per_day",
              "hourly_post_windows", "post_length_histogram", "posts_by_client",
              "duplicate_posts", "distinct_posts", "approx_distinct_posts", "top_post_words",
-             "top_hashtags", "approx_post_length_quantiles", "post_arrival_delays"]
+             "top_hashtags", "approx_post_length_quantiles", "post_arrival_delays",
+             "client_hour_profile"]
     table = {name: getattr(posts, name) for name in names}
     table["load_posts"] = load_posts
     table["post_volume_forecast"] = learning.post_volume_forecast
@@ -170,6 +171,7 @@ def _market_analyses():
     from quillstat.sources.market import load_companies, load_quotes
     both = ["quotes_with_sector", "sector_year_volume", "top_sector_per_year",
             "sector_rank_per_year", "sector_volume_share", "symbol_year_growth",
+            "sector_growth_summary",
             "top_growth_per_sector_year", "top3_growth_per_sector_year", "unlisted_symbols",
             "companies_without_quotes"]
     quotes_only = ["symbol_year_volume", "top_symbols_by_volume_per_year",

@@ -197,3 +197,21 @@ def post_arrival_delays(post_lines: DataFrame) -> DataFrame:
     delay = F.col("arrived") - F.floor(F.col("epoch_ms") / F.lit(3_600_000))
     return (timed.select(delay.cast("bigint").alias("delay_hours"))
             .groupBy("delay_hours").agg(F.count(F.lit(1)).alias("n")))
+
+
+def client_hour_profile(post_lines: DataFrame) -> DataFrame:
+    """Posts per client app and UTC hour of day, for lines with a time and four fields.
+
+    The client is read as in ``posts_by_client`` (NULL when the link names
+    none) and the hour as in ``posts_per_hour``; comparing rows shows when
+    automated and hand-posted clients are active. Returns ``client, hour,
+    n``.
+    """
+    fields = post_fields()
+    rows = (post_lines.select(fields.alias("_f"))
+            .where(F.size("_f") >= 4)
+            .select(parse_unsigned_bigint(field_at("_f", 0)).alias("epoch_ms"),
+                    client_name(field_at("_f", 3)).alias("client"))
+            .where(F.col("epoch_ms").isNotNull()))
+    return (rows.select("client", utc_hour("epoch_ms").alias("hour"))
+            .groupBy("client", "hour").agg(F.count(F.lit(1)).alias("n")))

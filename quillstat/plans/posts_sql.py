@@ -86,3 +86,9 @@ arrived AS (
 )
 SELECT (arrival_hour - epoch_ms // 3600000)::BIGINT AS delay_hours, count(*)::BIGINT AS n
 FROM arrived GROUP BY 1"""
+
+CLIENT_HOUR_PROFILE_SQL = "WITH" + POSTS_CTE + """
+SELECT CASE WHEN regexp_matches(f[4], '^[^>]*>(?s:.*?)</a>')
+            THEN regexp_extract(f[4], '^[^>]*>((?s:.*?))</a>', 1) END AS client,
+       (epoch_ms // 3600000 % 24)::INT AS hour, count(*)::BIGINT AS n
+FROM posts WHERE len(f) >= 4 AND epoch_ms IS NOT NULL GROUP BY 1, 2"""

@@ -82,6 +82,7 @@ CASES = {
     "keyed_report_export": corpus_sql.KEYED_REPORT_EXPORT_SQL,
     "top_word_pairs": corpus_sql.TOP_WORD_PAIRS_SQL,
     "sector_growth_summary": market_sql.SECTOR_GROWTH_SUMMARY_SQL,
+    "client_hour_profile": posts_sql.CLIENT_HOUR_PROFILE_SQL,
     "symbol_year_volatility": market_sql.SYMBOL_YEAR_VOLATILITY_SQL,
 }
 
