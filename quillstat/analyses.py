@@ -15,6 +15,7 @@ from quillstat.session import new_work_dir
 from quillstat.sources import corpus as corpus_sources
 from quillstat.sources import market as market_sources
 from quillstat.sources import posts as post_sources
+from quillstat.sources.market import require_rows
 from quillstat.streaming import books as streaming_books
 from quillstat.streaming import market as streaming_market
 from quillstat.streaming import merges
@@ -27,6 +28,7 @@ from quillstat.sources.tables import (
     POST_LINES,
     QUOTE_LINES,
     read_table,
+    table_path,
 )
 
 
@@ -235,7 +237,8 @@ def sector_year_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_sector_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return market.top_sector_per_year(_quotes(spark, data_dir), _companies(spark, data_dir))
+    return market.top_sector_per_year(require_rows(_quotes(spark, data_dir), QUOTE_LINES),
+                                      require_rows(_companies(spark, data_dir), COMPANY_LINES))
 
 
 def sector_rank_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,8 +266,9 @@ def symbol_year_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_growth_per_sector_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return market.top_growth_per_sector_year(_quotes(spark, data_dir),
-                                             _companies(spark, data_dir))
+    return market.top_growth_per_sector_year(
+        require_rows(_quotes(spark, data_dir), QUOTE_LINES),
+        require_rows(_companies(spark, data_dir), COMPANY_LINES))
 
 
 def top3_growth_per_sector_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,7 +313,8 @@ def company_master(spark: SparkSession, data_dir: str) -> DataFrame:
 # session's shared checkpoint directory.
 
 def _stream_lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return streaming_tables.line_stream(spark, data_dir, table, file_glob=f"{table}.parquet")
+    # The pattern matches a table stored as one file and a folder of part files.
+    return streaming_tables.line_stream(spark, table_path(data_dir, table) + "*", table)
 
 
 def stream_posts_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from quillstat import analyses
 from quillstat.session import build_session
@@ -45,6 +45,7 @@ from quillstat.sources.tables import (
     QUOTE_LINES,
     read_table,
     table_path,
+    SCHEMAS,
 )
 from quillstat.sources.corpus import read_corpus, read_text_line_table, read_text_rows
 from quillstat.streaming.tables import line_stream, run_to_end
@@ -90,10 +91,24 @@ def _stream_jobs():
     }
 
 
+def _sector_stream(companies: DataFrame):
+    from quillstat.streaming import market
+
+    def start(lines: DataFrame, checkpoint: str, out: str, available_now: bool):
+        return market.start_sector_year_volume(lines, companies, checkpoint, f"{out}/totals",
+                                               f"{out}/top", available_now)
+    return start
+
+
 def run_stream(spark: SparkSession, name: str, landing: str, out: str, checkpoint: str,
-               once: bool, file_glob: str = "*.parquet") -> None:
+               once: bool, file_glob: str = "*.parquet", companies: str | None = None) -> None:
     """Run a streaming analysis over a landing folder until it is caught up or stopped."""
-    table, start = _stream_jobs()[name]
+    if name in ("stream_sector_year_volume", "stream_top_sector_per_year"):
+        if not companies:
+            raise ValueError(f"{name} needs a data folder with company lists in --companies")
+        table, start = QUOTE_LINES, _sector_stream(read_table(spark, companies, COMPANY_LINES))
+    else:
+        table, start = _stream_jobs()[name]
     lines = line_stream(spark, landing, table, file_glob=file_glob)
     query = start(lines, checkpoint, out, available_now=once)
     run_to_end(query)
@@ -207,9 +222,9 @@ def available() -> list[str]:
                   and getattr(analyses, name).__module__ == analyses.__name__)
 
 
-def run(spark: SparkSession, name: str, data_dir: str, out: str | None,
+def run(spark: SparkSession, name: str, data_dir: str | list[str], out: str | None,
         fmt: str | None = None, replace: bool = True, text: bool = False,
-        companies: str | None = None) -> None:
+        companies: str | None = None, posts: str | None = None) -> None:
     """Run analysis ``name`` over ``data_dir`` and write it to ``out`` in ``fmt``.
 
     With ``replace`` an earlier output of a job in ``out`` is replaced; a
@@ -224,9 +239,17 @@ def run(spark: SparkSession, name: str, data_dir: str, out: str | None,
         require_rows(read_text_rows(spark, data_dir), "quotes")
         require_rows(read_text_rows(spark, companies), "companies")
     if out:
-        sinks.check_output_path(out, [data_dir, table_path(data_dir, QUOTE_LINES)])
+        folders = [data_dir] if isinstance(data_dir, str) else list(data_dir)
+        tables = [] if text else [table_path(f, t) for f in folders for t in SCHEMAS]
+        sinks.check_output_path(out, [*folders, *tables, *filter(None, [companies, posts])])
     if text and name in _market_analyses():
         result = _market_from_text(spark, name, data_dir, companies)
+    elif text and name == "top_words_books_and_posts":
+        if not posts:
+            raise ValueError(f"{name} needs post dumps in --posts")
+        from quillstat.plans import corpus
+        result = corpus.top_words_books_and_posts(read_text_line_table(spark, data_dir),
+                                                  read_text_rows(spark, posts))
     elif text and name in _post_analyses():
         result = _post_analyses()[name](read_text_rows(spark, data_dir))
     elif text:
@@ -237,7 +260,9 @@ def run(spark: SparkSession, name: str, data_dir: str, out: str | None,
                   else "text" if name in TEXT else "corpus" if name == "corpus_from_fetches"
                   else "parquet")
     if fmt == "show" or not out:
-        result.show(50, truncate=False)
+        print("\t".join(result.columns))
+        for row in result.toLocalIterator():
+            print("\t".join("" if v is None else str(v) for v in row))
     elif fmt == "keyed":
         keys, value = KEYED[name]
         sinks.write_keyed_report(result, keys, value, out, replace)
@@ -257,7 +282,9 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="quillstat", description=__doc__.splitlines()[0])
     parser.add_argument("analysis", choices=available(), metavar="ANALYSIS",
                         help="one of: " + ", ".join(available()))
-    parser.add_argument("--data", required=True, help="folder holding the raw line tables")
+    parser.add_argument("--data", required=True, nargs="+",
+                        help="folder holding the raw line tables; with --text, any number of files")
+    parser.add_argument("--posts", help="top_words_books_and_posts with --text: post dump files")
     parser.add_argument("--companies", help="market analyses with --text: company list files")
     parser.add_argument("--text", action="store_true",
                         help="--data names raw text files (file, folder or glob)")
@@ -277,12 +304,16 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format",
                         choices=["keyed", "delimited", "text", "corpus", "parquet", "show"])
     args = parser.parse_args(argv)
+    if len(args.data) == 1:
+        args.data = args.data[0]
+    elif not args.text:
+        parser.error("several --data paths need --text")
     spark = build_session(f"quillstat-{args.analysis}")
     if args.once or args.follow:
-        if args.analysis not in _stream_jobs() or not (args.out and args.checkpoint):
+        if not args.analysis.startswith("stream_") or not (args.out and args.checkpoint):
             parser.error("--once/--follow need a stream_* analysis, --out and --checkpoint")
         run_stream(spark, args.analysis, args.data, args.out, args.checkpoint, args.once,
-                   args.glob)
+                   args.glob, args.companies)
         return 0
     if args.into:
         if args.analysis not in _merge_jobs():
@@ -290,10 +321,10 @@ def main(argv: list[str] | None = None) -> int:
         run_merge(spark, args.analysis, args.data, args.into, args.compact)
         return 0
     if args.text and args.analysis not in {**_book_analyses(), **_post_analyses(),
-                                           **_market_analyses()}:
+                                           **_market_analyses(), "top_words_books_and_posts": None}:
         parser.error("--text works with the book, post and market analyses")
     run(spark, args.analysis, args.data, args.out, args.format, replace=not args.keep,
-        text=args.text, companies=args.companies)
+        text=args.text, companies=args.companies, posts=args.posts)
     return 0
 
 

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 # line terminator, so "123\r" would pass as digits.
 DIGITS_PATTERN = r"^[0-9]+\z"
 SIGNED_DIGITS_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 MS_PER_HOUR = 3_600_000
 # Largest epoch milliseconds a Spark timestamp (microseconds in a BIGINT) can hold.
-MAX_TIMESTAMP_MS = 9_223_372_036_854
+MAX_TIMESTAMP_MS = 9_223_372_036_854_775
 
 
 def _col(c: Column | str) -> Column:
@@ -31,11 +32,6 @@ def field_at(fields: Column | str, i: int) -> Column:
     return F.get(_col(fields), i)
 
 
-def first_field(line: Column | str, sep: str) -> Column:
-    """Text before the first separator (all of it when there is none)."""
-    return F.substring_index(_col(line), sep, 1)
-
-
 def is_digits(c: Column | str) -> Column:
     """True for one or more ASCII digits only: no sign, space or point."""
     return _col(c).rlike(DIGITS_PATTERN)
@@ -59,7 +55,8 @@ def parse_signed_bigint(c: Column | str) -> Column:
 
 def parse_finite_double(c: Column | str) -> Column:
     """A decimal number as DOUBLE; NULL when absent, unparsable, NaN or infinite."""
-    v = _col(c).try_cast("double")
+    # A plain cast also reads type suffixes (12.5d) and hexadecimal floats.
+    v = F.when(_col(c).rlike(DECIMAL_PATTERN), _col(c).try_cast("double"))
     return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
 
 

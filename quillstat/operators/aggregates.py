@@ -11,21 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def count_by(df: DataFrame, keys: list[str], name: str = "n") -> DataFrame:
-    """Rows per simple or composite key."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
 def global_mean(df: DataFrame, col: str, name: str = "mean") -> DataFrame:
     """Ungrouped arithmetic mean; empty input gives no row rather than a NULL row."""
     return (df.agg(F.avg(col).alias(name), F.count(col).alias("_n"))
             .where("_n > 0").drop("_n"))
-
-
-def sum_by(df: DataFrame, keys: list[str], col: str, name: str,
-           count_name: str | None = None) -> DataFrame:
-    """Sum of ``col`` per key, optionally with the number of summed rows."""
-    aggs = [F.sum(col).alias(name)]
-    if count_name:
-        aggs.append(F.count(F.lit(1)).alias(count_name))
-    return df.groupBy(*keys).agg(*aggs)

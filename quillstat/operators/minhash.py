@@ -59,9 +59,11 @@ def candidate_edges(sigs: DataFrame, rows: int = BAND_ROWS) -> DataFrame:
     bands = sigs.select(
         "doc",
         F.posexplode(F.transform(F.sequence(F.lit(0), (size / rows).cast("int") - 1),
-                                 lambda b: F.xxhash64(b, F.slice("sig", b * rows + 1, rows))))
+                                 # Short files leave bins empty, which says nothing of their text.
+                                 lambda b: F.when(F.exists(F.slice("sig", b * rows + 1, rows), F.isnotnull),
+                                                  F.xxhash64(b, F.slice("sig", b * rows + 1, rows)))))
         .alias("band", "bucket"))
-    members = bands.select("doc", F.struct("band", "bucket").alias("_key"))
+    members = bands.where("bucket is not null").select("doc", F.struct("band", "bucket").alias("_key"))
     return star_edges(members, "_key", "doc").distinct()
 
 

@@ -47,16 +47,6 @@ def rank_within(df: DataFrame, keys: list[str], score: str, tiebreak: list[str],
     return df.withColumn(rank_col, F.row_number().over(w))
 
 
-def sort_by_count(df: DataFrame, tiebreak: list[str], count_col: str = "n") -> DataFrame:
-    """Full sort by count descending, then ``tiebreak`` ascending."""
-    return df.orderBy(*_order(count_col, tiebreak))
-
-
-def sort_by_keys(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Total ascending sort in code-point order (a range exchange, then a sort)."""
-    return df.orderBy(*[F.col(k).asc() for k in keys])
-
-
 def sort_bounded(df: DataFrame, keys: list) -> DataFrame:
     """Total sort of a result bounded by a calendar or category span.
 

@@ -58,11 +58,6 @@ def _word_occurrences(corpus: DataFrame) -> DataFrame:
     return corpus.select("source", F.explode(words("line")).alias("word"))
 
 
-def keep_long_words(tokens: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
-    """Keep words of at least ``min_length`` code points, measured before lower-casing."""
-    return tokens.where(F.length("word") >= min_length)
-
-
 def count_words(corpus: DataFrame, min_length: int = 0) -> DataFrame:
     """Occurrences per (source, lower-cased word), optionally of long words only.
 
@@ -266,4 +261,5 @@ def word_pair_counts(book_lines: DataFrame, min_length: int = MIN_LENGTH) -> Dat
 
 def top_word_pairs(book_lines: DataFrame, k: int = 20, min_length: int = MIN_LENGTH) -> DataFrame:
     """The ``k`` most frequent adjacent long-word pairs per source; ties by source and words."""
-    return top_k(word_pair_counts(book_lines, min_length), "n", k, ["source", "first", "second"])
+    return top_k_per_group(word_pair_counts(book_lines, min_length), ["source"], "n", k,
+                           ["first", "second"])

@@ -148,4 +148,5 @@ pairs AS (SELECT source, ws[i] AS a, ws[i + 1] AS b FROM arrays, range(1, len(ws
 SELECT source, lower(replace(a, chr(304), 'i' || chr(775))) AS first,
        lower(replace(b, chr(304), 'i' || chr(775))) AS second, count(*)::BIGINT AS n
 FROM pairs WHERE length(a) >= 6 AND length(b) >= 6
-GROUP BY 1, 2, 3 ORDER BY n DESC, source, first, second LIMIT 20"""
+GROUP BY 1, 2, 3
+QUALIFY row_number() OVER (PARTITION BY source ORDER BY n DESC, first, second) <= 20"""

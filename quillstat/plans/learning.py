@@ -76,7 +76,8 @@ def sector_from_name_classifier(company_lines: DataFrame, alpha: float = 1.0) ->
     listed elsewhere with a real sector keeps that listing as evidence.
     Returns ``symbol, name, suggested_sector, score``.
     """
-    listed = (load_companies(company_lines).select("symbol", "name", "sector").distinct()
+    listed = (load_companies(company_lines).select("symbol", "name", F.trim("sector").alias("sector"))
+              .distinct()
               .withColumn("doc", F.struct("symbol", "name")))
     docs = listed.select("doc", "name").distinct()
     terms = _term_counts(docs.where(F.col("name").isNotNull()), "name")
@@ -99,14 +100,18 @@ def stock_return_clusters(quote_lines: DataFrame, company_lines: DataFrame, k: i
 
     A symbol's profile has one value per calendar year: its within-year
     growth on a signed log scale (so a 10,000% outlier does not swamp every
-    other year), 0 for years it was not quoted. Returns ``symbol, sector,
+    other year) less that year's mean over all symbols, so that 0, used for
+    years it was not quoted, is neutral. Returns ``symbol, sector,
     cluster, n_years, mean_growth_pct``.
     """
     checkpoint_root(quote_lines.sparkSession)
-    growth = symbol_year_growth(quote_lines, company_lines).checkpoint()
+    growth = (symbol_year_growth(quote_lines, company_lines)
+              .where(F.col("year").rlike(r"^[0-9]{4}\z")).checkpoint())
     years = sorted(r.year for r in growth.select("year").distinct().collect())
-    profiles = (growth.groupBy("symbol", "sector")
-                .pivot("year", years).agg(F.first(_signed_log(F.col("growth_pct").cast("double"))))
+    scaled = growth.withColumn("_g", _signed_log(F.col("growth_pct").cast("double")))
+    scaled = scaled.join(scaled.groupBy("year").agg(F.avg("_g").alias("_mean")), "year")
+    profiles = (scaled.groupBy("symbol", "sector")
+                .pivot("year", years).agg(F.first(F.col("_g") - F.col("_mean")))
                 .fillna(0.0, subset=years))
     summary = growth.groupBy("symbol").agg(F.count(F.lit(1)).cast("int").alias("n_years"),
                                            F.avg("growth_pct").alias("mean_growth_pct"))
@@ -127,29 +132,28 @@ def stock_return_clusters(quote_lines: DataFrame, company_lines: DataFrame, k: i
                     "n_years", "mean_growth_pct"))
 
 
-def post_volume_forecast(post_lines: DataFrame, days: int = 7) -> DataFrame:
+def post_volume_forecast(post_lines: DataFrame) -> DataFrame:
     """Posts expected in each UTC hour of the day after the data ends.
 
-    The forecast for an hour is its mean count over the last ``days`` days
-    of data (a day without posts in that hour counts as 0), the usual
-    seasonal-average baseline for traffic with a strong daily cycle.
+    The forecast for an hour is its mean count over all days with posts (a
+    day without posts in that hour counts as 0), the usual seasonal-average
+    baseline for traffic with a strong daily cycle. Days with under a
+    twentieth of the median day's posts are stray dates and don't count.
     Returns ``window_start, hour, forecast_n, days_used``.
     """
-    hourly = (hourly_post_windows(post_lines)
+    checkpoint_root(post_lines.sparkSession)
+    hourly = (hourly_post_windows(post_lines).where(F.col("window_start").isNotNull())
               .select(F.to_date("window_start").alias("day"),
-                      F.hour("window_start").alias("hour"), "n"))
-    last = hourly.agg(F.max("day").alias("d")).first().d
-    spark = post_lines.sparkSession
-    hours = spark.range(24).select(F.col("id").cast("int").alias("hour"))
-    if last is None:
-        return hours.select(F.lit(None).cast("timestamp_ntz").alias("window_start"), "hour",
-                            F.lit(0.0).alias("forecast_n"), F.lit(0).alias("days_used")).limit(0)
-    recent = (hourly.where(F.col("day") > F.date_sub(F.lit(last), days))
-              .groupBy("hour").agg(F.sum("n").alias("_total")))
-    next_day = F.lit(last).cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY")
-    forecast = (hours.join(recent, "hour", "left")
-                .select(F.timestamp_add("HOUR", F.col("hour"), next_day).alias("window_start"),
-                        "hour",
-                        (F.coalesce("_total", F.lit(0)) / F.lit(days)).alias("forecast_n"),
-                        F.lit(days).alias("days_used")))
+                      F.hour("window_start").alias("hour"), "n").checkpoint())
+    days = hourly.groupBy("day").agg(F.sum("n").alias("_posts"))
+    typical = days.agg(F.percentile("_posts", F.lit(0.5)).alias("_median"))
+    used = days.join(F.broadcast(typical), F.col("_posts") * 20 >= F.col("_median")).select("day")
+    total = used.agg(F.max("day").alias("_last"), F.count(F.lit(1)).cast("int").alias("days_used"))
+    per_hour = hourly.join(used, "day").groupBy("hour").agg(F.sum("n").alias("_total"))
+    hours = post_lines.sparkSession.range(24).select(F.col("id").cast("int").alias("hour"))
+    next_day = F.col("_last").cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY")
+    forecast = (hours.join(per_hour, "hour", "left").join(F.broadcast(total), F.col("days_used") > 0)
+                .select(F.timestamp_add("HOUR", F.col("hour"), next_day).alias("window_start"), "hour",
+                        (F.coalesce("_total", F.lit(0)) / F.col("days_used")).alias("forecast_n"),
+                        "days_used"))
     return sort_bounded(forecast, ["hour"])

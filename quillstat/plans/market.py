@@ -191,11 +191,6 @@ def symbol_year_endpoints(quote_lines: DataFrame) -> DataFrame:
                        F.col("_l.price").alias("last_price"))
 
 
-def pair_endpoints(last: DataFrame, first: DataFrame, keys: list[str]) -> DataFrame:
-    """Full outer join of separately computed last and first quotes on ``keys``."""
-    return last.join(first, keys, "full_outer")
-
-
 def symbol_year_growth(quote_lines: DataFrame, company_lines: DataFrame) -> DataFrame:
     """Within-year growth of each listed symbol, with its smallest sector."""
     ends = symbol_year_endpoints(quote_lines)

@@ -15,14 +15,14 @@ quotes AS (
     SELECT line_id, f[2] AS symbol, f[3] AS trade_date, split_part(f[3], '-', 1) AS year,
            CASE WHEN regexp_full_match(f[8], '[+-]?[0-9]+') THEN TRY_CAST(f[8] AS BIGINT) END
                AS volume,
-           CASE WHEN isfinite(TRY_CAST(f[9] AS DOUBLE)) THEN TRY_CAST(f[9] AS DOUBLE) END
+           CASE WHEN isfinite(TRY_CAST(regexp_extract(f[9], '^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$') AS DOUBLE)) THEN TRY_CAST(regexp_extract(f[9], '^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$') AS DOUBLE) END
                AS adj_close
     FROM q WHERE len(f) >= 8
 ),
 prices AS (
     SELECT line_id, f[2] AS symbol, f[3] AS trade_date, split_part(f[3], '-', 1) AS year,
-           TRY_CAST(f[9] AS DOUBLE) AS price
-    FROM q WHERE len(f) >= 9 AND isfinite(TRY_CAST(f[9] AS DOUBLE))
+           TRY_CAST(regexp_extract(f[9], '^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$') AS DOUBLE) AS price
+    FROM q WHERE len(f) >= 9 AND isfinite(TRY_CAST(regexp_extract(f[9], '^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$') AS DOUBLE))
 ),
 c AS (
     SELECT line_id, string_split(line, chr(9)) AS f FROM company_lines
@@ -69,12 +69,12 @@ SELECT line_id, file_name, line_no,
             WHEN NOT regexp_full_match(f[8], '[+-]?[0-9]+') OR TRY_CAST(f[8] AS BIGINT) IS NULL
                 THEN 'bad_volume'
             WHEN len(f) < 9 THEN 'no_price'
-            WHEN NOT coalesce(isfinite(TRY_CAST(f[9] AS DOUBLE)), false) THEN 'bad_price'
+            WHEN NOT coalesce(isfinite(TRY_CAST(regexp_extract(f[9], '^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$') AS DOUBLE)), false) THEN 'bad_price'
        END AS reason
 FROM s
 WHERE contains(lower(line), 'symbol') OR len(f) < 9
    OR NOT regexp_full_match(f[8], '[+-]?[0-9]+') OR TRY_CAST(f[8] AS BIGINT) IS NULL
-   OR NOT coalesce(isfinite(TRY_CAST(f[9] AS DOUBLE)), false)"""
+   OR NOT coalesce(isfinite(TRY_CAST(regexp_extract(f[9], '^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$') AS DOUBLE)), false)"""
 
 COMPANY_LINE_REJECTS_SQL = r"""
 SELECT line_id, file_name, line_no,
@@ -191,10 +191,10 @@ QUOTE_CORRECTIONS_MERGE_SQL = r"""
 WITH s AS (SELECT line_id, file_name, line_no, string_split(line, ',') AS f FROM quote_lines
            WHERE NOT contains(lower(line), 'symbol')),
 usable AS (SELECT line_id, file_name, line_no, f[2] AS symbol, f[3] AS trade_date,
-                  TRY_CAST(f[8] AS BIGINT) AS volume, TRY_CAST(f[9] AS DOUBLE) AS adj_close
+                  TRY_CAST(f[8] AS BIGINT) AS volume, TRY_CAST(regexp_extract(f[9], '^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$') AS DOUBLE) AS adj_close
            FROM s
            WHERE len(f) >= 9 AND regexp_full_match(f[8], '[+-]?[0-9]+')
-             AND TRY_CAST(f[8] AS BIGINT) IS NOT NULL AND isfinite(TRY_CAST(f[9] AS DOUBLE)))
+             AND TRY_CAST(f[8] AS BIGINT) IS NOT NULL AND isfinite(TRY_CAST(regexp_extract(f[9], '^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$') AS DOUBLE)))
 SELECT symbol, trade_date, volume, adj_close, line_id FROM (
     SELECT *, row_number() OVER (PARTITION BY symbol, trade_date
                                  ORDER BY file_name DESC, line_no DESC) AS rn

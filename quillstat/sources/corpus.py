@@ -43,17 +43,8 @@ def combine_corpora(*corpora: DataFrame) -> DataFrame:
     return out
 
 
-def posts_as_corpus(post_lines: DataFrame) -> DataFrame:
-    """Post dump lines read as plain text lines of a corpus, named by file base name."""
-    return post_lines.select(
-        "line_id",
-        base_name("file_name").alias("source"),
-        clean_line("line", "line_no").alias("line"),
-    )
-
-
 def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Scan raw text files (file list, folder or glob, any Hadoop file system).
+    """Scan raw text files (file list, folder or glob, any file system Spark can read).
 
     Returns ``file_path, line``. Line mode strips CR/LF endings and a BOM,
     as a file read line by line does.
@@ -65,12 +56,20 @@ def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 def read_text_corpus(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Raw text files as a corpus of ``source, line``.
 
-    The file name comes from the scan's metadata, which percent-encodes
-    it; '+' is protected before decoding so it survives as itself.
+    A source is named by its file, or by its folder where the files were
+    written per source (``source=NAME/``). The path comes from the scan's
+    metadata, which percent-encodes it; '+' is protected before decoding so
+    it survives as itself. Folder names carry the writer's own escapes below
+    those.
     """
     lines = read_text_lines(spark, paths)
-    encoded = F.replace(base_name("file_path"), F.lit("+"), F.lit("%2B"))
-    return lines.select(F.url_decode(encoded).alias("source"), "line")
+
+    def decoded(name):
+        return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+    folder = F.regexp_extract("file_path", r"/source=([^/]+)/[^/]*$", 1)
+    source = F.when(folder != "", decoded(decoded(folder))).otherwise(decoded(base_name("file_path")))
+    return lines.select(source.alias("source"), "line")
 
 
 def corpus_from_fetches(page_fetches: DataFrame) -> DataFrame:

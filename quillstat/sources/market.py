@@ -41,16 +41,6 @@ def drop_header_lines(lines: DataFrame, keyword: str = HEADER_KEYWORD) -> DataFr
     return lines.where(~is_header_line("line", keyword))
 
 
-def keep_complete_rows(df: DataFrame, fields: str, n: int) -> DataFrame:
-    """Keep rows whose split ``fields`` array has at least ``n`` entries."""
-    return df.where(F.size(fields) >= n)
-
-
-def drop_unparsed(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Drop rows in which a needed field failed to convert (is NULL)."""
-    return df.dropna(subset=cols)
-
-
 def require_rows(df: DataFrame, name: str) -> DataFrame:
     """Fail when a raw input has no rows; returns the input unchanged otherwise."""
     if df.isEmpty():
@@ -98,20 +88,6 @@ def quote_volumes(quote_lines: DataFrame, keyword: str = HEADER_KEYWORD) -> Data
             .where(F.col("volume").isNotNull()))
 
 
-def quote_prices(quote_lines: DataFrame, keyword: str = HEADER_KEYWORD) -> DataFrame:
-    """Quotes usable for price analyses: ``line_id, symbol, trade_date, year, price``.
-
-    Needs nine fields and a finite price; the volume is unread.
-    """
-    return (_quote_fields(quote_lines, keyword)
-            .select("line_id",
-                    field_at("_f", 1).alias("symbol"),
-                    field_at("_f", 2).alias("trade_date"),
-                    parse_finite_double(field_at("_f", 8)).alias("price"))
-            .where(F.col("price").isNotNull())
-            .withColumn("year", year_prefix("trade_date")))
-
-
 # Lines with at least eight fields whose field 7 is an optionally signed
 # integer, and lines with at least nine fields. Possessive quantifiers keep
 # the match linear.

@@ -9,6 +9,7 @@ writer writes each range partition to its own, numbered file.
 from __future__ import annotations
 
 import posixpath
+import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,9 +53,16 @@ def check_output_path(output: str, inputs: list[str]) -> None:
 
     Overwriting such a folder would delete the data the job is reading.
     """
-    out = posixpath.normpath(output.rstrip("/"))
+    def resolved(path: str) -> str:
+        # Relative paths and file: URIs of one folder become the same text,
+        # and a pattern stands for the folder it searches.
+        path = re.sub(r"^file:/+", "/", path)
+        path = re.split(r"/[^/]*[*?\[{]", path)[0] or "/"
+        return posixpath.normpath(path if re.match(r"\w+:", path) else posixpath.abspath(path))
+
+    out = resolved(output)
     for path in inputs:
-        src = posixpath.normpath(path.rstrip("/"))
+        src = resolved(path)
         if src == out or src.startswith(out + "/"):
             raise ValueError(f"output folder {output!r} holds input {path!r}")
 

@@ -66,12 +66,15 @@ def start_sector_year_volume(lines: DataFrame, company_lines: DataFrame, checkpo
                              available_now: bool = True) -> StreamingQuery:
     """Keep listed volume per (year, sector), and optionally the top sector per year."""
     per_listing = listings(company_lines)
-    matched = quote_volumes(lines).join(per_listing, "symbol", "inner")
-    totals = (matched.groupBy("year", "sector")
-              .agg(F.sum(F.col("volume") * F.col("n_listed")).alias("total_volume"),
-                   F.sum("n_listed").alias("n_quotes")))
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
+    # The stream sums by symbol, so a heavily quoted symbol reaches the join
+    # as one row per year.
+    symbols = (quote_volumes(lines).groupBy("year", "symbol")
+               .agg(F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("n")))
+
+    def sink(symbol_totals: DataFrame, batch_id: int) -> None:
+        batch = (symbol_totals.join(per_listing, "symbol", "inner").groupBy("year", "sector")
+                 .agg(F.sum(F.col("volume") * F.col("n_listed")).alias("total_volume"),
+                      F.sum(F.col("n") * F.col("n_listed")).alias("n_quotes")))
         batch.persist()
         try:
             write_batch_partition(batch, totals_out, batch_id)
@@ -81,7 +84,7 @@ def start_sector_year_volume(lines: DataFrame, company_lines: DataFrame, checkpo
                                       batch_id)
         finally:
             batch.unpersist()
-    writer = (totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+    writer = (symbols.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(sink).queryName("sector_year_volume"))
     return _trigger(writer, available_now).start()
 

@@ -40,7 +40,6 @@ from quillstat.streaming.tables import (
     write_batch_partition,
 )
 
-LATE_POSTS = "4 days"
 
 HOURLY_SCHEMA = "hour INT, n BIGINT"
 MEAN_SCHEMA = "mean_length DOUBLE"
@@ -94,14 +93,16 @@ def read_mean_post_length(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_hourly_post_windows(lines: DataFrame, checkpoint: str, output: str,
-                              available_now: bool = True,
-                              lateness: str = LATE_POSTS) -> StreamingQuery:
-    """Posts per one-hour event-time window, updated as late posts arrive."""
+                              available_now: bool = True) -> StreamingQuery:
+    """Posts per one-hour event-time window, updated as late posts arrive.
+
+    There is no watermark: one future-dated line would move it ahead and
+    drop every punctual post after it. The state is one row per hour seen.
+    """
     timed = (timed_posts(lines)
              .where(F.col("epoch_ms") <= MAX_TIMESTAMP_MS)
              .select(F.timestamp_millis("epoch_ms").alias("event_time")))
-    counts = (timed.withWatermark("event_time", lateness)
-              .groupBy(F.window("event_time", "1 hour"))
+    counts = (timed.groupBy(F.window("event_time", "1 hour"))
               .agg(F.count(F.lit(1)).alias("n"))
               .select(hour_window_start(F.unix_millis(F.col("window.start"))).alias("window_start"),
                       "n"))

@@ -62,7 +62,9 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a Parquet table, or an empty one with ``schema`` when nothing was written yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return spark.createDataFrame([], schema)
 
 

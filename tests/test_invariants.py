@@ -164,7 +164,7 @@ def test_time_results_ignore_session_time_zone(spark, name):
 
 
 @pytest.mark.parametrize("name", ["top_words", "top_authors", "top_words_overall", "top_post_words",
-                                  "top_hashtags", "top_words_books_and_posts", "top_word_pairs"])
+                                  "top_hashtags", "top_words_books_and_posts"])
 def test_global_top_k_keeps_only_k_rows_per_task(spark, name):
     plan = physical_plan(analyses.__dict__[name](spark, os.path.join(data_root(), FOLDER)))
     assert "TakeOrderedAndProject" in plan

@@ -98,7 +98,7 @@ def test_sector_suggestion_uses_name_words(spark):
     assert got == {"EEE": "Energy", "FFF": "Finance"}
 
 
-def test_forecast_is_mean_of_last_days(spark):
+def test_forecast_is_mean_of_days_with_posts(spark):
     hour = 3_600_000
     day = 24 * hour
     # Made-up posts: hour 5 has 7 posts a day for a week, hour 6 one post on the last day.
