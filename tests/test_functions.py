@@ -42,7 +42,9 @@ def test_hour_and_day_are_exact_for_large_times(spark):
     assert one(spark, fields.hour_window_start, 7_200_001, "BIGINT") == \
         datetime.datetime(1970, 1, 1, 2, 0)
     assert one(spark, fields.utc_day, 86_400_000 * 3 - 1, "BIGINT") == datetime.date(1970, 1, 3)
-    assert one(spark, fields.hour_window_start, big, "BIGINT") is None
+    # As text, since Python has no dates beyond the year 9999.
+    far = one(spark, lambda ms: fields.hour_window_start(ms).cast("string"), big, "BIGINT")
+    assert far.startswith("+287168-")
 
 
 @pytest.mark.parametrize("first, last, want", [
