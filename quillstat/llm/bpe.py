@@ -217,6 +217,12 @@ def _vocabulary(spec: str) -> Bpe:
     return Bpe(spec)
 
 
+@lru_cache(maxsize=1)
+def _piece_cache(spec: str) -> PieceCache:
+    """Kept by the worker from one task to the next."""
+    return PieceCache(_vocabulary(spec).encode)
+
+
 def _shared_spec(spark: SparkSession, tokenizer: str | None):
     """The tokenizer file, read once by the calling program and sent to every task."""
     return spark.sparkContext.broadcast(Path(tokenizer or tokenizer_path()).read_text("utf-8"))
@@ -228,7 +234,7 @@ def encode_text(spark: SparkSession, tokenizer: str | None = None) -> Callable[[
 
     @F.arrow_udf(ArrayType(IntegerType()))
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cache = PieceCache(_vocabulary(shared.value).encode)
+        cache = _piece_cache(shared.value)
         for batch in batches:
             yield pa.concat_arrays(
                 [id_lists(cache.encode(run.to_pylist())) for run in slices(batch)])

@@ -20,7 +20,7 @@ _CUT = re.compile(r"(?<=\S) (?=\S)")
 _RARE_SPACE = re.compile(r"[^\S \n]")
 
 #: Pieces a worker remembers before it starts afresh; bounds its memory.
-MAX_PIECES = 400_000
+MAX_PIECES = 1_000_000
 
 
 def pieces(text: str) -> list[str]:

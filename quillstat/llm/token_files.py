@@ -23,6 +23,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -140,6 +141,12 @@ def _library_encoder(spec: str):
     return encode
 
 
+@lru_cache(maxsize=1)
+def _piece_cache(spec: str) -> PieceCache:
+    """Kept by the worker from one task to the next."""
+    return PieceCache(_library_encoder(spec))
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0,
                       doc_id: str = "doc_id", text: str = "text") -> None:
     """Encode every text, append ``end_id`` to each and write all ids to ``path``.
@@ -152,7 +159,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, segment = TaskContext.get().partitionId(), 0
         end = np.array([end_id], dtype="<u4").tobytes()
-        cache = PieceCache(_library_encoder(shared.value))
+        cache = _piece_cache(shared.value)
         held: list[bytes] = []
         keys: list[int | None] = []
 
