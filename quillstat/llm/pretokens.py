@@ -1,9 +1,10 @@
 """Splitting text into pieces that byte-level BPE encodes independently.
 
 Byte-level BPE first cuts a text into words and never merges across a cut.
-A single space between two visible characters always starts a new word, so
-a text can be cut there, each distinct piece encoded once, and the token
-ids of the pieces joined. ``PieceCache`` does this for a Python worker:
+A single space between two visible characters always starts a new word, and
+a single line break between them is a word of its own. So a text can be cut
+there, each distinct piece encoded once, and the token ids of the pieces
+joined. ``PieceCache`` does this for a Python worker:
 natural text repeats its words, so most pieces are dictionary lookups.
 """
 
@@ -17,33 +18,47 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _CUT = re.compile(r"(?<=\S) (?=\S)")
+_BREAK = re.compile(r"(?<=\S)\n(?=\S)")
 _RARE_SPACE = re.compile(r"[^\S \n]")
 
-#: Pieces a worker remembers before it starts afresh; bounds its memory.
-MAX_PIECES = 1_000_000
+#: Pieces a worker remembers in each of two generations; bounds its memory.
+MAX_PIECES = 500_000
 
 
 def pieces(text: str) -> list[str]:
     """Keys of the independent pieces of ``text``, in order.
 
-    The first key is the piece behind one extra space; every other key is
-    the piece without the space it starts with. Later pieces never start
-    with two spaces, so the two kinds of keys differ.
+    The first key is the piece behind one extra space. Every other piece
+    starts with a line break, which its key keeps, or with a space, which it
+    leaves out. Spaces that start a piece stand alone, so no two kinds of keys
+    are alike.
     """
     # A space at either end or beside other white space belongs to a longer
     # run, which must stay in one piece; most texts have none of these.
     loose = ("  " in text or " \n" in text or "\n " in text or text[:1] == " "
              or text[-1:] == " " or _RARE_SPACE.search(text))
-    parts = _CUT.split(text) if loose else text.split(" ")
+    if loose:
+        parts = _CUT.split(text)
+    elif "\n\n" in text:
+        parts = _BREAK.sub(" \n", text).split(" ")
+    else:
+        parts = text.replace("\n", " \n").split(" ")
     parts[0] = " " + parts[0]
     return parts
 
 
+def piece_text(key: str) -> str:
+    """The piece that a key stands for."""
+    first = key[:1]
+    return key[1:] if first == " " else key if first == "\n" else " " + key
+
+
 class PieceCache:
     """Token ids of texts, encoding each distinct piece once.
 
     ``encode_pieces`` turns a list of strings into the ids of each, as
-    little-endian unsigned 32-bit integers in ``bytes``.
+    little-endian unsigned 32-bit integers in ``bytes``. When the cache is
+    full, pieces not used since it was last full are forgotten.
     """
 
     def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]],
@@ -51,16 +66,18 @@ class PieceCache:
         self._encode = encode_pieces
         self._max = max_pieces
         self._ids: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; null counts as empty."""
         split = [pieces(text or "") for text in texts]
         found = set().union(*split)
-        missing = list(found.difference(self._ids))
+        missing = found.difference(self._ids)
         if len(self._ids) + len(missing) > self._max:
-            self._ids = {}
-            missing = list(found)
-        encoded = self._encode([p[1:] if p[0:1] == " " else " " + p for p in missing])
+            self._ids, self._older, missing = {}, self._ids, found
+        self._ids.update((p, self._older[p]) for p in missing if p in self._older)
+        missing = [p for p in missing if p not in self._older]
+        encoded = self._encode(list(map(piece_text, missing)))
         self._ids.update(zip(missing, encoded, strict=True))
         return [b"".join(map(self._ids.__getitem__, parts)) for parts in split]
 

@@ -116,22 +116,31 @@ def _library_encoder(spec: str):
     tokenizer = Tokenizer.from_str(spec)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
-    mark, mark_id = next(iter(special.items()), (None, None))
+    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    vocabulary = tokenizer.get_vocab()
+    # A token is written with one character per byte that it stands for.
+    n_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+    for token, i in vocabulary.items():
+        n_bytes[i] = len(token)
+
+    def joins(piece: str) -> bool:
+        """Whether a piece gives the same ids behind and before others of its kind."""
+        return (piece[:1] in (" ", "\n") and len(piece) > 1 and not piece[1].isspace()
+                and not piece[-1].isspace() and not any(s in piece for s in special))
 
     def encode(pieces: list[str]) -> list[bytes]:
-        plain = [p for p in pieces if mark and not any(s in p for s in special)]
-        # A special token always stands alone, so many pieces can share one
-        # call with special tokens between them.
+        # Many pieces share one call; the bytes that tokens stand for tell
+        # where each piece ends.
+        plain = list(filter(joins, pieces))
         runs = [plain[i:i + 1000] for i in range(0, len(plain), 1000)]
         found = {}
         for run, one in zip(runs, tokenizer.encode_batch_fast(
-                [mark.join(run) for run in runs], add_special_tokens=False), strict=True):
+                ["".join(run) for run in runs], add_special_tokens=False), strict=True):
             ids = np.array(one.ids, dtype="<u4")
-            cuts = np.flatnonzero(ids == mark_id)
-            raw, starts = ids.tobytes(), [0, *(4 * cuts + 4).tolist()]
-            found.update(zip(run, (raw[a:b] for a, b in zip(
-                starts, [*(4 * cuts).tolist(), len(raw)], strict=True)), strict=True))
+            ends = np.cumsum([len(p.encode()) for p in run])
+            cuts = (4 * np.searchsorted(np.cumsum(n_bytes[ids]), ends) + 4).tolist()
+            raw = ids.tobytes()
+            found.update(zip(run, (raw[a:b] for a, b in zip([0, *cuts], cuts, strict=False)), strict=True))
         for p in pieces:
             if p not in found:
                 ids = tokenizer.encode(p, add_special_tokens=False).ids
