@@ -9,9 +9,11 @@ band become candidates, and the exact weighted Jaccard similarity of their
 texts decides.
 
 Within a band's bucket every member is compared with the smallest one.
-Members that differ from it form a smaller bucket among themselves and are
-compared again, so the comparisons grow with the members and not with
-their pairs. Exact copies are one class throughout.
+Members that differ from it are compared with each other if they are at most
+``FEW``. More are dealt into smaller buckets, of those that agree on a further
+band too, and the same is done there, until no bucket is left. So a passage that many unlike documents share doesn't
+hide the similar ones among them, and no bucket is expanded into its pairs.
+Exact copies are one class throughout.
 
 Document frequencies are kept in a table of fixed size, shared by shingles
 that hash alike. A share of the corpus is all that the weights need, and
@@ -38,7 +40,8 @@ from quillstat.session import checkpoint_root
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 10, 4
-PASSES = 3
+ALL_BANDS = (1 << BANDS) - 1
+FEW = 8
 
 CELLS = 1 << 20
 CHUNK = 1 << 14
@@ -149,8 +152,33 @@ def weighted_jaccard(left: pa.Array, right: pa.Array, weights: np.ndarray) -> np
     return np.divide(shared, total, out=np.zeros(n), where=total > 0)
 
 
+def crowded_buckets(members: DataFrame) -> DataFrame:
+    """Members of buckets with two nodes or more, each with its bucket's smallest node as ``hub``."""
+    hubs = members.groupBy("used", "key").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("n"))
+    return members.join(hubs.where("n > 1"), ["used", "key"]).select("used", "key", "node", "hub").checkpoint()
+
+
+def split_by_band(members: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Put each node of a bucket into one smaller bucket per band that the bucket's key leaves out.
+
+    ``used`` has a bit for each band in ``key``. Bands can join a key in any order.
+    """
+    bit = F.expr("shiftleft(1, band)")
+    return (members.join(signatures, "node").select("node", "used", "key", F.posexplode("bands").alias("band", "value"))
+            .where(F.col("used").bitwiseAND(bit) == 0)
+            .select("node", F.col("used").bitwiseOR(bit).alias("used"),
+                    F.col("key").bitwiseXOR(F.xxhash64("band", "value")).alias("key")).distinct())
+
+
+def pairs_of_few(members: DataFrame) -> DataFrame:
+    """Each node of a small bucket with every smaller one as ``hub``; such buckets aren't split again."""
+    others = members.select("used", "key", F.col("node").alias("hub"))
+    return (members.join(others, ["used", "key"]).where("hub < node")
+            .select(F.lit(ALL_BANDS).alias("used"), "key", "node", "hub"))
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                    similarity: float = SIMILARITY, passes: int = PASSES) -> DataFrame:
+                    similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id, component_id, kept``, one row per document.
 
     ``component_id`` is the smallest id of the documents reachable over
@@ -180,10 +208,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     signed = plain.mapInArrow(sign, "doc_id long, words long, text_key long, bands array<long>").checkpoint()
     usable = signed.where("doc_id is not null and words > 0")
     classes = usable.groupBy("text_key", "words").agg(F.min("doc_id").alias("node"), F.min("bands").alias("bands"))
-    members = classes.select("node", F.posexplode("bands").alias("band", "key"))
-    crowded = members.groupBy("band", "key").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("n"))
-    members = members.join(crowded.where("n > 1"), ["band", "key"]).select("band", "key", "node", "hub").checkpoint()
-    texts = plain.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id").checkpoint()
+    members = crowded_buckets(classes.select("node", F.posexplode("bands").alias("band", "value")).select(
+        "node", F.expr("shiftleft(1, band)").alias("used"), F.xxhash64("band", "value").alias("key")))
+    nodes = members.select("node").distinct()
+    texts = plain.join(nodes.withColumnRenamed("node", "doc_id"), "doc_id").checkpoint()
+    signatures = classes.select("node", "bands").join(nodes, "node").checkpoint()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,7 +226,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     links = usable.join(classes.select("text_key", "words", "node"), ["text_key", "words"]).select(
         F.col("doc_id").alias("src"), F.col("node").alias("dst")).where("src != dst")
-    for again in range(passes):
+    while not members.isEmpty():
         pairs = members.where("node != hub").select("node", "hub").distinct()
         compared = (pairs.join(texts.select(F.col("doc_id").alias("node"), F.col("text").alias("a")), "node")
                     .join(texts.select(F.col("doc_id").alias("hub"), F.col("text").alias("b")), "hub")
@@ -206,11 +235,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     .groupBy("node", "hub").agg(F.max("similar").alias("similar")).checkpoint())
         links = links.unionByName(compared.where("similar").select(
             F.col("node").alias("src"), F.col("hub").alias("dst")))
-        if again + 1 < passes:
-            left = members.join(compared.where("not similar"), ["node", "hub"]).select("band", "key", "node", "hub")
-            hubs = left.groupBy("band", "key", "hub").agg(F.min("node").alias("next"))
-            members = (left.join(hubs, ["band", "key", "hub"])
-                       .select("band", "key", "node", F.col("next").alias("hub")).checkpoint())
+        unlike = (members.where(F.col("used") != ALL_BANDS).join(compared.where("not similar"), ["node", "hub"])
+                  .select("node", "used", "key").checkpoint())
+        sized = unlike.join(unlike.groupBy("used", "key").agg(F.count(F.lit(1)).alias("n")), ["used", "key"])
+        few, many = sized.where(F.col("n").between(2, FEW)), sized.where(F.col("n") > FEW)
+        members = crowded_buckets(split_by_band(many, signatures)).unionByName(pairs_of_few(few)).checkpoint()
     links = links.checkpoint()
     nodes = links.select(F.col("src").alias("node")).unionByName(links.select(F.col("dst").alias("node")))
     components = connected_components(nodes, links)

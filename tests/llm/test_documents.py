@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -113,6 +114,25 @@ def test_near_copies_form_one_group(docs):
     assert weighted_minhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_copies_are_found_among_unlike_documents_with_one_passage(spark):
+    draw = random.Random(5)
+    names = [f"w{i}" for i in range(3000)]
+    passage = draw.choices(names, k=60)
+    rows = []
+    for i in range(80):
+        own = draw.choices(names, k=40)
+        changed = [*own[:20], "new", *own[21:]]
+        rows += [(i, " ".join(passage + own)), (100 + i, " ".join(passage + changed))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = {r["doc_id"]: r["component_id"] for r in weighted_minhash.near_duplicates(table).collect()}
+    # Copies without a common band aren't candidates; that is rare, and the rest must be found.
+    signed = weighted_minhash.band_keys(weighted_minhash.Shingles(pa.array([t for _, t in rows])),
+                                        weighted_minhash.shingle_weights(table))
+    candidates = (signed[::2] == signed[1::2]).any(axis=1)
+    assert candidates.mean() > 0.95
+    assert groups == {i: i % 100 if candidates[i % 100] else i for i, _ in rows}
+
+
 def test_mix_meets_targets_and_repeats_itself(docs):
     rows = mixing.mix_sources(docs, block_words=16).collect()
     total, by_source = sum(r["size"] for r in rows), {}
