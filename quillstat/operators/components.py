@@ -24,8 +24,6 @@ from pyspark.sql import functions as F
 
 from quillstat.session import checkpoint_root
 
-MAX_ROUNDS = 64
-
 
 def star_edges(members: DataFrame, group: str, node: str) -> DataFrame:
     """Link every member of each group to the group's smallest member: ``src, dst``."""
@@ -35,13 +33,11 @@ def star_edges(members: DataFrame, group: str, node: str) -> DataFrame:
             .where(F.col("src") != F.col("dst")))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame,
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with the smallest node of its component: ``node, component``.
 
     ``nodes`` has one column ``node``; ``edges`` has ``src, dst`` of the
-    same type and is treated as undirected. Raises ``RuntimeError`` if the
-    labels have not settled after ``max_rounds`` rounds.
+    same type and is treated as undirected.
     """
     checkpoint_root(nodes.sparkSession)
     both = (edges.select("src", "dst")
@@ -50,7 +46,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame,
             .checkpoint())
     labels = nodes.select("node").distinct().select("node", F.col("node").alias("label"))
     labels = labels.checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offered = (both.join(labels.withColumnRenamed("node", "src"), "src", "inner")
                    .select(F.col("dst").alias("node"), "label"))
         best = (offered.unionByName(labels).groupBy("node")
@@ -64,7 +60,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame,
         labels = jumped
         if changed == 0:
             return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
 def component_sizes(labels: DataFrame) -> DataFrame:
