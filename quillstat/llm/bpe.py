@@ -39,6 +39,7 @@ WORDS = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 BULK_BYTES = 64
+CACHED_PIECES = 250_000
 NONE = np.iinfo(np.int64).max
 
 
@@ -217,12 +218,6 @@ def _vocabulary(spec: str) -> Bpe:
     return Bpe(spec)
 
 
-@lru_cache(maxsize=1)
-def _piece_cache(spec: str) -> PieceCache:
-    """Kept by the worker from one task to the next."""
-    return PieceCache(_vocabulary(spec).encode)
-
-
 def _shared_spec(spark: SparkSession, tokenizer: str | None):
     """The tokenizer file, read once by the calling program and sent to every task."""
     return spark.sparkContext.broadcast(Path(tokenizer or tokenizer_path()).read_text("utf-8"))
@@ -234,10 +229,11 @@ def encode_text(spark: SparkSession, tokenizer: str | None = None) -> Callable[[
 
     @F.arrow_udf(ArrayType(IntegerType()))
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cache = _piece_cache(shared.value)
+        # A cache of the task's own: idle workers would keep theirs beside later stages.
+        cache = PieceCache(_vocabulary(shared.value).encode, CACHED_PIECES)
         for batch in batches:
             yield pa.concat_arrays(
-                [id_lists(cache.encode(run.to_pylist())) for run in slices(batch)])
+                [id_lists(cache.encode(run.to_pylist())) for run in slices(batch, 1 << 20)])
 
     return encode
 
