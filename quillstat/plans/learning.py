@@ -55,14 +55,17 @@ def book_language_detector(book_lines: DataFrame, alpha: float = 1.0) -> DataFra
     model over body word counts; the header itself is never a feature.
     """
     checkpoint_root(book_lines.sparkSession)
-    body = body_lines(book_lines).withColumnRenamed("file_path", "doc")
+    # The text is scanned twice: for the few lines with markers and languages, and for its words.
+    marked = (book_lines.where(F.col("line").contains("*** ") | F.col("line").contains(LANGUAGE_PREFIX))
+              .select("file_path", "line_no", "line").checkpoint())
+    body = body_lines(book_lines, marked).withColumnRenamed("file_path", "doc")
     # Training statistics and scoring each read the term counts; they are
     # materialized once instead of re-deriving them from the raw lines.
     terms = _term_counts(body, "line").checkpoint()
-    labels = stated_languages(book_lines).select(F.col("file_path").alias("doc"),
+    labels = stated_languages(marked).select(F.col("file_path").alias("doc"),
                                                  F.col("language").alias("label"))
     model = naive_bayes.train(terms, labels, alpha)
-    files = body_starts(marker_lines(book_lines)).select(F.col("file_path").alias("doc"))
+    files = body_starts(marker_lines(marked)).select(F.col("file_path").alias("doc"))
     return (naive_bayes.predict(model, terms, files)
             .select(F.col("doc").alias("file_path"), F.col("label").alias("language")))
 

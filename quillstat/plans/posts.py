@@ -99,10 +99,13 @@ def _post_ids(post_lines: DataFrame) -> DataFrame:
 
 
 def duplicate_posts(post_lines: DataFrame) -> DataFrame:
-    """Post ids on two or more lines, with the number of distinct line texts."""
+    """Post ids on two or more lines, with the number of distinct line texts.
+
+    Texts are compared by a 256-bit digest, so that they never cross a shuffle.
+    """
     return (_post_ids(post_lines).groupBy("post_id")
             .agg(F.count(F.lit(1)).alias("n_lines"),
-                 F.count_distinct("line").alias("n_variants"))
+                 F.count_distinct(F.unhex(F.sha2("line", 256))).alias("n_variants"))
             .where("n_lines >= 2"))
 
 

@@ -10,14 +10,18 @@ Four table layouts are used, all plain Parquet in a shared folder:
   value of a key is its row from the highest batch;
 * **latest batch**: complete-mode jobs write their whole bounded result
   as one batch partition per trigger; the highest batch is current;
-* **versions**: merge deltas and compacted bases under ``data/version=N``
-  plus a small ``commits`` table; a version becomes visible only once its
-  commit row is written, so a crash mid-write changes nothing, and a
-  reader combines the latest base with the deltas after it.
+* **versions**: merge deltas and compacted bases, each written to a folder
+  of its own under ``data/version=N``, plus a small ``commits`` table that
+  names the folder; a folder becomes visible only once its commit row is
+  written, so a crash mid-write changes nothing, and a reader combines the
+  latest base with the deltas after it. Merges that run at once may share a
+  version number and both count.
 """
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,7 +100,7 @@ def read_latest_batch(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 # ------------------------------------------------------------------ versions
 
-COMMITS_SCHEMA = "version BIGINT, kind STRING"
+COMMITS_SCHEMA = "version BIGINT, kind STRING, attempt STRING"
 BASE = "base"
 DELTA = "delta"
 
@@ -123,14 +127,16 @@ def latest_version(spark: SparkSession, root: str) -> int | None:
 def read_versions(spark: SparkSession, root: str, schema: str, part: str = "data") -> DataFrame:
     """Rows of ``part`` from the latest base version through the latest committed one.
 
-    Versions written by an attempt that never committed are not read, and
-    partition pruning on ``version`` skips everything older than the base.
+    Folders of attempts that never committed are not read, and partition
+    pruning on ``version`` skips everything older than the base.
     """
     base, latest = committed_range(spark, root)
     if latest is None:
         return spark.createDataFrame([], schema)
-    versions = read_or_empty(spark, f"{root}/{part}", f"{schema}, version BIGINT")
-    return versions.where(F.col("version").between(base or 1, latest)).drop("version")
+    versions = read_or_empty(spark, f"{root}/{part}", f"{schema}, version BIGINT, attempt STRING")
+    committed = _commits(spark, root).select("attempt").distinct()
+    return (versions.where(F.col("version").between(base or 1, latest))
+            .join(committed, "attempt", "left_semi").drop("version", "attempt"))
 
 
 def commit_version(spark: SparkSession, root: str, parts: dict[str, DataFrame],
@@ -139,12 +145,15 @@ def commit_version(spark: SparkSession, root: str, parts: dict[str, DataFrame],
 
     A ``delta`` holds only what one merge adds; a ``base`` holds the whole
     table and lets readers skip every older version. Parts are written
-    first; a failure before the commit row leaves the version invisible,
-    and a retry rewrites the same version's files.
+    first; a failure before the commit row leaves them invisible. Every call
+    writes to folders of its own, so merges that start from the same version
+    keep each other's rows. A compaction must not run beside a merge.
     """
+    # The letter keeps partition values from being read as numbers.
+    attempt = f"a{uuid4().hex}"
     version = (latest_version(spark, root) or 0) + 1
     for part, df in parts.items():
-        df.write.mode("overwrite").parquet(f"{root}/{part}/version={version}")
-    (spark.createDataFrame([(version, kind)], COMMITS_SCHEMA)
+        df.write.parquet(f"{root}/{part}/version={version}/attempt={attempt}")
+    (spark.createDataFrame([(version, kind, attempt)], COMMITS_SCHEMA)
      .write.mode("append").parquet(f"{root}/commits"))
     return version

@@ -8,7 +8,7 @@ import tempfile
 from quillstat.plans import corpus, market, posts
 from quillstat.streaming import books as sbooks
 from quillstat.streaming import market as smarket
-from quillstat.streaming import merges
+from quillstat.streaming import merges, tables
 from quillstat.streaming import posts as sposts
 from quillstat.sources.market import load_quotes
 from quillstat.streaming.tables import line_stream, run_to_end, write_batch_partition
@@ -190,13 +190,22 @@ def test_compaction_keeps_merged_tables(spark):
     assert got == [("AAA", "Alpha Two", "Energy", 10), ("BBB", "Beta", "Retail", 11)]
 
 
+def test_merges_from_the_same_version_both_count(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="quillstat-merge-")
+    lines = line_table(spark, "book_lines", {"a/x.txt": ["harbour lights"], "b/y.txt": ["lights"]})
+    monkeypatch.setattr(tables, "latest_version", lambda spark, root: None)
+    versions = [merges.merge_word_counts(lines.where(f"file_path = '{f}'"), root) for f in ("a/x.txt", "b/y.txt")]
+    assert versions == [1, 1]
+    same(merges.read_word_counts(spark, root), corpus.long_word_counts(lines))
+
+
 def test_uncommitted_version_is_invisible(spark):
     root = tempfile.mkdtemp(prefix="quillstat-merge-")
     lines = line_table(spark, "book_lines", {"a/x.txt": ["harbour lights"]})
     merges.merge_word_counts(lines, root)
     # A crashed attempt: parts of the next version written, no commit row.
     spark.createDataFrame([("x.txt", "harbour", 99)], "source STRING, word STRING, n BIGINT") \
-        .write.parquet(os.path.join(root, "data", "version=2"))
+        .write.parquet(os.path.join(root, "data", "version=2", "attempt=crashed"))
     same(merges.read_word_counts(spark, root), corpus.long_word_counts(lines))
     merges.merge_word_counts(line_table(spark, "book_lines", {"b/z.txt": ["shining"]},
                                         first_id=5), root)
