@@ -158,16 +158,16 @@ def crowded_buckets(members: DataFrame) -> DataFrame:
     return members.join(hubs.where("n > 1"), ["used", "key"]).select("used", "key", "node", "hub").checkpoint()
 
 
-def split_by_band(members: DataFrame, signatures: DataFrame) -> DataFrame:
+def split_by_band(members: DataFrame, crowded: DataFrame) -> DataFrame:
     """Put each node of a bucket into one smaller bucket per band that the bucket's key leaves out.
 
-    ``used`` has a bit for each band in ``key``. Bands can join a key in any order.
+    ``crowded`` has the bands (``bit``, ``band_key``) that each node shares with others; no other
+    band can bring two nodes together. ``used`` has a bit for each band in ``key``. Bands can join
+    a key in any order.
     """
-    bit = F.expr("shiftleft(1, band)")
-    return (members.join(signatures, "node").select("node", "used", "key", F.posexplode("bands").alias("band", "value"))
-            .where(F.col("used").bitwiseAND(bit) == 0)
-            .select("node", F.col("used").bitwiseOR(bit).alias("used"),
-                    F.col("key").bitwiseXOR(F.xxhash64("band", "value")).alias("key")).distinct())
+    return (members.join(crowded, "node").where(F.col("used").bitwiseAND(F.col("bit")) == 0)
+            .select("node", F.col("used").bitwiseOR(F.col("bit")).alias("used"),
+                    F.col("key").bitwiseXOR(F.col("band_key")).alias("key")).distinct())
 
 
 def pairs_of_few(members: DataFrame) -> DataFrame:
@@ -212,7 +212,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         "node", F.expr("shiftleft(1, band)").alias("used"), F.xxhash64("band", "value").alias("key")))
     nodes = members.select("node").distinct()
     texts = plain.join(nodes.withColumnRenamed("node", "doc_id"), "doc_id").checkpoint()
-    signatures = classes.select("node", "bands").join(nodes, "node").checkpoint()
+    crowded = members.select("node", F.col("used").alias("bit"), F.col("key").alias("band_key"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -239,7 +239,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                   .select("node", "used", "key").checkpoint())
         sized = unlike.join(unlike.groupBy("used", "key").agg(F.count(F.lit(1)).alias("n")), ["used", "key"])
         few, many = sized.where(F.col("n").between(2, FEW)), sized.where(F.col("n") > FEW)
-        members = crowded_buckets(split_by_band(many, signatures)).unionByName(pairs_of_few(few)).checkpoint()
+        members = crowded_buckets(split_by_band(many, crowded)).unionByName(pairs_of_few(few)).checkpoint()
     links = links.checkpoint()
     nodes = links.select(F.col("src").alias("node")).unionByName(links.select(F.col("dst").alias("node")))
     components = connected_components(nodes, links)
