@@ -11,9 +11,10 @@ texts decides.
 Within a band's bucket every member is compared with the smallest one.
 Members that differ from it are compared with each other if they are at most
 ``FEW``. More are dealt into smaller buckets, of those that agree on a further
-band too, and the same is done there, until no bucket is left. So a passage that many unlike documents share doesn't
-hide the similar ones among them, and no bucket is expanded into its pairs.
-Exact copies are one class throughout.
+band too, and the same is done there, until no bucket is left. So a passage
+that many unlike documents share doesn't hide the similar ones among them, and
+no bucket is expanded into its pairs. Bands are added in ascending order, so
+that each set of bands is reached once. Exact copies are one class throughout.
 
 Document frequencies are kept in a table of fixed size, shared by shingles
 that hash alike. A share of the corpus is all that the weights need, and
@@ -40,7 +41,7 @@ from quillstat.session import checkpoint_root
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 10, 4
-ALL_BANDS = (1 << BANDS) - 1
+PAIRED = 1 << BANDS
 FEW = 8
 
 CELLS = 1 << 20
@@ -159,22 +160,21 @@ def crowded_buckets(members: DataFrame) -> DataFrame:
 
 
 def split_by_band(members: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Put each node of a bucket into one smaller bucket per band that the bucket's key leaves out.
+    """Put each node of a bucket into one smaller bucket per band after those in the bucket's key.
 
     ``crowded`` has the bands (``bit``, ``band_key``) that each node shares with others; no other
-    band can bring two nodes together. ``used`` has a bit for each band in ``key``. Bands can join
-    a key in any order.
+    band can bring two nodes together. ``used`` has a bit for each band in ``key``.
     """
-    return (members.join(crowded, "node").where(F.col("used").bitwiseAND(F.col("bit")) == 0)
+    return (members.join(crowded, "node").where(F.col("bit") > F.col("used"))
             .select("node", F.col("used").bitwiseOR(F.col("bit")).alias("used"),
-                    F.col("key").bitwiseXOR(F.col("band_key")).alias("key")).distinct())
+                    F.col("key").bitwiseXOR(F.col("band_key")).alias("key")))
 
 
 def pairs_of_few(members: DataFrame) -> DataFrame:
     """Each node of a small bucket with every smaller one as ``hub``; such buckets aren't split again."""
     others = members.select("used", "key", F.col("node").alias("hub"))
     return (members.join(others, ["used", "key"]).where("hub < node")
-            .select(F.lit(ALL_BANDS).alias("used"), "key", "node", "hub"))
+            .select(F.lit(PAIRED).alias("used"), "key", "node", "hub"))
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -235,7 +235,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     .groupBy("node", "hub").agg(F.max("similar").alias("similar")).checkpoint())
         links = links.unionByName(compared.where("similar").select(
             F.col("node").alias("src"), F.col("hub").alias("dst")))
-        unlike = (members.where(F.col("used") != ALL_BANDS).join(compared.where("not similar"), ["node", "hub"])
+        unlike = (members.where(F.col("used") != PAIRED).join(compared.where("not similar"), ["node", "hub"])
                   .select("node", "used", "key").checkpoint())
         sized = unlike.join(unlike.groupBy("used", "key").agg(F.count(F.lit(1)).alias("n")), ["used", "key"])
         few, many = sized.where(F.col("n").between(2, FEW)), sized.where(F.col("n") > FEW)
