@@ -22,6 +22,7 @@ from quillstat.operators.components import star_edges
 
 NUM_HASHES = 64
 BAND_ROWS = 2
+MIN_SHARED = 0.2
 
 
 def signatures(shingles: DataFrame, num_hashes: int = NUM_HASHES) -> DataFrame:
@@ -45,12 +46,22 @@ def signatures(shingles: DataFrame, num_hashes: int = NUM_HASHES) -> DataFrame:
             .select("doc", slots.alias("sig")))
 
 
-def estimated_jaccard(a: Column, b: Column) -> Column:
-    """Share of agreeing bins among the bins that are filled in either signature."""
-    agree = F.zip_with(a, b, lambda x, y: F.when(x == y, 1).otherwise(0))
-    filled = F.zip_with(a, b, lambda x, y: F.when(x.isNotNull() | y.isNotNull(), 1).otherwise(0))
-    total = F.aggregate(filled, F.lit(0), lambda acc, v: acc + v)
-    return F.when(total > 0, F.aggregate(agree, F.lit(0), lambda acc, v: acc + v) / total)
+def estimated_containment(a: Column, b: Column) -> Column:
+    """Share of the smaller set's members that the other set has too.
+
+    A bin whose minimum only ``a`` has stands for members that ``b`` lacks,
+    and the other way round, so the bins also tell how much each side lacks.
+    0 when fewer than ``MIN_SHARED`` of the bins agree: a set of a few
+    members then looks contained by chance.
+    """
+    def bins(test) -> Column:
+        return F.size(F.filter(F.zip_with(a, b, test), lambda hit: hit))
+
+    both = bins(lambda x, y: x == y)
+    only_a = bins(lambda x, y: x.isNotNull() & (y.isNull() | (x < y)))
+    only_b = bins(lambda x, y: y.isNotNull() & (x.isNull() | (y < x)))
+    return (F.when(both > (both + only_a + only_b) * F.lit(MIN_SHARED),
+                   both / (both + F.least(only_a, only_b))).otherwise(F.lit(0.0)))
 
 
 def candidate_edges(sigs: DataFrame, rows: int = BAND_ROWS) -> DataFrame:
@@ -68,10 +79,10 @@ def candidate_edges(sigs: DataFrame, rows: int = BAND_ROWS) -> DataFrame:
 
 
 def similar_pairs(sigs: DataFrame, threshold: float, rows: int = BAND_ROWS) -> DataFrame:
-    """Verified edges ``src, dst, similarity`` with estimated Jaccard >= ``threshold``."""
+    """Verified edges ``src, dst, similarity`` with estimated containment >= ``threshold``."""
     edges = candidate_edges(sigs, rows)
     left = sigs.select(F.col("doc").alias("src"), F.col("sig").alias("s1"))
     right = sigs.select(F.col("doc").alias("dst"), F.col("sig").alias("s2"))
     return (edges.join(left, "src").join(right, "dst")
-            .select("src", "dst", estimated_jaccard(F.col("s1"), F.col("s2")).alias("similarity"))
+            .select("src", "dst", estimated_containment(F.col("s1"), F.col("s2")).alias("similarity"))
             .where(F.col("similarity") >= threshold))

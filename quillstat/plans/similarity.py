@@ -11,7 +11,7 @@ from quillstat.operators.minhash import signatures, similar_pairs
 from quillstat.plans.corpus import AUTHOR_MARKER, marker_lines
 
 SHINGLE_WORDS = 5
-NEAR_DUPLICATE_THRESHOLD = 0.5
+NEAR_DUPLICATE_THRESHOLD = 0.65
 
 
 def coauthor_components(book_lines: DataFrame, marker: str = AUTHOR_MARKER) -> DataFrame:
@@ -52,9 +52,9 @@ def near_duplicate_books(book_lines: DataFrame,
                          threshold: float = NEAR_DUPLICATE_THRESHOLD) -> DataFrame:
     """Groups of book files with nearly the same text.
 
-    Similarity is the estimated Jaccard similarity of word 5-gram sets:
-    a mirror cut to half its length still scores about 0.5, and copies that
-    differ only in line endings score 1. Files linked by a verified pair
+    Similarity is the estimated share of the shorter file's word 5-grams
+    that the other file has too: a mirror cut to a third of its length
+    scores about 1, as do copies that differ only in line endings. Files linked by a verified pair
     with similarity >= ``threshold`` form a group, chaining through shared
     members. Returns ``file_path, group_path, group_size,
     max_similarity`` for files in groups of two or more, where

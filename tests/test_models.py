@@ -55,7 +55,7 @@ def test_near_duplicates_find_truncated_and_reencoded_copies(spark):
     lines = line_table(spark, "book_lines", {
         "in/a.txt": body,
         "mirror/a.txt": [line + "\r" for line in body],   # CRLF copy
-        "cut/a.txt": body[:40],                          # truncated mirror
+        "cut/a.txt": body[:20],                          # mirror cut to a third
         "in/b.txt": other})
     got = {r.file_path: r.group_path for r in similarity.near_duplicate_books(lines).collect()}
     assert got == {"in/a.txt": "cut/a.txt", "mirror/a.txt": "cut/a.txt", "cut/a.txt": "cut/a.txt"}
