@@ -430,6 +430,10 @@ def books_per_author(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.books_per_author(_books(spark, data_dir))
 
 
+def monthly_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.monthly_price_bars(_quotes(spark, data_dir))
+
+
 def symbol_year_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.symbol_year_volatility(_quotes(spark, data_dir))
 

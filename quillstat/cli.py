@@ -191,7 +191,8 @@ def _market_analyses():
             "companies_without_quotes"]
     quotes_only = ["symbol_year_volume", "top_symbols_by_volume_per_year",
                    "symbol_year_endpoints", "daily_returns", "conflicting_quotes",
-                   "symbol_year_volatility", "quote_line_rejects"]
+                   "symbol_year_volatility", "quote_line_rejects",
+                   "monthly_price_bars"]
     companies_only = ["company_master", "multi_sector_symbols", "company_line_rejects"]
     table = {name: ("both", getattr(market, name)) for name in both}
     table.update({name: ("quotes", getattr(market, name)) for name in quotes_only})

@@ -29,6 +29,7 @@ from quillstat.operators.ranking import (
     top_k_per_group,
 )
 from quillstat.sources.market import (
+    bar_rows,
     company_reject_reason,
     load_companies,
     load_quotes,
@@ -268,6 +269,23 @@ def companies_without_quotes(quote_lines: DataFrame, company_lines: DataFrame) -
     return listed.join(quoted, "symbol", "left_anti")
 
 
+def monthly_price_bars(quote_lines: DataFrame) -> DataFrame:
+    """Open, high, low, close and volume of each (symbol, month), listed or not.
+
+    Lines are reduced to one row per day first; where a day is quoted
+    several times, its highest open and close count. Prices are unadjusted.
+    """
+    days = (bar_rows(quote_lines).groupBy("symbol", "trade_date")
+            .agg(*[F.max(f"bar.{n}").alias(n) for n in ("open", "high", "close")],
+                 F.min("bar.low").alias("low"), F.sum("bar.volume").alias("volume"))
+            .where("volume is not null"))
+    month = F.substring_index("trade_date", "-", 2).alias("month")
+    return (days.groupBy("symbol", month)
+            .agg(F.min_by("open", "trade_date").alias("open"), F.max("high").alias("high"),
+                 F.min("low").alias("low"), F.max_by("close", "trade_date").alias("close"),
+                 F.sum("volume").alias("total_volume"), F.count(F.lit(1)).alias("n_days")))
+
+
 def symbol_year_volatility(quote_lines: DataFrame) -> DataFrame:
     """Spread of each symbol's daily returns within each year.
 

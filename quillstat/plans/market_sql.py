@@ -216,6 +216,24 @@ FROM (SELECT *, row_number() OVER (PARTITION BY year ORDER BY total_volume DESC,
       FROM sector_year)
 WHERE rn = 1 ORDER BY year"""
 
+MONTHLY_PRICE_BARS_SQL = r"""
+WITH q AS (SELECT string_split(line, ',') AS f FROM quote_lines
+           WHERE NOT contains(lower(line), 'symbol')),
+numbers AS (SELECT f[2] AS symbol, f[3] AS day,
+                   list_transform(f[4:7], lambda x: CASE WHEN regexp_full_match(
+                       x, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+                       THEN TRY_CAST(x AS DOUBLE) END) AS p,
+                   CASE WHEN regexp_full_match(f[8], '[+-]?[0-9]+') THEN TRY_CAST(f[8] AS BIGINT) END AS volume
+            FROM q WHERE len(f) >= 8),
+bars AS (SELECT *, array_to_string(string_split(day, '-')[1:2], '-') AS month FROM numbers
+         WHERE volume IS NOT NULL AND isfinite(p[1]) AND isfinite(p[2]) AND isfinite(p[3]) AND isfinite(p[4])),
+ends AS (SELECT *, min(day) OVER m AS first_day, max(day) OVER m AS last_day
+         FROM bars WINDOW m AS (PARTITION BY symbol, month))
+SELECT symbol, month, max(p[1]) FILTER (WHERE day = first_day) AS open, max(p[2]) AS high,
+       min(p[3]) AS low, max(p[4]) FILTER (WHERE day = last_day) AS close,
+       sum(volume)::BIGINT AS total_volume, count(DISTINCT day)::BIGINT AS n_days
+FROM ends GROUP BY symbol, month"""
+
 SYMBOL_YEAR_VOLATILITY_SQL = "WITH" + MARKET_CTE + """,
 daily AS (SELECT symbol, trade_date, max(price) AS adj_close FROM prices
           GROUP BY symbol, trade_date),

@@ -130,6 +130,23 @@ def price_rows(quote_lines: DataFrame, keyword: str = HEADER_KEYWORD) -> DataFra
                     parse_finite_double(field_at(f, 8)).alias("price")))
 
 
+def bar_rows(quote_lines: DataFrame, keyword: str = HEADER_KEYWORD) -> DataFrame:
+    """Daily bars: ``symbol, trade_date, bar``, with open, high, low, close and volume in ``bar``.
+
+    ``bar`` is NULL when one of the five does not parse, as in :func:`volume_rows`.
+    """
+    f = split_fields("line", QUOTE_SEP)
+    names = ("open", "high", "low", "close")
+    values = [parse_finite_double(field_at(f, i)).alias(n) for i, n in enumerate(names, start=3)]
+    typed = (drop_header_lines(quote_lines, keyword)
+             .where(F.col("line").rlike(VOLUME_LINE_PATTERN))
+             .select(F.coalesce(field_at(f, 1), F.lit("")).alias("symbol"),
+                     F.coalesce(field_at(f, 2), F.lit("")).alias("trade_date"),
+                     F.struct(*values, field_at(f, 7).try_cast("bigint").alias("volume")).alias("b")))
+    whole = F.forall(F.array(*[F.col(f"b.{n}").isNotNull() for n in (*names, "volume")]), lambda ok: ok)
+    return typed.select("symbol", "trade_date", F.when(whole, F.col("b")).alias("bar"))
+
+
 def quote_reject_reason(keyword: str = HEADER_KEYWORD) -> Column:
     """The first failing check of a quote line, NULL when it passes them all."""
     f = split_fields("line", QUOTE_SEP)

@@ -83,6 +83,7 @@ CASES = {
     "top_word_pairs": corpus_sql.TOP_WORD_PAIRS_SQL,
     "sector_growth_summary": market_sql.SECTOR_GROWTH_SUMMARY_SQL,
     "client_hour_profile": posts_sql.CLIENT_HOUR_PROFILE_SQL,
+    "monthly_price_bars": market_sql.MONTHLY_PRICE_BARS_SQL,
     "symbol_year_volatility": market_sql.SYMBOL_YEAR_VOLATILITY_SQL,
 }
 

@@ -69,3 +69,16 @@ def test_listing_reconciliation(spark):
     assert rows(market.companies_without_quotes(q, c)) == [("CCC", 2)]
     assert rows(market.multi_sector_symbols(c)) == [("AAA", 2, ["Tech", "Tech "])]
     assert rows(market.company_master(c)) == [("AAA", "Tech", "A", 2), ("CCC", "n/a", "C", 2)]
+
+
+def test_monthly_bars_take_the_ends_of_the_month(spark):
+    lines = line_table(spark, "quote_lines", {"prices.csv": [
+        "exchange,stock_symbol,date,open,high,low,close,volume,adj_close",
+        "N,AA,2001-03-05,10,14,9,12,100,1",
+        "N,AA,2001-03-05,11,13,8,12.5,100,1",     # the same day again
+        "N,AA,2001-03-28,12,12,12,7,50,1",
+        "N,AA,2001-03-30,x,99,1,99,50,1",         # no open: not used
+        "N,AA,2001-04-02,5,6,4,5,1,1"]})
+    got = sorted(tuple(r) for r in market.monthly_price_bars(lines).collect())
+    assert got == [("AA", "2001-03", 11.0, 14.0, 8.0, 7.0, 250, 2),
+                   ("AA", "2001-04", 5.0, 6.0, 4.0, 5.0, 1, 1)]
