@@ -41,6 +41,7 @@ from quillstat.session import checkpoint_root, shuffle_cleanup
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 10, 4
+# Marks buckets whose members are all compared with each other; they are not split again.
 PAIRED = 1 << BANDS
 FEW = 8
 
