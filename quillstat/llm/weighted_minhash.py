@@ -8,13 +8,14 @@ Jaccard similarity. Samples are banded: documents that agree on a whole
 band become candidates, and the exact weighted Jaccard similarity of their
 texts decides.
 
-Within a band's bucket every member is compared with the smallest one.
-Members that differ from it are compared with each other if they are at most
-``FEW``. More are dealt into smaller buckets, of those that agree on a further
-band too, and the same is done there, until no bucket is left. So a passage
-that many unlike documents share doesn't hide the similar ones among them, and
-no bucket is expanded into its pairs. Bands are added in ascending order, so
-that each set of bands is reached once. Exact copies are one class throughout.
+Within a band's bucket every member is compared with the smallest one, which
+joins most groups at little cost. Buckets that still hold several groups get an
+exact search among all their members. Two similar texts share so much that
+the first shingle they have in common, going from rare to frequent ones, comes
+early in both. So each text is looked up by its rarest shingles only, and pairs
+of different groups are compared if what comes before a common shingle is
+little enough for them to be similar. A passage that many unlike documents
+share is frequent, so it doesn't bring them together.
 
 Document frequencies are kept in a table of fixed size, shared by shingles
 that hash alike. A share of the corpus is all that the weights need, and
@@ -30,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillstat.llm.pretokens import slices
@@ -41,9 +42,8 @@ from quillstat.session import checkpoint_root, shuffle_cleanup
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 10, 4
-# Marks buckets whose members are all compared with each other; they are not split again.
-PAIRED = 1 << BANDS
-FEW = 8
+# Room for rounding in sums of weights.
+SLACK = 1e-3
 
 CELLS = 1 << 20
 CHUNK = 1 << 14
@@ -154,28 +154,36 @@ def weighted_jaccard(left: pa.Array, right: pa.Array, weights: np.ndarray) -> np
     return np.divide(shared, total, out=np.zeros(n), where=total > 0)
 
 
-def crowded_buckets(members: DataFrame) -> DataFrame:
-    """Members of buckets with two nodes or more, each with its bucket's smallest node as ``hub``."""
-    hubs = members.groupBy("used", "key").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("n"))
-    return members.join(hubs.where("n > 1"), ["used", "key"]).select("used", "key", "node", "hub").checkpoint()
+def rare_shingles(texts: pa.Array, weights: np.ndarray, similarity: float) -> dict[str, np.ndarray]:
+    """The rarest shingles of each text, among them the first that it shares with any similar text.
 
-
-def split_by_band(members: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Put each node of a bucket into one smaller bucket per band after those in the bucket's key.
-
-    ``crowded`` has the bands (``bit``, ``band_key``) that each node shares with others; no other
-    band can bring two nodes together. ``used`` has a bit for each band in ``key``.
+    ``before`` is the weight of the text's rarer shingles, ``total`` that of all.
+    Similar texts share at least ``similarity`` times the weight of either.
     """
-    return (members.join(crowded, "node").where(F.col("bit") > F.col("used"))
-            .select("node", F.col("used").bitwiseOR(F.col("bit")).alias("used"),
-                    F.col("key").bitwiseXOR(F.col("band_key")).alias("key")))
-
+    shingles = Shingles(texts)
+    weight = weights[shingles.cells()].astype(np.float64)
+    order = np.lexsort((shingles.ids, -weight, shingles.doc))
+    doc, mass = shingles.doc[order], (shingles.counts * weight)[order]
+    total = np.bincount(doc, mass, minlength=len(texts))
+    before = np.cumsum(mass) - mass - (np.cumsum(total) - total)[doc]
+    early = before <= (1 - similarity) * total[doc] + SLACK
+    return {"text": doc[early], "shingle": shingles.ids[order][early].astype(np.int64),
+            "before": before[early], "total": total[doc[early]]}
+
+
+def possible_pairs(rare: DataFrame, similarity: float) -> DataFrame:
+    """``node, hub``: nodes of different groups whose rare shingles allow them to be similar.
+
+    Texts of weights a and b that are similar share s / (1 + s) * (a + b) at least, and
+    nothing of what comes before their first common shingle.
+    """
+    def fits(one: str, other: str) -> Column:
+        return F.expr(f"{one}.before * {1 + similarity} <= {one}.total - {similarity} * {other}.total + {SLACK}")
 
-def pairs_of_few(members: DataFrame) -> DataFrame:
-    """Each node of a small bucket with every smaller one as ``hub``; such buckets aren't split again."""
-    others = members.select("used", "key", F.col("node").alias("hub"))
-    return (members.join(others, ["used", "key"]).where("hub < node")
-            .select(F.lit(PAIRED).alias("used"), "key", "node", "hub"))
+    return (rare.alias("a").join(rare.alias("b"), (F.col("a.shingle") == F.col("b.shingle"))
+                                 & (F.col("a.node") > F.col("b.node")) & (F.col("a.label") != F.col("b.label"))
+                                 & fits("a", "b") & fits("b", "a"))
+            .select("a.node", F.col("b.node").alias("hub")).distinct())
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -209,11 +217,12 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     signed = plain.mapInArrow(sign, "doc_id long, words long, text_key long, bands array<long>").checkpoint()
     usable = signed.where("doc_id is not null and words > 0")
     classes = usable.groupBy("text_key", "words").agg(F.min("doc_id").alias("node"), F.min("bands").alias("bands"))
-    members = crowded_buckets(classes.select("node", F.posexplode("bands").alias("band", "value")).select(
-        "node", F.expr("shiftleft(1, band)").alias("used"), F.xxhash64("band", "value").alias("key")))
+    banded = classes.select("node", F.posexplode("bands").alias("band", "value")).select(
+        "node", F.xxhash64("band", "value").alias("key"))
+    hubs = banded.groupBy("key").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = banded.join(hubs, "key").select("key", "node", "hub").checkpoint()
     nodes = members.select("node").distinct()
     texts = plain.join(nodes.withColumnRenamed("node", "doc_id"), "doc_id").checkpoint()
-    crowded = members.select("node", F.col("used").alias("bit"), F.col("key").alias("band_key"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -225,26 +234,41 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     "hub": batch.column("hub").slice(at, len(run)), "similar": pa.array(similar >= similarity)})
                 at += len(run)
 
-    links = usable.join(classes.select("text_key", "words", "node"), ["text_key", "words"]).select(
+    def similar(pairs: DataFrame) -> DataFrame:
+        return (pairs.join(texts.select(F.col("doc_id").alias("node"), F.col("text").alias("a")), "node")
+                .join(texts.select(F.col("doc_id").alias("hub"), F.col("text").alias("b")), "hub")
+                .select("node", "hub", "a", "b")
+                .mapInArrow(compare, "node long, hub long, similar boolean").where("similar")
+                .select(F.col("node").alias("src"), F.col("hub").alias("dst")))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for run in slices(batch.column("text"), 1 << 20):
+                rare = rare_shingles(run, weights.value, similarity)
+                own = pa.array(at + rare.pop("text"))
+                yield pa.RecordBatch.from_pydict({
+                    "node": batch.column("doc_id").take(own), "label": batch.column("label").take(own),
+                    **{name: pa.array(values) for name, values in rare.items()}})
+                at += len(run)
+
+    def grouped(links: DataFrame) -> DataFrame:
+        ends = links.select(F.col("src").alias("node")).unionByName(links.select(F.col("dst").alias("node")))
+        return connected_components(ends, links)
+
+    copies = usable.join(classes.select("text_key", "words", "node"), ["text_key", "words"]).select(
         F.col("doc_id").alias("src"), F.col("node").alias("dst")).where("src != dst")
     with shuffle_cleanup(spark):
-        while not members.isEmpty():
-            pairs = members.where("node != hub").select("node", "hub").distinct()
-            compared = (pairs.join(texts.select(F.col("doc_id").alias("node"), F.col("text").alias("a")), "node")
-                        .join(texts.select(F.col("doc_id").alias("hub"), F.col("text").alias("b")), "hub")
-                        .select("node", "hub", "a", "b")
-                        .mapInArrow(compare, "node long, hub long, similar boolean")
-                        .groupBy("node", "hub").agg(F.max("similar").alias("similar")).checkpoint())
-            links = links.unionByName(compared.where("similar").select(
-                F.col("node").alias("src"), F.col("hub").alias("dst")))
-            unlike = (members.where(F.col("used") != PAIRED).join(compared.where("not similar"), ["node", "hub"])
-                      .select("node", "used", "key").checkpoint())
-            sized = unlike.join(unlike.groupBy("used", "key").agg(F.count(F.lit(1)).alias("n")), ["used", "key"])
-            few, many = sized.where(F.col("n").between(2, FEW)), sized.where(F.col("n") > FEW)
-            members = crowded_buckets(split_by_band(many, crowded)).unionByName(pairs_of_few(few)).checkpoint()
-        links = links.checkpoint()
-        nodes = links.select(F.col("src").alias("node")).unionByName(links.select(F.col("dst").alias("node")))
-        components = connected_components(nodes, links)
+        links = copies.unionByName(similar(members.where("node != hub").select("node", "hub").distinct())).checkpoint()
+        labelled = members.join(grouped(links), "node", "left").select(
+            "key", "node", F.coalesce("component", "node").alias("label")).checkpoint()
+        mixed = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+        unsettled = labelled.join(mixed.where("low != high"), "key").select(
+            F.col("node").alias("doc_id"), "label").distinct()
+        rare = texts.join(unsettled, "doc_id").select("doc_id", "label", "text").mapInArrow(
+            look_up, "node long, label long, shingle long, before double, total double").checkpoint()
+        pairs = possible_pairs(rare, similarity).checkpoint()
+        components = grouped(links.unionByName(similar(pairs)).checkpoint())
     return (signed.select("doc_id").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", F.coalesce("component", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))

@@ -133,6 +133,30 @@ def test_near_copies_are_found_among_unlike_documents_with_one_passage(spark):
     assert groups == {i: i % 100 if candidates[i % 100] else i for i, _ in rows}
 
 
+def test_chains_of_edited_copies_stay_whole_in_a_crowd(spark):
+    draw = random.Random(6)
+    names = [f"w{i}" for i in range(3000)]
+    passage = draw.choices(names, k=70)
+    rows = []
+    for i in range(60):
+        version = passage + draw.choices(names, k=50)
+        for step in range(4):
+            rows.append((100 * step + i, " ".join(version)))
+            version = [*version[:75 + 12 * step], f"new{step}", *version[76 + 12 * step:]]
+            version[118 - step] = f"end{step}"
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    weights, texts = weighted_minhash.shingle_weights(table), pa.array([t for _, t in rows])
+    signed = weighted_minhash.band_keys(weighted_minhash.Shingles(texts), weights)
+    groups = {r["doc_id"]: r["component_id"] for r in weighted_minhash.near_duplicates(table).collect()}
+    lost = []
+    for k, (i, text) in enumerate(rows):
+        similar = weighted_minhash.weighted_jaccard(pa.array([text] * len(rows)), texts, weights) >= 0.8
+        candidates = (signed == signed[k]).any(axis=1)
+        lost += [(i, rows[j][0]) for j in np.flatnonzero(similar & candidates) if groups[rows[j][0]] != groups[i]]
+    assert lost == []
+    assert all(i % 100 == c % 100 for i, c in groups.items())
+
+
 def test_mix_meets_targets_and_repeats_itself(docs):
     rows = mixing.mix_sources(docs, block_words=16).collect()
     total, by_source = sum(r["size"] for r in rows), {}
