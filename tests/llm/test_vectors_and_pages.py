@@ -60,6 +60,16 @@ def test_marked_articles_keep_their_text_only():
     assert page_text.main_texts([html, None, "", "<article"]) == ["A & B\none two three\nfour", "", "", "<article"]
 
 
+@pytest.mark.parametrize("html", [
+    "<body class='home no-sidebar'><article>story</article>",
+    "<div class='content with-sidebar'><p>story</div><div class='sidebar'>links</div>",
+    "<article class='post has-comments'>story</article><div id=comments><article>me too</article></div>",
+    "<main class=related>story</main>",
+    "<div class='page sidebar'><p>hi</p><article>story</article></div>"])
+def test_names_that_mention_a_page_part_do_not_hide_the_text(html):
+    assert page_text.main_texts([html]) == ["story"]
+
+
 def test_text_shared_by_pages_of_a_host_is_boilerplate(spark):
     shared = "all rights reserved by the very same owner"
     rows = [(i, f"http://h.example/{i}", f"<p>story told once number{i}</p><p>{shared}</p>") for i in range(6)]
