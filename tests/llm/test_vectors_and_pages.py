@@ -78,3 +78,15 @@ def test_text_shared_by_pages_of_a_host_is_boilerplate(spark):
     texts = {r["page_id"]: r["text"] for r in page_text.extract_main_text(pages).collect()}
     assert texts == {i: f"story told once number{i}" for i in range(6)} | {9: shared, 10: ""}
     assert page_text.extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_copies_and_common_phrases_stay_and_rare_notices_of_large_hosts_go(spark):
+    notice = "this site closes for two days at the end of the year"
+    rows = [(i, f"http://h.example/{i}", f"<p>at the end of the day number{i} was late</p>"
+             + (f"<p>{notice}</p>" if i in (3, 1500) else "")) for i in range(2000)]
+    rows += [(5000 + i, f"http://h.example/copy{i}", "<p>a page that is stored twice keeps all its text</p>")
+             for i in range(2)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    texts = {r["page_id"]: r["text"] for r in page_text.extract_main_text(pages).collect()}
+    assert texts == ({i: f"at the end of the day number{i} was late" for i in range(2000)}
+                     | {5000 + i: "a page that is stored twice keeps all its text" for i in range(2)})
