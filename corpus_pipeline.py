@@ -34,7 +34,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str
     """Remove passages that an earlier document has too."""
     cleaned = substring_dedup.remove_repeated_passages(docs)
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return cleaned.withColumn("n_chars", length).select(docs.columns)
+    shortened = F.when(F.col("n_removed") > 0, length).otherwise(F.col("n_chars"))
+    return cleaned.withColumn("n_chars", shortened).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

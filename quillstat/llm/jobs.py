@@ -52,8 +52,10 @@ def store_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words removed from each document because an earlier one has the same passage."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    # The digest is of the words joined by single spaces, whatever white space the text has.
+    words = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " ")
     return substring_dedup.remove_repeated_passages(docs).select(
-        "doc_id", "n_words", "n_removed", F.sha2(F.col("text"), 256).alias("kept_sha256"))
+        "doc_id", "n_words", "n_removed", F.sha2(F.trim(words), 256).alias("kept_sha256"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

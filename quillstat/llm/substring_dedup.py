@@ -18,6 +18,9 @@ passage found everywhere costs one entry per shard. Hashes are dealt to
 buckets whose number grows with the corpus; each bucket answers the shards
 that asked.
 
+Only the removed passages are cut out of a text. White space around them and
+everything else stays as it is.
+
 Rows with a null id or text keep all their words and never take words from
 others. Rows that share an id don't take words from each other.
 """
@@ -25,7 +28,6 @@ others. Rows that share an id don't take words from each other.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -53,11 +55,12 @@ NO_ID = np.iinfo(np.int64).max
 def pack_shards(docs: DataFrame, doc_id: str, text: str, shard_bytes: int) -> DataFrame:
     """``shard, bytes, rows, ends, texts``: documents packed into compressed shards.
 
-    ``rows`` keeps every column but the text, so nothing has to be joined back.
+    ``rows`` keeps every column but the text, so nothing has to be joined back,
+    and in ``_`` whether the text is null.
     """
     others = [c for c in docs.columns if c != text]
     plain = docs.select(F.col(doc_id).cast("long").alias("id"), F.struct(
-        *[F.col(f"`{c}`") for c in others], F.lit(0).alias("_")).alias("row"), F.col(text).alias("text"))
+        *[F.col(f"`{c}`") for c in others], F.col(text).isNull().alias("_")).alias("row"), F.col(text).alias("text"))
     schema = StructType([
         StructField("shard", LongType()), StructField("bytes", LongType()),
         StructField("ids", ArrayType(LongType())), StructField("rows", ArrayType(plain.schema["row"].dataType)),
@@ -139,6 +142,20 @@ def least_ids(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return hashes[new], ids[new], ids[last] != ids[new]
 
 
+def cut_words(shard: Shard, gone: np.ndarray) -> pa.Array:
+    """The texts of a shard without the words marked in ``gone``; white space goes only between such words."""
+    words, doc = shard.words, shard.doc
+    joined = gone[1:] & gone[:-1] & (doc[1:] == doc[:-1])
+    change = np.zeros(len(shard.data) + 1, dtype=np.int8)
+    change[words.starts[gone & ~np.concatenate([[False], joined])[:len(gone)]]] += 1
+    change[words.stops[gone & ~np.concatenate([joined, [False]])[:len(gone)]]] -= 1
+    cut = np.cumsum(change[:-1], dtype=np.int8) > 0
+    ends = shard.ends - np.concatenate([[0], np.cumsum(cut)])[shard.ends]
+    data = np.frombuffer(shard.data, dtype=np.uint8)[~cut]
+    offsets = np.concatenate([[0], ends]).astype(np.int64)
+    return pa.LargeStringArray.from_buffers(len(ends), pa.py_buffer(offsets), pa.py_buffer(data)).cast(pa.string())
+
+
 def _deal(hashes: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
     """The positions of the hashes that go to each bucket."""
     bucket = (hashes % np.uint64(buckets)).astype(np.int64)
@@ -180,8 +197,8 @@ def _table(bucket: int, rows: list[tuple[int, bytes, bytes]]) -> pa.Table:
 def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                              shard_bytes: int = SHARD_BYTES,
                              bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
-    """``docs`` with the words kept in ``text``, joined by single spaces, and
-    ``n_words`` and ``n_removed`` counted. Columns of these names are replaced."""
+    """``docs`` without the repeated passages in ``text``, and with ``n_words`` and
+    ``n_removed`` counted. Columns of these names are replaced."""
     checkpoint_root(docs.sparkSession)
     docs = docs.drop(*[c for c in ("n_words", "n_removed") if c not in (doc_id, text)])
     shards = pack_shards(docs, doc_id, text, shard_bytes).checkpoint()
@@ -270,20 +287,13 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
                 change = np.zeros(len(shard.doc) + 1, dtype=np.int64)
                 np.add.at(change, gone, 1)
                 np.add.at(change, gone + WIDTH, -1)
-                kept = np.cumsum(change[:-1]) == 0
-                bounds, begin = shard.words.bounds, np.concatenate([[0], shard.ends[:-1]])
-                sums = np.concatenate([[0], np.cumsum(~kept)])
+                lost = np.cumsum(change[:-1]) > 0
+                bounds, sums = shard.words.bounds, np.concatenate([[0], np.cumsum(lost)])
                 removed = sums[bounds[1:]] - sums[bounds[:-1]]
-                texts = []
-                for i, (a, b) in enumerate(zip(begin.tolist(), shard.ends.tolist(), strict=True)):
-                    words = shard.data[a:b].split()
-                    if removed[i]:
-                        words = compress(words, kept[bounds[i]:bounds[i + 1]].tolist())
-                    texts.append(b" ".join(words))
                 rows = batch.column("rows")[row].values
                 yield pa.RecordBatch.from_arrays(
                     [*(rows.field(f.name) for f in rest),
-                     pa.array(texts, pa.binary()).cast(pa.string()),
+                     pc.if_else(rows.field("_"), pa.scalar(None, pa.string()), cut_words(shard, lost)),
                      pa.array(shard.words.counts.astype(np.int64)), pa.array(removed.astype(np.int64))],
                     names=out.fieldNames())
 

@@ -46,7 +46,8 @@ class WordTable:
     """Word hashes of consecutive texts.
 
     ``hashes`` holds one hash per word; the words of text i are those from
-    ``bounds[i]`` to ``bounds[i + 1]``.
+    ``bounds[i]`` to ``bounds[i + 1]``. ``starts`` and ``stops`` are where
+    each word begins and ends in the bytes.
     """
 
     def __init__(self, data: np.ndarray, ends: np.ndarray):
@@ -57,6 +58,7 @@ class WordTable:
         after = np.concatenate([word[1:], [False]]) if len(data) else word
         starts = np.flatnonzero(word & (~before | first[:-1]))
         stops = np.flatnonzero(word & (~after | first[1:])) + 1
+        self.starts, self.stops = starts, stops
         self.hashes = span_hashes(BYTE_VALUES[data], starts, stops)
         self.bounds = np.searchsorted(starts, np.concatenate([[0], ends]))
         self.counts = np.diff(self.bounds)

@@ -93,7 +93,7 @@ def test_repeated_passages_go_from_later_documents(docs):
         for i in range(len(w) - 12 if r["doc_id"] is not None else 0):
             key = tuple(w[i:i + 13])
             first[key] = min(first.get(key, r["doc_id"]), r["doc_id"])
-    want = []
+    want, unchanged = [], []
     for r in rows:
         w = split(r["text"])
         gone = set()
@@ -101,12 +101,25 @@ def test_repeated_passages_go_from_later_documents(docs):
             if first[tuple(w[i:i + 13])] < r["doc_id"]:
                 gone.update(range(i, i + 13))
         want.append((str(r["doc_id"]), len(w), len(gone), " ".join(x for i, x in enumerate(w) if i not in gone)))
+        if not gone:
+            unchanged.append((str(r["doc_id"]), r["text"] or ""))
     got = substring_dedup.remove_repeated_passages(docs, shard_bytes=2000, bucket_bytes=3000)
     assert set(docs.columns) < set(got.columns)
-    assert sorted((str(r["doc_id"]), r["n_words"], r["n_removed"], r["text"]) for r in got.collect()) == sorted(want)
+    cleaned = got.collect()
+    assert sorted((str(r["doc_id"]), r["n_words"], r["n_removed"], " ".join(split(r["text"])))
+                  for r in cleaned) == sorted(want)
+    assert sorted((str(r["doc_id"]), r["text"] or "") for r in cleaned if not r["n_removed"]) == sorted(unchanged)
     assert substring_dedup.remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_text_around_a_removed_passage_keeps_its_lines(spark):
+    passage = " ".join(f"p{i}" for i in range(13))
+    rows = [(1, passage), (2, f"\ta  b\n\n{passage}\n\n  é d\n"), (3, " x\n\ty "), (4, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = {r["doc_id"]: r["text"] for r in substring_dedup.remove_repeated_passages(table).collect()}
+    assert texts == {1: passage, 2: "\ta  b\n\n\n\n  é d\n", 3: " x\n\ty ", 4: None}
+
+
 def test_near_copies_form_one_group(docs):
     groups = {r["doc_id"]: r["component_id"] for r in weighted_minhash.near_duplicates(docs).collect()}
     assert groups[46] == groups[47] == groups[45] == 45
