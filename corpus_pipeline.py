@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillstat.llm import bpe, mixing, quality, substring_dedup, weighted_minhash
-from quillstat.session import new_work_dir
+from quillstat.session import new_work_dir, numbered_rows
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -23,11 +23,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    groups = weighted_minhash.near_duplicates(docs)
-    dropped = groups.where(~F.col("kept")).select("doc_id").distinct()
-    unique = docs.where("doc_id is not null").join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return unique.unionByName(docs.where("doc_id is null")).select(docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates."""
+    rows = numbered_rows(docs)
+    groups = weighted_minhash.near_duplicates(rows, doc_id="_number").select(F.col("doc_id").alias("_number"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_number"))
+    kept = rows.select("_number", "doc_id").join(groups, "_number").groupBy("component_id").agg(first.alias("first"))
+    return rows.join(kept.select("first._number"), "_number", "left_semi").select(docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

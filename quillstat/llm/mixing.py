@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quillstat.session import numbered_rows
+
 BLOCK_WORDS = 1024
 MAX_REPEATS = 3
 GOLDEN = 0.6180339887498949
@@ -66,16 +68,19 @@ def source_targets(sized: DataFrame, weights: tuple[float, ...],
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3),
                 block_words: int = BLOCK_WORDS, max_repeats: int = MAX_REPEATS,
-                doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+                doc_id: str = "doc_id", text: str = "text", source: str = "source",
+                keep: tuple[str, ...] = ()) -> DataFrame:
     """``doc_id, size, source, source_size, target, taken``, one row per document.
 
+    The columns of ``keep`` follow, and tell rows apart that share an id.
+
     ``taken`` is how many of a document's words the mix takes, repeats
     counted: at most ``max_repeats`` times its size, and 0 for null or
     empty texts. Rows that share an id are separate documents.
     """
     sized = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"),
                         count_words(F.col(text)).alias("size"),
-                        F.xxhash64(F.col(doc_id).cast("string"), F.lit(7)).alias("_h"))
+                        F.xxhash64(F.col(doc_id).cast("string"), F.lit(7)).alias("_h"), *keep)
     # Every later step reads these few numbers per document, not the texts.
     sized = sized.checkpoint()
     targets = source_targets(sized, weights, max_repeats).checkpoint()
@@ -89,7 +94,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3),
     buckets = placed.groupBy("source", "_bucket").agg(F.sum("size").alias("_n"))
     buckets = buckets.select("source", "_bucket", (F.sum("_n").over(
         Window.partitionBy("source").orderBy("_bucket")) - F.col("_n")).alias("_before"))
-    order = Window.partitionBy("source", "_bucket").orderBy("_h", "doc_id", "size")
+    order = Window.partitionBy("source", "_bucket").orderBy("_h", "doc_id", "size", *keep)
     rows = (placed.withColumn("_row", F.row_number().over(order))
             .withColumn("_within", F.sum("size").over(
                 order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")))
@@ -109,9 +114,10 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3),
     return (parts.alias("p").join(
         slots.alias("s"), F.col("p.source").eqNullSafe(F.col("s.source"))
         & (F.col("p.block") == F.col("s.block")), "left")
-        .groupBy("p.source", "p._bucket", "p._row", "p.doc_id", "p.size", "p.source_size", "p.target")
+        .groupBy("p.source", "p._bucket", "p._row", "p.doc_id", "p.size", "p.source_size", "p.target",
+                 *[f"p.{c}" for c in keep])
         .agg(F.coalesce(F.sum(taken), F.lit(0)).cast("long").alias("taken"))
-        .select("doc_id", "size", "source", "source_size", "target", "taken"))
+        .select("doc_id", "size", "source", "source_size", "target", "taken", *keep))
 
 
 def schedule(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -175,11 +181,11 @@ def schedule(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix as documents: each row as often as the mix takes it, rounded up.
 
-    Rows that the mix takes nothing of are left out. Needs unique document ids.
+    Rows that the mix takes nothing of are left out. Ids may be null or shared.
     """
-    taken = mix_sources(docs, **options).where("taken > 0").select(
-        F.col("doc_id").alias("_id"), F.ceil(F.col("taken") / F.col("size")).alias("_times"))
-    key = options.get("doc_id", "doc_id")
-    return (docs.join(taken, docs[key] == taken["_id"])
+    rows = numbered_rows(docs)
+    taken = mix_sources(rows, **options, keep=("_number",)).where("taken > 0").select(
+        "_number", F.ceil(F.col("taken") / F.col("size")).alias("_times"))
+    return (rows.join(taken, "_number")
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-            .select(*[docs[c] for c in docs.columns]))
+            .select(docs.columns))

@@ -13,7 +13,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job relies on. Adaptive execution re-plans joins and
 # shuffle sizes from runtime statistics, splits skewed partitions and turns
@@ -77,6 +78,17 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
+def numbered_rows(docs: DataFrame, column: str = "_number") -> DataFrame:
+    """``docs`` with a number of its own for every row in ``column``.
+
+    The rows are written down with their numbers, so every later read sees
+    the same ones, also where the rows' own ids are null or shared.
+    """
+    path = new_work_dir(docs.sparkSession, "numbered-rows")
+    docs.withColumn(column, F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 @contextmanager
 def shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
     """Delete each query's shuffle files as soon as it ends.

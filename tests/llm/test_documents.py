@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from quillstat.llm import (
     bpe, language, mixing, quality, substring_dedup, token_files, weighted_minhash)
 from quillstat.session import new_work_dir
@@ -183,6 +184,19 @@ def test_mix_meets_targets_and_repeats_itself(docs):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_documents_with_null_or_shared_ids_stay_apart(spark):
+    def text(name):
+        return " ".join(f"{name}{i}" for i in range(40))
+
+    rows = [(None, text("a"), "s"), (None, text("b"), "s"), (7, text("c"), "s"), (7, text("d"), "s"),
+            (9, text("c"), "s"), (None, text("d"), "s")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    unique = corpus_pipeline.keep_one_of_similar(spark, table, "")
+    assert sorted(map(repr, unique.collect())) == sorted(map(repr, table.limit(4).collect()))
+    mixed = mixing.mixed_documents(unique)
+    assert sorted(map(repr, mixed.collect())) == sorted(map(repr, table.limit(4).collect()))
+
+
 def test_languages_are_told_apart_on_held_out_text(spark):
     # Made-up languages with different syllables.
     draw = random.Random(2)
