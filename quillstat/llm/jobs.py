@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillstat.llm import (
-    bpe, language, mixing, page_text, quality, substring_dedup, token_files, topk, vector_graph,
-    weighted_minhash)
+    bpe, language, lm_scores, mixing, page_text, phrases, quality, substring_dedup, token_files, topk,
+    vector_graph, weighted_minhash)
 from quillstat.session import new_work_dir
 
 
@@ -89,3 +89,17 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     network = language.train_network(docs.where(fold != 1))
     return language.identify_languages(docs.select("doc_id", "text"), network).select(
         "doc_id", (fold == 1).alias("held_out"), "lang_pred", "score")
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two and three words of each language."""
+    return phrases.top_phrases(read(spark, data_dir, "documents"))
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable every document is under a model learned from four fifths of them."""
+    docs = read(spark, data_dir, "documents")
+    fold = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5, F.lit(0))
+    return lm_scores.score_texts(docs, training=fold != 1).select(
+        "doc_id", (~F.col("trained_on")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+        "base_score", "score")
