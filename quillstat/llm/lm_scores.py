@@ -24,8 +24,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quillstat.llm.word_chunks import chunk_words, spread, translate_chunks, write_word_chunks
-from quillstat.session import checkpoint_root, new_work_dir
+from quillstat.llm.word_chunks import (
+    chunk_words, read_tokens, spread, translate_chunks, write_word_chunks)
+from quillstat.session import checkpoint_root, shuffle_cleanup
 
 #: The word behind each text. Words are in lower case, so none is like it.
 END = "END"
@@ -56,14 +57,13 @@ def mix(x: np.ndarray) -> np.ndarray:
 class CountFilter:
     """Slices of a log-frequency Bloom filter, each given as the bytes of its bits.
 
-    The upper ``slice_bits`` bits of an n-gram's code name its slice.
+    The upper 32 bits of an n-gram's code name its slice.
     """
 
-    def __init__(self, slices: dict[int, bytes], slice_bits: int):
-        self.slice_bits = slice_bits
+    def __init__(self, slices: dict[int, bytes], n_slices: int):
         self.bits = np.frombuffer(b"".join(slices.values()), dtype=np.uint8)
-        self.sizes = np.zeros(1 << slice_bits, dtype=np.uint64)
-        self.starts = np.zeros(1 << slice_bits, dtype=np.uint64)
+        self.sizes = np.zeros(n_slices, dtype=np.uint64)
+        self.starts = np.zeros(n_slices, dtype=np.uint64)
         at = 0
         for name, data in slices.items():
             self.sizes[name], self.starts[name] = 8 * len(data), 8 * at
@@ -72,7 +72,7 @@ class CountFilter:
     def levels(self, codes: np.ndarray) -> np.ndarray:
         """The level stored for each n-gram, 0 if none."""
         out = np.zeros(len(codes), dtype=np.uint8)
-        which = slice_of(codes, self.slice_bits)
+        which = (codes >> np.uint64(32)).astype(np.int64)
         left = np.flatnonzero(self.sizes[which] > 0)
         for level in range(1, MAX_LEVEL + 1):
             for probe in range(PROBES):
@@ -80,18 +80,12 @@ class CountFilter:
                     return out
                 own = which[left]
                 at = self.starts[own] + positions(codes[left], level, probe, self.sizes[own])
-                set_here = (self.bits[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8)) & 1
-                left = left[set_here == 1]
+                byte = self.bits[(at >> np.uint64(3)).astype(np.int64)]
+                left = left[(byte >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1]
             out[left] = level
         return out
 
 
-def slice_of(codes: np.ndarray, slice_bits: int) -> np.ndarray:
-    if slice_bits == 0:
-        return np.zeros(len(codes), dtype=np.int64)
-    return (codes >> np.uint64(64 - slice_bits)).astype(np.int64)
-
-
 def positions(codes: np.ndarray, level: int, probe: int, size: np.ndarray | np.uint64) -> np.ndarray:
     """Bit positions below ``size`` for one probe of one level."""
     salt = np.uint64((level * PROBES + probe + 1) * 0xA0761D6478BD642F & 0xFFFFFFFFFFFFFFFF)
@@ -111,86 +105,78 @@ def build_slice(codes: np.ndarray, counts: np.ndarray) -> bytes:
 
 
 class CodedTexts:
-    """The texts of one chunk as codes and training counts of their words."""
+    """The words of one chunk of texts as hashes, and the codes of their n-grams."""
 
-    def __init__(self, row: dict, order: int):
-        tokens = np.frombuffer(row["tokens"], dtype=np.int32)
-        self.order, self.ends = order, np.asarray(row["ends"], dtype=np.int64)
+    def __init__(self, row: dict, order: int, slice_bits: int):
+        self.tokens = read_tokens(row["tokens"])
+        self.order, self.slice_bits, self.ends = order, slice_bits, np.asarray(row["ends"], dtype=np.int64)
         self.starts = np.concatenate([[0], self.ends[:-1]]).astype(np.int64)
-        self.codes = np.frombuffer(row["codes"], dtype=np.uint64)[tokens]
-        self.counts = np.frombuffer(row["counts"], dtype=np.int64)[tokens]
-        self.place = np.arange(len(tokens)) - np.repeat(self.starts, self.ends - self.starts)
-        self.end_code = self.codes[-1]
+        self.words = np.frombuffer(row["hashes"], dtype=np.uint64)[self.tokens]
+        self.place = np.arange(len(self.tokens)) - np.repeat(self.starts, self.ends - self.starts)
 
     def ngrams(self) -> list[np.ndarray]:
         """Codes of the n-grams that end at each word, for every order from 2.
 
-        Texts are taken to follow any number of end marks.
+        Texts are taken to follow any number of end marks. A code is a slice
+        and 32 bits: n-grams of a slice share these less often than the filter errs.
         """
-        out, code = [], self.codes
+        out, mixed, end = [], self.words, self.words[-1]
         for back in range(1, self.order):
-            earlier = np.concatenate([np.full(back, self.end_code), self.codes[:-back]])[:len(code)]
-            code = mix(code * np.uint64(3) + np.where(self.place >= back, earlier, self.end_code))
-            out.append(code)
+            earlier = np.concatenate([np.full(back, end), self.words])[:len(self.words)]
+            mixed = mix(mixed * np.uint64(3) + np.where(self.place >= back, earlier, end))
+            own = mixed >> np.uint64(64 - self.slice_bits) if self.slice_bits else np.uint64(0)
+            out.append((own << np.uint64(32)) | (mixed & np.uint64(0xFFFFFFFF)))
         return out
 
-    def score(self, levels: Callable[[np.ndarray], np.ndarray], n: int, n_words: int, n_texts: int,
-              strength: float) -> dict[str, np.ndarray]:
-        """Sums per text; see ``score_texts``."""
-        chance = (self.counts + 0.5) / (n + 0.5 * (n_words + 1))
-        base, seen = np.log10(chance), self.counts.astype(np.float64)
+    def distinct_ngrams(self) -> tuple[np.ndarray, np.ndarray]:
+        """All codes, ascending, and how often each occurs."""
+        return np.unique(np.concatenate(self.ngrams()), return_counts=True)
+
+    def score(self, counts: np.ndarray, levels: Callable[[np.ndarray], np.ndarray], n: int, n_words: int,
+              n_texts: int, strength: float) -> dict[str, np.ndarray]:
+        """Sums per text; see ``score_texts``. ``counts`` has the training count of each listed word."""
+        seen = counts[self.tokens].astype(np.float64)
+        chance = (seen + 0.5) / (n + 0.5 * (n_words + 1))
+        sums = {"n_tokens": self.ends - self.starts,
+                "n_known": np.add.reduceat((seen > 0).astype(np.int64), self.starts),
+                "base_score": np.add.reduceat(np.log10(chance), self.starts)}
         for ngrams in self.ngrams():
             before = np.where(self.place > 0, np.concatenate([[0.0], seen[:-1]]), n_texts)
             # Rounded counts may pass that of the words before them.
             seen = np.minimum(LEVEL_COUNTS[levels(ngrams)], before)
             chance = (seen + strength * chance) / (before + strength)
-        return {"n_tokens": self.ends - self.starts,
-                "n_known": np.add.reduceat((self.counts > 0).astype(np.int64), self.starts),
-                "base_score": np.add.reduceat(base, self.starts),
-                "score": np.add.reduceat(np.log10(chance), self.starts)}
+        return sums | {"score": np.add.reduceat(np.log10(chance), self.starts)}
 
 
-CODED = "chunk long, part string, doc_ids array<long>, ends array<int>, tokens binary, codes binary, counts binary"
 SCORES = "doc_id long, trained_on boolean, n_tokens long, n_known long, base_score double, score double"
 
 
-def _code_texts(chunks: DataFrame, counts: DataFrame) -> DataFrame:
-    """Token rows with the code and the training count of each word in the chunk's list."""
-    def code(tokens: pa.Table, values: pa.Table) -> pa.Table:
-        size = values.num_rows
-        for name, dtype in (("codes", np.int64), ("counts", np.int64)):
-            column = spread(values, name, size, dtype).tobytes()
-            tokens = tokens.append_column(name, pa.array([column], pa.binary()))
-        return tokens
-
-    values = (chunk_words(chunks).join(counts, "word", "left")
-              .select("chunk", "place", F.xxhash64("word").alias("codes"), F.coalesce("c", F.lit(0)).alias("counts")))
-    path = new_work_dir(chunks.sparkSession, "coded-texts")
-    translate_chunks(chunks, values, CODED, code).write.parquet(path)
-    return chunks.sparkSession.read.schema(CODED).parquet(path)
-
-
-def _by_slice(codes: np.ndarray, slice_bits: int) -> Iterator[tuple[int, slice]]:
+def _by_slice(codes: np.ndarray) -> Iterator[tuple[int, slice]]:
     """Each slice that ascending codes fall in, and where."""
-    which = slice_of(codes, slice_bits)
+    which = (codes >> np.uint64(32)).astype(np.int64)
     cuts = np.flatnonzero(np.append(True, which[1:] != which[:-1])) if len(which) else []
     for a, b in zip(cuts, [*cuts[1:], len(which)], strict=True):
         yield int(which[a]), slice(a, b)
 
 
-def count_ngrams(coded: DataFrame, order: int, slice_bits: int) -> DataFrame:
+def _whole_codes(name: int, codes: bytes) -> np.ndarray:
+    return np.frombuffer(codes, dtype=np.uint32).astype(np.uint64) | np.uint64(name << 32)
+
+
+def count_ngrams(chunks: DataFrame, order: int, slice_bits: int) -> DataFrame:
     """``slice, bits``: the filter slices of all n-grams in the training texts."""
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                codes, counts = np.unique(np.concatenate(CodedTexts(row, order).ngrams()), return_counts=True)
-                for name, at in _by_slice(codes, slice_bits):
+                codes, counts = CodedTexts(row, order, slice_bits).distinct_ngrams()
+                for name, at in _by_slice(codes):
                     yield pa.RecordBatch.from_pydict({
-                        "slice": pa.array([name], pa.int32()), "codes": pa.array([codes[at].tobytes()]),
+                        "slice": pa.array([name], pa.int32()),
+                        "codes": pa.array([codes[at].astype(np.uint32).tobytes()]),
                         "counts": pa.array([counts[at].astype(np.uint32).tobytes()])})
 
     def build(group: pa.Table) -> pa.Table:
-        codes = np.frombuffer(b"".join(group["codes"].to_pylist()), dtype=np.uint64)
+        codes = _whole_codes(group["slice"][0].as_py(), b"".join(group["codes"].to_pylist()))
         counts = np.frombuffer(b"".join(group["counts"].to_pylist()), dtype=np.uint32).astype(np.int64)
         order = np.argsort(codes)
         codes, counts = codes[order], counts[order]
@@ -198,28 +184,31 @@ def count_ngrams(coded: DataFrame, order: int, slice_bits: int) -> DataFrame:
         bits = build_slice(codes[first], np.add.reduceat(counts, first))
         return pa.table({"slice": group["slice"][:1], "bits": pa.array([bits], pa.binary())})
 
-    return (coded.where("part = 'true'").mapInArrow(collect, "slice int, codes binary, counts binary")
+    return (chunks.where("tokens is not null and part = 'true'").select("ends", "tokens", "hashes")
+            .mapInArrow(collect, "slice int, codes binary, counts binary")
             .groupBy("slice").applyInArrow(build, "slice int, bits binary"))
 
 
-def _look_up(coded: DataFrame, slices: DataFrame, order: int, slice_bits: int) -> DataFrame:
+def look_up(chunks: DataFrame, slices: DataFrame, order: int, slice_bits: int) -> DataFrame:
     """``chunk, slice, levels``: levels of each chunk's distinct n-grams, in ascending order."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                codes = np.unique(np.concatenate(CodedTexts(row, order).ngrams()))
-                for name, at in _by_slice(codes, slice_bits):
+                codes, _ = CodedTexts(row, order, slice_bits).distinct_ngrams()
+                for name, at in _by_slice(codes):
                     yield pa.RecordBatch.from_pydict({
                         "chunk": pa.array([row["chunk"]]), "slice": pa.array([name], pa.int32()),
-                        "codes": pa.array([codes[at].tobytes()])})
+                        "codes": pa.array([codes[at].astype(np.uint32).tobytes()])})
 
     def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
-        name = asked["slice"][0].as_py() if asked.num_rows else 0
-        known = CountFilter({name: b.as_py() for b in stored["bits"]}, slice_bits)
-        found = [known.levels(np.frombuffer(c.as_py(), dtype=np.uint64)).tobytes() for c in asked["codes"]]
+        known = CountFilter({s.as_py(): b.as_py() for s, b in zip(stored["slice"], stored["bits"], strict=True)},
+                            1 << slice_bits)
+        found = [known.levels(_whole_codes(s.as_py(), c.as_py())).tobytes()
+                 for s, c in zip(asked["slice"], asked["codes"], strict=True)]
         return pa.table({"chunk": asked["chunk"], "slice": asked["slice"], "levels": pa.array(found, pa.binary())})
 
-    asked = coded.mapInArrow(ask, "chunk long, slice int, codes binary")
+    asked = (chunks.where("tokens is not null").select("chunk", "ends", "tokens", "hashes")
+             .mapInArrow(ask, "chunk long, slice int, codes binary"))
     return (asked.groupBy("slice").cogroup(slices.groupBy("slice"))
             .applyInArrow(answer, "chunk long, slice int, levels binary"))
 
@@ -242,41 +231,43 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
-    chunks = write_word_chunks(
-        docs, doc_id, text, F.coalesce(training, F.lit(False)),
-        lambda texts: pc.binary_join_element_wise(pc.ascii_lower(texts), END, " "))
-    counts = (chunk_words(chunks).where("part = 'true'").groupBy("word").agg(F.sum("n").alias("c"))
-              .checkpoint())
-    total = counts.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n"), F.count("c").alias("n_words"),
-                       F.coalesce(F.sum(F.when(F.col("word") == END, F.col("c"))), F.lit(0)).alias("n_texts")).first()
-    coded = _code_texts(chunks, counts)
-    slice_bits = (max(0, order - 1) * total.n // SLICE_NGRAMS).bit_length()
-    slices = count_ngrams(coded, order, slice_bits).checkpoint()
-    numbers = (total.n, total.n_words, total.n_texts, strength)
-
-    def scores(row: dict, levels: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
-        sums = CodedTexts(row, order).score(levels, *numbers)
-        return pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()),
-                         "trained_on": pa.array([row["part"] == "true"] * len(row["ends"])), **sums})
-
-    model_bytes = slices.agg(F.sum(F.length("bits"))).first()[0] or 0
+    with shuffle_cleanup(spark):
+        chunks = write_word_chunks(
+            docs, doc_id, text, F.coalesce(training, F.lit(False)),
+            lambda texts: pc.binary_join_element_wise(pc.ascii_lower(texts), END, " "), with_hashes=True)
+        counts = (chunk_words(chunks).where("part = 'true'").groupBy("word").agg(F.sum("n").alias("c"))
+                  .checkpoint())
+        total = counts.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n"), F.count("c").alias("n_words"),
+                           F.coalesce(F.sum(F.when(F.col("word") == END, F.col("c"))), F.lit(0)).alias("n_texts")
+                           ).first()
+        slice_bits = (max(0, order - 1) * total.n // SLICE_NGRAMS).bit_length()
+        slices = count_ngrams(chunks, order, slice_bits).checkpoint()
+        model_bytes = slices.agg(F.sum(F.length("bits"))).first()[0] or 0
+    model = None
+    known = (chunk_words(chunks).join(counts, "word")
+             .select("chunk", "place", "c", F.lit(None).cast("int").alias("slice"),
+                     F.lit(None).cast("binary").alias("levels")))
     if model_bytes <= broadcast_bytes:
         model = spark.sparkContext.broadcast({r["slice"]: bytes(r.bits) for r in slices.toLocalIterator()})
-
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known = CountFilter(model.value, slice_bits)
-            for batch in batches:
-                for row in batch.to_pylist():
-                    yield from scores(row, known.levels).to_batches()
-
-        scored = coded.mapInArrow(score, SCORES)
     else:
-        def score_group(texts: pa.Table, answers: pa.Table) -> pa.Table:
-            row = texts.to_pylist()[0]
-            codes = np.unique(np.concatenate(CodedTexts(row, order).ngrams()))
-            levels = np.frombuffer(b"".join(answers.sort_by("slice")["levels"].to_pylist()), dtype=np.uint8)
-            return scores(row, lambda asked: levels[np.searchsorted(codes, asked)])
-
-        answers = _look_up(coded, slices, order, slice_bits).withColumnRenamed("chunk", "_chunk")
-        scored = coded.groupBy("chunk").cogroup(answers.groupBy("_chunk")).applyInArrow(score_group, SCORES)
-    return scored.withColumn("train_tokens", F.lit(total.n).cast("long"))
+        known = known.unionByName(look_up(chunks, slices, order, slice_bits), allowMissingColumns=True)
+
+    def score(tokens: pa.Table, values: pa.Table) -> pa.Table:
+        row = tokens.to_pylist()[0]
+        texts = CodedTexts(row, order, slice_bits)
+        own = spread(values.filter(pc.is_valid(values["place"])), "c", len(row["hashes"]) // 8, np.int64)
+        if model is not None:
+            levels = CountFilter(model.value, 1 << slice_bits).levels
+        else:
+            codes, _ = texts.distinct_ngrams()
+            answers = values.filter(pc.is_valid(values["slice"])).sort_by("slice")["levels"]
+            found = np.frombuffer(b"".join(answers.to_pylist()), dtype=np.uint8)
+
+            def levels(asked: np.ndarray) -> np.ndarray:
+                return found[np.searchsorted(codes, asked)]
+
+        sums = texts.score(own, levels, total.n, total.n_words, total.n_texts, strength)
+        return pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()),
+                         "trained_on": pa.array([row["part"] == "true"] * len(row["ends"])), **sums})
+
+    return translate_chunks(chunks, known, SCORES, score).withColumn("train_tokens", F.lit(total.n).cast("long"))

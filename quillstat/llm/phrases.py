@@ -23,7 +23,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quillstat.llm.word_chunks import chunk_words, spread, translate_chunks, write_word_chunks
+from quillstat.llm.word_chunks import (
+    chunk_words, read_tokens, spread, translate_chunks, write_word_chunks)
 from quillstat.operators.ranking import top_k_per_group
 from quillstat.session import checkpoint_root
 
@@ -173,7 +174,7 @@ def count_phrases(chunks: DataFrame, ids: DataFrame, keys: PhraseKeys, min_count
     def fill(tokens: pa.Table, numbers: pa.Table) -> pa.Table:
         found = []
         for row in tokens["tokens"]:
-            local = np.frombuffer(row.as_py(), dtype=np.int32)
+            local = read_tokens(row.as_py())
             known = spread(numbers, "id", int(local.max(initial=-1)) + 1, np.int64)
             found += keys.filters(known[local])
         columns = list(zip(*found, strict=True)) or [[], [], []]

@@ -4,7 +4,9 @@
 in two kinds of rows, told apart by ``tokens``:
 
 * a chunk's **token row** holds its documents' ids, where each document ends,
-  and the words in order, each as its place in the chunk's own word list;
+  and the words in order, each as its place in the chunk's own word list
+  (``read_tokens`` unpacks them), with a 64-bit hash of each listed word if
+  asked for;
 * a **word row** names one distinct word of a chunk, its place in that list
   and how often the chunk has it.
 
@@ -20,6 +22,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
@@ -31,7 +34,7 @@ from quillstat.session import new_work_dir
 
 CHUNK_BYTES = 12 << 20
 SCHEMA = ("chunk long, part string, place int, word string, n long, "
-          "doc_ids array<long>, ends array<int>, tokens binary")
+          "doc_ids array<long>, ends array<int>, tokens binary, hashes binary")
 
 
 def _split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -45,7 +48,7 @@ def _split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
 
 
 def write_word_chunks(docs: DataFrame, doc_id: str, text: str, part: Column,
-                      prepare: Callable[[pa.Array], pa.Array]) -> DataFrame:
+                      prepare: Callable[[pa.Array], pa.Array], with_hashes: bool = False) -> DataFrame:
     """The chunks of all documents, stored in the session's shared work folder.
 
     ``prepare`` turns texts (null counts as empty) into texts whose words are
@@ -71,7 +74,8 @@ def write_word_chunks(docs: DataFrame, doc_id: str, text: str, part: Column,
                                 place=np.arange(start, start + len(some), dtype=np.int32),
                                 n=counts[start:start + len(some)])
                 yield _rows(1, chunk=number, part=name, doc_ids=[rows["doc_id"].to_pylist()],
-                            ends=[ends], tokens=[tokens.tobytes()])
+                            ends=[ends], tokens=[_pack_tokens(tokens)],
+                            hashes=[_hashes(words) if with_hashes else None])
                 number += 1
 
         size = 0
@@ -91,14 +95,28 @@ def write_word_chunks(docs: DataFrame, doc_id: str, text: str, part: Column,
     path = new_work_dir(spark, "word-chunks")
     (docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"),
                  part.cast("string").alias("part"))
-     .mapInArrow(chunks, SCHEMA).write.parquet(path))
+     .mapInArrow(chunks, SCHEMA).write.option("compression", "zstd").parquet(path))
     return spark.read.schema(SCHEMA).parquet(path)
 
 
 _ARROW = pa.schema([
     ("chunk", pa.int64()), ("part", pa.string()), ("place", pa.int32()), ("word", pa.string()),
     ("n", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("ends", pa.list_(pa.int32())),
-    ("tokens", pa.binary())])
+    ("tokens", pa.binary()), ("hashes", pa.binary())])
+
+
+def _pack_tokens(tokens: np.ndarray) -> bytes:
+    """Places in the word list, all lowest bytes first: the upper ones are mostly 0 and compress well."""
+    return tokens.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def read_tokens(data: bytes) -> np.ndarray:
+    """The words of a token row as places in the chunk's word list."""
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<i4").ravel()
+
+
+def _hashes(words: pa.Array) -> bytes:
+    return pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False).tobytes()
 
 
 def _rows(count: int, **given) -> pa.RecordBatch:
@@ -125,7 +143,7 @@ def translate_chunks(chunks: DataFrame, values: DataFrame, schema: str,
     without a value may be missing. The second table is empty if all are.
     """
     tokens = (chunks.where("tokens is not null")
-              .select("chunk", "part", "doc_ids", "ends", "tokens"))
+              .select("chunk", "part", "doc_ids", "ends", "tokens", "hashes"))
     # Both sides come from one table, so the key needs a name of its own.
     return (tokens.groupBy("chunk").cogroup(values.withColumnRenamed("chunk", "_chunk").groupBy("_chunk"))
             .applyInArrow(apply, schema))

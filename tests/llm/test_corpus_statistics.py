@@ -164,9 +164,9 @@ def test_scores_without_training_texts(spark, rows):
 
 
 def test_filter_levels():
-    codes = lm_scores.mix(np.arange(1, 40_001, dtype=np.uint64))
+    codes = np.unique(lm_scores.mix(np.arange(1, 40_001, dtype=np.uint64)) >> np.uint64(32))
     counts = np.where(np.arange(20_000) % 10 == 0, 700, 1)
-    known = lm_scores.CountFilter({0: lm_scores.build_slice(codes[:20_000], counts)}, 0)
+    known = lm_scores.CountFilter({0: lm_scores.build_slice(codes[:20_000], counts)}, 1)
     levels = known.levels(codes)
     assert (levels[:20_000] >= lm_scores.levels_of(counts)).all()
     assert (levels[:20_000] == lm_scores.levels_of(counts)).mean() > 0.98
