@@ -25,10 +25,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructType
 
 from quillstat.llm.pretokens import PieceCache, id_lists, slices
 
@@ -39,7 +40,9 @@ WORDS = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 BULK_BYTES = 64
-CACHED_PIECES = 250_000
+CACHED_PIECES = 2_000_000
+#: Text encoded at a time.
+BATCH_BYTES = 4 << 20
 NONE = np.iinfo(np.int64).max
 
 
@@ -192,26 +195,36 @@ class Bpe:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, as little-endian unsigned 32-bit integers."""
+        special = self._special.search("\n".join(texts)) if self._special else None
         split: list[list[bytes | int]] = []
         for text in texts:
-            if not any(s in text for s in self.special):
+            if text[1:].isalpha() and (text[0] == " " or text[0].isalpha()):
+                split.append([text.encode()])  # one word, as most pieces are
+            elif special is None:
                 split.append([w.encode() for w in WORDS.findall(text)])
-                continue
-            found: list[bytes | int] = []
-            for part in self._special.split(text):
-                if part in self.special:
-                    found.append(self.special[part])
-                else:
-                    found += [w.encode() for w in WORDS.findall(part)]
-            split.append(found)
+            else:
+                found: list[bytes | int] = []
+                for part in self._special.split(text):
+                    if part in self.special:
+                        found.append(self.special[part])
+                    else:
+                        found += [w.encode() for w in WORDS.findall(part)]
+                split.append(found)
         ids = self.merge([w for found in split for w in found if isinstance(w, bytes)])
         return [b"".join(ids[w] if isinstance(w, bytes) else w.to_bytes(4, "little") for w in found)
-                for found in split]
+                if len(found) != 1 or not isinstance(found[0], bytes) else ids[found[0]] for found in split]
 
     def decode(self, ids: list[int] | np.ndarray) -> str:
         """The text of token ids; bytes that are no UTF-8 become U+FFFD."""
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", errors="replace")
 
+    def decode_all(self, ids: np.ndarray, ends: np.ndarray) -> Iterator[str]:
+        """The text of each run of ids; ``ends`` tells where they end."""
+        start = 0
+        for end in ends.tolist():
+            yield self.decode(ids[start:end].tolist())
+            start = end
+
 
 @lru_cache(maxsize=1)
 def _vocabulary(spec: str) -> Bpe:
@@ -223,21 +236,50 @@ def _shared_spec(spark: SparkSession, tokenizer: str | None):
     return spark.sparkContext.broadcast(Path(tokenizer or tokenizer_path()).read_text("utf-8"))
 
 
+def _encoded(batches: Iterator[pa.Array], spec: str) -> Iterator[tuple[Bpe, pa.Array, np.ndarray, np.ndarray]]:
+    """``(vocabulary, texts, ids, ends)`` for runs of texts of bounded size."""
+    vocabulary = _vocabulary(spec)
+    # A cache of the task's own: idle workers would keep theirs beside later stages.
+    cache = PieceCache(vocabulary.encode, list(vocabulary.special), CACHED_PIECES)
+    for batch in batches:
+        for run in slices(batch, BATCH_BYTES) if len(batch) else [batch]:
+            yield vocabulary, run, *cache.encode(run)
+
+
 def encode_text(spark: SparkSession, tokenizer: str | None = None) -> Callable[[Column | str], Column]:
     """Column function from text to ``array<int>`` of token ids."""
     shared = _shared_spec(spark, tokenizer)
 
     @F.arrow_udf(ArrayType(IntegerType()))
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        # A cache of the task's own: idle workers would keep theirs beside later stages.
-        cache = PieceCache(_vocabulary(shared.value).encode, CACHED_PIECES)
-        for batch in batches:
-            yield pa.concat_arrays(
-                [id_lists(cache.encode(run.to_pylist())) for run in slices(batch, 1 << 20)])
+        for _, _, ids, ends in _encoded(batches, shared.value):
+            yield id_lists(ids, ends)
 
     return encode
 
 
+def encode_and_decode(spark: SparkSession, tokenizer: str | None = None,
+                      compare: bool = False) -> Callable[[Column | str], Column]:
+    """Column function from text to its token ids and the text they decode to.
+
+    Returns ``struct<ids: array<int>, decoded: string>``, or with ``compare``
+    ``struct<ids: array<int>, exact: boolean>``, which tells whether the decoded text
+    is the given one. One function does both, so a worker holds one vocabulary.
+    """
+    shared = _shared_spec(spark, tokenizer)
+    kind = StructType().add("ids", ArrayType(IntegerType()))
+    kind = kind.add("exact", BooleanType()) if compare else kind.add("decoded", StringType())
+
+    @F.arrow_udf(kind)
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for vocabulary, texts, ids, ends in _encoded(batches, shared.value):
+            decoded = pa.array(vocabulary.decode_all(ids, ends), type=pa.string())
+            result = pc.equal(decoded, pc.fill_null(texts, "")) if compare else decoded
+            yield pa.StructArray.from_arrays([id_lists(ids, ends), result], names=kind.names)
+
+    return both
+
+
 def decode_ids(spark: SparkSession, tokenizer: str | None = None) -> Callable[[Column | str], Column]:
     """Column function from ``array<int>`` of token ids to text."""
     shared = _shared_spec(spark, tokenizer)

@@ -22,12 +22,11 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of every document's ids and of the text they decode to."""
-    encode, decode = bpe.encode_text(spark), bpe.decode_ids(spark)
-    return (read(spark, data_dir, "documents").select("doc_id", encode("text").alias("ids"))
-            .withColumn("decoded", decode("ids"))
-            .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                    F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-                    F.sha2(F.col("decoded"), 256).alias("decoded_sha256")))
+    encode = bpe.encode_and_decode(spark)
+    return (read(spark, data_dir, "documents").select("doc_id", encode("text").alias("t"))
+            .select("doc_id", F.size("t.ids").cast("long").alias("n_tokens"),
+                    F.sha2(F.concat_ws(",", F.col("t.ids").cast("array<string>")), 256).alias("ids_sha256"),
+                    F.sha2(F.col("t.decoded"), 256).alias("decoded_sha256")))
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ Documents that share an id keep a fixed order, by their text.
 
 from __future__ import annotations
 
+import json
 import os
 import struct
 import zlib
@@ -36,6 +37,8 @@ from quillstat.llm.pretokens import PieceCache, slices
 
 RANK_STEP = 512
 SEGMENT_TOKENS = 1 << 20
+#: Text encoded at a time.
+BATCH_BYTES = 8 << 20
 
 SEGMENT_SCHEMA = ("part int, segment int, n_ids long, doc_ids array<long>, ends array<long>, "
                   "codes binary")
@@ -108,6 +111,11 @@ class PackedIds:
         return deeper
 
 
+def special_tokens(spec: str) -> list[str]:
+    """Strings that a tokenizer file maps to one id wherever they stand."""
+    return [t["content"] for t in json.loads(spec).get("added_tokens", [])]
+
+
 def _library_encoder(spec: str):
     """Pieces to ids with the tokenizers library."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -116,7 +124,7 @@ def _library_encoder(spec: str):
     tokenizer = Tokenizer.from_str(spec)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    special = special_tokens(spec)
     vocabulary = tokenizer.get_vocab()
     # A token is written with one character per byte that it stands for.
     n_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
@@ -153,7 +161,7 @@ def _library_encoder(spec: str):
 @lru_cache(maxsize=1)
 def _piece_cache(spec: str) -> PieceCache:
     """Kept by the worker from one task to the next."""
-    return PieceCache(_library_encoder(spec))
+    return PieceCache(_library_encoder(spec), special_tokens(spec))
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0,
@@ -185,11 +193,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         size = 0
         for batch in batches:
             at = 0
-            for run in slices(batch.column("text")):
-                for encoded in cache.encode(run.to_pylist()):
-                    held.append(encoded + end)
-                    keys.append(batch.column("doc_id")[at].as_py())
-                    at += 1
+            for run in slices(batch.column("text"), BATCH_BYTES):
+                ids, ends = cache.encode(run)
+                raw, cuts = ids.tobytes(), (4 * ends).tolist()
+                doc_ids = batch.column("doc_id").slice(at, len(run)).to_pylist()
+                at += len(run)
+                for key, a, b in zip(doc_ids, [0, *cuts], cuts, strict=False):
+                    held.append(raw[a:b] + end)
+                    keys.append(key)
                     size += len(held[-1]) // 4
                     if size >= SEGMENT_TOKENS:
                         yield close()

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
+import struct
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +16,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from quillstat.llm import (
-    bpe, language, mixing, quality, substring_dedup, token_files, weighted_minhash)
+    bpe, jobs, language, mixing, pretokens, quality, substring_dedup, token_files, weighted_minhash)
 from quillstat.session import new_work_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string"
@@ -54,6 +57,50 @@ def test_bpe_equals_the_tokenizers_library_and_round_trips(spark, docs):
     assert docs.limit(0).withColumn("ids", encode("text")).count() == 0
 
 
+@pytest.mark.parametrize("compare", [False, True])
+def test_encoding_and_decoding_at_once(spark, docs, compare):
+    library = Tokenizer.from_file(bpe.tokenizer_path())
+    rows = docs.withColumn("t", bpe.encode_and_decode(spark, compare=compare)("text")).collect()
+    for r in rows:
+        assert r.t.ids == library.encode(r["text"] or "", add_special_tokens=False).ids
+        assert r.t[1] == (True if compare else r["text"] or "")
+
+
+def test_pieces_are_encoded_like_whole_texts():
+    """Made-up texts of letters, signs and white space that stand beside each other in many ways."""
+    library = Tokenizer.from_file(bpe.tokenizer_path())
+    vocabulary = bpe.Bpe(open(bpe.tokenizer_path()).read())
+    cache = pretokens.PieceCache(vocabulary.encode, list(vocabulary.special), max_pieces=500)
+    draw = random.Random(3)
+    parts = ["a", "word", "ß", "\ua7cb", " ", "  ", "\n", "\t", "'s", "'", ".", "!?", "1", "\u00a0", "\x01", "é́",
+             "<|endoftext|>", "中文", "\r\n"]
+    texts = ["".join(draw.choice(parts) for _ in range(draw.randint(0, 12))) for _ in range(3000)] + [None]
+    for start in range(0, len(texts), 700):
+        some = texts[start:start + 700]
+        ids, ends = cache.encode(pa.array(some, pa.string()))
+        for text, a, b in zip(some, [0, *ends], ends, strict=False):
+            assert ids[a:b].tolist() == library.encode(text or "", add_special_tokens=False).ids, repr(text)
+
+
+def test_digests_of_documents(spark, tmp_path):
+    library = Tokenizer.from_file(bpe.tokenizer_path())
+    texts = {3: "One text.\nAnd more", 1: None, 2: "", 9: "déjà  vu <|endoftext|>"}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    encoded = {r.doc_id: r for r in jobs.encode_documents(spark, str(tmp_path)).collect()}
+    stored = {r.doc_id: r for r in jobs.store_token_ids(spark, str(tmp_path)).collect()}
+    start = 0
+    for doc_id in sorted(texts):
+        text = texts[doc_id] or ""
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert encoded[doc_id].n_tokens == len(ids)
+        assert encoded[doc_id].ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
+        assert encoded[doc_id].decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
+        data = struct.pack(f"<{len(ids) + 1}I", *ids, 0)
+        assert (stored[doc_id].start, stored[doc_id].n_tokens) == (start, len(ids) + 1)
+        assert stored[doc_id].ids_crc32 == zlib.crc32(data)
+        start += len(ids) + 1
+
+
 def test_long_and_short_words_merge_alike():
     vocabulary = bpe.Bpe(open(bpe.tokenizer_path()).read())
     for word in ("hello", "aaaaaaa", "x", "international", "caféé"):
