@@ -46,10 +46,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
-    encode, decode = bpe.encode_text(spark), bpe.decode_ids(spark)
-    return (docs.select("doc_id", "source", "text", encode("text").alias("token_ids"))
-            .withColumn("exact", decode("token_ids") == F.coalesce("text", F.lit("")))
-            .select("doc_id", "source", F.size("token_ids").alias("n_tokens"), "token_ids", "exact"))
+    encode = bpe.encode_and_decode(spark, compare=True)
+    return (docs.select("doc_id", "source", encode("text").alias("t"))
+            .select("doc_id", "source", F.size("t.ids").alias("n_tokens"),
+                    F.col("t.ids").alias("token_ids"), F.col("t.exact").alias("exact")))
 
 
 STAGES = [
