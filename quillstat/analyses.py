@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quillstat.plans import books, corpus, learning, market, posts, reports, similarity
+from quillstat.plans import books, corpus, learning, market, posts, reports, similarity, upkeep
+from quillstat.plans import word_index as index_plans
 from quillstat.session import new_work_dir
 from quillstat.sources import corpus as corpus_sources
 from quillstat.sources import market as market_sources
@@ -144,6 +145,32 @@ def corpus_from_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus_sources.corpus_from_fetches(_fetches(spark, data_dir))
 
 
+def word_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the index, then read it back whole."""
+    path = new_work_dir(spark, "word_index")
+    index_plans.write_word_index(_books(spark, data_dir), path)
+    return index_plans.read_word_index(spark, path)
+
+
+def distinctive_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return corpus.distinctive_words(_books(spark, data_dir))
+
+
+def corpus_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the delivered books as a corpus and refresh it from the fetch log."""
+    path = new_work_dir(spark, "corpus_refresh")
+    upkeep.store_corpus(_books(spark, data_dir), path)
+    return upkeep.refresh_corpus(path, _fetches(spark, data_dir))
+
+
+def book_library(spark: SparkSession, data_dir: str) -> DataFrame:
+    return upkeep.build_library(_books(spark, data_dir), new_work_dir(spark, "book_library"))
+
+
+def book_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.book_topics(_books(spark, data_dir))
+
+
 # ------------------------------------------------------------------- posts
 
 def load_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,6 +229,10 @@ def approx_post_length_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     return posts.approx_post_length_quantiles(_posts(spark, data_dir))
 
 
+def trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return posts.trending_hashtags(_posts(spark, data_dir))
+
+
 # ------------------------------------------------------------------ market
 
 def load_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,6 +335,14 @@ def company_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.company_master(_companies(spark, data_dir))
 
 
+def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.market_beta(_quotes(spark, data_dir))
+
+
+def sector_winner_next_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.sector_winner_next_year(_quotes(spark, data_dir), _companies(spark, data_dir))
+
+
 # --------------------------------------------------------------- streaming
 #
 # The streaming analyses treat the data folder as a landing folder: the

@@ -16,6 +16,8 @@ DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 MS_PER_HOUR = 3_600_000
 # Largest epoch milliseconds a Spark timestamp (microseconds in a BIGINT) can hold.
 MAX_TIMESTAMP_MS = 9_223_372_036_854_775
+# The last millisecond of the year 9999.
+MAX_CALENDAR_MS = 253_402_300_799_999
 
 
 def _col(c: Column | str) -> Column:

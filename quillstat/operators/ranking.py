@@ -53,6 +53,6 @@ def sort_bounded(df: DataFrame, keys: list) -> DataFrame:
     For results whose size does not grow with the data (one row per year,
     per hour of day, per sector and year), one partition sorted in place
     avoids the sampling job and exchange of a range sort. Results that grow
-    with the data (one row per file or symbol) use ``sort_by_keys``.
+    with the data (one row per file or symbol) use ``orderBy``.
     """
     return df.coalesce(1).sortWithinPartitions(*keys)

@@ -74,3 +74,27 @@ SELECT source, line_no::INT AS line_no,
        CASE WHEN line_no = 1 AND starts_with(l1, chr(65279)) THEN substring(l1, 2) ELSE l1 END
            AS line
 FROM numbered"""
+
+BOOK_LIBRARY_SQL = "WITH" + CORPUS_CTE + """,
+starts AS (SELECT file_path, min(line_no) AS start FROM corpus WHERE starts_with(line, '*** START OF') GROUP BY 1),
+books AS (SELECT c.source, c.file_path, count(*)::BIGINT AS n_lines,
+                 bool_or(c.line_no > s.start AND starts_with(c.line, '*** END OF')) AS complete
+          FROM corpus c JOIN starts s USING (file_path) GROUP BY 1, 2),
+ranked AS (SELECT *, count(*) OVER (PARTITION BY source)::BIGINT AS n_copies,
+                  row_number() OVER (PARTITION BY source ORDER BY complete DESC, n_lines DESC, file_path) AS rn
+           FROM books)
+SELECT source, file_path, complete, n_lines, n_copies FROM ranked WHERE rn = 1"""
+
+CORPUS_REFRESH_SQL = "WITH" + CORPUS_CTE + r""",
+files AS (SELECT source, string_agg(line, chr(10) ORDER BY line_no) AS text FROM corpus GROUP BY source, file_path),
+latest AS (SELECT regexp_extract(url, '[^/]*$') AS source, max_by(fetch_id, (fetched_at, fetch_id)) AS fetch_id,
+                  max_by(body, (fetched_at, fetch_id)) AS body
+           FROM page_fetches WHERE status = 200 AND length(body) > 0 GROUP BY 1),
+bodies AS (SELECT source, fetch_id,
+                  regexp_replace(regexp_replace(regexp_replace(ltrim(body, chr(65279)), '\n$', ''),
+                                                '\r\n', chr(10), 'g'), '\r$', '') AS text FROM latest)
+SELECT b.source, b.fetch_id,
+       CASE WHEN count(f.text) = 0 THEN 'new' WHEN bool_and(f.text = b.text) THEN 'unchanged' ELSE 'changed' END
+           AS action,
+       (length(b.text) - length(replace(b.text, chr(10), '')) + 1)::BIGINT AS n_lines
+FROM bodies b LEFT JOIN files f USING (source) GROUP BY b.source, b.fetch_id, b.text"""

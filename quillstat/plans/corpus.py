@@ -32,6 +32,7 @@ from quillstat.functions.text import (
     words,
 )
 from quillstat.operators.ranking import top_k, top_k_per_group
+from quillstat.session import checkpoint_root
 from quillstat.sources.corpus import combine_corpora
 
 MIN_LENGTH = 6
@@ -263,3 +264,23 @@ def top_word_pairs(book_lines: DataFrame, k: int = 20, min_length: int = MIN_LEN
     """The ``k`` most frequent adjacent long-word pairs per source; ties by source and words."""
     return top_k_per_group(word_pair_counts(book_lines, min_length), ["source"], "n", k,
                            ["first", "second"])
+
+
+def distinctive_words(book_lines: DataFrame, k: int = 10, min_length: int = MIN_LENGTH) -> DataFrame:
+    """The ``k`` long words that set each source apart from the rest of the corpus.
+
+    A word scores ``n * ln(S / n_sources)``, rounded to six decimals: its
+    occurrences in the source, weighed by how few of the ``S`` sources have
+    it. Words of every source score 0 and are left out, so licence and other
+    common words never appear and a source may have fewer than ``k`` rows.
+    Returns ``source, rank, word, n, n_sources, score``; ties rank by word.
+    """
+    checkpoint_root(book_lines.sparkSession)
+    counts = long_word_counts(book_lines, min_length).checkpoint()
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_sources"))
+    n_all = counts.select(F.count_distinct("source")).scalar()
+    scored = (counts.join(spread, "word")
+              .withColumn("score", F.round(F.col("n") * F.log(n_all / F.col("n_sources")), 6))
+              .where("score > 0"))
+    ranked = top_k_per_group(scored, ["source"], "score", k, ["word"], rank_col="rank")
+    return ranked.select("source", F.col("rank").cast("int").alias("rank"), "word", "n", "n_sources", "score")

@@ -150,3 +150,19 @@ SELECT source, lower(replace(a, chr(304), 'i' || chr(775))) AS first,
 FROM pairs WHERE length(a) >= 6 AND length(b) >= 6
 GROUP BY 1, 2, 3
 QUALIFY row_number() OVER (PARTITION BY source ORDER BY n DESC, first, second) <= 20"""
+
+DISTINCTIVE_WORDS_SQL = "WITH" + CORPUS_CTE + """,
+counts AS (SELECT source, lower(replace(word, chr(304), 'i' || chr(775))) AS word, count(*)::BIGINT AS n
+           FROM tokens WHERE length(word) >= 6 GROUP BY 1, 2),
+scored AS (SELECT *, count(*) OVER (PARTITION BY word)::BIGINT AS n_sources,
+                  round(n * ln((SELECT count(DISTINCT source) FROM counts)
+                               / count(*) OVER (PARTITION BY word)), 6) AS score FROM counts),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY source ORDER BY score DESC, word) AS rank
+           FROM scored WHERE score > 0)
+SELECT source, rank::INT AS rank, word, n, n_sources, score FROM ranked WHERE rank <= 10"""
+
+WORD_INDEX_SQL = "WITH" + CORPUS_CTE + r""",
+found AS (SELECT file_path, line_no, unnest(regexp_extract_all(line, '[\p{L}\p{N}_]+')) AS word FROM corpus)
+SELECT lower(replace(word, chr(304), 'i' || chr(775))) AS word, file_path,
+       list_sort(list(DISTINCT line_no)) AS line_nos, count(*)::BIGINT AS n
+FROM found GROUP BY 1, 2"""

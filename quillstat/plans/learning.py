@@ -8,12 +8,13 @@ driver.
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import LDA, KMeans
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillstat.functions.text import clean_line, words
+from quillstat.functions.text import clean_line, long_words, words
 from quillstat.operators import naive_bayes
 from quillstat.operators.ranking import sort_bounded
 from quillstat.plans.books import body_lines, body_starts, marker_lines
@@ -149,14 +150,55 @@ def post_volume_forecast(post_lines: DataFrame) -> DataFrame:
               .select(F.to_date("window_start").alias("day"),
                       F.hour("window_start").alias("hour"), "n").checkpoint())
     days = hourly.groupBy("day").agg(F.sum("n").alias("_posts"))
-    typical = days.agg(F.percentile("_posts", F.lit(0.5)).alias("_median"))
-    used = days.join(F.broadcast(typical), F.col("_posts") * 20 >= F.col("_median")).select("day")
-    total = used.agg(F.max("day").alias("_last"), F.count(F.lit(1)).cast("int").alias("days_used"))
+    typical = days.select(F.percentile("_posts", F.lit(0.5))).scalar()
+    used = days.where(F.col("_posts") * 20 >= typical).select("day").checkpoint()
+    last, n_days = (used.select(c).scalar() for c in (F.max("day"), F.count(F.lit(1)).cast("int")))
     per_hour = hourly.join(used, "day").groupBy("hour").agg(F.sum("n").alias("_total"))
     hours = post_lines.sparkSession.range(24).select(F.col("id").cast("int").alias("hour"))
-    next_day = F.col("_last").cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY")
-    forecast = (hours.join(per_hour, "hour", "left").join(F.broadcast(total), F.col("days_used") > 0)
+    next_day = last.cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY")
+    forecast = (hours.join(per_hour, "hour", "left")
                 .select(F.timestamp_add("HOUR", F.col("hour"), next_day).alias("window_start"), "hour",
-                        (F.coalesce("_total", F.lit(0)) / F.col("days_used")).alias("forecast_n"),
-                        "days_used"))
+                        (F.coalesce("_total", F.lit(0)) / F.nullif(n_days, F.lit(0))).alias("forecast_n"),
+                        n_days.alias("days_used"))
+                .where("days_used > 0"))
     return sort_bounded(forecast, ["hour"])
+
+
+def book_topics(book_lines: DataFrame, k: int = 10, vocabulary_size: int = 2000, n_words: int = 10,
+                min_length: int = 6, seed: int = 7) -> DataFrame:
+    """The topics that run through the books, and the main one of each.
+
+    A topic model (latent Dirichlet allocation) is fitted to the bodies of all
+    book files. It sees the ``vocabulary_size`` most frequent long words that
+    at least two files, but no more than half of them, use: others tell
+    nothing about a topic. Returns ``file_path, topic, weight, topic_words``,
+    the topic's share of the book and its ``n_words`` heaviest words. Files
+    without a body or any of these words have no topic and give no row.
+    """
+    checkpoint_root(book_lines.sparkSession)
+    counts = (body_lines(book_lines).select("file_path", F.explode(long_words("line", min_length)).alias("word"))
+              .groupBy("file_path", F.lower("word").alias("word")).agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    n_files = counts.select(F.count_distinct("file_path")).scalar()
+    chosen = (counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"), F.sum("n").alias("n"))
+              .where((F.col("n_files") >= 2) & (F.col("n_files") * 2 <= n_files))
+              .orderBy(F.desc("n"), "word").limit(vocabulary_size))
+    # The vocabulary is bounded, so the driver may hold it.
+    vocabulary = [r.word for r in chosen.select("word").collect()]
+    if not vocabulary:
+        return book_lines.sparkSession.createDataFrame(
+            [], "file_path STRING, topic INT, weight DOUBLE, topic_words ARRAY<STRING>")
+    words_table = book_lines.sparkSession.createDataFrame(list(enumerate(vocabulary)), "i INT, word STRING")
+    entries = F.map_from_entries(F.collect_list(F.struct("i", F.col("n").cast("double"))))
+    dense = F.transform(F.sequence(F.lit(0), F.lit(len(vocabulary) - 1)),
+                        lambda i: F.coalesce(F.try_element_at("m", i), F.lit(0.0)))
+    books = (counts.join(words_table, "word").groupBy("file_path").agg(entries.alias("m"))
+             .select("file_path", array_to_vector(dense).alias("features")).checkpoint())
+    model = LDA(k=k, maxIter=30, seed=seed, optimizer="em").fit(books)
+    heaviest = [[vocabulary[i] for i in r.termIndices] for r in
+                model.describeTopics(n_words).orderBy("topic").collect()]
+    shares = model.transform(books).select("file_path", vector_to_array("topicDistribution").alias("_t"))
+    weight = F.array_max("_t")
+    topic = (F.array_position("_t", weight) - 1).cast("int")
+    names = F.array(*[F.array(*[F.lit(w) for w in ws]) for ws in heaviest])
+    return (shares.select("file_path", topic.alias("topic"), weight.alias("weight"))
+            .withColumn("topic_words", F.get(names, F.col("topic"))))

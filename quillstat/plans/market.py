@@ -28,6 +28,7 @@ from quillstat.operators.ranking import (
     sort_bounded,
     top_k_per_group,
 )
+from quillstat.session import checkpoint_root
 from quillstat.sources.market import (
     bar_rows,
     company_reject_reason,
@@ -317,3 +318,67 @@ def sector_growth_summary(quote_lines: DataFrame, company_lines: DataFrame) -> D
                  F.avg("growth_pct").alias("mean_growth_pct"),
                  F.median("growth_pct").cast("double").alias("median_growth_pct"),
                  F.count_if(F.col("growth_pct") > 0).alias("n_rising")))
+
+
+# Returns are near 0.01, so sums of them in another order differ by less.
+SAME_RETURN = 1e-12
+
+
+def market_beta(quote_lines: DataFrame) -> DataFrame:
+    """How strongly each stock follows the daily moves of the whole market.
+
+    The market's return on a date is the plain mean of all symbols' returns,
+    the stock itself included. Returns ``symbol, n_days, beta, correlation``
+    for symbols with two or more returns: the slope of their returns against
+    the market's on the same dates, and the Pearson correlation. Both are NULL
+    when the market's return never changes on these dates; the correlation
+    also when the stock's own never does.
+    """
+    returns = (daily_returns(quote_lines).where(F.col("daily_return").isNotNull())
+               .select("symbol", "trade_date", "daily_return"))
+    market = returns.groupBy("trade_date").agg(F.avg("daily_return").alias("market_return"))
+    own, whole = "daily_return", "market_return"
+    own_moves, whole_moves = (F.max(c) - F.min(c) > SAME_RETURN for c in (own, whole))
+    # Aggregates run also where nothing moves, so the divisions must not fail.
+    together = F.covar_pop(own, whole)
+    slope = F.try_divide(together, F.var_pop(whole))
+    correlation = F.try_divide(together, F.stddev_pop(own) * F.stddev_pop(whole))
+    return (returns.join(market, "trade_date").groupBy("symbol")
+            .agg(F.count(F.lit(1)).alias("n_days"), F.when(whole_moves, slope).alias("beta"),
+                 F.when(whole_moves & own_moves, correlation).alias("correlation"))
+            .where("n_days >= 2"))
+
+
+def pair_with_next_year(growth: DataFrame) -> DataFrame:
+    """Each symbol's growth of a year beside that of the next, as a full outer join.
+
+    Returns ``sector, symbol, year, growth_pct, next_growth_pct`` with ``year``
+    as a number. A symbol quoted in only one of the two years has NULL for the
+    other. Years that are not four digits take no part.
+    """
+    years = (growth.where(F.col("year").rlike(r"^[0-9]{4}\z"))
+             .select("sector", "symbol", F.col("year").cast("int").alias("year"), "growth_pct"))
+    following = years.select("sector", "symbol", (F.col("year") - 1).alias("year"),
+                             F.col("growth_pct").alias("next_growth_pct"))
+    return years.join(following, ["sector", "symbol", "year"], "full_outer")
+
+
+def sector_winner_next_year(quote_lines: DataFrame, company_lines: DataFrame) -> DataFrame:
+    """Each sector's fastest-growing company of a year, and how it did in the next.
+
+    Returns ``sector, year, symbol, growth_pct, next_growth_pct`` and
+    ``next_sector_median``, the median growth of all symbols of the sector in
+    the next year, those not quoted before included. The last two are NULL
+    where nothing was quoted. Winners are those of
+    ``top_growth_per_sector_year``.
+    """
+    checkpoint_root(quote_lines.sparkSession)
+    pairs = pair_with_next_year(symbol_year_growth(quote_lines, company_lines).checkpoint())
+    winner = F.min(F.when(F.col("growth_pct").isNotNull(),
+                          F.struct((-F.col("growth_pct")).alias("_g"), "symbol", "next_growth_pct")))
+    return (pairs.groupBy("sector", "year")
+            .agg(winner.alias("w"), F.median("next_growth_pct").cast("double").alias("next_sector_median"))
+            .where("w is not null")
+            .select("sector", F.lpad(F.col("year").cast("string"), 4, "0").alias("year"),
+                    F.col("w.symbol").alias("symbol"), (-F.col("w._g")).alias("growth_pct"),
+                    F.col("w.next_growth_pct").alias("next_growth_pct"), "next_sector_median"))

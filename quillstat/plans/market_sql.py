@@ -210,12 +210,6 @@ SELECT symbol, name, sector, line_id FROM (
     FROM s WHERE len(f) >= 4)
 WHERE rn = 1"""
 
-STREAM_TOP_SECTOR_PER_YEAR_SQL = "WITH" + MARKET_CTE + """
-SELECT year, sector, total_volume
-FROM (SELECT *, row_number() OVER (PARTITION BY year ORDER BY total_volume DESC, sector) AS rn
-      FROM sector_year)
-WHERE rn = 1 ORDER BY year"""
-
 MONTHLY_PRICE_BARS_SQL = r"""
 WITH q AS (SELECT string_split(line, ',') AS f FROM quote_lines
            WHERE NOT contains(lower(line), 'symbol')),
@@ -249,3 +243,26 @@ SELECT sector, year, count(*)::BIGINT AS n_symbols, avg(growth_pct)::DOUBLE AS m
        median(growth_pct)::DOUBLE AS median_growth_pct,
        count(*) FILTER (WHERE growth_pct > 0)::BIGINT AS n_rising
 FROM growth GROUP BY sector, year"""
+
+MARKET_BETA_SQL = "WITH" + MARKET_CTE + """,
+daily AS (SELECT symbol, trade_date, max(price) AS adj_close FROM prices GROUP BY symbol, trade_date),
+moves AS (SELECT symbol, trade_date, adj_close / nullif(lag(adj_close) OVER w, 0) - 1 AS own
+          FROM daily WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)),
+paired AS (SELECT symbol, own, avg(own) OVER (PARTITION BY trade_date) AS market FROM moves WHERE own IS NOT NULL)
+SELECT symbol, count(*)::BIGINT AS n_days,
+       CASE WHEN max(market) - min(market) > 1e-12 THEN regr_slope(own, market) END AS beta,
+       CASE WHEN max(market) - min(market) > 1e-12 AND max(own) - min(own) > 1e-12 THEN corr(own, market) END
+           AS correlation
+FROM paired GROUP BY symbol HAVING count(*) >= 2"""
+
+SECTOR_WINNER_NEXT_YEAR_SQL = "WITH" + MARKET_CTE + """,
+years AS (SELECT * FROM growth WHERE regexp_full_match(year, '[0-9]{4}')),
+winners AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sector, year
+                                                        ORDER BY growth_pct DESC, symbol) AS rn FROM years)
+            WHERE rn = 1)
+SELECT w.sector, w.year, w.symbol, w.growth_pct,
+       (SELECT growth_pct FROM years n WHERE n.symbol = w.symbol AND n.year::INT = w.year::INT + 1)
+           AS next_growth_pct,
+       (SELECT median(growth_pct) FROM years n WHERE n.sector = w.sector AND n.year::INT = w.year::INT + 1)
+           AS next_sector_median
+FROM winners w"""

@@ -12,10 +12,12 @@ results do not depend on the session time zone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillstat.functions.fields import (
+    MAX_CALENDAR_MS,
+    MAX_TIMESTAMP_MS,
     field_at,
     hour_window_start,
     is_digits,
@@ -25,7 +27,8 @@ from quillstat.functions.fields import (
 )
 from quillstat.functions.text import hashtags, words
 from quillstat.operators.aggregates import global_mean
-from quillstat.operators.ranking import sort_bounded, top_k
+from quillstat.operators.ranking import sort_bounded, top_k, top_k_per_group
+from quillstat.session import checkpoint_root
 from quillstat.sources.posts import complete_posts, post_fields, timed_posts
 
 MIN_LENGTH = 6
@@ -65,8 +68,12 @@ def posts_per_day(post_lines: DataFrame) -> DataFrame:
 
 
 def hourly_post_windows(post_lines: DataFrame) -> DataFrame:
-    """Posts per one-hour UTC window, days kept apart."""
-    return (timed_posts(post_lines).select(hour_window_start("epoch_ms").alias("window_start"))
+    """Posts per one-hour UTC window, days kept apart.
+
+    Times that no timestamp can hold are left out, as in the streaming job.
+    """
+    return (timed_posts(post_lines).where(F.col("epoch_ms") <= MAX_TIMESTAMP_MS)
+            .select(hour_window_start("epoch_ms").alias("window_start"))
             .groupBy("window_start").agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -218,3 +225,37 @@ def client_hour_profile(post_lines: DataFrame) -> DataFrame:
             .where(F.col("epoch_ms").isNotNull()))
     return (rows.select("client", utc_hour("epoch_ms").alias("hour"))
             .groupBy("client", "hour").agg(F.count(F.lit(1)).alias("n")))
+
+
+def trending_hashtags(post_lines: DataFrame, k: int = 10, window_days: int = 7) -> DataFrame:
+    """For each day, the ``k`` hashtags used most above their level of the week before.
+
+    ``usual`` is a hashtag's occurrences in the seven calendar days before,
+    divided by those of these days that have posts: a day on which nobody used
+    the hashtag counts, a day missing from the data doesn't. Days without any such day before them give no
+    rows. ``rise`` is ``n - usual``, rounded to six decimals; only rises above
+    0 count, ties by hashtag. Times after the year 9999 are left out. Returns
+    ``day, rank, hashtag, n, usual, rise``.
+    """
+    checkpoint_root(post_lines.sparkSession)
+    fields = post_fields()
+    posts = (post_lines.select(fields.alias("_f")).where(F.size("_f") >= 3)
+             .select(parse_unsigned_bigint(field_at("_f", 0)).alias("epoch_ms"),
+                     hashtags(field_at("_f", 2)).alias("tags"))
+             .where(F.col("epoch_ms") <= MAX_CALENDAR_MS)
+             .select(F.unix_date(utc_day("epoch_ms")).alias("day"), "tags"))
+    # One row without a hashtag per post keeps days on which nobody used any.
+    used = (posts.select("day", F.explode(F.array_append("tags", F.lit(None).cast("string"))).alias("tag"))
+            .groupBy("day", F.lower("tag").alias("hashtag")).agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    # The calendar bounds the number of days, so one task can number them.
+    before = Window.orderBy("day").rangeBetween(-window_days, -1)
+    days = used.select("day").distinct().withColumn("days_before", F.count(F.lit(1)).over(before))
+    own = Window.partitionBy("hashtag").orderBy("day").rangeBetween(-window_days, -1)
+    levels = (used.where(F.col("hashtag").isNotNull())
+              .withColumn("_earlier", F.coalesce(F.sum("n").over(own), F.lit(0)))
+              .join(days.where("days_before > 0"), "day")
+              .withColumn("usual", F.col("_earlier") / F.col("days_before"))
+              .withColumn("rise", F.round(F.col("n") - F.col("usual"), 6)).where("rise > 0"))
+    ranked = top_k_per_group(levels, ["day"], "rise", k, ["hashtag"], rank_col="rank")
+    return ranked.select(F.date_from_unix_date("day").alias("day"), F.col("rank").cast("int").alias("rank"),
+                         "hashtag", "n", "usual", "rise")

@@ -92,3 +92,21 @@ SELECT CASE WHEN regexp_matches(f[4], '^[^>]*>(?s:.*?)</a>')
             THEN regexp_extract(f[4], '^[^>]*>((?s:.*?))</a>', 1) END AS client,
        (epoch_ms // 3600000 % 24)::INT AS hour, count(*)::BIGINT AS n
 FROM posts WHERE len(f) >= 4 AND epoch_ms IS NOT NULL GROUP BY 1, 2"""
+
+TRENDING_HASHTAGS_SQL = "WITH" + POSTS_CTE + r""",
+dated AS (SELECT CAST(make_timestamp(epoch_ms * 1000) AS DATE) AS day, f[3] AS text
+          FROM posts WHERE len(f) >= 3 AND epoch_ms <= 253402300799999),
+tags AS (SELECT day, unnest(regexp_extract_all(text, '#([\p{L}\p{N}_]+)', 1)) AS tag FROM dated),
+used AS (SELECT day, lower(replace(tag, chr(304), 'i' || chr(775))) AS hashtag, count(*)::BIGINT AS n
+         FROM tags GROUP BY 1, 2),
+days AS (SELECT DISTINCT day FROM dated),
+levels AS (
+    SELECT u.day, u.hashtag, u.n,
+           coalesce((SELECT sum(e.n) FROM used e WHERE e.hashtag = u.hashtag
+                     AND e.day BETWEEN u.day - 7 AND u.day - 1), 0)
+           / nullif((SELECT count(*) FROM days d WHERE d.day BETWEEN u.day - 7 AND u.day - 1), 0) AS usual
+    FROM used u),
+ranked AS (SELECT *, round(n - usual, 6) AS rise,
+                  row_number() OVER (PARTITION BY day ORDER BY round(n - usual, 6) DESC, hashtag) AS rank
+           FROM levels WHERE round(n - usual, 6) > 0)
+SELECT day, rank::INT AS rank, hashtag, n, usual::DOUBLE AS usual, rise::DOUBLE AS rise FROM ranked WHERE rank <= 10"""

@@ -27,7 +27,7 @@ QUOTES_SCHEMA = ("line_id BIGINT, symbol STRING, trade_date STRING, year STRING,
                  "volume BIGINT, adj_close DOUBLE")
 REJECTS_SCHEMA = "line_id BIGINT, file_name STRING, line_no INT, reason STRING"
 SECTOR_YEAR_SCHEMA = "year STRING, sector STRING, total_volume BIGINT, n_quotes BIGINT"
-TOP_SECTOR_SCHEMA = "year STRING, sector STRING, total_volume BIGINT"
+TOP_SECTOR_SCHEMA = "sector STRING, year STRING, total_volume BIGINT"
 
 
 def _trigger(writer, available_now: bool):
@@ -80,7 +80,7 @@ def start_sector_year_volume(lines: DataFrame, company_lines: DataFrame, checkpo
             write_batch_partition(batch, totals_out, batch_id)
             if top_out:
                 best = best_per_group(batch, ["year"], "total_volume", ["sector"])
-                write_batch_partition(best.select("year", "sector", "total_volume"), top_out,
+                write_batch_partition(best.select("sector", "year", "total_volume"), top_out,
                                       batch_id)
         finally:
             batch.unpersist()
@@ -94,4 +94,6 @@ def read_sector_year_volume(spark: SparkSession, totals_out: str) -> DataFrame:
 
 
 def read_top_sector_per_year(spark: SparkSession, top_out: str) -> DataFrame:
-    return sort_bounded(read_latest_batch(spark, top_out, TOP_SECTOR_SCHEMA), ["year"])
+    # By name, as earlier batches may hold the columns in another order.
+    latest = read_latest_batch(spark, top_out, TOP_SECTOR_SCHEMA).select("sector", "year", "total_volume")
+    return sort_bounded(latest, ["year"])

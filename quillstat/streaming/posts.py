@@ -8,10 +8,9 @@ double-counting a line.
 * Hour-of-day counts and the mean have a fixed, tiny key space (24 hours,
   one global row), so they run in complete mode and write their whole
   small result as one batch partition per trigger.
-* Hourly event-time windows grow with time. They use a four-day
-  watermark, so late posts still count and state for older windows is
-  dropped, and update mode, appending only the changed windows to a
-  change log.
+* Hourly event-time windows grow with time. They have no watermark, so late
+  posts always count, and run in update mode, appending only the changed
+  windows to a change log.
 * Deduplication keeps the first-arriving line of each post id with a
   keyed streaming aggregate: one state entry per id, so a trigger costs
   work in proportion to its own lines.
@@ -99,13 +98,9 @@ def start_hourly_post_windows(lines: DataFrame, checkpoint: str, output: str,
     There is no watermark: one future-dated line would move it ahead and
     drop every punctual post after it. The state is one row per hour seen.
     """
-    timed = (timed_posts(lines)
-             .where(F.col("epoch_ms") <= MAX_TIMESTAMP_MS)
-             .select(F.timestamp_millis("epoch_ms").alias("event_time")))
-    counts = (timed.groupBy(F.window("event_time", "1 hour"))
-              .agg(F.count(F.lit(1)).alias("n"))
-              .select(hour_window_start(F.unix_millis(F.col("window.start"))).alias("window_start"),
-                      "n"))
+    counts = (timed_posts(lines).where(F.col("epoch_ms") <= MAX_TIMESTAMP_MS)
+              .groupBy(hour_window_start("epoch_ms").alias("window_start"))
+              .agg(F.count(F.lit(1)).alias("n")))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(batch, output, batch_id)

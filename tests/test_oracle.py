@@ -72,7 +72,7 @@ CASES = {
     "stream_quote_ingest": market_sql.LOAD_QUOTES_SQL,
     "stream_book_word_counts": corpus_sql.LONG_WORD_COUNTS_SQL,
     "stream_sector_year_volume": market_sql.SECTOR_YEAR_VOLUME_SQL,
-    "stream_top_sector_per_year": market_sql.STREAM_TOP_SECTOR_PER_YEAR_SQL,
+    "stream_top_sector_per_year": market_sql.TOP_SECTOR_PER_YEAR_SQL,
     "company_list_merge": market_sql.COMPANY_LIST_MERGE_SQL,
     "quote_corrections_merge": market_sql.QUOTE_CORRECTIONS_MERGE_SQL,
     "incremental_word_counts": corpus_sql.LONG_WORD_COUNTS_SQL,
@@ -85,6 +85,13 @@ CASES = {
     "client_hour_profile": posts_sql.CLIENT_HOUR_PROFILE_SQL,
     "monthly_price_bars": market_sql.MONTHLY_PRICE_BARS_SQL,
     "symbol_year_volatility": market_sql.SYMBOL_YEAR_VOLATILITY_SQL,
+    "word_index": corpus_sql.WORD_INDEX_SQL,
+    "corpus_refresh": books_sql.CORPUS_REFRESH_SQL,
+    "market_beta": market_sql.MARKET_BETA_SQL,
+    "trending_hashtags": posts_sql.TRENDING_HASHTAGS_SQL,
+    "distinctive_words": corpus_sql.DISTINCTIVE_WORDS_SQL,
+    "sector_winner_next_year": market_sql.SECTOR_WINNER_NEXT_YEAR_SQL,
+    "book_library": books_sql.BOOK_LIBRARY_SQL,
 }
 
 FOLDERS = ["sf0.01", "odd"]
