@@ -5,7 +5,9 @@ Osborne, "Randomised language modelling for statistical machine translation").
 A count is rounded to one of a few levels, evenly spaced by logarithm, and the
 n-gram is entered once for each level up to its own. Asking for one level
 after the other until one is missing gives the rounded count back, from about
-12 bits per entry and without storing any n-gram. Single words keep exact counts.
+12 bits per entry and without storing any n-gram. The bits of an entry lie in
+two 64-bit words, so a question costs two memory accesses at most. Single words
+keep exact counts.
 
 The filters are cut into slices by n-gram, each built by one task, so their
 number grows with the training texts. All slices together are broadcast to the
@@ -16,7 +18,7 @@ scores.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +28,12 @@ from pyspark.sql import functions as F
 
 from quillstat.llm.word_chunks import (
     chunk_words, read_tokens, spread, translate_chunks, write_word_chunks)
-from quillstat.session import checkpoint_root, shuffle_cleanup
+from quillstat.session import checkpoint_root, new_work_dir, shuffle_cleanup
 
 #: The word behind each text. Words are in lower case, so none is like it.
 END = "END"
-PROBES = 8
+#: Words of 64 bits that an entry touches, and bits it sets in each.
+PROBES, PROBE_BITS = 2, 4
 BITS_PER_ENTRY = 12
 LEVEL_BASE = 1.5
 MAX_LEVEL = 80
@@ -61,46 +64,53 @@ class CountFilter:
     """
 
     def __init__(self, slices: dict[int, bytes], n_slices: int):
-        self.bits = np.frombuffer(b"".join(slices.values()), dtype=np.uint8)
+        self.words = np.frombuffer(b"".join(slices.values()), dtype="<u8")
         self.sizes = np.zeros(n_slices, dtype=np.uint64)
         self.starts = np.zeros(n_slices, dtype=np.uint64)
         at = 0
         for name, data in slices.items():
-            self.sizes[name], self.starts[name] = 8 * len(data), 8 * at
-            at += len(data)
+            self.sizes[name], self.starts[name] = len(data) // 8, at
+            at += len(data) // 8
 
     def levels(self, codes: np.ndarray) -> np.ndarray:
         """The level stored for each n-gram, 0 if none."""
         out = np.zeros(len(codes), dtype=np.uint8)
         which = (codes >> np.uint64(32)).astype(np.int64)
-        left = np.flatnonzero(self.sizes[which] > 0)
+        sizes, starts = self.sizes[which], self.starts[which]
+        left = np.flatnonzero(sizes > 0)
+        codes, sizes, starts = codes[left], sizes[left], starts[left]
         for level in range(1, MAX_LEVEL + 1):
             for probe in range(PROBES):
-                if not len(left):
-                    return out
-                own = which[left]
-                at = self.starts[own] + positions(codes[left], level, probe, self.sizes[own])
-                byte = self.bits[(at >> np.uint64(3)).astype(np.int64)]
-                left = left[(byte >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1]
+                word, bits = place_bits(codes, level, probe, sizes)
+                mask = np.bitwise_or.reduce([np.uint64(1) << bit for bit in bits])
+                found = np.flatnonzero(self.words[(starts + word).astype(np.int64)] & mask == mask)
+                left, codes, sizes, starts = (x[found] for x in (left, codes, sizes, starts))
+            if not len(left):
+                return out
             out[left] = level
         return out
 
 
-def positions(codes: np.ndarray, level: int, probe: int, size: np.ndarray | np.uint64) -> np.ndarray:
-    """Bit positions below ``size`` for one probe of one level."""
+def place_bits(codes: np.ndarray, level: int, probe: int,
+               size: np.ndarray | np.uint64) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The word below ``size`` that one probe of a level looks at, and its bits there."""
     salt = np.uint64((level * PROBES + probe + 1) * 0xA0761D6478BD642F & 0xFFFFFFFFFFFFFFFF)
-    return ((mix(codes + salt) >> np.uint64(32)) * size) >> np.uint64(32)
+    mixed = mix(codes + salt)
+    bits = [(mixed >> np.uint64(6 * i)) & np.uint64(63) for i in range(PROBE_BITS)]
+    return ((mixed >> np.uint64(32)) * size) >> np.uint64(32), bits
 
 
 def build_slice(codes: np.ndarray, counts: np.ndarray) -> bytes:
     """The bits of a slice from its distinct n-grams and their counts."""
     levels = levels_of(counts)
-    size = np.uint64(8 * (int(levels.sum()) * BITS_PER_ENTRY // 8 + 8))
-    bits = np.zeros(int(size), dtype=bool)
+    size = np.uint64(int(levels.sum()) * BITS_PER_ENTRY // 64 + 1)
+    bits = np.zeros(64 * int(size), dtype=bool)
     for level in range(1, int(levels.max(initial=0)) + 1):
         entered = codes[levels >= level]
         for probe in range(PROBES):
-            bits[positions(entered, level, probe, size).astype(np.int64)] = True
+            word, places = place_bits(entered, level, probe, size)
+            for place in places:
+                bits[(word * np.uint64(64) + place).astype(np.int64)] = True
     return np.packbits(bits, bitorder="little").tobytes()
 
 
@@ -132,18 +142,21 @@ class CodedTexts:
         """All codes, ascending, and how often each occurs."""
         return np.unique(np.concatenate(self.ngrams()), return_counts=True)
 
-    def score(self, counts: np.ndarray, levels: Callable[[np.ndarray], np.ndarray], n: int, n_words: int,
+    def score(self, counts: np.ndarray, levels: list[np.ndarray], n: int, n_words: int,
               n_texts: int, strength: float) -> dict[str, np.ndarray]:
-        """Sums per text; see ``score_texts``. ``counts`` has the training count of each listed word."""
+        """Sums per text; see ``score_texts``.
+
+        ``counts`` has the training count of each listed word, ``levels`` those of ``ngrams``.
+        """
         seen = counts[self.tokens].astype(np.float64)
         chance = (seen + 0.5) / (n + 0.5 * (n_words + 1))
         sums = {"n_tokens": self.ends - self.starts,
                 "n_known": np.add.reduceat((seen > 0).astype(np.int64), self.starts),
                 "base_score": np.add.reduceat(np.log10(chance), self.starts)}
-        for ngrams in self.ngrams():
+        for level in levels:
             before = np.where(self.place > 0, np.concatenate([[0.0], seen[:-1]]), n_texts)
             # Rounded counts may pass that of the words before them.
-            seen = np.minimum(LEVEL_COUNTS[levels(ngrams)], before)
+            seen = np.minimum(LEVEL_COUNTS[level], before)
             chance = (seen + strength * chance) / (before + strength)
         return sums | {"score": np.add.reduceat(np.log10(chance), self.starts)}
 
@@ -213,6 +226,13 @@ def look_up(chunks: DataFrame, slices: DataFrame, order: int, slice_bits: int) -
             .applyInArrow(answer, "chunk long, slice int, levels binary"))
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to the shared work folder and read again."""
+    path = new_work_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text",
                 order: int = 3, strength: float = 50.0, broadcast_bytes: int = 64 << 20) -> DataFrame:
     """Log10 probabilities of all texts under a model of those where ``training`` holds.
@@ -235,14 +255,16 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
         chunks = write_word_chunks(
             docs, doc_id, text, F.coalesce(training, F.lit(False)),
             lambda texts: pc.binary_join_element_wise(pc.ascii_lower(texts), END, " "), with_hashes=True)
-        counts = (chunk_words(chunks).where("part = 'true'").groupBy("word").agg(F.sum("n").alias("c"))
-                  .checkpoint())
+        counts = chunk_words(chunks).where("part = 'true'").groupBy("word").agg(F.sum("n").alias("c"))
+        counts = _stored(counts, "word-counts")
         total = counts.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n"), F.count("c").alias("n_words"),
                            F.coalesce(F.sum(F.when(F.col("word") == END, F.col("c"))), F.lit(0)).alias("n_texts")
                            ).first()
         slice_bits = (max(0, order - 1) * total.n // SLICE_NGRAMS).bit_length()
-        slices = count_ngrams(chunks, order, slice_bits).checkpoint()
+        slices = _stored(count_ngrams(chunks, order, slice_bits), "count-filter")
         model_bytes = slices.agg(F.sum(F.length("bits"))).first()[0] or 0
+        if model_bytes > broadcast_bytes:
+            answers = _stored(look_up(chunks, slices, order, slice_bits), "ngram-levels")
     model = None
     known = (chunk_words(chunks).join(counts, "word")
              .select("chunk", "place", "c", F.lit(None).cast("int").alias("slice"),
@@ -250,21 +272,22 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     if model_bytes <= broadcast_bytes:
         model = spark.sparkContext.broadcast({r["slice"]: bytes(r.bits) for r in slices.toLocalIterator()})
     else:
-        known = known.unionByName(look_up(chunks, slices, order, slice_bits), allowMissingColumns=True)
+        known = known.unionByName(answers, allowMissingColumns=True)
 
     def score(tokens: pa.Table, values: pa.Table) -> pa.Table:
         row = tokens.to_pylist()[0]
         texts = CodedTexts(row, order, slice_bits)
         own = spread(values.filter(pc.is_valid(values["place"])), "c", len(row["hashes"]) // 8, np.int64)
+        ngrams = texts.ngrams()
         if model is not None:
-            levels = CountFilter(model.value, 1 << slice_bits).levels
+            known = CountFilter(model.value, 1 << slice_bits)
+            levels = [known.levels(codes) for codes in ngrams]
         else:
-            codes, _ = texts.distinct_ngrams()
+            # Answers are in the order of the distinct codes that were asked for.
+            _, place = np.unique(np.concatenate(ngrams), return_inverse=True)
             answers = values.filter(pc.is_valid(values["slice"])).sort_by("slice")["levels"]
             found = np.frombuffer(b"".join(answers.to_pylist()), dtype=np.uint8)
-
-            def levels(asked: np.ndarray) -> np.ndarray:
-                return found[np.searchsorted(codes, asked)]
+            levels = list(found[place].reshape(len(ngrams), len(texts.tokens)))
 
         sums = texts.score(own, levels, total.n, total.n_words, total.n_texts, strength)
         return pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()),
