@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillstat.llm.word_chunks import (
-    chunk_words, read_tokens, spread, translate_chunks, write_word_chunks)
+    chunk_words, read_hashes, read_tokens, spread, translate_chunks, write_word_chunks)
 from quillstat.session import checkpoint_root, new_work_dir, shuffle_cleanup
 
 #: The word behind each text. Words are in lower case, so none is like it.
@@ -121,7 +121,8 @@ class CodedTexts:
         self.tokens = read_tokens(row["tokens"])
         self.order, self.slice_bits, self.ends = order, slice_bits, np.asarray(row["ends"], dtype=np.int64)
         self.starts = np.concatenate([[0], self.ends[:-1]]).astype(np.int64)
-        self.words = np.frombuffer(row["hashes"], dtype=np.uint64)[self.tokens]
+        hashes = read_hashes(row["hashes"])
+        self.n_listed, self.words = len(hashes), hashes[self.tokens]
         self.place = np.arange(len(self.tokens)) - np.repeat(self.starts, self.ends - self.starts)
 
     def ngrams(self) -> list[np.ndarray]:
@@ -265,10 +266,9 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
         model_bytes = slices.agg(F.sum(F.length("bits"))).first()[0] or 0
         if model_bytes > broadcast_bytes:
             answers = _stored(look_up(chunks, slices, order, slice_bits), "ngram-levels")
+        known = _stored(chunk_words(chunks).join(counts, "word").select("chunk", "place", "c"), "known-words")
     model = None
-    known = (chunk_words(chunks).join(counts, "word")
-             .select("chunk", "place", "c", F.lit(None).cast("int").alias("slice"),
-                     F.lit(None).cast("binary").alias("levels")))
+    known = known.select("*", F.lit(None).cast("int").alias("slice"), F.lit(None).cast("binary").alias("levels"))
     if model_bytes <= broadcast_bytes:
         model = spark.sparkContext.broadcast({r["slice"]: bytes(r.bits) for r in slices.toLocalIterator()})
     else:
@@ -277,7 +277,7 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     def score(tokens: pa.Table, values: pa.Table) -> pa.Table:
         row = tokens.to_pylist()[0]
         texts = CodedTexts(row, order, slice_bits)
-        own = spread(values.filter(pc.is_valid(values["place"])), "c", len(row["hashes"]) // 8, np.int64)
+        own = spread(values.filter(pc.is_valid(values["place"])), "c", texts.n_listed, np.int64)
         ngrams = texts.ngrams()
         if model is not None:
             known = CountFilter(model.value, 1 << slice_bits)

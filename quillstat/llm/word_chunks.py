@@ -5,8 +5,8 @@ in two kinds of rows, told apart by ``tokens``:
 
 * a chunk's **token row** holds its documents' ids, where each document ends,
   and the words in order, each as its place in the chunk's own word list
-  (``read_tokens`` unpacks them), with a 64-bit hash of each listed word if
-  asked for;
+  (``read_tokens`` unpacks them), with a 40-bit hash of each listed word if
+  asked for (``read_hashes``);
 * a **word row** names one distinct word of a chunk, its place in that list
   and how often the chunk has it.
 
@@ -33,6 +33,7 @@ from quillstat.llm.pretokens import slices
 from quillstat.session import new_work_dir
 
 CHUNK_BYTES = 12 << 20
+HASH_BYTES = 5
 SCHEMA = ("chunk long, part string, place int, word string, n long, "
           "doc_ids array<long>, ends array<int>, tokens binary, hashes binary")
 
@@ -116,7 +117,16 @@ def read_tokens(data: bytes) -> np.ndarray:
 
 
 def _hashes(words: pa.Array) -> bytes:
-    return pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False).tobytes()
+    hashes = pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False)
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
+
+
+def read_hashes(data: bytes) -> np.ndarray:
+    """The hash of each word in a chunk's list."""
+    given = np.frombuffer(data, np.uint8).reshape(-1, HASH_BYTES)
+    whole = np.zeros((len(given), 8), dtype=np.uint8)
+    whole[:, :HASH_BYTES] = given
+    return whole.view("<u8").ravel()
 
 
 def _rows(count: int, **given) -> pa.RecordBatch:
