@@ -126,7 +126,7 @@ def test_quote_ingest_and_sector_volume_streams(spark):
     same(smarket.read_sector_year_volume(spark, f"{root}/tot"),
          market.sector_year_volume(everything, companies))
     assert [tuple(r) for r in smarket.read_top_sector_per_year(spark, f"{root}/top").collect()] \
-        == [("2001", "Energy", 114)]
+        == [("Energy", "2001", 114)]
 
 
 def test_company_merge_later_lines_win_and_is_idempotent(spark):
