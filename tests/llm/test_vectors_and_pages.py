@@ -90,3 +90,11 @@ def test_copies_and_common_phrases_stay_and_rare_notices_of_large_hosts_go(spark
     texts = {r["page_id"]: r["text"] for r in page_text.extract_main_text(pages).collect()}
     assert texts == ({i: f"at the end of the day number{i} was late" for i in range(2000)}
                      | {5000 + i: "a page that is stored twice keeps all its text" for i in range(2)})
+
+
+def test_elements_without_an_end_tag_hide_no_text():
+    """Made-up markup around two paragraphs."""
+    for between in ("<svg viewBox='0'/>", "<svg><path d='M0'/></svg>", "<datalist><option>a<option value=b>b</datalist>",
+                    "<select><option>a</select>"):
+        found = page_text.blocks(f"<article><p>one</p>{between}<p>two</p></article>")
+        assert [text for _, text in found] == ["one", "two"], between
