@@ -418,21 +418,21 @@ def stream_top_sector_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ merges
 
 def company_list_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = new_work_dir(spark, "company_list_merge")
-    merges.merge_company_lists(_companies(spark, data_dir), root)
-    return merges.read_company_master(spark, root)
+    table = merges.write_merged(merges.merge_company_lists, _companies(spark, data_dir),
+                                new_work_dir(spark, "company_list_merge"))
+    return table.select("symbol", "name", "sector", "line_id")
 
 
 def quote_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = new_work_dir(spark, "quote_corrections_merge")
-    merges.merge_quote_corrections(_quotes(spark, data_dir), root)
-    return merges.read_quote_corrections(spark, root)
+    table = merges.write_merged(merges.merge_quote_corrections, _quotes(spark, data_dir),
+                                new_work_dir(spark, "quote_corrections_merge"))
+    return table.select("symbol", "trade_date", "volume", "adj_close", "line_id")
 
 
 def incremental_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = new_work_dir(spark, "incremental_word_counts")
-    merges.merge_word_counts(_books(spark, data_dir), root)
-    return merges.read_word_counts(spark, root)
+    return merges.counts_per_source(merges.write_merged(
+        merges.merge_word_counts, _books(spark, data_dir),
+        new_work_dir(spark, "incremental_word_counts")))
 
 
 # ----------------------------------------------------- similarity and models

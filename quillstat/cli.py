@@ -4,7 +4,7 @@
     python -m quillstat ANALYSIS --text --data FILES [--companies FILES] [--out OUTPUT]
     python -m quillstat STREAM_ANALYSIS --data LANDING --out OUTPUT --checkpoint CKPT \\
         (--once | --follow)
-    python -m quillstat MERGE_ANALYSIS --data DATA_DIR --into TABLE_DIR [--compact]
+    python -m quillstat MERGE_ANALYSIS --data DATA_DIR --into NEW_TABLE [--stored TABLE]
 
 ``DATA_DIR`` holds the raw line tables (``book_lines.parquet``,
 ``post_lines.parquet``, ...). With ``--text`` the book, post and market
@@ -23,8 +23,8 @@ holds an input, or that is not an earlier job output, is replaced.
 Streaming analyses run over a landing folder of arriving line files,
 ``--once`` (process what has arrived, then stop; rerun with the same
 checkpoint to continue) or ``--follow`` (keep running, one trigger a
-minute). Merges add the data folder's lines to a lasting table;
-``--compact`` then rewrites it as a new base.
+minute). Merges add the data folder's lines to the table in ``--stored``, if
+given, and write the result as a new table.
 """
 
 from __future__ import annotations
@@ -117,24 +117,18 @@ def run_stream(spark: SparkSession, name: str, landing: str, out: str, checkpoin
 def _merge_jobs():
     from quillstat.streaming import merges
     return {
-        "company_list_merge": (COMPANY_LINES, merges.merge_company_lists,
-                               merges.compact_company_master, merges.read_company_master),
-        "quote_corrections_merge": (QUOTE_LINES, merges.merge_quote_corrections,
-                                    merges.compact_quote_corrections,
-                                    merges.read_quote_corrections),
-        "incremental_word_counts": (BOOK_LINES, merges.merge_word_counts,
-                                    merges.compact_word_counts, merges.read_word_counts),
+        "company_list_merge": (COMPANY_LINES, merges.merge_company_lists),
+        "quote_corrections_merge": (QUOTE_LINES, merges.merge_quote_corrections),
+        "incremental_word_counts": (BOOK_LINES, merges.merge_word_counts),
     }
 
 
-def run_merge(spark: SparkSession, name: str, data_dir: str, root: str,
-              compact: bool = False) -> int:
-    """Merge the lines of ``data_dir`` into the table at ``root``; returns the version."""
-    table, merge, compact_table, _ = _merge_jobs()[name]
-    version = merge(read_table(spark, data_dir, table), root)
-    if compact:
-        version = compact_table(spark, root)
-    return version
+def run_merge(spark: SparkSession, name: str, data_dir: str, new_table: str,
+              stored_table: str | None = None) -> None:
+    """Merge the lines of ``data_dir`` into a stored table, written as ``new_table``."""
+    from quillstat.streaming.merges import write_merged
+    table, merge = _merge_jobs()[name]
+    write_merged(merge, read_table(spark, data_dir, table), new_table, stored_table)
 
 
 def _book_analyses():
@@ -297,9 +291,8 @@ def main(argv: list[str] | None = None) -> int:
     mode.add_argument("--follow", action="store_true",
                       help="stream: keep processing files as they arrive")
     parser.add_argument("--glob", default="*.parquet", help="stream: landing file pattern")
-    parser.add_argument("--into", help="merge: table folder the data's lines are merged into")
-    parser.add_argument("--compact", action="store_true",
-                        help="merge: write the merged table as a new base afterwards")
+    parser.add_argument("--into", help="merge: folder of the new table")
+    parser.add_argument("--stored", help="merge: table that the data's lines are merged with")
     parser.add_argument("--keep", action="store_true",
                         help="fail instead of replacing an earlier output in --out")
     parser.add_argument("--format",
@@ -319,7 +312,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.into:
         if args.analysis not in _merge_jobs():
             parser.error("--into needs one of " + ", ".join(sorted(_merge_jobs())))
-        run_merge(spark, args.analysis, args.data, args.into, args.compact)
+        run_merge(spark, args.analysis, args.data, args.into, args.stored)
         return 0
     if args.text and args.analysis not in {**_book_analyses(), **_post_analyses(),
                                            **_market_analyses(), "top_words_books_and_posts": None}:

@@ -1,121 +1,84 @@
-"""Incremental merges (upserts) as versioned deltas.
+"""Merges (upserts) of newly delivered files into stored Parquet tables.
 
-Each merge writes only what its batch adds, as the next committed version,
-so its cost follows the batch, not the stored table. A reader combines the
-latest compacted base with the deltas after it:
+A merge unions the stored table with the new lines, reduces the rows of each
+key to one and is written as a new table, so the stored one stays as it was
+if the job stops half-way. Merging the same files again changes nothing:
 
 * company lists and restated prices keep the line that comes last in
-  (file name, line number) order, so the reader takes a per-key maximum
-  over the versions; the order in which batches arrive does not matter
-  and merging the same files again changes nothing;
-* word counts are additive, so the reader sums them; the files a delta
-  counted are recorded in the same commit, and a file already recorded is
-  skipped, so a file is never counted twice, and a crash before the commit
-  leaves both unchanged.
-
-``compact_*`` writes the current table as a new base, after which readers
-skip every older version.
+  (file name, line number) order, whatever order the deliveries arrive in;
+* word counts are stored per file, and files that the table already holds
+  are skipped. A file without long words has no rows and adds none.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillstat.plans.corpus import MIN_LENGTH, count_words, word_lines
+from quillstat.functions.text import base_name
+from quillstat.plans.corpus import MIN_LENGTH, count_words
 from quillstat.sources.market import PRICE_LINE_PATTERN, load_companies, load_quotes
-from quillstat.streaming.tables import BASE, commit_version, read_versions
-
-MASTER_SCHEMA = ("symbol STRING, name STRING, sector STRING, line_id BIGINT, "
-                 "file_name STRING, line_no INT")
-PRICES_SCHEMA = ("symbol STRING, trade_date STRING, volume BIGINT, adj_close DOUBLE, "
-                 "line_id BIGINT, file_name STRING, line_no INT")
-COUNTS_SCHEMA = "source STRING, word STRING, n BIGINT"
-FILES_SCHEMA = "file_path STRING"
-
-
-def _last_per_key(df: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """Per key, the values of the row with the largest (file_name, line_no)."""
-    last = F.max(F.struct("file_name", "line_no", *values))
-    return (df.groupBy(*keys).agg(last.alias("_l"))
-            .select(*keys, *[F.col("_l." + c).alias(c) for c in values + ["file_name",
-                                                                          "line_no"]]))
-
-
-COMPANY_VALUES = ["name", "sector", "line_id"]
-PRICE_VALUES = ["volume", "adj_close", "line_id"]
-
-
-def merge_company_lists(company_lines: DataFrame, root: str) -> int:
-    """Upsert company list lines into the master table at ``root``; returns the version."""
-    incoming = load_companies(company_lines, keep=("file_name", "line_no"))
-    delta = _last_per_key(incoming, ["symbol"], COMPANY_VALUES)
-    return commit_version(company_lines.sparkSession, root, {"data": delta})
 
+LINE_ORDER = ["file_name", "line_no"]
 
-def _company_table(spark: SparkSession, root: str) -> DataFrame:
-    return _last_per_key(read_versions(spark, root, MASTER_SCHEMA), ["symbol"], COMPANY_VALUES)
 
+def _last_per_key(incoming: DataFrame, stored: DataFrame | None, keys: list[str],
+                  values: list[str]) -> DataFrame:
+    """Per key, the values of the stored or incoming row that comes last in line order."""
+    rows = incoming.select(*keys, *values, *LINE_ORDER)
+    if stored is not None:
+        rows = stored.unionByName(rows)
+    return (rows.groupBy(*keys).agg(F.max(F.struct(*LINE_ORDER, *values)).alias("_last"))
+            .select(*keys, *[F.col(f"_last.{c}").alias(c) for c in values + LINE_ORDER]))
 
-def read_company_master(spark: SparkSession, root: str) -> DataFrame:
-    return _company_table(spark, root).select("symbol", "name", "sector", "line_id")
 
-
-def compact_company_master(spark: SparkSession, root: str) -> int:
-    """Write the current master table as a new base version."""
-    return commit_version(spark, root, {"data": _company_table(spark, root).checkpoint()}, BASE)
+def merge_company_lists(company_lines: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """The master table of companies after adding company list lines: one row per symbol."""
+    incoming = load_companies(company_lines, keep=tuple(LINE_ORDER))
+    return _last_per_key(incoming, stored, ["symbol"], ["name", "sector", "line_id"])
 
 
 def usable_prices(quote_lines: DataFrame) -> DataFrame:
     """Quote lines with nine or more fields, an integer volume and a finite price."""
     return (load_quotes(quote_lines.where(F.col("line").rlike(PRICE_LINE_PATTERN)),
-                        keep=("file_name", "line_no"))
+                        keep=tuple(LINE_ORDER))
             .where(F.col("volume").isNotNull() & F.col("adj_close").isNotNull()))
 
 
-def merge_quote_corrections(quote_lines: DataFrame, root: str) -> int:
-    """Upsert daily prices by (symbol, trade_date); restated lines replace earlier ones."""
-    delta = _last_per_key(usable_prices(quote_lines), ["symbol", "trade_date"], PRICE_VALUES)
-    return commit_version(quote_lines.sparkSession, root, {"data": delta})
-
+def merge_quote_corrections(quote_lines: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """The table of daily prices after adding quote lines: one row per symbol and date."""
+    return _last_per_key(usable_prices(quote_lines), stored, ["symbol", "trade_date"],
+                         ["volume", "adj_close", "line_id"])
 
-def _price_table(spark: SparkSession, root: str) -> DataFrame:
-    return _last_per_key(read_versions(spark, root, PRICES_SCHEMA), ["symbol", "trade_date"],
-                         PRICE_VALUES)
 
+def merge_word_counts(book_lines: DataFrame, stored: DataFrame | None = None,
+                      min_length: int = MIN_LENGTH) -> DataFrame:
+    """Long-word counts per file after adding book files: ``file_path, word, n``.
 
-def read_quote_corrections(spark: SparkSession, root: str) -> DataFrame:
-    return _price_table(spark, root).select("symbol", "trade_date", "volume", "adj_close",
-                                            "line_id")
+    ``book_lines`` must hold whole files.
+    """
+    if stored is not None:
+        book_lines = book_lines.join(stored.select("file_path").distinct(), "file_path", "left_anti")
+    added = (count_words(book_lines.select(F.col("file_path").alias("source"), "line"), min_length)
+             .withColumnRenamed("source", "file_path"))
+    return added if stored is None else stored.unionByName(added)
 
 
-def compact_quote_corrections(spark: SparkSession, root: str) -> int:
-    """Write the current price table as a new base version."""
-    return commit_version(spark, root, {"data": _price_table(spark, root).checkpoint()}, BASE)
+def counts_per_source(file_counts: DataFrame) -> DataFrame:
+    """``source, word, n``: the stored counts of files added up by file name."""
+    return (file_counts.groupBy(base_name("file_path").alias("source"), "word")
+            .agg(F.sum("n").alias("n")))
 
 
-def merge_word_counts(book_lines: DataFrame, root: str, min_length: int = MIN_LENGTH) -> int:
-    """Add the long-word counts of files not yet counted; returns the new version.
+def write_merged(merge: Callable[..., DataFrame], lines: DataFrame, new_table: str,
+                 stored_table: str | None = None) -> DataFrame:
+    """Merge ``lines`` into the table at ``stored_table``, if any, and write the result.
 
-    ``book_lines`` must hold whole files. Files recorded by an earlier
-    commit are skipped, so re-running a batch after a failure or merging a
-    file twice never counts it twice.
+    ``new_table`` must not exist yet. Returns the table read from there.
     """
-    spark = book_lines.sparkSession
-    done = read_versions(spark, root, FILES_SCHEMA, part="files")
-    fresh = book_lines.join(done, "file_path", "left_anti")
-    new_files = fresh.select("file_path").distinct()
-    added = count_words(word_lines(fresh), min_length)
-    return commit_version(spark, root, {"data": added, "files": new_files})
-
-
-def read_word_counts(spark: SparkSession, root: str) -> DataFrame:
-    return (read_versions(spark, root, COUNTS_SCHEMA).groupBy("source", "word")
-            .agg(F.sum("n").cast("bigint").alias("n")))
-
-
-def compact_word_counts(spark: SparkSession, root: str) -> int:
-    """Write the summed counts and every counted file as a new base version."""
-    counts = read_word_counts(spark, root).checkpoint()
-    files = read_versions(spark, root, FILES_SCHEMA, part="files").distinct().checkpoint()
-    return commit_version(spark, root, {"data": counts, "files": files}, BASE)
+    spark = lines.sparkSession
+    stored = spark.read.parquet(stored_table) if stored_table else None
+    merge(lines, stored).write.parquet(new_table)
+    return spark.read.parquet(new_table)

@@ -1,6 +1,6 @@
 """Stream sources and restart-safe table writes shared by the streaming jobs.
 
-Four table layouts are used, all plain Parquet in a shared folder:
+Three table layouts are used, all plain Parquet in a shared folder:
 
 * **batch-partitioned append**: each micro-batch writes its rows into its
   own ``batch_id=N`` partition with dynamic partition overwrite, so a
@@ -9,19 +9,11 @@ Four table layouts are used, all plain Parquet in a shared folder:
 * **change log**: an append table of updated aggregate rows; the current
   value of a key is its row from the highest batch;
 * **latest batch**: complete-mode jobs write their whole bounded result
-  as one batch partition per trigger; the highest batch is current;
-* **versions**: merge deltas and compacted bases, each written to a folder
-  of its own under ``data/version=N``, plus a small ``commits`` table that
-  names the folder; a folder becomes visible only once its commit row is
-  written, so a crash mid-write changes nothing, and a reader combines the
-  latest base with the deltas after it. Merges that run at once may share a
-  version number and both count.
+  as one batch partition per trigger; the highest batch is current.
 """
 
 from __future__ import annotations
 
-from uuid import uuid4
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,64 +88,3 @@ def read_latest_batch(spark: SparkSession, path: str, schema: str) -> DataFrame:
     log = read_or_empty(spark, path, f"{schema}, {BATCH_COL} BIGINT")
     latest = log.agg(F.max(BATCH_COL).alias("b")).first().b
     return log.where(F.col(BATCH_COL) == F.lit(latest)).drop(BATCH_COL)
-
-
-# ------------------------------------------------------------------ versions
-
-COMMITS_SCHEMA = "version BIGINT, kind STRING, attempt STRING"
-BASE = "base"
-DELTA = "delta"
-
-
-def _commits(spark: SparkSession, root: str) -> DataFrame:
-    return read_or_empty(spark, f"{root}/commits", COMMITS_SCHEMA)
-
-
-def committed_range(spark: SparkSession, root: str) -> tuple[int | None, int | None]:
-    """``(base, latest)``: the newest compacted version and the newest committed one."""
-    row = _commits(spark, root).agg(
-        F.max(F.when(F.col("kind") == BASE, F.col("version"))).alias("base"),
-        F.max("version").alias("latest")).first()
-    if row is None or row.latest is None:
-        return None, None
-    return (None if row.base is None else int(row.base)), int(row.latest)
-
-
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    """Highest committed version under ``root``, None before the first commit."""
-    return committed_range(spark, root)[1]
-
-
-def read_versions(spark: SparkSession, root: str, schema: str, part: str = "data") -> DataFrame:
-    """Rows of ``part`` from the latest base version through the latest committed one.
-
-    Folders of attempts that never committed are not read, and partition
-    pruning on ``version`` skips everything older than the base.
-    """
-    base, latest = committed_range(spark, root)
-    if latest is None:
-        return spark.createDataFrame([], schema)
-    versions = read_or_empty(spark, f"{root}/{part}", f"{schema}, version BIGINT, attempt STRING")
-    committed = _commits(spark, root).select("attempt").distinct()
-    return (versions.where(F.col("version").between(base or 1, latest))
-            .join(committed, "attempt", "left_semi").drop("version", "attempt"))
-
-
-def commit_version(spark: SparkSession, root: str, parts: dict[str, DataFrame],
-                   kind: str = DELTA) -> int:
-    """Write each part as the next version, then record the commit; returns the version.
-
-    A ``delta`` holds only what one merge adds; a ``base`` holds the whole
-    table and lets readers skip every older version. Parts are written
-    first; a failure before the commit row leaves them invisible. Every call
-    writes to folders of its own, so merges that start from the same version
-    keep each other's rows. A compaction must not run beside a merge.
-    """
-    # The letter keeps partition values from being read as numbers.
-    attempt = f"a{uuid4().hex}"
-    version = (latest_version(spark, root) or 0) + 1
-    for part, df in parts.items():
-        df.write.parquet(f"{root}/{part}/version={version}/attempt={attempt}")
-    (spark.createDataFrame([(version, kind, attempt)], COMMITS_SCHEMA)
-     .write.mode("append").parquet(f"{root}/commits"))
-    return version

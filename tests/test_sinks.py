@@ -10,7 +10,6 @@ import tempfile
 import pytest
 
 from quillstat import cli
-from quillstat.streaming import merges
 from quillstat.streaming import posts as stream_posts
 from quillstat.plans import corpus, market
 from quillstat.sources import sinks
@@ -155,14 +154,15 @@ def test_cli_stream_once_resumes_from_its_checkpoint(spark):
         [(0, 1), (1, 2)]
 
 
-def test_cli_merges_into_a_lasting_table(spark):
+def test_cli_merges_into_a_new_table(spark):
     data_dir = os.path.join(data_root(), "sf0.01")
-    root = os.path.join(tempfile.mkdtemp(prefix="quillstat-cli-merge-"), "master")
-    args = ["company_list_merge", "--data", data_dir, "--into", root]
-    assert cli.main(args) == 0
-    assert cli.main(args + ["--compact"]) == 0
-    got = sorted(map(tuple, merges.read_company_master(spark, root).collect()))
-    assert got == sorted(map(tuple, cli.analyses.company_list_merge(spark, data_dir).collect()))
+    root = tempfile.mkdtemp(prefix="quillstat-cli-merge-")
+    args = ["company_list_merge", "--data", data_dir, "--into"]
+    assert cli.main(args + [f"{root}/1"]) == 0
+    assert cli.main(args + [f"{root}/2", "--stored", f"{root}/1"]) == 0
+    got = spark.read.parquet(f"{root}/2").select("symbol", "name", "sector", "line_id")
+    assert sorted(map(tuple, got.collect())) == sorted(
+        map(tuple, cli.analyses.company_list_merge(spark, data_dir).collect()))
 
 
 def test_cli_reads_raw_text_books(spark):

@@ -5,10 +5,13 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from quillstat.plans import corpus, market, posts
 from quillstat.streaming import books as sbooks
 from quillstat.streaming import market as smarket
-from quillstat.streaming import merges, tables
+from quillstat.streaming import merges
 from quillstat.streaming import posts as sposts
 from quillstat.sources.market import load_quotes
 from quillstat.streaming.tables import line_stream, run_to_end, write_batch_partition
@@ -129,85 +132,53 @@ def test_quote_ingest_and_sector_volume_streams(spark):
         == [("Energy", "2001", 114)]
 
 
+def merge_all(merge, deliveries):
+    """The table after merging the deliveries one after another, each into a new table."""
+    folder, stored = tempfile.mkdtemp(prefix="quillstat-merge-"), None
+    for number, lines in enumerate(deliveries):
+        path = os.path.join(folder, str(number))
+        table, stored = merges.write_merged(merge, lines, path, stored), path
+    return table
+
+
 def test_company_merge_later_lines_win_and_is_idempotent(spark):
-    root = tempfile.mkdtemp(prefix="quillstat-merge-")
     first = line_table(spark, "company_lines", {"lists/a.tsv": [
         "Symbol\tName\tYear\tSector", "AAA\tAlpha\t1\tTech", "BBB\tBeta\t1\tRetail"]})
     later = line_table(spark, "company_lines", {"lists/b.tsv": [
         "AAA\tAlpha Two\t1\tEnergy", "CCC\tGamma\t1\tn/a"]}, first_id=10)
-    merges.merge_company_lists(later, root)
-    merges.merge_company_lists(first, root)  # an earlier file arriving late changes nothing
-    v = merges.merge_company_lists(first, root)
-    got = sorted(tuple(r) for r in merges.read_company_master(spark, root).collect())
-    assert v == 3
+    # An earlier file arriving late, or twice, changes nothing.
+    table = merge_all(merges.merge_company_lists, [later, first, first])
+    got = sorted(tuple(r) for r in table.select("symbol", "name", "sector", "line_id").collect())
     assert got == [("AAA", "Alpha Two", "Energy", 10), ("BBB", "Beta", "Retail", 2),
                    ("CCC", "Gamma", "n/a", 11)]
 
 
 def test_quote_corrections_restated_rows_replace(spark):
-    root = tempfile.mkdtemp(prefix="quillstat-merge-")
     daily = line_table(spark, "quote_lines", {"NASDAQ/NASDAQ_daily_prices_A.csv": [
         "X,AAA,2001-01-02,0,0,0,0,100,10", "X,AAA,2001-01-03,0,0,0,0,100,11"]})
     restated = line_table(spark, "quote_lines", {"NASDAQ/NASDAQ_daily_prices_restated.csv": [
         "X,AAA,2001-01-02,0,0,0,0,100,9.5", "X,AAA,2001-01-04,0,0,0,0,N/A,12"]}, first_id=5)
-    merges.merge_quote_corrections(restated, root)
-    merges.merge_quote_corrections(daily, root)
-    merges.merge_quote_corrections(restated, root)
-    got = sorted(tuple(r) for r in merges.read_quote_corrections(spark, root).collect())
+    table = merge_all(merges.merge_quote_corrections, [restated, daily, restated])
+    got = sorted(tuple(r) for r in table.select("symbol", "trade_date", "volume", "adj_close",
+                                                "line_id").collect())
     assert got == [("AAA", "2001-01-02", 100, 9.5, 5), ("AAA", "2001-01-03", 100, 11.0, 1)]
 
 
 def test_incremental_word_counts_count_each_file_once(spark):
-    root = tempfile.mkdtemp(prefix="quillstat-merge-")
-    files = {"a/x.txt": ["harbour lights"], "b/x.txt": ["Harbour"], "c/y.txt": ["lights lights"]}
-    lines = line_table(spark, "book_lines", files)
-    merges.merge_word_counts(lines.where("file_path = 'a/x.txt'"), root)
-    merges.merge_word_counts(lines.where("file_path != 'c/y.txt'"), root)
-    merges.merge_word_counts(lines, root)
-    merges.merge_word_counts(lines, root)
-    same(merges.read_word_counts(spark, root), corpus.long_word_counts(lines))
-
-
-def test_compaction_keeps_merged_tables(spark):
-    root_words = tempfile.mkdtemp(prefix="quillstat-merge-")
-    files = {"a/x.txt": ["harbour lights"], "b/x.txt": ["Harbour"], "c/y.txt": ["lights lights"]}
+    files = {"a/x.txt": ["harbour lights"], "b/x.txt": ["Harbour"], "c/y.txt": ["lights lights"],
+             "d/short.txt": ["a b"]}
     lines = line_table(spark, "book_lines", files)
-    merges.merge_word_counts(lines.where("file_path = 'a/x.txt'"), root_words)
-    merges.compact_word_counts(spark, root_words)
-    merges.merge_word_counts(lines, root_words)
-    merges.merge_word_counts(lines, root_words)
-    same(merges.read_word_counts(spark, root_words), corpus.long_word_counts(lines))
-
-    root_companies = tempfile.mkdtemp(prefix="quillstat-merge-")
-    first = line_table(spark, "company_lines", {"lists/a.tsv": ["AAA\tAlpha\t1\tTech"]})
-    later = line_table(spark, "company_lines", {"lists/b.tsv": ["AAA\tAlpha Two\t1\tEnergy",
-                                                                "BBB\tBeta\t1\tRetail"]},
-                       first_id=10)
-    merges.merge_company_lists(later, root_companies)
-    merges.compact_company_master(spark, root_companies)
-    merges.merge_company_lists(first, root_companies)
-    got = sorted(tuple(r) for r in merges.read_company_master(spark, root_companies).collect())
-    assert got == [("AAA", "Alpha Two", "Energy", 10), ("BBB", "Beta", "Retail", 11)]
-
-
-def test_merges_from_the_same_version_both_count(spark, monkeypatch):
-    root = tempfile.mkdtemp(prefix="quillstat-merge-")
-    lines = line_table(spark, "book_lines", {"a/x.txt": ["harbour lights"], "b/y.txt": ["lights"]})
-    monkeypatch.setattr(tables, "latest_version", lambda spark, root: None)
-    versions = [merges.merge_word_counts(lines.where(f"file_path = '{f}'"), root) for f in ("a/x.txt", "b/y.txt")]
-    assert versions == [1, 1]
-    same(merges.read_word_counts(spark, root), corpus.long_word_counts(lines))
-
-
-def test_uncommitted_version_is_invisible(spark):
-    root = tempfile.mkdtemp(prefix="quillstat-merge-")
-    lines = line_table(spark, "book_lines", {"a/x.txt": ["harbour lights"]})
-    merges.merge_word_counts(lines, root)
-    # A crashed attempt: parts of the next version written, no commit row.
-    spark.createDataFrame([("x.txt", "harbour", 99)], "source STRING, word STRING, n BIGINT") \
-        .write.parquet(os.path.join(root, "data", "version=2", "attempt=crashed"))
-    same(merges.read_word_counts(spark, root), corpus.long_word_counts(lines))
-    merges.merge_word_counts(line_table(spark, "book_lines", {"b/z.txt": ["shining"]},
-                                        first_id=5), root)
-    got = sorted(tuple(r) for r in merges.read_word_counts(spark, root).collect())
-    assert got == [("x.txt", "harbour", 1), ("x.txt", "lights", 1), ("z.txt", "shining", 1)]
+    table = merge_all(merges.merge_word_counts, [
+        lines.where("file_path = 'a/x.txt'"), lines.where("file_path != 'c/y.txt'"), lines, lines])
+    same(merges.counts_per_source(table), corpus.long_word_counts(lines))
+
+
+def test_stopped_merge_leaves_the_stored_table(spark):
+    folder = tempfile.mkdtemp(prefix="quillstat-merge-")
+    lines = line_table(spark, "book_lines", {"a/x.txt": ["harbour lights"], "b/y.txt": ["shining"]})
+    merges.write_merged(merges.merge_word_counts, lines.where("file_path = 'a/x.txt'"), f"{folder}/1")
+    broken = lines.withColumn("line", F.expr("raise_error('stopped')").cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        merges.write_merged(merges.merge_word_counts, broken, f"{folder}/2", f"{folder}/1")
+    table = merges.write_merged(merges.merge_word_counts, lines, f"{folder}/3", f"{folder}/1")
+    same(merges.counts_per_source(table), corpus.long_word_counts(lines))
