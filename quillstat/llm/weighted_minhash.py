@@ -14,7 +14,9 @@ exact search among all their members. Two similar texts share so much that
 the first shingle they have in common, going from rare to frequent ones, comes
 early in both. So each text is looked up by its rarest shingles only, and pairs
 of different groups are compared if what comes before a common shingle is
-little enough for them to be similar. A passage that many unlike documents
+little enough for them to be similar. Before that, every text is compared with
+the one that leads each of its rare shingles, which joins a text with its edited
+copies even where those are unlike each other. A passage that many unlike documents
 share is frequent, so it doesn't bring them together.
 
 Document frequencies are kept in a table of fixed size, shared by shingles
@@ -186,6 +188,18 @@ def possible_pairs(rare: DataFrame, similarity: float) -> DataFrame:
             .select("a.node", F.col("b.node").alias("hub")).distinct())
 
 
+def leading_pairs(rare: DataFrame) -> DataFrame:
+    """``node, hub``: every node with the text that has the least of its own before a shingle they share.
+
+    Edited copies have shingles of their own, which are rarer than those of the
+    text that they come from. So that text leads, and most copies meet it here.
+    """
+    leader = F.min_by("node", F.struct(F.col("before") / F.col("total"), "node"))
+    leaders = rare.groupBy("shingle").agg(leader.alias("hub"), F.min("label").alias("low"), F.max("label").alias("high"))
+    return (rare.join(leaders.where("low != high").select("shingle", "hub"), "shingle")
+            .where("node != hub").select("node", "hub").distinct())
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id, component_id, kept``, one row per document.
@@ -267,7 +281,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             F.col("node").alias("doc_id"), "label").distinct()
         rare = texts.join(unsettled, "doc_id").select("doc_id", "label", "text").mapInArrow(
             look_up, "node long, label long, shingle long, before double, total double").checkpoint()
-        pairs = possible_pairs(rare, similarity).checkpoint()
+        links = links.unionByName(similar(leading_pairs(rare))).checkpoint()
+        relabelled = rare.drop("label").join(grouped(links), "node", "left").withColumn(
+            "label", F.coalesce("component", "node"))
+        pairs = possible_pairs(relabelled, similarity).checkpoint()
         components = grouped(links.unionByName(similar(pairs)).checkpoint())
     return (signed.select("doc_id").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", F.coalesce("component", "doc_id").alias("component_id"))

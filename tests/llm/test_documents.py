@@ -218,6 +218,33 @@ def test_chains_of_edited_copies_stay_whole_in_a_crowd(spark):
     assert all(i % 100 == c % 100 for i, c in groups.items())
 
 
+def test_edited_copies_meet_at_their_original(spark):
+    # Made-up text and copies, each with edits of its own; the original has the largest id.
+    original = [f"word{i}" for i in range(400)]
+    copies = []
+    for i in range(40):
+        words = list(original)
+        for at in range(i % 60, 400, 80):
+            words[at] = f"edit{i}x{at}"
+        copies.append((i, " ".join(words)))
+    others = [(1000 + i, " ".join(f"other{i}x{j}" for j in range(50))) for i in range(20)]
+    rows = copies + [(500, " ".join(original))] + others
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    weights, texts = weighted_minhash.shingle_weights(table), pa.array([t for _, t in rows])
+    assert weighted_minhash.weighted_jaccard(texts[:1], texts[20:21], weights)[0] < 0.8
+    assert (weighted_minhash.weighted_jaccard(pa.array([" ".join(original)] * 40), texts[:40], weights) >= 0.8).all()
+
+    rare = weighted_minhash.rare_shingles(texts, weights, 0.8)
+    ids = [rows[i][0] for i in rare.pop("text")]
+    found = spark.createDataFrame(list(zip(ids, ids, *(v.tolist() for v in rare.values()))),
+                                  "node long, label long, shingle long, before double, total double")
+    pairs = {tuple(r) for r in weighted_minhash.leading_pairs(found).collect()}
+    assert {(i, 500) for i, _ in copies} <= pairs
+    assert len(pairs) < 40 * 39 / 2
+    groups = {r["doc_id"]: r["component_id"] for r in weighted_minhash.near_duplicates(table).collect()}
+    assert groups == {i: 0 if i <= 500 else i for i, _ in rows}
+
+
 def test_mix_meets_targets_and_repeats_itself(docs):
     rows = mixing.mix_sources(docs, block_words=16).collect()
     total, by_source = sum(r["size"] for r in rows), {}
