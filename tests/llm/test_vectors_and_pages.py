@@ -65,6 +65,9 @@ def test_marked_articles_keep_their_text_only():
     "<div class='content with-sidebar'><p>story</div><div class='sidebar'>links</div>",
     "<article class='post has-comments'>story</article><div id=comments><article>me too</article></div>",
     "<main class=related>story</main>",
+    "<p class=ad>buy<p>story",
+    "<div class=top-nav>a</div><div id=site-header>b</div><div class=cookie-consent>c</div><p>story</p>"
+    "<ul><li class=comment><p>d<li class='comment even'>e</ul><div class=post-comments>f</div><div class=sidebar-primary>g</div>",
     "<div class='page sidebar'><p>hi</p><article>story</article></div>"])
 def test_names_that_mention_a_page_part_do_not_hide_the_text(html):
     assert page_text.main_texts([html]) == ["story"]
@@ -98,3 +101,40 @@ def test_elements_without_an_end_tag_hide_no_text():
                     "<select><option>a</select>"):
         found = page_text.blocks(f"<article><p>one</p>{between}<p>two</p></article>")
         assert [text for _, text in found] == ["one", "two"], between
+
+
+def test_repeated_runs_equal_a_search_of_all_pairs(spark):
+    """Made-up pages of few words, so that runs of every length repeat, also across blocks."""
+    draw, run = np.random.default_rng(11), 4
+    phrases = [" ".join(draw.choice(list("abcdefgh"), 6)) for _ in range(5)]
+    pages = []
+    for i in range(60):
+        parts = [" ".join(draw.choice(list("abcdefghijklmnop"), draw.integers(1, 9))) for _ in range(4)]
+        parts.insert(draw.integers(0, 4), f"{i} {phrases[draw.integers(0, 5)]} {i}")
+        pages.append((i, f"http://h{i % 2}.example/", parts, i % 7 == 0))
+    pages += [(100 + i, *page[1:]) for i, page in enumerate(pages[:5])]
+
+    def spans(blocks):
+        words = [w for block in blocks for w in block.split()]
+        ends = np.cumsum([0] + [len(block.split()) for block in blocks]).tolist()
+        found = [(i, i + run, tuple(words[i:i + run])) for i in range(len(words) - run + 1)]
+        return found + [(a, b, ("whole", *words[a:b])) for a, b in zip(ends, ends[1:])]
+
+    want = {}
+    for page_id, url, own, aside in pages:
+        if aside:
+            want[page_id] = ""
+            continue
+        known = {key for _, u, other, at_side in pages if u == url and (at_side or other != own)
+                 for _, _, key in spans(other)}
+        gone = {i for a, b, key in spans(own) if key in known for i in range(a, b)}
+        place, left = 0, []
+        for block in own:
+            left.append(" ".join(w for i, w in enumerate(block.split(), place) if i not in gone))
+            place += len(block.split())
+        want[page_id] = "\n".join(text for text in left if text)
+    rows = [(i, u, ("<aside>{}</aside>" if aside else "{}").format("".join(f"<p>{t}</p>" for t in own)))
+            for i, u, own, aside in pages]
+    html = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
+    assert {r["page_id"]: r["text"] for r in page_text.extract_main_text(html, run=run).collect()} == want
+    assert any(want.values()) and any(want[p[0]] != "\n".join(p[2]) for p in pages if not p[3])
