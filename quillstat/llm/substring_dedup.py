@@ -12,11 +12,12 @@ are hashed in both documents. Anchors found in one document only rule out
 everything around them. The rest are extended: the full windows that hold a
 shared anchor are hashed and compared.
 
-Documents travel in shards, each one row of a few megabytes. A shard sends
-each distinct hash once, however many of its documents hold it, so a
-passage found everywhere costs one entry per shard. Hashes are dealt to
-buckets whose number grows with the corpus; each bucket answers the shards
-that asked.
+Documents travel in shards, each one row of a few megabytes, and the shards
+that one task packed form groups of tens of megabytes. A group sends each
+distinct hash once, however many of its documents hold it, so a passage
+found everywhere costs one entry per group. Hashes are dealt to buckets of
+fixed size, whose number grows with the corpus, and a group sends rows only
+to buckets that it has hashes for. Each bucket answers the groups that asked.
 
 Only the removed passages are cut out of a text. White space around them and
 everything else stays as it is.
@@ -27,7 +28,7 @@ others. Rows that share an id don't take words from each other.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -48,12 +49,15 @@ COVER = (0, 1, 3)
 ANCHOR = WIDTH - PERIOD + 1
 
 SHARD_BYTES = 2 << 20
-BUCKET_BYTES = 2 << 20
+GROUP_BYTES = 32 << 20
+# Text whose anchors go to one bucket. Windows take more room, and go to WINDOW_SPREAD times as many buckets.
+BUCKET_BYTES = 64 << 20
+WINDOW_SPREAD = 4
 NO_ID = np.iinfo(np.int64).max
 
 
-def pack_shards(docs: DataFrame, doc_id: str, text: str, shard_bytes: int) -> DataFrame:
-    """``shard, bytes, rows, ends, texts``: documents packed into compressed shards.
+def pack_shards(docs: DataFrame, doc_id: str, text: str, shard_bytes: int, group_bytes: int) -> DataFrame:
+    """``group, bytes, ids, rows, ends, texts``: documents packed into compressed shards.
 
     ``rows`` keeps every column but the text, so nothing has to be joined back,
     and in ``_`` whether the text is null.
@@ -62,12 +66,12 @@ def pack_shards(docs: DataFrame, doc_id: str, text: str, shard_bytes: int) -> Da
     plain = docs.select(F.col(doc_id).cast("long").alias("id"), F.struct(
         *[F.col(f"`{c}`") for c in others], F.col(text).isNull().alias("_")).alias("row"), F.col(text).alias("text"))
     schema = StructType([
-        StructField("shard", LongType()), StructField("bytes", LongType()),
+        StructField("group", LongType()), StructField("bytes", LongType()),
         StructField("ids", ArrayType(LongType())), StructField("rows", ArrayType(plain.schema["row"].dataType)),
         StructField("ends", ArrayType(LongType())), StructField("texts", BinaryType())])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, packer = TaskContext.get().partitionId() << 32, zstandard.ZstdCompressor(level=3)
+        first, packer = TaskContext.get().partitionId() << 32, zstandard.ZstdCompressor(level=3)
         held: list[pa.RecordBatch] = []
 
         def close() -> pa.RecordBatch:
@@ -77,14 +81,14 @@ def pack_shards(docs: DataFrame, doc_id: str, text: str, shard_bytes: int) -> Da
             data, ends = text_bytes(columns["text"])
             bounds = pa.array([0, len(ends)], pa.int32())
             return pa.RecordBatch.from_arrays(
-                [pa.array([number]), pa.array([len(data)]),
+                [pa.array([first + packed // group_bytes]), pa.array([len(data)]),
                  pa.ListArray.from_arrays(bounds, columns["id"]),
                  pa.ListArray.from_arrays(bounds, columns["row"]),
                  pa.ListArray.from_arrays(bounds, pa.array(ends)),
                  pa.array([packer.compress(data.tobytes())], pa.binary())],
-                names=["shard", "bytes", "ids", "rows", "ends", "texts"])
+                names=["group", "bytes", "ids", "rows", "ends", "texts"])
 
-        size = 0
+        size = packed = 0
         for batch in batches:
             sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column("text")), 0))
             start = 0
@@ -93,7 +97,8 @@ def pack_shards(docs: DataFrame, doc_id: str, text: str, shard_bytes: int) -> Da
                 if size >= shard_bytes:
                     held.append(batch.slice(start, i + 1 - start))
                     yield close()
-                    held, size, start, number = [], 0, i + 1, number + 1
+                    packed += size
+                    held, size, start = [], 0, i + 1
             if start < batch.num_rows:
                 held.append(batch.slice(start))
         if held:
@@ -133,13 +138,22 @@ class Shard:
         return starts[chosen], hashes[chosen]
 
 
-def least_ids(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct hashes, the smallest id of each, and whether it has another id too."""
+def id_ranges(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct hashes in order, with the smallest and greatest id of each."""
     order = np.lexsort((ids, hashes))
     hashes, ids = hashes[order], ids[order]
     new = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])[:len(hashes)])
     last = np.concatenate([new[1:], [len(hashes)]])[:len(new)] - 1
-    return hashes[new], ids[new], ids[last] != ids[new]
+    return hashes[new], ids[new], ids[last]
+
+
+def merge_ranges(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The id ranges of several shards as one."""
+    if len(parts) == 1:
+        return parts[0]
+    hashes, low, high = (np.concatenate(column) for column in zip(*parts, strict=True))
+    wide = low != high
+    return id_ranges(np.concatenate([hashes, hashes[wide]]), np.concatenate([low, high[wide]]))
 
 
 def cut_words(shard: Shard, gone: np.ndarray) -> pa.Array:
@@ -171,134 +185,139 @@ def _short(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return (hashes // np.uint64(buckets)).astype(np.uint32)
 
 
-def _shards(batch: pa.RecordBatch) -> Iterator[tuple[int, Shard]]:
-    for row in range(batch.num_rows):
-        yield row, Shard(batch.column("ids")[row].values, batch.column("ends")[row].values,
-                         batch.column("texts")[row].as_py())
+def _places(short: np.ndarray, bucket: np.ndarray | int, buckets: int) -> np.ndarray:
+    """One number for a bucket and the bits within it."""
+    return short.astype(np.uint64) * np.uint64(buckets) + np.asarray(bucket, dtype=np.uint64)
 
 
-def _answers(shards: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Each shard with the answers of all buckets, or null if there are none."""
-    found = buckets.groupBy("to").agg(F.collect_list(F.struct("bucket", "hashes", "least")).alias("found"))
-    return shards.join(found, shards["shard"] == found["to"], "left").drop("to")
+def _among(values: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which values are in the sorted ``known``, and where."""
+    at = np.minimum(np.searchsorted(known, values), max(len(known) - 1, 0))
+    return (known[at] == values if len(known) else np.zeros(len(values), dtype=bool)), at
 
 
-def _grouped(parts: DataFrame, answer: Callable[[pa.Table], pa.Table]) -> DataFrame:
-    return parts.groupBy("bucket").applyInArrow(
-        answer, "to long, bucket int, hashes binary, least binary")
+def _shards(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, Shard]]:
+    for row in range(rows.num_rows):
+        yield row, Shard(rows.column("ids")[row].values, rows.column("ends")[row].values,
+                         rows.column("texts")[row].as_py())
 
 
-def _table(bucket: int, rows: list[tuple[int, bytes, bytes]]) -> pa.Table:
-    to, hashes, least = zip(*rows, strict=True) if rows else ((), (), ())
-    return pa.table({"to": pa.array(to, pa.int64()), "bucket": pa.array([bucket] * len(rows), pa.int32()),
-                     "hashes": pa.array(hashes, pa.binary()), "least": pa.array(least, pa.binary())})
+def _binary(rows: pa.Table, column: str, kind: type) -> list[np.ndarray]:
+    return [np.frombuffer(value, kind) for value in rows.column(column).to_pylist()]
 
 
 def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                             shard_bytes: int = SHARD_BYTES,
+                             shard_bytes: int = SHARD_BYTES, group_bytes: int = GROUP_BYTES,
                              bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """``docs`` without the repeated passages in ``text``, and with ``n_words`` and
     ``n_removed`` counted. Columns of these names are replaced."""
     checkpoint_root(docs.sparkSession)
     docs = docs.drop(*[c for c in ("n_words", "n_removed") if c not in (doc_id, text)])
-    shards = pack_shards(docs, doc_id, text, shard_bytes).checkpoint()
+    shards = pack_shards(docs, doc_id, text, shard_bytes, group_bytes).checkpoint()
     size = shards.agg(F.coalesce(F.sum("bytes"), F.lit(0))).first()[0]
     buckets = max(1, -(-size // bucket_bytes))
 
     def send_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, held = None, []
+
+        def close() -> pa.RecordBatch:
+            hashes, low, high = merge_ranges(held)
+            short, shared = _short(hashes, buckets), low != high
+            dealt = [(b, short[at].tobytes(), short[at][shared[at]].tobytes()) for b, at in _deal(hashes, buckets)]
+            return pa.RecordBatch.from_pydict({
+                "bucket": pa.array([d[0] for d in dealt], pa.int32()),
+                "group": pa.array([group] * len(dealt), pa.int64()),
+                "hashes": pa.array([d[1] for d in dealt], pa.binary()),
+                "shared": pa.array([d[2] for d in dealt], pa.binary())})
+
         for batch in batches:
             for row, shard in _shards(batch):
+                if held and batch.column("group")[row].as_py() != group:
+                    yield close()
+                    held = []
+                group = batch.column("group")[row].as_py()
                 starts, hashes = shard.anchors()
-                hashes, _, shared = least_ids(hashes, shard.id[starts])
-                short = _short(hashes, buckets)
-                dealt = [(b, short[at].tobytes(), short[at][shared[at]].tobytes())
-                         for b, at in _deal(hashes, buckets)]
-                if dealt:
-                    yield pa.RecordBatch.from_pydict({
-                        "bucket": pa.array([d[0] for d in dealt], pa.int32()),
-                        "shard": pa.array([batch.column("shard")[row].as_py()] * len(dealt), pa.int64()),
-                        "hashes": pa.array([d[1] for d in dealt], pa.binary()),
-                        "shared": pa.array([d[2] for d in dealt], pa.binary())})
+                held.append(id_ranges(hashes, shard.id[starts]))
+        if held:
+            yield close()
 
     def shared_anchors(parts: pa.Table) -> pa.Table:
-        own = [np.frombuffer(h, np.uint32) for h in parts.column("hashes").to_pylist()]
-        again = [np.frombuffer(h, np.uint32) for h in parts.column("shared").to_pylist()]
-        values, counts = np.unique(np.concatenate([*own, *again]), return_counts=True)
-        values = values[counts > 1]
-        rows = [(to, found.tobytes(), b"") for to, h in zip(
-            parts.column("shard").to_pylist(), own, strict=True)
-            if len(found := h[np.isin(h, values)])]
-        return _table(parts.column("bucket")[0].as_py(), rows)
-
-    def known_anchors(shard: Shard, found: list[dict] | None) -> np.ndarray:
-        starts, hashes = shard.anchors()
-        keep = np.zeros(len(starts), dtype=bool)
-        by_bucket = {f["bucket"]: np.frombuffer(f["hashes"], np.uint32) for f in found or []}
-        for b, at in _deal(hashes, buckets):
-            if b in by_bucket:
-                keep[at] = np.isin(_short(hashes[at], buckets), by_bucket[b])
-        return starts[keep]
-
-    def send_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, shard in _shards(batch):
-                anchors = known_anchors(shard, batch.column("found")[row].as_py())
-                starts, hashes = shard.windows_around(anchors)
-                hashes, ids, _ = least_ids(hashes, shard.id[starts])
-                # In order of documents, equal ids follow each other and compress.
-                order = np.argsort(ids, kind="stable")
-                hashes, ids = hashes[order], ids[order]
-                dealt = [(b, hashes[at].tobytes(), ids[at].tobytes()) for b, at in _deal(hashes, buckets)]
-                n = len(dealt)
-                yield pa.RecordBatch.from_pydict({
-                    "bucket": pa.array([d[0] for d in dealt], pa.int32()),
-                    "shard": pa.array([batch.column("shard")[row].as_py()] * n, pa.int64()),
-                    "hashes": pa.array([d[1] for d in dealt], pa.binary()),
-                    "ids": pa.array([d[2] for d in dealt], pa.binary())})
+        own = _binary(parts, "hashes", np.uint32)
+        values = np.sort(np.concatenate([*own, *_binary(parts, "shared", np.uint32)]))
+        values = np.unique(values[1:][values[1:] == values[:-1]])
+        found = [h[_among(h, values)[0]].tobytes() for h in own]
+        return pa.table({"group": parts.column("group"), "bucket": parts.column("bucket"),
+                         "hashes": pa.array(found, pa.binary())}).filter(pa.array([bool(f) for f in found]))
+
+    def send_windows(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        known = np.sort(np.concatenate([np.zeros(0, np.uint64), *(_places(h, b, buckets) for h, b in zip(
+            _binary(answers, "hashes", np.uint32), answers.column("bucket").to_pylist(), strict=True))]))
+        held = []
+        for _, shard in _shards(rows) if len(known) else ():
+            starts, hashes = shard.anchors()
+            shared, _ = _among(_places(_short(hashes, buckets), hashes % np.uint64(buckets), buckets), known)
+            starts, hashes = shard.windows_around(starts[shared])
+            held.append(id_ranges(hashes, shard.id[starts]))
+        dealt = []
+        if held:
+            hashes, low, high = merge_ranges(held)
+            # In order of documents, equal ids follow each other and compress.
+            order = np.argsort(low, kind="stable")
+            hashes, low, more = hashes[order], low[order], (low != high)[order]
+            dealt = [(b, hashes[at].tobytes(), low[at].tobytes(), more[at].tobytes())
+                     for b, at in _deal(hashes, buckets * WINDOW_SPREAD)]
+        return pa.table({
+            "bucket": pa.array([d[0] for d in dealt], pa.int32()),
+            "group": pa.array([rows.column("group")[0].as_py()] * len(dealt), pa.int64()),
+            "hashes": pa.array([d[1] for d in dealt], pa.binary()), "ids": pa.array([d[2] for d in dealt], pa.binary()),
+            "more": pa.array([d[3] for d in dealt], pa.binary())})
 
     def smaller_ids(parts: pa.Table) -> pa.Table:
-        own = [np.frombuffer(h, np.uint64) for h in parts.column("hashes").to_pylist()]
-        ids = [np.frombuffer(h, np.int64) for h in parts.column("ids").to_pylist()]
-        values, least, _ = least_ids(np.concatenate(own), np.concatenate(ids))
-        rows = []
-        for to, h, i in zip(parts.column("shard").to_pylist(), own, ids, strict=True):
+        own, ids = _binary(parts, "hashes", np.uint64), _binary(parts, "ids", np.int64)
+        values, least, _ = id_ranges(np.concatenate(own), np.concatenate(ids))
+        found = []
+        for h, i, more in zip(own, ids, _binary(parts, "more", np.bool_), strict=True):
             best = least[np.searchsorted(values, h)]
-            if (less := best < i).any():
-                rows.append((to, h[less].tobytes(), best[less].tobytes()))
-        return _table(parts.column("bucket")[0].as_py(), rows)
+            # A group also needs its own smallest id where several of its documents have the window.
+            wanted = more | (best < i)
+            found.append((h[wanted].tobytes(), best[wanted].tobytes()))
+        return pa.table({"group": parts.column("group"), "hashes": pa.array([f[0] for f in found], pa.binary()),
+                         "least": pa.array([f[1] for f in found], pa.binary())}).filter(pa.array([bool(f[0]) for f in found]))
 
     rest = [f for f in shards.schema["rows"].dataType.elementType.fields if f.name != "_"]
     out = StructType([*rest, StructField(text, StringType()), StructField("n_words", LongType()),
                       StructField("n_removed", LongType())])
 
-    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, shard in _shards(batch):
-                # Every window is looked up: only those sent before can be
-                # among the answers, or be shared within the shard.
+    def clean(packed: pa.Table, answers: pa.Table) -> pa.Table:
+        known = np.concatenate([np.zeros(0, np.uint64), *_binary(answers, "hashes", np.uint64)])
+        least = np.concatenate([np.zeros(0, np.int64), *_binary(answers, "least", np.int64)])
+        order = np.argsort(known)
+        known, least = known[order], least[order]
+        done = []
+        for row, shard in _shards(packed):
+            change = np.zeros(len(shard.doc) + 1, dtype=np.int64)
+            if len(known):
                 starts, hashes = shard.words.windows(WIDTH)
-                known = shard.id[starts] != NO_ID
-                starts, hashes = starts[known], hashes[known]
-                values, least, _ = least_ids(hashes, shard.id[starts])
-                for f in batch.column("found")[row].as_py() or []:
-                    at = np.searchsorted(values, np.frombuffer(f["hashes"], np.uint64))
-                    least[at] = np.minimum(least[at], np.frombuffer(f["least"], np.int64))
-                gone = starts[least[np.searchsorted(values, hashes)] < shard.id[starts]]
-                change = np.zeros(len(shard.doc) + 1, dtype=np.int64)
+                found, at = _among(hashes, known)
+                starts, at = starts[found], at[found]
+                gone = starts[(least[at] < shard.id[starts]) & (shard.id[starts] != NO_ID)]
                 np.add.at(change, gone, 1)
                 np.add.at(change, gone + WIDTH, -1)
-                lost = np.cumsum(change[:-1]) > 0
-                bounds, sums = shard.words.bounds, np.concatenate([[0], np.cumsum(lost)])
-                removed = sums[bounds[1:]] - sums[bounds[:-1]]
-                rows = batch.column("rows")[row].values
-                yield pa.RecordBatch.from_arrays(
-                    [*(rows.field(f.name) for f in rest),
-                     pc.if_else(rows.field("_"), pa.scalar(None, pa.string()), cut_words(shard, lost)),
-                     pa.array(shard.words.counts.astype(np.int64)), pa.array(removed.astype(np.int64))],
-                    names=out.fieldNames())
-
-    anchors = _grouped(shards.mapInArrow(
-        send_anchors, "bucket int, shard long, hashes binary, shared binary"), shared_anchors)
-    windows = _grouped(_answers(shards, anchors).mapInArrow(
-        send_windows, "bucket int, shard long, hashes binary, ids binary"), smaller_ids)
-    return _answers(shards, windows).mapInArrow(clean, out)
+            lost = np.cumsum(change[:-1]) > 0
+            bounds, sums = shard.words.bounds, np.concatenate([[0], np.cumsum(lost)])
+            removed = sums[bounds[1:]] - sums[bounds[:-1]]
+            rows = packed.column("rows")[row].values
+            done.append(pa.RecordBatch.from_arrays(
+                [*(rows.field(f.name) for f in rest),
+                 pc.if_else(rows.field("_"), pa.scalar(None, pa.string()), cut_words(shard, lost)),
+                 pa.array(shard.words.counts.astype(np.int64)), pa.array(removed.astype(np.int64))],
+                names=out.fieldNames()))
+        return pa.Table.from_batches(done)
+
+    by_group = shards.groupBy("group")
+    anchors = (shards.mapInArrow(send_anchors, "bucket int, group long, hashes binary, shared binary")
+               .groupBy("bucket").applyInArrow(shared_anchors, "group long, bucket int, hashes binary"))
+    windows = (by_group.cogroup(anchors.groupBy("group"))
+               .applyInArrow(send_windows, "bucket int, group long, hashes binary, ids binary, more binary")
+               .groupBy("bucket").applyInArrow(smaller_ids, "group long, hashes binary, least binary"))
+    return by_group.cogroup(windows.groupBy("group")).applyInArrow(clean, out)

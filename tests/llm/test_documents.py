@@ -133,7 +133,8 @@ def test_packed_ids_give_random_access():
     assert len(token_files.PackedIds(token_files.pack_ids(np.zeros(0)))) == 0
 
 
-def test_repeated_passages_go_from_later_documents(docs):
+@pytest.mark.parametrize("group_bytes", [1000, 5000, 1 << 20])
+def test_repeated_passages_go_from_later_documents(docs, group_bytes):
     rows = docs.collect()
     first = {}
     for r in rows:
@@ -151,7 +152,8 @@ def test_repeated_passages_go_from_later_documents(docs):
         want.append((str(r["doc_id"]), len(w), len(gone), " ".join(x for i, x in enumerate(w) if i not in gone)))
         if not gone:
             unchanged.append((str(r["doc_id"]), r["text"] or ""))
-    got = substring_dedup.remove_repeated_passages(docs, shard_bytes=2000, bucket_bytes=3000)
+    got = substring_dedup.remove_repeated_passages(
+        docs, shard_bytes=2000, group_bytes=group_bytes, bucket_bytes=3000)
     assert set(docs.columns) < set(got.columns)
     cleaned = got.collect()
     assert sorted((str(r["doc_id"]), r["n_words"], r["n_removed"], " ".join(split(r["text"])))
