@@ -11,9 +11,10 @@ keep exact counts.
 
 The filters are cut into slices by n-gram, each built by one task, so their
 number grows with the training texts. All slices together are broadcast to the
-workers up to ``broadcast_bytes``. A larger model stays where it is, and the
-n-grams of the texts travel to its slices instead; both ways give the same
-scores.
+workers if the number of training words proves that they stay within
+``broadcast_bytes``. Otherwise the n-grams of all texts travel to the slices
+once: a task builds its slice from those of the training texts and asks it for
+all of them. Both ways give the same scores.
 """
 
 from __future__ import annotations
@@ -60,22 +61,23 @@ def mix(x: np.ndarray) -> np.ndarray:
 class CountFilter:
     """Slices of a log-frequency Bloom filter, each given as the bytes of its bits.
 
-    The upper 32 bits of an n-gram's code name its slice.
+    The upper 32 bits of an n-gram's code name its slice; ``n_slices`` from ``first`` on are known.
     """
 
-    def __init__(self, slices: dict[int, bytes], n_slices: int):
+    def __init__(self, slices: dict[int, bytes], n_slices: int, first: int = 0):
+        self.first = first
         self.words = np.frombuffer(b"".join(slices.values()), dtype="<u8")
         self.sizes = np.zeros(n_slices, dtype=np.uint64)
         self.starts = np.zeros(n_slices, dtype=np.uint64)
         at = 0
         for name, data in slices.items():
-            self.sizes[name], self.starts[name] = len(data) // 8, at
+            self.sizes[name - first], self.starts[name - first] = len(data) // 8, at
             at += len(data) // 8
 
     def levels(self, codes: np.ndarray) -> np.ndarray:
         """The level stored for each n-gram, 0 if none."""
         out = np.zeros(len(codes), dtype=np.uint8)
-        which = (codes >> np.uint64(32)).astype(np.int64)
+        which = (codes >> np.uint64(32)).astype(np.int64) - self.first
         sizes, starts = self.sizes[which], self.starts[which]
         left = np.flatnonzero(sizes > 0)
         codes, sizes, starts = codes[left], sizes[left], starts[left]
@@ -177,53 +179,54 @@ def _whole_codes(name: int, codes: bytes) -> np.ndarray:
     return np.frombuffer(codes, dtype=np.uint32).astype(np.uint64) | np.uint64(name << 32)
 
 
-def count_ngrams(chunks: DataFrame, order: int, slice_bits: int) -> DataFrame:
-    """``slice, bits``: the filter slices of all n-grams in the training texts."""
+def _coded_chunks(chunks: DataFrame, order: int, slice_bits: int) -> DataFrame:
+    """``chunk, slice, codes, counts``: each chunk's distinct n-grams, ascending; only training texts count them."""
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 codes, counts = CodedTexts(row, order, slice_bits).distinct_ngrams()
                 for name, at in _by_slice(codes):
+                    counted = counts[at].astype(np.uint32).tobytes() if row["part"] == "true" else None
                     yield pa.RecordBatch.from_pydict({
-                        "slice": pa.array([name], pa.int32()),
+                        "chunk": pa.array([row["chunk"]]), "slice": pa.array([name], pa.int32()),
                         "codes": pa.array([codes[at].astype(np.uint32).tobytes()]),
-                        "counts": pa.array([counts[at].astype(np.uint32).tobytes()])})
+                        "counts": pa.array([counted], pa.binary())})
+
+    return (chunks.where("tokens is not null").select("chunk", "part", "ends", "tokens", "hashes")
+            .mapInArrow(collect, "chunk long, slice int, codes binary, counts binary"))
+
 
+def _slice_of(group: pa.Table) -> bytes:
+    """The filter slice of the counted n-grams that one group of rows holds."""
+    counted = group.filter(pc.is_valid(group["counts"]))
+    if not counted.num_rows:
+        return b""
+    codes = _whole_codes(group["slice"][0].as_py(), b"".join(counted["codes"].to_pylist()))
+    counts = np.frombuffer(b"".join(counted["counts"].to_pylist()), dtype=np.uint32).astype(np.int64)
+    order = np.argsort(codes)
+    codes, counts = codes[order], counts[order]
+    first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
+    return build_slice(codes[first], np.add.reduceat(counts, first))
+
+
+def count_ngrams(chunks: DataFrame, order: int, slice_bits: int) -> DataFrame:
+    """``slice, bits``: the filter slices of all n-grams in the training texts."""
     def build(group: pa.Table) -> pa.Table:
-        codes = _whole_codes(group["slice"][0].as_py(), b"".join(group["codes"].to_pylist()))
-        counts = np.frombuffer(b"".join(group["counts"].to_pylist()), dtype=np.uint32).astype(np.int64)
-        order = np.argsort(codes)
-        codes, counts = codes[order], counts[order]
-        first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
-        bits = build_slice(codes[first], np.add.reduceat(counts, first))
-        return pa.table({"slice": group["slice"][:1], "bits": pa.array([bits], pa.binary())})
-
-    return (chunks.where("tokens is not null and part = 'true'").select("ends", "tokens", "hashes")
-            .mapInArrow(collect, "slice int, codes binary, counts binary")
+        return pa.table({"slice": group["slice"][:1], "bits": pa.array([_slice_of(group)], pa.binary())})
+
+    return (_coded_chunks(chunks.where("part = 'true'"), order, slice_bits)
             .groupBy("slice").applyInArrow(build, "slice int, bits binary"))
 
 
-def look_up(chunks: DataFrame, slices: DataFrame, order: int, slice_bits: int) -> DataFrame:
+def look_up(chunks: DataFrame, order: int, slice_bits: int) -> DataFrame:
     """``chunk, slice, levels``: levels of each chunk's distinct n-grams, in ascending order."""
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                codes, _ = CodedTexts(row, order, slice_bits).distinct_ngrams()
-                for name, at in _by_slice(codes):
-                    yield pa.RecordBatch.from_pydict({
-                        "chunk": pa.array([row["chunk"]]), "slice": pa.array([name], pa.int32()),
-                        "codes": pa.array([codes[at].astype(np.uint32).tobytes()])})
-
-    def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
-        known = CountFilter({s.as_py(): b.as_py() for s, b in zip(stored["slice"], stored["bits"], strict=True)},
-                            1 << slice_bits)
-        found = [known.levels(_whole_codes(s.as_py(), c.as_py())).tobytes()
-                 for s, c in zip(asked["slice"], asked["codes"], strict=True)]
-        return pa.table({"chunk": asked["chunk"], "slice": asked["slice"], "levels": pa.array(found, pa.binary())})
-
-    asked = (chunks.where("tokens is not null").select("chunk", "ends", "tokens", "hashes")
-             .mapInArrow(ask, "chunk long, slice int, codes binary"))
-    return (asked.groupBy("slice").cogroup(slices.groupBy("slice"))
+    def answer(group: pa.Table) -> pa.Table:
+        name = group["slice"][0].as_py()
+        known = CountFilter({name: _slice_of(group)}, 1, first=name)
+        found = [known.levels(_whole_codes(name, codes.as_py())).tobytes() for codes in group["codes"]]
+        return pa.table({"chunk": group["chunk"], "slice": group["slice"], "levels": pa.array(found, pa.binary())})
+
+    return (_coded_chunks(chunks, order, slice_bits).groupBy("slice")
             .applyInArrow(answer, "chunk long, slice int, levels binary"))
 
 
@@ -262,14 +265,16 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
                            F.coalesce(F.sum(F.when(F.col("word") == END, F.col("c"))), F.lit(0)).alias("n_texts")
                            ).first()
         slice_bits = (max(0, order - 1) * total.n // SLICE_NGRAMS).bit_length()
-        slices = _stored(count_ngrams(chunks, order, slice_bits), "count-filter")
-        model_bytes = slices.agg(F.sum(F.length("bits"))).first()[0] or 0
-        if model_bytes > broadcast_bytes:
-            answers = _stored(look_up(chunks, slices, order, slice_bits), "ngram-levels")
+        # An n-gram has no more entries than occurrences, and each word ends one n-gram of each order.
+        small = (order - 1) * total.n * BITS_PER_ENTRY // 8 <= broadcast_bytes
+        if small:
+            slices = _stored(count_ngrams(chunks, order, slice_bits), "count-filter")
+        else:
+            answers = _stored(look_up(chunks, order, slice_bits), "ngram-levels")
         known = _stored(chunk_words(chunks).join(counts, "word").select("chunk", "place", "c"), "known-words")
     model = None
     known = known.select("*", F.lit(None).cast("int").alias("slice"), F.lit(None).cast("binary").alias("levels"))
-    if model_bytes <= broadcast_bytes:
+    if small:
         model = spark.sparkContext.broadcast({r["slice"]: bytes(r.bits) for r in slices.toLocalIterator()})
     else:
         known = known.unionByName(answers, allowMissingColumns=True)
