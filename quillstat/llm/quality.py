@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 FIT_ROWS = 20_000
 FEATURES = 1 << 17
+FIT_PARTITIONS = 16
 
 
 def _log_odds(p: Column) -> Column:
@@ -76,7 +77,8 @@ def score_documents(docs: DataFrame, labelled: DataFrame, text: str = "text", ho
         share = min(1.0, fit_rows / totals["n"])
         sample = known.where((F.pmod(F.xxhash64("_text"), F.lit(1 << 20)) < int(share * (1 << 20)))
                              & F.col("_text").isNotNull())
-        features = hashed.transform(tokens.transform(sample)).select("_features", "good")
+        # Every step of the fit sends one gradient per partition, so the bounded sample gets a fixed number of them.
+        features = hashed.transform(tokens.transform(sample)).select("_features", "good").repartition(FIT_PARTITIONS)
         model = LogisticRegression(featuresCol="_features", labelCol="good", rawPredictionCol="_raw",
                                    probabilityCol="", predictionCol="", maxIter=40, regParam=1e-3,
                                    standardization=False).fit(features)
