@@ -138,3 +138,24 @@ def test_repeated_runs_equal_a_search_of_all_pairs(spark):
     html = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
     assert {r["page_id"]: r["text"] for r in page_text.extract_main_text(html, run=run).collect()} == want
     assert any(want.values()) and any(want[p[0]] != "\n".join(p[2]) for p in pages if not p[3])
+
+
+def test_suffixes_are_in_the_order_of_their_letters():
+    letters = np.random.default_rng(3).integers(0, 3, 400)
+    order, common = page_text.suffix_array(letters, 20)
+    want = sorted(range(400), key=lambda i: letters[i:].tolist())
+    assert order.tolist() == want
+    for a, b, n in zip(want, want[1:], common[1:].tolist()):
+        assert letters[a:a + n].tolist() == letters[b:b + n].tolist()
+        assert letters[a + n:a + n + 1].tolist() != letters[b + n:b + n + 1].tolist()
+
+
+def test_anchors_with_many_pieces_lose_no_run(spark, monkeypatch):
+    """Made-up pages that share a notice between words of their own."""
+    notice = " ".join(f"notice{i}" for i in range(25))
+    rows = [(i, "http://h.example/", f"<p>{' '.join(f'w{i}x{j}' for j in range(30))} {notice} end{i}</p>") for i in range(20)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    monkeypatch.setattr(page_text, "CROWDED", 2)
+    monkeypatch.setattr(page_text, "PART_RUNS", 50)
+    texts = {r["page_id"]: r["text"] for r in page_text.extract_main_text(pages).collect()}
+    assert texts == {i: f"{' '.join(f'w{i}x{j}' for j in range(30))} end{i}" for i in range(20)}
